@@ -25,3 +25,9 @@ def unit_rows(matrix: np.ndarray) -> np.ndarray:
 def sum_rows_by(groups: np.ndarray, matrix: np.ndarray, group_count: int) -> np.ndarray:
     """Row ``g`` of the result adds up the rows of ``matrix`` whose group is ``g``."""
     return np.column_stack([np.bincount(groups, column, group_count) for column in matrix.T])
+
+
+def expand_ranges(starts: np.ndarray, stops: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """For every number in the ranges ``starts[i]:stops[i]``, in order: its ``i`` and the number itself."""
+    owners = np.repeat(np.arange(len(starts)), stops - starts)
+    return owners, np.arange(len(owners)) + (stops - np.cumsum(stops - starts))[owners]

@@ -3,13 +3,18 @@
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+# The characters with Unicode's White_Space property.
+WHITE_SPACE = (
+    "\t\n\v\f\r \x85\xa0\u1680\u2000\u2001\u2002\u2003\u2004\u2005\u2006\u2007\u2008\u2009\u200a"
+    "\u2028\u2029\u202f\u205f\u3000"
+)
 SPACE = r"\p{IsWhite_Space}"
 NON_SPACE = r"\P{IsWhite_Space}"
 
 
 def strip(text: Column | str) -> Column:
-    """Remove outer white space. The look-behind keeps the search linear on long inner runs of it."""
-    return F.regexp_replace(text, rf"\A{SPACE}++|(?<!{SPACE}){SPACE}++\z", "")
+    """Remove outer white space."""
+    return F.btrim(text, F.lit(WHITE_SPACE))
 
 
 def squeeze(text: Column | str) -> Column:

@@ -1,8 +1,6 @@
-"""Expressions over numeric array columns.
+"""Expressions over numeric array columns."""
 
-Those that take a ``width`` spell out one term per position: unlike lambdas, such terms are compiled into the
-surrounding stage, and their sums are combined before the shuffle.
-"""
+import math
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
@@ -11,9 +9,9 @@ from insightmill.functions.numbers import is_finite
 
 
 def all_finite(vector: Column | str) -> Column:
-    """Whether a non-empty array holds only real numbers."""
-    complete = F.size(F.array_compact(vector)) == F.size(vector)
-    return is_finite(F.array_max(vector)) & is_finite(F.array_min(vector)) & complete
+    """Whether a non-empty array holds only real numbers. A null entry makes a failed search null, not false."""
+    complete = F.array_contains(vector, math.nan).eqNullSafe(False)
+    return complete & is_finite(F.array_max(vector)) & is_finite(F.array_min(vector))
 
 
 def unit(vector: Column | str) -> Column:
@@ -23,16 +21,13 @@ def unit(vector: Column | str) -> Column:
     )
 
 
-def dot(left: str, right: str, width: int) -> Column:
-    """The dot product of two array columns; for unit vectors, their cosine."""
-    terms = [f"{left}[{i}] * {right}[{i}]" for i in range(width)]
-    while len(terms) > 1:
-        terms = [f"({' + '.join(terms[i : i + 8])})" for i in range(0, len(terms), 8)]
-    return F.expr(terms[0])
+def dot(left: Column | str, right: Column | str) -> Column:
+    """The dot product; for unit vectors, their cosine."""
+    return F.aggregate(F.zip_with(left, right, lambda a, b: a * b), F.lit(0.0), lambda total, term: total + term)
 
 
 def vector_sum(name: str, width: int) -> Column:
-    """Aggregate: the position-wise sum of the group's non-null vectors, null if there are none."""
+    """Aggregate: the sum of the group's non-null vectors, or null. One plain sum per position combines map-side."""
     return F.when(F.count(name) > 0, F.expr(f"array({', '.join(f'sum({name}[{i}])' for i in range(width))})"))
 
 

@@ -34,10 +34,14 @@ class Auction:
         self.priority = PRIORITIES[rule]
         keywords = self.offers["keyword"].combine_chunks().dictionary_encode()
         self.keywords = keywords.dictionary
-        owners, bids, budgets, lefts = (self.offers[name].to_pylist() for name in ("advertiser_id", "bid", "budget", "left"))
+        owners, bids, budgets, lefts = (
+            self.offers[name].to_pylist() for name in ("advertiser_id", "bid", "budget", "left")
+        )
         self.opening = dict(zip(owners, lefts))
         self.queues = [[] for _ in self.keywords]
-        for row, (keyword, owner, bid, budget, left) in enumerate(zip(keywords.indices.to_pylist(), owners, bids, budgets, lefts)):
+        for row, (keyword, owner, bid, budget, left) in enumerate(
+            zip(keywords.indices.to_pylist(), owners, bids, budgets, lefts)
+        ):
             if bid <= left:
                 heapq.heappush(self.queues[keyword], (-self.priority(bid, left, budget), row, owner, bid, budget, left))
 

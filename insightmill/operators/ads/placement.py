@@ -19,7 +19,7 @@ from insightmill.operators.ads.auction import Auction, check_rules
 from insightmill.operators.ads.bids import ADVERTISER, KEYWORD, MONEY, arrivals, budgets, market_budgets, money, offers
 from insightmill.operators.graph.components import component_labels
 from insightmill.operators.graph.structure import simple_graph
-from insightmill.operators.joins import lookup
+from insightmill.operators.joins import detached, lookup
 from insightmill.operators.ordering import numbered
 from insightmill.storage.scratch import materialize, materialize_measured, release
 
@@ -53,8 +53,10 @@ def solvent_offers(all_offers: DataFrame, accounts: DataFrame) -> DataFrame:
 def with_pools(all_offers: DataFrame) -> DataFrame:
     """The offers with their ``pool``: offers in different pools share neither a keyword nor an advertiser."""
     linked = all_offers.withColumn("id", F.concat_ws(":", F.lit("advertiser"), *ADVERTISER))
-    graph = simple_graph(linked.select(F.col("id").alias("src"), F.concat_ws(":", F.lit("keyword"), *KEYWORD).alias("dst")))
-    return materialize(lookup(linked, component_labels(graph).selectExpr("id", "label AS pool"), "id").drop("id"))
+    graph = simple_graph(
+        linked.select(F.col("id").alias("src"), F.concat_ws(":", F.lit("keyword"), *KEYWORD).alias("dst"))
+    )
+    return materialize(linked.join(component_labels(graph).selectExpr("id", "label AS pool"), "id").drop("id"))
 
 
 def _sell_pool(key: tuple[pa.Scalar, ...], queries: pa.Table, pool_offers: pa.Table) -> pa.Table:
@@ -63,12 +65,14 @@ def _sell_pool(key: tuple[pa.Scalar, ...], queries: pa.Table, pool_offers: pa.Ta
     sales = auction.sell(pc.index_in(queries["keyword"], auction.keywords).to_numpy().tolist())
     positions, rows, prices, lefts = np.fromiter(sales, np.dtype((np.int64, 4))).T
     winners = auction.offers.select(ACCOUNT).take(rows)
-    return pa.table([*winners.columns, queries["query_no"].take(positions), prices, lefts], [*ACCOUNT, "query_no", "price", "budget_left"])
+    return pa.table(
+        [*winners.columns, queries["query_no"].take(positions), prices, lefts],
+        [*ACCOUNT, "query_no", "price", "budget_left"],
+    )
 
 
 def _sell_period(period: DataFrame, pooled_offers: DataFrame, accounts: DataFrame) -> DataFrame:
-    asked = lookup(pooled_offers, period.select(*KEYWORD).distinct(), KEYWORD, "left_semi")
-    supply = solvent_offers(asked, accounts)
+    supply = materialize(solvent_offers(pooled_offers, accounts))
     demand = lookup(period, supply.select(*KEYWORD, "rule", "pool").distinct(), KEYWORD)
     sides = [detached(side).groupBy("rule", "pool") for side in (demand.drop("market_id"), supply)]
     sales = sides[0].cogroup(sides[1]).applyInArrow(_sell_pool, _SALES)
@@ -78,7 +82,11 @@ def _sell_period(period: DataFrame, pooled_offers: DataFrame, accounts: DataFram
 def closing_accounts(accounts: DataFrame, sales: DataFrame) -> DataFrame:
     """The accounts once the sales are charged."""
     closing = sales.groupBy(*ACCOUNT).agg(F.min("budget_left").alias("closing"))
-    return accounts.join(closing, ACCOUNT, "left").withColumn("budget_left", F.coalesce("closing", "budget_left")).drop("closing")
+    return (
+        accounts.join(closing, ACCOUNT, "left")
+        .withColumn("budget_left", F.coalesce("closing", "budget_left"))
+        .drop("closing")
+    )
 
 
 def largest_market(rows: DataFrame) -> int:
@@ -86,7 +94,9 @@ def largest_market(rows: DataFrame) -> int:
     return rows.groupBy("market_id").count().agg(F.max("count")).first()[0] or 0
 
 
-def place_queries(queries: DataFrame, all_offers: DataFrame, accounts: DataFrame, rows_per_task: int = ROWS_PER_TASK) -> DataFrame:
+def place_queries(
+    queries: DataFrame, all_offers: DataFrame, accounts: DataFrame, rows_per_task: int = ROWS_PER_TASK
+) -> DataFrame:
     """One row per rule of ``accounts`` and query sold: the winner, the ``price`` and the winner's ``budget_left``."""
     log = arrivals(queries)
     if largest_market(log.select("market_id").unionByName(all_offers.select("market_id"))) <= rows_per_task:
@@ -97,8 +107,10 @@ def place_queries(queries: DataFrame, all_offers: DataFrame, accounts: DataFrame
     log = log.select("query_no", *KEYWORD, F.expr(f"place div {rows_per_task}").alias("period"))
     log, size = materialize_measured(log.sortWithinPartitions("period"), last=F.max("period"))
     sales, balances = [], accounts.select("*")
-    for period in range((size["last"] or 0) + 1):
-        sales.append(materialize(_sell_period(log.where(F.col("period") == period), pooled, balances)))
+    for number in range((size["last"] or 0) + 1):
+        period = log.where(F.col("period") == number)
+        asked_for = lookup(pooled, period.select(*KEYWORD).distinct(), KEYWORD, "left_semi")
+        sales.append(materialize(_sell_period(period, asked_for, balances)))
         previous, balances = balances, materialize(closing_accounts(balances, sales[-1]))
         release(previous)
     return reduce(DataFrame.unionByName, sales)
@@ -126,7 +138,9 @@ def revenue_by_market(bids: DataFrame, queries: DataFrame, rules: Sequence[str])
     sales = place_queries(queries, offers(bids), opening_accounts(bids, rules))
     earned = sales.groupBy("market_id", "rule").agg(F.count("*").alias("assigned"), F.sum("price").alias("revenue"))
     markets = market_budgets(bids).join(queries.select("market_id").distinct(), "market_id", "full")
-    report = markets.withColumn("rule", F.explode(F.lit(sorted(set(rules))))).join(earned, ["market_id", "rule"], "left")
+    report = markets.withColumn("rule", F.explode(F.lit(sorted(set(rules))))).join(
+        earned, ["market_id", "rule"], "left"
+    )
     return report.select(
         "market_id",
         "rule",

@@ -26,7 +26,7 @@ from insightmill.operators.ads.placement import (
 from insightmill.operators.joins import lookup
 from insightmill.session import task_count
 
-TRIALS_PER_GROUP = 10
+TRIALS_PER_GROUP = 20
 QUERIES_PER_DEAL = 1_000_000
 
 
@@ -39,7 +39,9 @@ def random_order(counts: np.ndarray, random: np.random.Generator, deal_size: int
 
 
 def mean_revenue(
-    bids: DataFrame, queries: DataFrame, rules: Sequence[str], trials: int, seed: int, rows_per_task: int = ROWS_PER_TASK
+    bids: DataFrame, queries: DataFrame, rules: Sequence[
+        str
+    ], trials: int, seed: int, rows_per_task: int = ROWS_PER_TASK
 ) -> DataFrame:
     """Per market and rule: the ``mean_revenue`` of ``trials`` shuffles of its log and its ``ratio`` to the budgets."""
     if trials < 1:
@@ -71,4 +73,6 @@ def mean_revenue(
     )
     report = market_budgets(bids).withColumn("rule", F.explode(F.lit(sorted(set(rules)))))
     report = report.join(earned, ["market_id", "rule"], "left").fillna(0.0, ["mean_revenue"])
-    return report.select("market_id", "rule", "mean_revenue", "total_budget", share_of_budget("mean_revenue").alias("ratio"))
+    return report.select(
+        "market_id", "rule", "mean_revenue", "total_budget", share_of_budget("mean_revenue").alias("ratio")
+    )

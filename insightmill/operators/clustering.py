@@ -35,7 +35,9 @@ def _points(rows: pa.Table | pa.RecordBatch) -> np.ndarray:
 
 
 def _nearest(points: np.ndarray, centres: np.ndarray) -> np.ndarray:
-    return np.concatenate([(part @ centres.T).argmax(axis=1) for part in np.array_split(points, len(points) // 512 + 1)])
+    return np.concatenate(
+        [(part @ centres.T).argmax(axis=1) for part in np.array_split(points, len(points) // 512 + 1)]
+    )
 
 
 def _tally(rows: pa.Table | pa.RecordBatch, centres: np.ndarray, previous: np.ndarray) -> np.ndarray:
@@ -123,7 +125,9 @@ def cosine_kmeans(points: DataFrame, width: int, k: int, seed: int = 0) -> DataF
         raise ValueError("k must be positive")
     # Single precision merges directions that differ only by the rounding of their scaling.
     keyed = points.withColumn("direction", F.col("vector").cast("array<float>"))
-    directions, size = materialize_counted(keyed.groupBy(F.col("direction").alias("vector")).agg(F.count("*").alias("weight")))
+    directions, size = materialize_counted(
+        keyed.groupBy(F.col("direction").alias("vector")).agg(F.count("*").alias("weight"))
+    )
     if size <= k:
         clusters = numbered(directions, "cluster", ["vector"])
     elif k <= FEW_CENTRES or k <= min(MAX_SHARED_CENTRES, 8 * size / POINTS_PER_CELL):

@@ -12,7 +12,7 @@ from insightmill.operators.graph.blocks import ARCS_PER_TASK, Adjacency, split_c
 from insightmill.operators.graph.components import component_labels
 from insightmill.operators.graph.structure import Graph, simple_graph, with_end_values
 from insightmill.operators.graph.trees import rooted_forest, spanning_forest, subtree_extremes
-from insightmill.operators.joins import lookup, map_blocks
+from insightmill.operators.joins import map_blocks
 from insightmill.storage.scratch import materialize
 
 
@@ -51,21 +51,23 @@ def _cut_vertices_by_joins(arcs: DataFrame, roots: DataFrame) -> DataFrame:
     # other and a chord leads from its subtree out of the other's.
     across = chords.where("src_leave < dst_enter").select("src", "dst")
     parents = tree.where("parent IS NOT NULL").selectExpr("id AS parent", "enter", "leave")
-    upwards = lookup(tree.select("id", "parent").join(reach, "id"), parents, "parent").where("low < enter OR high > leave")
+    upwards = tree.select("id", "parent").join(reach, "id").join(parents, "parent").where("low < enter OR high > leave")
     tree_edges = tree.where("parent IS NOT NULL").select("id", "parent")
     cycles = simple_graph(across.unionByName(upwards.selectExpr("id AS src", "parent AS dst")), tree_edges)
 
-    touching = tree_edges.join(component_labels(cycles), "id").select(F.explode(F.array("id", "parent")).alias("id"), "label")
+    touching = tree_edges.join(component_labels(cycles), "id").select(
+        F.explode(F.array("id", "parent")).alias("id"), "label"
+    )
     return touching.groupBy("id").agg((F.min("label") != F.max("label")).alias("cut")).where("cut").select("id")
 
 
 def articulation_points(graph: Graph, arcs_per_task: int = ARCS_PER_TASK) -> DataFrame:
     """``id`` and ``articulation`` (1 or 0) of every vertex."""
     split = split_components(graph, arcs_per_task)
-    packed = lookup(graph.arcs, split.small.select(F.col("id").alias("src"), split.block()), "src")
+    packed = graph.arcs.join(split.small.select(F.col("id").alias("src"), split.block()), "src")
     points = map_blocks(packed, split.blocks, _cut_vertices_in_block, f"id {graph.id_type}")
     if split.large is not None:
-        arcs = materialize(lookup(graph.arcs, split.large.selectExpr("id AS src"), "src", "left_semi"))
+        arcs = materialize(graph.arcs.join(split.large.selectExpr("id AS src"), "src", "left_semi"))
         points = points.unionByName(_cut_vertices_by_joins(arcs, split.large.where("id = component").select("id")))
     flags = graph.degrees.select("id").join(points.withColumn("articulation", F.lit(1)), "id", "left")
     return flags.fillna(0, ["articulation"])

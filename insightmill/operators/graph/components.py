@@ -40,9 +40,10 @@ def component_labels(graph: Graph, remainder_arcs: int = REMAINDER_ARCS) -> Data
     levels = []
     pairs, arc_count = graph.pairs, None
     while arc_count is None or arc_count > remainder_arcs:
-        own, other = (F.struct(seeded_hash(len(levels), end), F.col(end).alias("id")) for end in ("src", "dst"))
+        own, other = (seeded_hash(len(levels), end) for end in ("src", "dst"))
         leaders = pairs.groupBy(F.col("src").alias("id")).agg(
-            F.min(F.least(own, other))["id"].alias("leader"), F.count_if(F.expr("src != dst")).alias("degree")
+            F.min_by(F.when(other < own, F.col("dst")).otherwise(F.col("src")), F.least(own, other)).alias("leader"),
+            F.count_if(F.expr("src != dst")).alias("degree"),
         )
         levels.append(materialize(leaders))
         contracted = with_end_values(pairs, levels[-1], "leader").selectExpr("src_leader AS src", "dst_leader AS dst")
@@ -80,13 +81,15 @@ def removal_damage(graph: Graph, targets: Sequence) -> DataFrame:
     cut = graph.pairs.select("src", F.when(from_target | to_target, F.col("src")).otherwise(F.col("dst")).alias("dst"))
     labels = component_labels(Graph(cut))
     pieces = labels.groupBy(F.col("label").alias("piece")).agg(F.count("*").alias("size"))
-    links = lookup(graph.arcs.where(from_target), labels.selectExpr("id AS dst", "label"), "dst")
+    links = graph.arcs.where(from_target).join(labels.selectExpr("id AS dst", "label"), "dst")
     links = links.selectExpr("src", "label AS dst").unionByName(cut.where(from_target)).distinct()
 
     # Case i deletes target i and the last case deletes nothing. A piece that only hung on the target stays as a loop.
     cases = links.withColumn("case", F.explode(F.sequence(F.lit(0), F.size(ids))))
     deleted = F.get(ids, F.col("case"))
-    cases = cases.where(~F.col("dst").eqNullSafe(deleted)).withColumn("src", F.coalesce(F.nullif("src", deleted), "dst"))
+    cases = cases.where(~F.col("dst").eqNullSafe(deleted)).withColumn(
+        "src", F.coalesce(F.nullif("src", deleted), "dst")
+    )
     tagged = cases.select(*(F.concat_ws(":", "case", end).alias(end) for end in ("src", "dst")))
     tag = F.split("id", ":", 2)
     merged = component_labels(simple_graph(tagged)).select(

@@ -13,6 +13,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from insightmill.functions.matrices import expand_ranges
 from insightmill.functions.numbers import seeded_hash
 from insightmill.operators.graph.blocks import ARCS_PER_TASK, Adjacency, ComponentSplit, split_components
 from insightmill.operators.graph.structure import Graph, simple_graph
@@ -37,10 +38,9 @@ def _hops(graph: Adjacency, vertices: np.ndarray, slots: np.ndarray) -> Iterator
         np.bitwise_or.at(seen, cells, bits)
         fresh, at = seen[touched] ^ before, touched % n
         yield at, np.bitwise_count(fresh).astype(np.int64)
-        degrees = graph.starts[at + 1] - graph.starts[at]
-        arcs = np.arange(degrees.sum()) + np.repeat(graph.starts[at + 1] - np.cumsum(degrees), degrees)
-        cells = np.repeat(touched - at, degrees) + graph.targets[arcs]
-        bits = np.repeat(fresh, degrees) & ~seen[cells]
+        senders, arcs = expand_ranges(graph.starts[at], graph.starts[at + 1])
+        cells = (touched - at)[senders] + graph.targets[arcs]
+        bits = fresh[senders] & ~seen[cells]
         cells, bits = cells[bits > 0], bits[bits > 0]
 
 
@@ -73,11 +73,13 @@ def _search_in_tasks(arcs: DataFrame, sources: DataFrame, split: ComponentSplit)
     homes = materialize(lookup(split.small.select("id", "component"), shares, "component"))
     dealt = sources.select("tag", "id").join(homes, "id")
     dealt = dealt.select("tag", "id", "component", split.block(F.pmod(F.xxhash64("id"), "shares")))
-    copied = lookup(arcs, homes.withColumnRenamed("id", "src"), "src")
+    copied = arcs.join(homes.withColumnRenamed("id", "src"), "src")
     copied = copied.withColumn("share", F.explode(F.sequence(F.lit(0), F.col("shares") - 1)))
     types = dict(sources.dtypes)
     schema = f"tag {types['tag']}, id {types['id']}, sources bigint, distance_sum bigint"
-    return map_block_pairs(copied.select("src", "dst", split.block(F.col("share"))), dealt, split.blocks, _search_block, schema)
+    return map_block_pairs(
+        copied.select("src", "dst", split.block(F.col("share"))), dealt, split.blocks, _search_block, schema
+    )
 
 
 def _search_wave(arcs: DataFrame, starts: DataFrame) -> DataFrame:
@@ -93,7 +95,9 @@ def _search_wave(arcs: DataFrame, starts: DataFrame) -> DataFrame:
             .groupBy("tag", "word", "id")
             .agg(F.bit_or("seen").alias("seen"), F.bit_or("sent").alias("sent"), F.sum("distance_sum").alias("so_far"))
             .selectExpr("tag", "word", "id", "seen | sent AS seen", "sent & ~seen AS fresh", "so_far")
-            .selectExpr("tag", "word", "id", "seen", "fresh", f"so_far + {distance}L * bit_count(fresh) AS distance_sum")
+            .selectExpr(
+                "tag", "word", "id", "seen", "fresh", f"so_far + {distance}L * bit_count(fresh) AS distance_sum"
+            )
         )
         previous, (state, progress) = state, materialize_measured(merged, moving=F.count_if(F.col("fresh") != 0))
         moving = progress["moving"]
@@ -107,7 +111,7 @@ def _add_up(*parts: DataFrame) -> DataFrame:
 
 
 def _search_by_joins(arcs: DataFrame, sources: DataFrame, vertices: DataFrame) -> list[DataFrame]:
-    arcs = materialize(lookup(arcs, vertices.selectExpr("id AS src"), "src", "left_semi"))
+    arcs = materialize(arcs.join(vertices.selectExpr("id AS src"), "src", "left_semi"))
     starts = numbered(sources.join(vertices.select("id", "component"), "id"), "slot", ["id"], ["tag", "component"])
     starts = starts.selectExpr("tag", "id", "slot div 64 AS word", "shiftleft(1L, int(slot % 64)) AS bit")
     starts, size = materialize_measured(starts, words=F.max("word") + 1)
@@ -122,7 +126,7 @@ def _search_by_joins(arcs: DataFrame, sources: DataFrame, vertices: DataFrame) -
 def distance_totals(arcs: DataFrame, sources: DataFrame, split: ComponentSplit) -> DataFrame:
     """Follow directed ``arcs`` from ``sources`` (``tag``, ``id``).
 
-    One row per ``tag`` and vertex ``id`` reached: how many of the tag's ``sources`` reach it, and their ``distance_sum``.
+    Per ``tag`` and ``id`` reached: how many of the tag's ``sources`` reach it, and their ``distance_sum``.
     """
     by_joins = [] if split.large is None else _search_by_joins(arcs, sources, split.large)
     return _add_up(_search_in_tasks(arcs, sources, split), *by_joins)
@@ -147,10 +151,14 @@ def closeness(graph: Graph, arcs_per_task: int = ARCS_PER_TASK) -> DataFrame:
     """
     split = split_components(graph, arcs_per_task)
     totals = distance_totals(graph.arcs, _all_vertices(split).selectExpr("0 AS tag", "id"), split)
-    return totals.selectExpr("id", "sources - 1 AS reachable", "distance_sum", "try_divide(1D, distance_sum) AS closeness")
+    return totals.selectExpr(
+        "id", "sources - 1 AS reachable", "distance_sum", "try_divide(1D, distance_sum) AS closeness"
+    )
 
 
-def estimated_closeness(graph: Graph, pivots: int = PIVOTS, seed: int = 0, arcs_per_task: int = ARCS_PER_TASK) -> DataFrame:
+def estimated_closeness(
+    graph: Graph, pivots: int = PIVOTS, seed: int = 0, arcs_per_task: int = ARCS_PER_TASK
+) -> DataFrame:
     """``closeness`` from the distances to a fixed number of random pivots per component, in time linear in the edges.
 
     Scaling up a vertex's distances to the pivots (Eppstein and Wang, 2001) goes wrong for everyone at once if the

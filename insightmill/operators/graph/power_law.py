@@ -35,4 +35,8 @@ def fit_power_laws(histograms: DataFrame) -> DataFrame:
     copies = histograms.withColumn("share", F.explode(F.sequence(F.lit(0), F.lit(shares - 1))))
     fits = copies.repartition(shares, "series", "share").groupBy("series", "share").applyInPandas(fit_share, FIT)
     best = F.min(F.struct("ks_distance", "xmin", "tail_size", "alpha")).alias("best")
-    return fits.groupBy("series").agg(best).select("series", "best.xmin", "best.tail_size", "best.alpha", "best.ks_distance")
+    return (
+        fits.groupBy("series")
+        .agg(best)
+        .select("series", "best.xmin", "best.tail_size", "best.alpha", "best.ks_distance")
+    )

@@ -101,13 +101,18 @@ def degree_distribution(degrees: DataFrame, *by: str) -> DataFrame:
     return degrees.where("degree > 0").groupBy(*by, "degree").agg(F.count("*").alias("vertices"))
 
 
+def neighbour_list() -> Column:
+    """Aggregate over a vertex's pairs: its sorted ``neighbours``."""
+    return F.sort_array(F.collect_list(F.nullif("dst", "src"))).alias("neighbours")
+
+
 def adjacency_pieces(pairs: DataFrame, *by: str, piece_size: int = NEIGHBOURS_PER_PIECE) -> DataFrame:
     """``id`` and sorted ``neighbours``; a hub is salted into several rows of about ``piece_size`` neighbours."""
     hubs = pairs.groupBy(*by, "src").agg(F.ceil(F.count("*") / piece_size).alias("pieces")).where("pieces > 1")
     return (
         lookup(pairs, hubs, [*by, "src"], "left")
         .groupBy(*by, F.col("src").alias("id"), F.pmod(F.xxhash64("dst"), "pieces").alias("piece"))
-        .agg(F.sort_array(F.collect_list(F.nullif("dst", "src"))).alias("neighbours"))
+        .agg(neighbour_list())
         .drop("piece")
     )
 
@@ -122,7 +127,7 @@ def with_end_values(edges: DataFrame, vertices: DataFrame, *names: str, how: str
     """Attach the named vertex columns to both ends of every edge, as ``src_NAME`` and ``dst_NAME``."""
     for end in ("src", "dst"):
         values = vertices.selectExpr(f"id AS {end}", *(f"{name} AS {end}_{name}" for name in names))
-        edges = lookup(edges, values, end, how)
+        edges = edges.join(values, end, how)
     return edges
 
 
@@ -134,14 +139,16 @@ def subgraph(graph: Graph, vertices: DataFrame) -> Graph:
 
 def has_edge(graph: Graph, candidates: DataFrame) -> DataFrame:
     """The rows of ``candidates`` with ``has_edge``: whether ``src`` and ``dst`` are neighbours."""
-    known = lookup(candidates, graph.arcs.withColumn("has_edge", F.lit(True)), ["src", "dst"], "left")
+    known = candidates.join(graph.arcs.withColumn("has_edge", F.lit(True)), ["src", "dst"], "left")
     return known.fillna(False, ["has_edge"])
 
 
 def group_subgraphs(graph: Graph, groups: DataFrame, name: str) -> DataFrame:
-    """For each vertex in ``groups`` (``id`` and ``name``): its ``neighbours`` in its group and how many are ``outside``."""
+    """Per vertex of ``groups`` (``id``, ``name``): its ``neighbours`` in its group and how many it has ``outside``."""
     ends = with_end_values(graph.pairs, groups, name, how="left").where(f"src_{name} IS NOT NULL")
-    inner = ends.where(f"src_{name} = dst_{name} AND src != dst").select("src", "dst")
-    lists = graph.degrees.join(groups, "id").join(joined_pieces(adjacency_pieces(inner)), "id", "left")
-    neighbours = F.coalesce("neighbours", F.array())
-    return lists.select("id", name, neighbours.alias("neighbours"), (F.col("degree") - F.size(neighbours)).alias("outside"))
+    inside = F.col(f"src_{name}").eqNullSafe(F.col(f"dst_{name}"))
+    return (
+        ends.withColumn("dst", F.when(inside, F.col("dst")))
+        .groupBy(F.col("src").alias("id"), F.col(f"src_{name}").alias(name))
+        .agg(neighbour_list(), F.count_if(~inside).alias("outside"))
+    )

@@ -68,7 +68,7 @@ def rooted_forest(edges: DataFrame, roots: DataFrame) -> DataFrame:
 
     timed = tour.join(times, "arc").join(times.selectExpr("arc AS reverse", "time AS leave"), "reverse")
     children = timed.where("time < leave").selectExpr("src AS id", "dst AS parent", "time AS enter", "leave")
-    tops = lookup(children, roots.selectExpr("id AS parent"), "parent", "left_semi").groupBy(F.col("parent").alias("id"))
+    tops = children.join(roots.selectExpr("id AS parent"), "parent", "left_semi").groupBy(F.col("parent").alias("id"))
     tops = tops.agg((F.min("enter") - 1).alias("enter"), F.max("leave").alias("leave"))
     return materialize(children.unionByName(tops, allowMissingColumns=True))
 

@@ -6,17 +6,25 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from insightmill.storage.scratch import materialize, materialize_counted
+
 PAIRS_PER_TASK = 2_000_000
 
 
-def lookup(rows: DataFrame, table: DataFrame, on: str | Sequence[str], how: str = "inner") -> DataFrame:
-    """Join ``rows``, which may have hot keys, to a ``table`` with one row per key, typically an aggregate.
+def _will_be_broadcast(table: DataFrame) -> bool:
+    limit = table.sparkSession._jconf.autoBroadcastJoinThreshold()
+    return int(str(table._jdf.queryExecution().optimizedPlan().stats().sizeInBytes())) <= limit
+
+
+def lookup(rows: DataFrame, summary: DataFrame, on: str | Sequence[str], how: str = "inner") -> DataFrame:
+    """Join ``rows``, which may have hot keys, to the result of an aggregation.
 
-    Spark broadcasts the table if it measures it as small. If not, it splits the hot partitions of ``rows`` over
-    several tasks, but only when both sides reach the join through a shuffle of their own; the rebalance makes sure
-    of that, where an aggregate would otherwise hand its partitioning straight on.
+    Spark sizes an aggregate by its input, and does not split skewed partitions in a join that an aggregate feeds
+    directly. So unless the summary is known to be small, it is stored first. If it then turns out small it is
+    broadcast and ``rows`` are not shuffled at all; if not, the hot keys of ``rows`` are split over several tasks.
     """
-    return rows.join(table.hint("rebalance"), on if isinstance(on, str) else list(on), how)
+    table = summary if _will_be_broadcast(summary) else materialize(summary)
+    return rows.join(table, on if isinstance(on, str) else list(on), how)
 
 
 def many_to_many(
@@ -30,10 +38,12 @@ def many_to_many(
     """
     sizes = left.groupBy(on).agg(F.count("*").alias("_left")).join(right.groupBy(on).count(), on)
     wanted = F.ceil(F.col("_left") / pairs_per_task * F.col("count"))
-    hot = sizes.select(on, F.least(wanted, "_left").alias("_salts")).where(F.col("_salts") > 1)
+    hot, hot_count = materialize_counted(sizes.select(on, F.least(wanted, "_left").alias("_salts")).where("_salts > 1"))
+    if not hot_count:
+        return left.join(right, on)
     salts = F.coalesce("_salts", F.lit(1))
-    dealt = lookup(left, hot, on, "left").withColumn("_salt", F.pmod(F.xxhash64(left_id), salts))
-    copied = lookup(right, hot, on, "left").withColumn("_salt", F.explode(F.sequence(F.lit(0), salts - 1)))
+    dealt = left.join(hot, on, "left").withColumn("_salt", F.pmod(F.xxhash64(left_id), salts))
+    copied = right.join(hot, on, "left").withColumn("_salt", F.explode(F.sequence(F.lit(0), salts - 1)))
     tasks = int(left.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     dealt = dealt.drop("_salts").repartition(tasks, on, "_salt")
     return dealt.join(copied.drop("_salts"), [on, "_salt"]).drop("_salt")

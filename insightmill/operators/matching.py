@@ -13,18 +13,18 @@ import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.pandas.types import to_arrow_schema
-from pyspark.sql.types import StructType
 
-from insightmill.functions.matrices import to_matrix
+from insightmill.functions.matrices import expand_ranges, to_matrix
 from insightmill.operators.joins import map_block_pairs
 from insightmill.operators.ordering import numbered
-from insightmill.session import core_count
+from insightmill.session import arrow_schema, core_count
+from insightmill.storage.scratch import materialize
 
 ROWS_PER_BLOCK = 200_000
 NUMBERS_PER_BLOCK = 10_000_000
 EXCLUSIONS_PER_TILE = 5_000_000
-SCORES_AT_ONCE = 1_000_000
+SCORES_AT_ONCE = 500_000
+FIRST_TRY = 2048
 
 
 @dataclass(frozen=True)
@@ -63,9 +63,10 @@ class Tiling:
     ) -> DataFrame:
         """Call ``function`` with each tile's probes (``id``) and items (``item``) that have the same ``kind``.
 
-        Rows of ``pairs`` (``kind``, ``id``, ``item``) are added to the probes of the one tile that holds both ends.
+        Rows of ``pairs`` (``kind``, ``id``, ``item``) are added, with an empty ``vector``, to the probes of the one
+        tile that holds both ends.
         """
-        output = to_arrow_schema(StructType.fromDDL(schema))
+        output = arrow_schema(schema)
 
         def by_kind(left: pa.Table, right: pa.Table) -> pa.Table:
             kinds = set(left["kind"].unique().to_pylist()) & set(right["kind"].unique().to_pylist())
@@ -74,11 +75,20 @@ class Tiling:
 
         left = probes.withColumn("block", F.explode(self.tile("id", None)))
         if pairs is not None:
-            left = left.unionByName(pairs.withColumn("block", self.tile("id", "item")), allowMissingColumns=True)
+            routed = pairs.withColumns({"block": self.tile("id", "item"), "vector": F.array()})
+            left = left.unionByName(routed, allowMissingColumns=True)
         right = items.withColumn("block", F.explode(self.tile(None, "item")))
         return map_block_pairs(left, right, self.probe_blocks * self.item_blocks, by_kind, schema)
 
 
+def _leading_cells(scores: np.ndarray, floor: np.ndarray, k: np.ndarray, tie_order: np.ndarray) -> list[np.ndarray]:
+    """Row, column and place of each row's ``k`` highest finite scores that reach its ``floor``."""
+    row, column = np.divmod(np.flatnonzero(scores >= np.nan_to_num(floor)[:, None]), scores.shape[1])
+    order = np.lexsort((tie_order[column], -scores[row, column], row))
+    place = np.arange(len(row)) - np.searchsorted(row, row) + 1
+    return [values[place <= k[row]] for values in (row, column[order], place)]
+
+
 def best_scores(
     probes: np.ndarray,
     items: np.ndarray,
@@ -93,18 +103,16 @@ def best_scores(
     """
     lengths = np.linalg.norm(items, axis=1)
     by_length = np.argsort(-lengths, kind="stable")
-    items, barred_columns = items[by_length], np.argsort(by_length)[barred[1]]
-    pending, tried, found = np.argsort(wanted, kind="stable"), 256, []
+    items = items[by_length]
+    barred_cells = np.sort(barred[0].astype(np.int64) * len(items) + np.argsort(by_length)[barred[1]])
+    pending, tried, found = np.argsort(wanted, kind="stable"), FIRST_TRY, []
     while len(pending):
-        tried = min(8 * tried, len(items))
-        unsettled = []
+        tried, unsettled = min(tried, len(items)), [pending[:0]]
         for rows in np.array_split(pending, math.ceil(len(pending) / max(1, SCORES_AT_ONCE // tried))):
             exact = probes[rows] @ items[:tried].T
             scores = exact if decimals is None else exact.round(decimals)
-            row_of = np.full(len(probes), -1)
-            row_of[rows] = np.arange(len(rows))
-            here = (row_of[barred[0]] >= 0) & (barred_columns < tried)
-            scores[row_of[barred[0][here]], barred_columns[here]] = -np.inf
+            row, cell = expand_ranges(*(np.searchsorted(barred_cells, rows * len(items) + end) for end in (0, tried)))
+            scores[row, barred_cells[cell] % len(items)] = -np.inf
             k = np.minimum(wanted[rows], tried)
             floor = np.sort(np.partition(scores, -k.max())[:, -k.max() :])[np.arange(len(rows)), -k]
             if tried < len(items):
@@ -112,13 +120,9 @@ def best_scores(
                 unsure = (floor <= ceiling) | (wanted[rows] > tried)
                 unsettled.append(rows[unsure])
                 floor[unsure] = np.inf
-            row, column = np.nonzero(scores >= np.maximum(floor, -np.finfo(float).max)[:, None])
-            order = np.lexsort((by_length[column], -scores[row, column], row))
-            row, column = row[order], column[order]
-            place = np.arange(len(row)) - np.searchsorted(row, row) + 1
-            kept = place <= k[row]
-            found.append((rows[row][kept], place[kept], by_length[column][kept], exact[row, column][kept]))
-        pending = np.concatenate([pending[:0], *unsettled])
+            row, column, place = _leading_cells(scores, floor, k, by_length)
+            found.append((rows[row], place, by_length[column], exact[row, column]))
+        pending, tried = np.concatenate(unsettled), tried * 6
     return tuple(map(np.concatenate, zip(*found)))
 
 
@@ -132,7 +136,7 @@ def top_matches(
     """
 
     def search(left: pa.Table, right: pa.Table) -> pa.Table:
-        askers, right = left.filter(pc.is_valid(left["vector"])), right.sort_by("item")
+        askers, right = left.filter(pc.list_value_length(pc.field("vector")) > 0), right.sort_by("item")
         columns = ["kind", "id", "k", "place", "item", "score"]
         if not len(askers):
             return pa.table([[]] * len(columns), columns)
@@ -142,11 +146,13 @@ def top_matches(
             barred = [end.to_numpy() for end in pa.table(ends, ["row", "column"]).drop_null().columns]
         matrices = (to_matrix(side["vector"]).astype(float) for side in (askers, right))
         row, place, column, score = best_scores(*matrices, askers["k"].to_numpy(), barred, decimals)
-        return pa.table([*askers.select(columns[:3]).take(row).columns, place, right["item"].take(column), score], columns)
+        return pa.table(
+            [*askers.select(columns[:3]).take(row).columns, place, right["item"].take(column), score], columns
+        )
 
     schema = "kind int, id bigint, k bigint, place int, item bigint, score double"
     found = tiling.apply(probes, items, search, schema, excluded)
     if tiling.item_blocks > 1:
         score = F.col("score") if decimals is None else F.rint(F.col("score") * 10**decimals)
-        found = numbered(found.drop("place").hint("rebalance"), "place", [score.desc(), "item"], ["kind", "id"], start=1)
+        found = numbered(materialize(found.drop("place")), "place", [score.desc(), "item"], ["kind", "id"], start=1)
     return found.where("place <= k").selectExpr("kind", "id", "int(place) AS place", "item", "score")

@@ -60,9 +60,18 @@ def _neighbours_in_runs(points: DataFrame, size: int, k: int, orders: range, see
 
 def _true_floors(points: DataFrame, size: int, width: int, k: int, seed: int) -> DataFrame:
     """The exact k-th best score of a fixed number of random points, to measure recall against."""
-    probes = points.orderBy(seeded_hash(seed, "id")).limit(AUDIT_SIZE).selectExpr("0 AS kind", "id", "vector", f"{k} AS k")
+    probes = (
+        points.orderBy(seeded_hash(seed, "id"))
+        .limit(AUDIT_SIZE)
+        .selectExpr("0 AS kind", "id", "vector", f"{k} AS k")
+    )
     items = points.selectExpr("0 AS kind", "id AS item", "vector")
-    exact = top_matches(probes, items, Tiling.of(points.sparkSession, AUDIT_SIZE, size, width), probes.selectExpr("kind", "id", "id AS item"))
+    exact = top_matches(
+        probes,
+        items,
+        Tiling.of(points.sparkSession, AUDIT_SIZE, size, width),
+        probes.selectExpr("kind", "id", "id AS item"),
+    )
     return materialize(exact.groupBy("id").agg(F.min("score").alias("floor")))
 
 
@@ -74,8 +83,8 @@ def nearest_neighbours(
     Equal vectors are searched once, however many there are. Orders are added until the share of true neighbours,
     measured on a random audit set, reaches ``min_recall``; None settles for the first pass.
     """
-    firsts = top_per_group(points, k + 1, ["id"], ["vector"])
-    groups = firsts.groupBy("vector").agg(F.min("id").alias("id"), F.collect_list("id").alias("ids"))
+    firsts = top_per_group(points.withColumn("hash", F.xxhash64("vector")), k + 1, ["id"], ["hash", "vector"])
+    groups = firsts.groupBy("hash", "vector").agg(F.min("id").alias("id"), F.collect_list("id").alias("ids"))
     groups, size = materialize_counted(groups)
     distinct, run_length = groups.select("id", "vector"), max(run_length, 4 * k + 4)
     exhaustive = size <= run_length
@@ -87,12 +96,14 @@ def nearest_neighbours(
         found = found if best is None else found.unionByName(best)
         found = found.repartition("id").groupBy("id", "item").agg(F.max("score").alias("score"))
         best = materialize(top_per_group(found, k, [F.round("score", 12).desc(), "item"], ["id"]).drop("place"))
-        if floors is None or best.join(floors, "id").agg(F.expr("avg(int(score >= floor - 1e-9))")).first()[0] >= min_recall:
+        if floors is None or best.join(floors, "id").agg(
+            F.expr("avg(int(score >= floor - 1e-9))")
+        ).first()[0] >= min_recall:
             break
 
     near_groups = best.unionByName(groups.selectExpr("id", "id AS item", "1D AS score"))
     shortlists = (
-        lookup(near_groups, groups.selectExpr("id AS item", "ids"), "item")
+        near_groups.join(groups.selectExpr("id AS item", "ids"), "item")
         .selectExpr("id", "-least(score, 1) AS distance", "explode(ids) AS neighbour")
         .groupBy("id")
         .agg(F.slice(F.sort_array(F.collect_list(F.struct("distance", "neighbour"))), 1, k + 1).alias("shortlist"))

@@ -67,7 +67,9 @@ def fit_blend(train: DataFrame) -> Blend:
     means, *covariances = np.reshape(moments, (len(names), len(names)))
     inputs, with_actual = np.hsplit(np.array(covariances), [len(ESTIMATES)])
     spreads = np.sqrt(np.diag(inputs))
-    if (spreads <= _NOISE * np.abs(means[:-1])).any() or np.linalg.eigvalsh(inputs / np.outer(spreads, spreads))[0] <= _NOISE:
+    if (
+        spreads <= _NOISE * np.abs(means[:-1])
+    ).any() or np.linalg.eigvalsh(inputs / np.outer(spreads, spreads))[0] <= _NOISE:
         return Blend(None, size)
     slopes = np.linalg.solve(inputs, with_actual[:, 0])
     return Blend((float(means[-1] - means[:-1] @ slopes), *slopes.tolist()), size)

@@ -66,21 +66,31 @@ def _by_span(rows: pa.Table | pa.RecordBatch) -> dict:
 
 
 def _summarise(history: DataFrame, prototypes: int, seed: int) -> dict[int, np.ndarray]:
-    """Per span, a row for each prototype: over the windows nearest to it, the sums of (1, shape) and of change times that."""
-    distinct = history.select("span", seeded_hash(seed, "vector").alias("draw"), "vector").dropDuplicates(["span", "draw"])
+    """Per span and prototype: over the windows nearest to it, the sums of (1, shape) and of change times that."""
+    distinct = history.select(
+        "span", seeded_hash(seed, "vector").alias("draw"), "vector"
+    ).dropDuplicates(["span", "draw"])
     chosen = top_per_group(distinct, prototypes, ["draw"], ["span"]).toArrow().sort_by("draw")
-    shared = history.sparkSession.sparkContext.broadcast({span: to_matrix(rows["vector"]) for span, rows in _by_span(chosen).items()})
+    shared = history.sparkSession.sparkContext.broadcast(
+        {span: to_matrix(rows["vector"]) for span, rows in _by_span(chosen).items()}
+    )
 
     def partial_sums(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for span, rows in (pair for batch in batches for pair in _by_span(batch).items()):
             shapes = to_matrix(rows["vector"])
             cells, nearest = np.unique((shapes @ shared.value[span].T).argmax(axis=1), return_inverse=True)
             plain = np.column_stack([np.ones(len(rows)), shapes])
-            sums = sum_rows_by(nearest, np.hstack([plain, plain * np.asarray(rows["next_change"])[:, None]]), len(cells))
+            sums = sum_rows_by(
+                nearest, np.hstack([plain, plain * np.asarray(rows["next_change"])[:, None]]), len(cells)
+            )
             yield pa.record_batch({"span": np.full(len(cells), span), "cell": cells, "sums": to_lists(sums)})
 
     parts = history.mapInArrow(partial_sums, "span bigint, cell bigint, sums array<double>")
-    totals = parts.select("span", "cell", F.posexplode("sums")).groupBy("span", "cell", "pos").agg(F.sum("col").alias("sum"))
+    totals = (
+        parts.select("span", "cell", F.posexplode("sums"))
+        .groupBy("span", "cell", "pos")
+        .agg(F.sum("col").alias("sum"))
+    )
     totals = totals.toArrow().sort_by([("cell", "ascending"), ("pos", "ascending")])
     return {span: rows["sum"].to_numpy().reshape(-1, 2 * span + 2) for span, rows in _by_span(totals).items()}
 

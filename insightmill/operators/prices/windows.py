@@ -1,10 +1,13 @@
 """Checking price windows and reducing them to their shape."""
 
+import numpy as np
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import ArrayType, DoubleType
 
 from insightmill.functions.numbers import is_finite
-from insightmill.functions.vectors import all_finite, unit
+from insightmill.functions.vectors import all_finite
 from insightmill.sources.prices import SPANS
 
 
@@ -19,29 +22,34 @@ def verdict() -> Column:
     )
 
 
-def _mean_price() -> Column:
-    return F.aggregate("prices", F.lit(0.0), lambda total, price: total + price) / F.col("span")
-
-
-def _centred() -> Column:
-    return F.zip_with("prices", F.array_repeat(_mean_price(), F.col("span")), lambda price, mean: price - mean)
-
-
 def window_checks(windows: DataFrame) -> DataFrame:
     """Every window's ``verdict``, its mean, spread and last price if it is ok, and whether it has a label."""
-    spread = F.aggregate(_centred(), F.lit(0.0), F.hypot) / F.sqrt("span")
-    figures = {"mean_price": _mean_price(), "std_price": spread, "last_price": F.element_at("prices", -1)}
-    return windows.withColumn("verdict", verdict()).select(
+    good_prices = F.when(F.col("verdict") == "ok", F.col("prices"))
+    mean = F.aggregate("prices", F.lit(0.0), lambda total, price: total + price) / F.col("span")
+    squares = F.aggregate("prices", F.lit(0.0), lambda total, price: total + (price - F.col("mean_price")) ** 2)
+    checked = windows.withColumn("verdict", verdict()).withColumn("prices", good_prices)
+    return checked.withColumn("mean_price", mean).select(
         "dataset",
         "sample_id",
         "span",
         "verdict",
-        *(F.when(F.col("verdict") == "ok", value).alias(name) for name, value in figures.items()),
+        "mean_price",
+        F.sqrt(squares / F.col("span")).alias("std_price"),
+        F.element_at("prices", -1).alias("last_price"),
         is_finite("next_change").alias("has_target"),
     )
 
 
+@F.arrow_udf(ArrayType(DoubleType()))
+def _shape(prices: pa.Array) -> pa.Array:
+    values, lengths = np.asarray(prices.flatten()), np.asarray(prices.value_lengths())
+    offsets = np.append(0, np.cumsum(lengths))
+    centred = values - np.repeat(np.add.reduceat(values, offsets[:-1]) / lengths, lengths)
+    norms = np.sqrt(np.add.reduceat(centred**2, offsets[:-1]))
+    return pa.ListArray.from_arrays(offsets, centred / np.repeat(norms, lengths))
+
+
 def shapes(windows: DataFrame) -> DataFrame:
     """The usable windows, their prices centred and scaled to a unit ``vector``: dot products are then correlations."""
     usable = windows.where(verdict() == "ok")
-    return usable.select("dataset", "sample_id", "span", "next_change", unit(_centred()).alias("vector"))
+    return usable.select("dataset", "sample_id", "span", "next_change", _shape("prices").alias("vector"))

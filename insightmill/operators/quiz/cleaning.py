@@ -1,5 +1,8 @@
 """From exported texts to a clean gradebook: coerce, fill gaps with means, drop duplicates, append a mean row."""
 
+import re
+from collections.abc import Sequence
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -10,7 +13,7 @@ GRADE, TIME = "grade", "time"
 
 
 def parsed_rows(rows: DataFrame) -> DataFrame:
-    """Each row's ``values``: per column its ``header``, exact ``amount`` (null unless numeric) and whether it is ``corrupt``."""
+    """Each row's ``values``: ``header``, exact ``amount`` (null unless numeric) and whether any was ``written``."""
 
     def parse(entry: Column) -> Column:
         amount, written = number(entry["mark"], EXACT), ~F.trim(entry["mark"]).isin("", "-")
@@ -34,10 +37,14 @@ def distinct_attempts(parsed: DataFrame, statistics: DataFrame) -> DataFrame:
     """Fill every gap with its column's mean, then keep the first of rows that agree in student and all ``values``."""
 
     def filled(column: Column) -> Column:
-        own = F.get(F.col("values")["amount"], (F.array_position(F.col("values")["header"], column["header"]) - 1).cast("int"))
+        own = F.get(
+            F.col("values")["amount"], (F.array_position(F.col("values")["header"], column["header"]) - 1).cast("int")
+        )
         return F.struct(column["header"].alias("header"), F.coalesce(own, column["mean"]).alias("amount"))
 
-    columns = statistics.groupBy("file_name").agg(F.sort_array(F.collect_list(F.struct("header", "mean"))).alias("columns"))
+    columns = statistics.groupBy("file_name").agg(
+        F.sort_array(F.collect_list(F.struct("header", "mean"))).alias("columns")
+    )
     return (
         lookup(parsed, columns, "file_name")
         .withColumn("values", F.transform("columns", filled))
@@ -72,3 +79,14 @@ def cleaning_counts(attempts: DataFrame, statistics: DataFrame) -> DataFrame:
         "corrupt_values",
         "row_count - kept AS dropped_duplicates",
     )
+
+
+def sheet(book: DataFrame, headers: Sequence[str]) -> DataFrame:
+    """One file's gradebook with a column per header: grade and time first, then the others in natural order."""
+
+    def natural(header: str) -> list:
+        return [int(part) if place % 2 else part for place, part in enumerate(re.split("([0-9]+)", header))]
+
+    columns = [GRADE, TIME, *sorted(set(headers) - {GRADE, TIME}, key=natural)]
+    amounts = (F.max(F.when(F.col("column_name") == name, F.col("amount"))).alias(name) for name in columns)
+    return book.groupBy("file_name", "row_no", "student_id", "is_mean").agg(*amounts)

@@ -32,7 +32,7 @@ def _quartile(number: int) -> Column:
 
 
 def describe(counts: DataFrame) -> DataFrame:
-    """Per file: ``n``, ``mean``, sample ``std``, the three quartiles, ``lowest`` and ``highest``, none of them rounded."""
+    """Per file: ``n``, ``mean``, sample ``std``, the three quartiles, ``lowest`` and ``highest``, unrounded."""
     total = F.sum(F.col("value").cast("decimal(27,9)") * F.col("count").cast("decimal(13,0)"))
     files = counts.groupBy("file_name").agg(F.sum("count").alias("n"), total.alias("total"))
     files = files.withColumn("mean", F.col("total").cast("double") / F.col("n"))
@@ -51,8 +51,16 @@ def describe(counts: DataFrame) -> DataFrame:
 
 def grade_summary(counts: DataFrame) -> DataFrame:
     """``describe`` rounded to two decimals, half to even. Going through decimals lets 2.675 be the tie that it is."""
-    names = {"mean": "mean_grade", "std": "std_grade", **{q: q for q in QUARTILES}, "lowest": "min_grade", "highest": "max_grade"}
-    rounded = (F.bround(F.col(name).cast("decimal(38,11)"), 2).cast("double").alias(alias) for name, alias in names.items())
+    names = {
+        "mean": "mean_grade",
+        "std": "std_grade",
+        **{q: q for q in QUARTILES},
+        "lowest": "min_grade",
+        "highest": "max_grade",
+    }
+    rounded = (
+        F.bround(F.col(name).cast("decimal(38,11)"), 2).cast("double").alias(alias) for name, alias in names.items()
+    )
     return describe(counts).select("file_name", "n", *rounded)
 
 
@@ -66,7 +74,7 @@ def fences(counts: DataFrame) -> DataFrame:
 def box_plots(counts: DataFrame, boxes: DataFrame) -> DataFrame:
     """Per file: the quartiles, the whiskers and the number of grades beyond each of the ``fences``."""
     inside = "if(value BETWEEN low_fence AND high_fence, value, NULL)"
-    plots = lookup(counts, boxes, "file_name").groupBy("file_name", *QUARTILES).agg(
+    plots = counts.join(boxes, "file_name").groupBy("file_name", *QUARTILES).agg(
         F.expr(f"double(least(min({inside}), q1)) AS whisker_low"),
         F.expr(f"double(greatest(max({inside}), q3)) AS whisker_high"),
         F.expr("sum(if(value < low_fence, count, 0)) AS low_outliers"),
@@ -77,15 +85,19 @@ def box_plots(counts: DataFrame, boxes: DataFrame) -> DataFrame:
 
 def outliers(rows: DataFrame, boxes: DataFrame) -> DataFrame:
     """The attempts whose grade lies beyond the ``fences``."""
-    beyond = lookup(numeric_grades(rows), boxes, "file_name").where("value NOT BETWEEN low_fence AND high_fence")
-    return beyond.selectExpr("file_name", "row_no", "student_id", "double(value) AS grade", "if(value < low_fence, 'low', 'high') AS side")
+    beyond = numeric_grades(rows).join(boxes, "file_name").where("value NOT BETWEEN low_fence AND high_fence")
+    return beyond.selectExpr(
+        "file_name", "row_no", "student_id", "double(value) AS grade", "if(value < low_fence, 'low', 'high') AS side"
+    )
 
 
 def approximate_quartiles(rows: DataFrame, rank_error: float) -> DataFrame:
     """Per file and ``quartile``: an ``estimate`` from a mergeable sketch, off by at most ``rank_error`` in rank."""
     estimates = F.percentile_approx("value", [0.25, 0.5, 0.75], round(1 / rank_error)).alias("estimates")
     files = numeric_grades(rows, "double").groupBy("file_name").agg(F.count("*").alias("n"), estimates)
-    return files.select("*", F.posexplode("estimates")).selectExpr("file_name", "pos + 1 AS quartile", "n", "col AS estimate")
+    return files.select("*", F.posexplode("estimates")).selectExpr(
+        "file_name", "pos + 1 AS quartile", "n", "col AS estimate"
+    )
 
 
 def binned_attempts(attempts: DataFrame, bins: int) -> DataFrame:
@@ -103,7 +115,9 @@ def binned_attempts(attempts: DataFrame, bins: int) -> DataFrame:
 
 def bin_counts(binned: DataFrame, bins: int) -> DataFrame:
     """Per file and bin, empty ones too: its edges, ``attempts`` and distinct ``students``."""
-    counts = binned.groupBy("file_name", "bin").agg(F.count("*").alias("attempts"), F.count_distinct("student_id").alias("students"))
+    counts = binned.groupBy("file_name", "bin").agg(
+        F.count("*").alias("attempts"), F.count_distinct("student_id").alias("students")
+    )
     grid = binned.selectExpr("file_name", "double(lowest) AS lowest", "double(highest - lowest) AS range").distinct()
     grid = grid.withColumn("bin", F.explode(F.sequence(F.lit(1), F.lit(bins))))
     return grid.join(counts, ["file_name", "bin"], "left").selectExpr(

@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from insightmill.operators.joins import lookup
 from insightmill.operators.ordering import top_per_group
 from insightmill.operators.quiz.values import UNNAMED, cell, first_per_header, full_mark, is_named, number, tidy_cells
+from insightmill.storage.scratch import materialize
 
 # Student, status, start, end, duration and grade.
 SHARED_COLUMNS = 6
@@ -81,13 +82,17 @@ def column_profile(rows: DataFrame) -> DataFrame:
 
 def zero_and_full_marks(rows: DataFrame) -> DataFrame:
     """Every answer that scored nothing or the full mark, with the number of ``peers`` that did the same."""
-    answers = rows.withColumn("cells", tidy_cells()).select("row_no", "file_name", "student_id", F.inline(first_per_header("cells")))
+    answers = rows.withColumn("cells", tidy_cells()).select(
+        "row_no", "file_name", "student_id", F.inline(first_per_header("cells"))
+    )
     score = F.coalesce(number(F.col("mark")), F.lit(0.0))
     outcome = F.when(score == 0, "zero").when(score == full_mark(F.col("header")), "full")
-    extremes = (
+    extremes = materialize(
         answers.where(F.col("header").startswith("Q."))
         .select("row_no", F.col("header").alias("question"), "file_name", "student_id", outcome.alias("outcome"))
         .where("outcome IS NOT NULL")
     )
     group = ["file_name", "question", "outcome"]
-    return lookup(extremes, extremes.groupBy(*group).agg(F.count("*").alias("peers")), group).select(*extremes.columns, "peers")
+    return lookup(
+        extremes, extremes.groupBy(*group).agg(F.count("*").alias("peers")), group
+    ).select(*extremes.columns, "peers")

@@ -27,7 +27,9 @@ def full_mark(name: Column) -> Column:
 
 def seconds(duration: str = "time_taken") -> Column:
     """The seconds in a text like ``7 mins 12 secs``; each part is below 60, and 0 if it is absent."""
-    minutes, rest = (F.coalesce(F.regexp_extract(duration, part, 1).try_cast("int"), F.lit(0)) for part in (MINUTES, SECONDS))
+    minutes, rest = (
+        F.coalesce(F.regexp_extract(duration, part, 1).try_cast("int"), F.lit(0)) for part in (MINUTES, SECONDS)
+    )
     return minutes * 60 + rest
 
 

@@ -27,13 +27,17 @@ def checked_members(members: DataFrame, width: int = TRAIT_COUNT) -> DataFrame:
 
 @dataclass(frozen=True)
 class Network:
-    """``vertices`` with ``id``, ``traits`` and ``vector``, and ``arcs`` with ``src``, ``dst`` and ``weight``, both ways."""
+    """``vertices`` (``id``, ``traits``, ``vector``) and ``arcs`` (``src``, ``dst``, ``weight``) in both directions."""
 
     vertices: DataFrame
     arcs: DataFrame
     width: int
     total_degree: int
 
+    def arcs_and_loops(self) -> DataFrame:
+        """The arcs and a weightless loop per vertex, which puts its own segment among its options."""
+        return self.arcs.unionByName(self.vertices.selectExpr("id AS src", "id AS dst", "0L AS weight"))
+
     def with_degrees(self) -> DataFrame:
         """The vertices with their weighted ``degree``."""
         degrees = self.arcs.groupBy(F.col("src").alias("id")).agg(F.sum("weight").alias("degree"))
@@ -57,11 +61,17 @@ def contracted(network: Network, segments: DataFrame) -> Network:
     A segment has its number of ``members`` and their mean traits, and an arc weighs all arcs between two segments.
     """
     sums = network.vertices.join(segments, "id").groupBy(F.col("segment").alias("id")).agg(
-        F.count("*").alias("members"), F.count("traits").alias("usable"), vector_sum("traits", network.width).alias("sum")
+        F.count("*").alias("members"), F.count("traits").alias("usable"), vector_sum(
+            "traits", network.width
+        ).alias("sum")
+    )
+    vertices = sums.select(
+        "id", "members", divided("sum", F.col("usable")).alias("traits"), unit("sum").alias("vector")
     )
-    vertices = sums.select("id", "members", divided("sum", F.col("usable")).alias("traits"), unit("sum").alias("vector"))
     between = with_end_values(network.arcs, segments, "segment").where("src_segment != dst_segment")
-    arcs = between.groupBy(F.col("src_segment").alias("src"), F.col("dst_segment").alias("dst")).agg(F.sum("weight").alias("weight"))
+    arcs = between.groupBy(F.col("src_segment").alias("src"), F.col("dst_segment").alias("dst")).agg(
+        F.sum("weight").alias("weight")
+    )
     vertices, arcs = side_by_side(vertices.sparkSession, lambda: materialize(vertices), lambda: materialize(arcs))
     return Network(vertices, arcs, network.width, arcs.agg(F.sum("weight")).first()[0] or 0)
 
@@ -74,7 +84,7 @@ def districts(network: Network) -> DataFrame:
 def edge_similarity(network: Network) -> DataFrame:
     """``src`` < ``dst`` of every edge with the cosine ``similarity`` of their traits, null unless both are usable."""
     ends = with_end_values(network.arcs.where("src < dst"), network.vertices, "vector")
-    return ends.select("src", "dst", "weight", dot("src_vector", "dst_vector", network.width).alias("similarity"))
+    return ends.select("src", "dst", "weight", dot("src_vector", "dst_vector").alias("similarity"))
 
 
 def profiles(network: Network, segments: DataFrame) -> DataFrame:
@@ -99,7 +109,7 @@ def profiles(network: Network, segments: DataFrame) -> DataFrame:
 
 
 def link_gain(network: Network) -> Column:
-    """A vertex's ``links`` into a segment beyond what its ``degree`` and the segment's ``degree_sum`` give by chance."""
+    """A vertex's ``links`` into a segment beyond what ``degree`` and the segment's ``degree_sum`` give by chance."""
     total = max(network.total_degree, 1)
     return F.expr(f"(links - double(degree) * degree_sum / {total}) / {total}")
 
@@ -109,15 +119,16 @@ def move_gains(network: Network, segments: DataFrame, alpha: float) -> DataFrame
 
     Its cosines with all of a segment's members add up to one dot product with the sum of their unit vectors.
     """
-    vertices = network.with_degrees()
+    vertices = materialize(network.with_degrees().select("id", "degree", "vector"))
     totals = vertices.join(segments, "id").groupBy("segment").agg(
-        F.count("*").alias("size"), F.sum("degree").alias("degree_sum"), vector_sum("vector", network.width).alias("sum")
+        F.count("*").alias("size"), F.sum("degree").alias("degree_sum"), vector_sum(
+            "vector", network.width
+        ).alias("sum")
     )
-    reach = network.arcs.unionByName(network.vertices.selectExpr("id AS src", "id AS dst", "0L AS weight"))
-    options = lookup(reach, segments.withColumnRenamed("id", "dst"), "dst").groupBy(F.col("src").alias("id"), "segment")
-    options = lookup(options.agg(F.sum("weight").alias("links")), vertices.select("id", "degree", "vector"), "id")
-    trait_gain = F.coalesce(dot("vector", "sum", network.width), F.lit(0.0)) / F.col("size") ** 2
-    gains = lookup(options, totals, "segment").select(
+    reach = network.arcs_and_loops().join(segments.withColumnRenamed("id", "dst"), "dst")
+    options = reach.groupBy(F.col("src").alias("id"), "segment").agg(F.sum("weight").alias("links"))
+    trait_gain = F.coalesce(dot("vector", "sum"), F.lit(0.0)) / F.col("size") ** 2
+    gains = lookup(options, totals, "segment").join(vertices, "id").select(
         "id", "segment", "links", link_gain(network).alias("link_gain"), trait_gain.alias("trait_gain")
     )
     return gains.withColumn("gain", alpha * F.col("link_gain") + (1 - alpha) * F.col("trait_gain"))

@@ -5,12 +5,12 @@ What remains is an earliest-arrival search, with one join per hop and only the n
 """
 
 from collections.abc import Sequence
+from functools import reduce
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from insightmill.functions.numbers import seeded_hash, seeded_uniform
-from insightmill.operators.joins import lookup
 from insightmill.storage.scratch import materialize, materialize_measured, release
 
 STEPS = 16
@@ -23,13 +23,21 @@ def _check_steps(steps: int) -> None:
         raise ValueError("steps must lie between 1 and 62")
 
 
+def _random_steps(key: Column, probability: float, steps: int) -> Column:
+    """A mask in which the bit of each step after the first is set with the given probability."""
+    bits = (F.when(seeded_uniform(step, key) < probability, 1 << step).otherwise(0) for step in range(2, steps + 1))
+    return reduce(lambda mask, bit: mask.bitwiseOR(bit), bits, F.lit(0).cast("long"))
+
+
 def _earliest_arrivals(arcs: DataFrame, starters: DataFrame) -> DataFrame:
-    """``method``, ``id`` and first ``step`` reached; bit ``t`` of an arc's ``mask`` is set if it sends at step ``t``."""
+    """``method``, ``id`` and first ``step`` reached; bit ``t`` of an arc's ``mask`` says it sends at step ``t``."""
     state, fresh = starters.selectExpr("method", "id", "1 AS step", "true AS fresh"), 1
     while fresh:
         senders = state.where("fresh").selectExpr("method", "id AS src", "step")
         chances = arcs.join(senders, ["method", "src"]).selectExpr("*", "shiftright(mask, step + 1) AS later")
-        offers = chances.where("later != 0").selectExpr("method", "dst AS id", "step + bit_count(later ^ (later - 1)) AS offer")
+        offers = chances.where("later != 0").selectExpr(
+            "method", "dst AS id", "step + bit_count(later ^ (later - 1)) AS offer"
+        )
         merged = (
             state.unionByName(offers, allowMissingColumns=True)
             .groupBy("method", "id")
@@ -80,20 +88,23 @@ def campaign_spread(
     their segment, with ``inside_preference``, or to those outside, and reaches each with ``pass_probability``.
     """
     _check_steps(steps)
-    for end in ("src", "dst"):
-        known = segments.selectExpr("method", f"id AS {end}", f"segment AS {end}_segment")
-        arcs = lookup(arcs, known, [end, "method"] if "method" in arcs.columns else end)
-
-    def add_step(mask: Column, step: Column) -> Column:
-        looks_inside = seeded_uniform(seed, "method", "src", step) < inside_preference
-        faces_friend = looks_inside == (F.col("src_segment") == F.col("dst_segment"))
-        sends = faces_friend & (seeded_uniform(seed, "method", "src", step, "dst") < pass_probability)
-        return mask * 2 + sends.cast("long")
-
-    mask = F.aggregate(F.sequence(F.lit(steps), F.lit(0)), F.lit(0).cast("long"), add_step)
+    inward = _random_steps(seeded_hash(seed, "method", "id"), inside_preference, steps)
+    senders = segments.select(
+        "method", F.col("id").alias("src"), F.col("segment").alias("home"), inward.alias("inward")
+    )
+    arcs = arcs.join(senders, "src").join(segments.withColumnRenamed("id", "dst"), ["method", "dst"])
+    facing = F.when(F.col("home") == F.col("segment"), F.col("inward")).otherwise(F.bitwise_not("inward"))
+    mask = facing.bitwiseAND(_random_steps(seeded_hash(seed, "method", "src", "dst"), pass_probability, steps))
     chosen = F.min_by("id", seeded_hash(seed, "method", "id")).alias("id")
     starters = materialize(segments.groupBy("method", "segment").agg(chosen, F.count("*").alias("size")))
     sizes = starters.groupBy("method").agg(F.sum("size").alias("population"), F.count("*").alias("group_count"))
     arrivals = _earliest_arrivals(materialize(arcs.select("method", "src", "dst", mask.alias("mask"))), starters)
     series = _by_step(arrivals, methods, steps).join(sizes, "method", "left").fillna(0, ["population", "group_count"])
-    return series.select("method", "step", "population", "group_count", "reached", F.try_divide("reached", "population").alias("coverage"))
+    return series.select(
+        "method",
+        "step",
+        "population",
+        "group_count",
+        "reached",
+        F.try_divide("reached", "population").alias("coverage"),
+    )

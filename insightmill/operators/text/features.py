@@ -1,24 +1,32 @@
 """Turning documents into vectors: by the presence of telling words, or by the mean of their words' vectors."""
 
+import numpy as np
+import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.ml.linalg import VectorUDT
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructField, StructType
 
+from insightmill.functions.matrices import to_lists
 from insightmill.functions.numbers import is_finite
-from insightmill.functions.vectors import divided, vector_sum
 from insightmill.operators.embedding import learn_word_vectors
-from insightmill.operators.joins import lookup
+from insightmill.operators.joins import map_block_pairs
 from insightmill.operators.ordering import numbered
+from insightmill.session import task_count
 from insightmill.sources.text import LABELS
+from insightmill.storage.scratch import materialize_measured
 
 DOCUMENT = ["post_id", "dataset", "label"]
 PRETRAINED_SIZE = 50
+TOKENS_PER_BLOCK = 5_000_000
 
-# A telling word is in at least this percentage of one label's documents, and this many times as often as in the other's.
+# A telling word is in at least this percentage of one label's documents, and its two counts differ by this factor.
 MIN_PERCENT = 1
 MIN_RATIO = 2
 
+_EMBEDDED = {"token_count": "int", "known_tokens": "int", "embedding": "array<double>"}
+
 
 def training(documents: DataFrame) -> DataFrame:
     """The documents that models may learn from."""
@@ -38,7 +46,9 @@ def telling_words(train: DataFrame, stop_words: DataFrame, sizes: dict[str, int]
     pos, neg = F.col("pos_docs"), F.col("neg_docs")
     common = (pos * 100 >= max(sizes["pos"] * MIN_PERCENT, 1)) | (neg * 100 >= max(sizes["neg"] * MIN_PERCENT, 1))
     telling = counts.where(common & (F.greatest(pos, neg) >= MIN_RATIO * F.least(pos, neg)))
-    return telling.join(stop_words, "word", "left_anti").withColumn("leaning", F.when(pos > neg, "pos").otherwise("neg"))
+    return telling.join(stop_words, "word", "left_anti").withColumn(
+        "leaning", F.when(pos > neg, "pos").otherwise("neg")
+    )
 
 
 def numbered_words(words: DataFrame) -> DataFrame:
@@ -49,7 +59,11 @@ def numbered_words(words: DataFrame) -> DataFrame:
 def binary_vectors(documents: DataFrame, words: DataFrame) -> DataFrame:
     """Each document with ``ones``: the rising feature numbers of the ``numbered_words`` that it holds."""
     held = documents.select(*DOCUMENT, F.explode(F.array_distinct("tokens")).alias("word"))
-    return held.join(words, "word", "left").groupBy(*DOCUMENT).agg(F.sort_array(F.collect_list("feature")).alias("ones"))
+    return (
+        held.join(words, "word", "left")
+        .groupBy(*DOCUMENT)
+        .agg(F.sort_array(F.collect_list("feature")).alias("ones"))
+    )
 
 
 def sparse_vector(ones: str, size: int) -> Column:
@@ -70,15 +84,28 @@ def usable_vectors(listed: DataFrame, size: int = PRETRAINED_SIZE) -> DataFrame:
 
 
 def mean_vectors(documents: DataFrame, vectors: DataFrame, size: int) -> DataFrame:
-    """Each document's ``token_count``, its ``known_tokens`` and their mean vector as ``embedding``; zeros if none."""
-    occurrences = lookup(documents.select(*DOCUMENT, F.explode("tokens").alias("word")), vectors, "word", "left")
-    sums = occurrences.groupBy(*DOCUMENT).agg(
-        F.count("*").cast("int").alias("token_count"),
-        F.count("vector").cast("int").alias("known_tokens"),
-        vector_sum("vector", size).alias("sum"),
-    )
-    mean = F.coalesce(divided("sum", F.col("known_tokens")), F.array_repeat(F.lit(0.0), size))
-    return sums.withColumn("embedding", mean).drop("sum")
+    """Each document's ``token_count``, its ``known_tokens`` and their mean vector as ``embedding``; zeros if none.
+
+    Documents are averaged in blocks, and a block is joined to the vector of each of its words once, not once per
+    occurrence. So frequent words cause no skew, and the vectors need not be small enough to broadcast.
+    """
+
+    def average(block: pa.Table, known: pa.Table) -> pa.Table:
+        tokens = block["tokens"].combine_chunks()
+        rows = pc.index_in(tokens.flatten(), known["word"])
+        owners, rows = np.asarray(tokens.value_parent_indices().filter(rows.is_valid())), np.asarray(rows.drop_null())
+        columns = np.asarray(pc.list_flatten(known["vector"]), float).reshape(-1, size).T.copy()
+        sums = np.column_stack([np.bincount(owners, column.take(rows), len(block)) for column in columns])
+        counts = np.bincount(owners, minlength=len(block)).astype(np.int32)
+        figures = [tokens.value_lengths(), counts, to_lists(sums / np.maximum(counts, 1)[:, None])]
+        return pa.table([*block.select(DOCUMENT).columns, *figures], [*DOCUMENT, *_EMBEDDED])
+
+    documents, corpus = materialize_measured(documents, tokens=F.sum(F.size("tokens") + size // 10))
+    blocks = task_count(documents.sparkSession, corpus["tokens"] or 0, TOKENS_PER_BLOCK)
+    dealt = documents.withColumn("block", F.pmod(F.hash("post_id"), blocks))
+    needs = dealt.select("block", F.explode("tokens").alias("word")).distinct()
+    schema = ", ".join(f"{name} {kind}" for name, kind in [*documents.select(DOCUMENT).dtypes, *_EMBEDDED.items()])
+    return map_block_pairs(dealt, needs.join(vectors, "word"), blocks, average, schema)
 
 
 def learned_vectors(documents: DataFrame, size: int, window: int, passes: int, seed: int) -> DataFrame:

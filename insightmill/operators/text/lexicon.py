@@ -21,6 +21,13 @@ def sentiment_words(posts: DataFrame, words: DataFrame, how: str = "inner") -> D
     return pieces.join(words, "word", how)
 
 
+def overall_counts(posts: DataFrame, words: DataFrame) -> DataFrame:
+    """One row with the ``post_count`` and the numbers of ``positive`` and ``negative`` words."""
+    pieces = posts.select(F.posexplode_outer(F.split("body", " ")).alias("place", "word")).join(words, "word", "left")
+    counts = (F.count_if(F.col("sentiment") == sentiment).alias(sentiment) for sentiment in SENTIMENTS)
+    return pieces.agg(F.expr("count_if(place = 0 OR place IS NULL) AS post_count"), *counts)
+
+
 def _window_start(seconds: int) -> Column:
     micros = F.unix_micros("posted_at")
     return F.timestamp_micros(micros - F.pmod(micros, seconds * 1_000_000)).alias("window_start")
@@ -30,7 +37,9 @@ def window_counts(posts: DataFrame, words: DataFrame, seconds: int = WINDOW_SECO
     """Per window of posting time and sentiment: its ``words`` and the ``post_count`` that they come from."""
     found = sentiment_words(posts.where("posted_at IS NOT NULL"), words)
     per_post = found.groupBy(_window_start(seconds), "sentiment", "post_id").count()
-    return per_post.groupBy("window_start", "sentiment").agg(F.sum("count").alias("words"), F.count("*").alias("post_count"))
+    return per_post.groupBy("window_start", "sentiment").agg(
+        F.sum("count").alias("words"), F.count("*").alias("post_count")
+    )
 
 
 def running_series(posts: DataFrame, words: DataFrame, seconds: int = WINDOW_SECONDS) -> DataFrame:

@@ -49,11 +49,6 @@ class WordModel:
         self.weights.write.parquet(f"{path}/weights")
         files.write_text(self.weights.sparkSession, f"{path}/intercept.json", json.dumps(self.intercept))
 
-    @staticmethod
-    def is_saved(spark: SparkSession, path: str) -> bool:
-        """Whether ``save`` has finished at ``path``."""
-        return files.exists(spark, f"{path}/intercept.json")
-
     @staticmethod
     def load(spark: SparkSession, path: str) -> "WordModel":
         """Read a saved model."""
@@ -63,7 +58,7 @@ class WordModel:
 
 @dataclass(frozen=True)
 class VectorModel:
-    """Log-odds that are an ``intercept`` plus, per position, ``slope * d + curvature * d * d`` for ``d = x - centre``."""
+    """Log-odds: the ``intercept`` plus, per position, ``slope * d + curvature * d * d`` for ``d = x - centre``."""
 
     intercept: float
     centres: list[float]
@@ -103,7 +98,9 @@ def fit_bernoulli_bayes(words: DataFrame, sizes: dict[str, int]) -> WordModel:
 def fit_gaussian_bayes(train: DataFrame) -> VectorModel | None:
     """Naive Bayes with a normal density per label and position of ``embedding``; None if all vectors are equal."""
     entries = train.select("label", F.posexplode("embedding").alias("position", "x"))
-    moments = entries.groupBy("label", "position").agg(F.count("*").alias("n"), F.avg("x").alias("mean"), F.var_pop("x").alias("var"))
+    moments = entries.groupBy("label", "position").agg(
+        F.count("*").alias("n"), F.avg("x").alias("mean"), F.var_pop("x").alias("var")
+    )
     table = moments.toPandas().sort_values(["label", "position"], ascending=[False, True])
     counts, means, variances = (table[name].to_numpy().reshape(len(LABELS), -1) for name in ("n", "mean", "var"))
     centres = np.average(means, axis=0, weights=counts)

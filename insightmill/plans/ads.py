@@ -45,7 +45,9 @@ def ad_msvv_allocation(spark: SparkSession, data: str) -> DataFrame:
     return allocation(read_bids(spark, data), read_queries(spark, data), "msvv")
 
 
-def ad_revenue_report(spark: SparkSession, data: str, output: str | None = None, *, rules: Sequence[str] = RULES) -> DataFrame:
+def ad_revenue_report(
+    spark: SparkSession, data: str, output: str | None = None, *, rules: Sequence[str] = RULES
+) -> DataFrame:
     """Place every market's log under the given rules and report revenue against the sum of budgets.
 
     Writes ``revenue`` and sets aside ``unusable_bids`` and ``unmatched_queries``.

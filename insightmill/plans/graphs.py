@@ -18,7 +18,7 @@ from insightmill.operators.graph.power_law import fit_power_laws
 from insightmill.operators.graph.random_graphs import edges_by_count, edges_by_probability, pair_count
 from insightmill.operators.graph.structure import degree_distribution, simple_graph
 from insightmill.operators.graph.walks import WalkSampler
-from insightmill.session import side_by_side
+from insightmill.session import side_by_side, small_table
 from insightmill.sources.graphs import read_adjacency_lines, read_edges, write_adjacency_lines
 from insightmill.sources.members import read_members
 from insightmill.storage.files import base_name
@@ -30,21 +30,30 @@ PROBABILITY_BASELINES = {"gnp1": (100, 0.05), "gnp2": (2000, 0.01)}
 COUNT_BASELINES = {"gnm1": (100, 1000), "gnm2": (1000, 100_000)}
 
 
-def graph_size_report(spark: SparkSession, data: str, *, edge_format: str | None = None, id_type: str = "bigint") -> DataFrame:
+def graph_size_report(
+    spark: SparkSession, data: str, *, edge_format: str | None = None, id_type: str = "bigint"
+) -> DataFrame:
     """Check an edge list: its rows, broken rows and loops, and the vertices and edges that it amounts to."""
     return structure.size_report(read_edges(spark, data, edge_format, id_type))
 
 
-def graph_simple_edges(spark: SparkSession, data: str, *, edge_format: str | None = None, id_type: str = "bigint") -> DataFrame:
+def graph_simple_edges(
+    spark: SparkSession, data: str, *, edge_format: str | None = None, id_type: str = "bigint"
+) -> DataFrame:
     """List every edge in both directions, without loops and repeats, with how often it was listed each way."""
     return structure.listing_counts(read_edges(spark, data, edge_format, id_type))
 
 
 def graph_adjacency_lists(
-    spark: SparkSession, data: str, output: str | None = None, *, edge_format: str | None = None, id_type: str = "bigint"
+    spark: SparkSession,
+    data: str,
+    output: str | None = None,
+    *,
+    edge_format: str | None = None,
+    id_type: str = "bigint",
 ) -> DataFrame:
     """Convert edges or sparse matrix entries to ``adjacency`` files and return each vertex's neighbours from them."""
-    graph = simple_graph(read_edges(spark, data, edge_format, id_type), stored=False)
+    graph = simple_graph(read_edges(spark, data, edge_format, id_type))
     with job_run(spark, output) as run:
         write_adjacency_lines(structure.adjacency_pieces(graph.pairs), run.path("adjacency"))
         lists = structure.joined_pieces(read_adjacency_lines(spark, run.path("adjacency"), graph.id_type))
@@ -58,7 +67,12 @@ def graph_district_subgraphs(spark: SparkSession, data: str) -> DataFrame:
 
 
 def graph_degree_distribution(
-    spark: SparkSession, data: str, output: str | None = None, *, edge_format: str | None = None, id_type: str = "bigint"
+    spark: SparkSession,
+    data: str,
+    output: str | None = None,
+    *,
+    edge_format: str | None = None,
+    id_type: str = "bigint",
 ) -> DataFrame:
     """Count the vertices of each degree.
 
@@ -83,23 +97,36 @@ def _degree_series(distribution: DataFrame, name: str) -> DataFrame:
     return distribution.selectExpr(f"{name} AS series", "degree AS value", "vertices AS frequency")
 
 
-def graph_power_law_fit(spark: SparkSession, data: str, *, edge_format: str | None = None, id_type: str = "bigint") -> DataFrame:
+def graph_power_law_fit(
+    spark: SparkSession, data: str, *, edge_format: str | None = None, id_type: str = "bigint"
+) -> DataFrame:
     """Test for a scale-free network: fit power laws to the vertices' degrees and to the counts per degree."""
-    distribution = degree_distribution(simple_graph(read_edges(spark, data, edge_format, id_type), stored=False).degrees)
-    both = distribution.selectExpr("stack(2, 'degree', degree, vertices, 'count', vertices, 1L) AS (series, value, times)")
+    distribution = degree_distribution(
+        simple_graph(read_edges(spark, data, edge_format, id_type), stored=False).degrees
+    )
+    both = distribution.selectExpr(
+        "stack(2, 'degree', degree, vertices, 'count', vertices, 1L) AS (series, value, times)"
+    )
     return fit_power_laws(both.groupBy("series", "value").agg(F.sum("times").alias("frequency")))
 
 
-def graph_components(spark: SparkSession, data: str, *, edge_format: str | None = None, id_type: str = "bigint") -> DataFrame:
+def graph_components(
+    spark: SparkSession, data: str, *, edge_format: str | None = None, id_type: str = "bigint"
+) -> DataFrame:
     """Name every vertex's connected component after its lowest id and give the component's size."""
     graph = simple_graph(read_edges(spark, data, edge_format, id_type))
     return connected_components(graph).select("id", "component", "component_size")
 
 
 def graph_articulation_points(
-    spark: SparkSession, data: str, output: str | None = None, *, edge_format: str | None = None, id_type: str = "bigint"
+    spark: SparkSession,
+    data: str,
+    output: str | None = None,
+    *,
+    edge_format: str | None = None,
+    id_type: str = "bigint",
 ) -> DataFrame:
-    """Flag the vertices that alone hold parts of the network together, and write them to ``articulation_points.csv``."""
+    """Flag the vertices that alone hold the network together, and write them to ``articulation_points.csv``."""
     flags = materialize(articulation_points(simple_graph(read_edges(spark, data, edge_format, id_type))))
     with job_run(spark, output) as run:
         run.write_csv("articulation_points.csv", flags.where("articulation = 1"))
@@ -142,7 +169,12 @@ def graph_landmark_distances(
 
 
 def graph_closeness(
-    spark: SparkSession, data: str, output: str | None = None, *, edge_format: str | None = None, id_type: str = "bigint"
+    spark: SparkSession,
+    data: str,
+    output: str | None = None,
+    *,
+    edge_format: str | None = None,
+    id_type: str = "bigint",
 ) -> DataFrame:
     """Compute every vertex's exact closeness and write them, most central first, to ``closeness.csv``."""
     scores = materialize(distances.closeness(simple_graph(read_edges(spark, data, edge_format, id_type))))
@@ -193,7 +225,9 @@ def _baselines(spark: SparkSession, data: str, seed: int, n: int | None, p: floa
         by_probability, by_count = ({"gnp": (n, p)}, {}) if m is None else ({}, {"gnm": (n, m)})
 
     def generate(number: int, name: str) -> DataFrame:
-        draw, shape = (edges_by_count, by_count[name]) if name in by_count else (edges_by_probability, by_probability[name])
+        draw, shape = (
+            (edges_by_count, by_count[name]) if name in by_count else (edges_by_probability, by_probability[name])
+        )
         pairs = structure.both_ways(draw(spark, *shape, seed * 8 + number)).drop("forward")
         return pairs.unionByName(structure.loops(spark.range(shape[0]))).withColumn("graph_name", F.lit(name))
 
@@ -208,8 +242,8 @@ def random_graph_edges(
 
     Given ``n``, generate one graph with that many vertices and edge probability ``p`` or exactly ``m`` edges instead.
     """
-    pairs = materialize(_baselines(spark, data, seed, n, p, m).hint("rebalance"))
-    return structure.joined_pieces(structure.adjacency_pieces(pairs, "graph_name"), "graph_name")
+    pairs = _baselines(spark, data, seed, n, p, m)
+    return pairs.groupBy("graph_name", F.col("src").alias("id")).agg(structure.neighbour_list())
 
 
 def random_graph_degree_study(spark: SparkSession, data: str, output: str | None = None, *, seed: int = 0) -> DataFrame:
@@ -233,7 +267,7 @@ def random_graph_degree_study(spark: SparkSession, data: str, output: str | None
         fits, *_ = side_by_side(spark, fit.collect, *(partial(write, name) for name in names))
         run.note(power_law_exponents=dict.fromkeys(names) | {row.series: row.alpha for row in fits})
 
-    empty = spark.createDataFrame([(name, 0, 0) for name in names], counts.schema)
+    empty = small_table(spark, [(name, 0, 0) for name in names], counts.schema.toDDL())
     studies = counts.unionByName(empty).groupBy("graph_name").agg(
         F.sum("vertices").alias("vertices"),
         F.expr("sum(degree * vertices) div 2").alias("edges"),

@@ -18,8 +18,7 @@ SCORED = ("train2", "test")
 
 
 def _windows_and_history(windows: DataFrame, datasets: tuple[str, ...] = SCORED) -> tuple[DataFrame, DataFrame]:
-    usable = materialize(shapes(windows.where(F.col("dataset").isin("train1", *datasets))))
-    return usable.where("dataset != 'train1'"), usable.where("dataset = 'train1'")
+    return shapes(windows.where(F.col("dataset").isin(*datasets))), shapes(windows.where("dataset = 'train1'"))
 
 
 def _unusable(windows: DataFrame) -> DataFrame:
@@ -32,7 +31,7 @@ def _samples_and_blend(windows: DataFrame, sharpness: float) -> tuple[DataFrame,
 
 
 def price_window_checks(spark: SparkSession, data: str, output: str | None = None) -> DataFrame:
-    """Judge every window, give the mean and spread of the good ones, and set the others aside as ``rejected_windows``."""
+    """Check every window, give the mean and spread of the good ones, and set aside the ``rejected_windows``."""
     windows = read_windows(spark, data)
     with job_run(spark, output) as run:
         run.set_aside("rejected_windows", _unusable(windows))

@@ -65,12 +65,23 @@ def quiz_clean_gradebook(
     with job_run(spark, output) as run:
         book, _ = side_by_side(
             spark,
-            lambda: run.write_table("gradebook", cleaning.gradebook(attempts).withColumn("quiz", folder_name), ("quiz",)),
+            lambda: run.write_table(
+                "gradebook", cleaning.gradebook(attempts).withColumn("quiz", folder_name), ("quiz",)
+            ),
             lambda: run.write_table("cleaning_counts", cleaning.cleaning_counts(attempts, statistics)),
         )
         return book.drop("quiz")
 
 
+def quiz_clean_sheet(
+    spark: SparkSession, data: str, *, topic: str = "Functions", file_pattern: str = EXPORTS
+) -> DataFrame:
+    """Clean the one export that a name pattern picks and lay it out like a spreadsheet, with a column per mark."""
+    rows = read_quiz_rows(spark, data, file_pattern)
+    attempts, statistics = _clean(rows.where(F.col("file_name") == inspection.pick_files(rows, [topic])[0]))
+    return cleaning.sheet(cleaning.gradebook(attempts), [column.header for column in statistics.collect()])
+
+
 def quiz_grade_summary(spark: SparkSession, data: str, *, file_pattern: str = EXPORTS) -> DataFrame:
     """Describe each quiz's grades by mean, standard deviation, exact quartiles and extremes, to two decimals."""
     return grades.grade_summary(materialize(grades.grade_counts(read_quiz_rows(spark, data, file_pattern))))

@@ -46,7 +46,9 @@ def _points(vertices: DataFrame) -> DataFrame:
 
 def member_edge_similarity(spark: SparkSession, data: str, *, trait_count: int = TRAIT_COUNT) -> DataFrame:
     """Give every friendship the cosine of its two members' traits."""
-    return edge_similarity(_network(spark, data, trait_count)).selectExpr("src AS member_a", "dst AS member_b", "similarity")
+    return edge_similarity(_network(spark, data, trait_count)).selectExpr(
+        "src AS member_a", "dst AS member_b", "similarity"
+    )
 
 
 def member_lookalikes(
@@ -54,7 +56,9 @@ def member_lookalikes(
 ) -> DataFrame:
     """Find the ``k`` members most like each member by traits, without comparing everyone with everyone."""
     points = materialize(_points(checked_members(read_members(spark, data), trait_count)))
-    return nearest_neighbours(points, trait_count, k, min_recall).toDF("member_id", "place", "lookalike_id", "similarity")
+    return nearest_neighbours(points, trait_count, k, min_recall).toDF(
+        "member_id", "place", "lookalike_id", "similarity"
+    )
 
 
 def member_trait_clusters(
@@ -68,7 +72,7 @@ def member_trait_clusters(
     fits = lookup(clustered, sums.select("cluster", unit("sum").alias("centre")), "cluster").select(
         F.col("id").alias("member_id"),
         F.col("cluster").cast("int").alias("cluster_no"),
-        dot("vector", "centre", trait_count).alias("similarity"),
+        dot("vector", "centre").alias("similarity"),
     )
     return members.select("member_id").join(fits, "member_id", "left")
 
@@ -132,7 +136,9 @@ def market_segments(
             segments = materialize(find_segments(network, percents[percent], links, seed=seed))
             write_communities(segments.toDF("member_id", "community"), run.path(f"communities_{percent}"))
             groups = find_segments(contracted(network, segments), percents[percent], seed=seed)
-            run.write_table(f"regrouped_{percent}", groups.toDF("segment_id", "group_id"), **{f"segments_{percent}": F.count("*")})
+            run.write_table(
+                f"regrouped_{percent}", groups.toDF("segment_id", "group_id"), **{f"segments_{percent}": F.count("*")}
+            )
             return segments.select(F.lit(percent), "id", "segment").toDF("alpha_percent", "member_id", "segment_id")
 
         def by_links() -> list[DataFrame]:
@@ -184,7 +190,9 @@ def segment_spread_comparison(
     """
     network = _network(spark, data, trait_count)
     if communities:
-        name, given = "community", read_communities(spark, communities).selectExpr("member_id AS id", "community_no AS segment")
+        name, given = "community", read_communities(spark, communities).selectExpr(
+            "member_id AS id", "community_no AS segment"
+        )
         given = given.join(network.vertices, "id", "left_semi")
     else:
         name, given = "district", districts(network)

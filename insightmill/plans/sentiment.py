@@ -11,7 +11,7 @@ from insightmill.operators.text import features, models
 from insightmill.operators.text.documents import has_tokens, is_labelled
 from insightmill.operators.text.models import TIE_MARGIN, VectorModel, WordModel, verdict
 from insightmill.plans.text import read_documents, save_learned_vectors, save_pretrained_vectors, select_words
-from insightmill.session import side_by_side
+from insightmill.session import side_by_side, small_table
 from insightmill.sources.text import LABELS, read_posts, read_word_vectors
 from insightmill.storage.runs import Run, current_run, job_run
 from insightmill.storage.scratch import materialize
@@ -50,7 +50,9 @@ def _train_on_vectors(vectors: DataFrame, run: Run) -> bool:
     if not all(sizes.values()):
         return False
     bayes, logistic = side_by_side(
-        run.spark, lambda: models.fit_gaussian_bayes(train), lambda: models.fit_vector_logistic(train, sum(sizes.values()))
+        run.spark, lambda: models.fit_gaussian_bayes(train), lambda: models.fit_vector_logistic(
+            train, sum(sizes.values())
+        )
     )
     (bayes or models.prior_model(sizes, len(logistic.slopes))).save(run.spark, run.path("nb.json"))
     logistic.save(run.spark, run.path("lr.json"))
@@ -60,7 +62,7 @@ def _train_on_vectors(vectors: DataFrame, run: Run) -> bool:
 def _evaluate(spark: SparkSession, data: str, run: Run) -> DataFrame:
     """Both confusion matrices on the test documents, from nothing but what the run has saved."""
     if not run.figures["trained"]:
-        return spark.createDataFrame([], comparison_schema(MODELS, LABELS))
+        return small_table(spark, [], comparison_schema(MODELS, LABELS))
     if run.figures["mode"] == "words":
         test = _testing(read_documents(spark, data), "tokens")
         bayes, logistic = (WordModel.load(spark, run.path(name)).score(test, name) for name in MODELS)
@@ -118,8 +120,10 @@ def text_bernoulli_predictions(spark: SparkSession, data: str) -> DataFrame:
     """Classify each test document by naive Bayes on the telling words, and give the log-odds of ``pos``."""
     words, sizes = select_words(spark, data)
     if not all(sizes.values()):
-        return spark.createDataFrame([], PREDICTIONS)
-    scores = models.fit_bernoulli_bayes(materialize(words), sizes).score(_testing(read_documents(spark, data), "tokens"))
+        return small_table(spark, [], PREDICTIONS)
+    scores = models.fit_bernoulli_bayes(materialize(words), sizes).score(
+        _testing(read_documents(spark, data), "tokens")
+    )
     return scores.select("post_id", "actual", verdict(F.col("log_odds"), TIE_MARGIN).alias("predicted"), "log_odds")
 
 
@@ -130,7 +134,7 @@ def text_gaussian_predictions(spark: SparkSession, data: str, *, size: int = fea
     train = features.training(vectors)
     model = models.fit_gaussian_bayes(train) if all(features.label_sizes(train).values()) else None
     if model is None:
-        return spark.createDataFrame([], PREDICTIONS)
+        return small_table(spark, [], PREDICTIONS)
     scores = _testing(vectors, "embedding").withColumn("log_odds", model.log_odds())
     return scores.select("post_id", "actual", verdict(F.col("log_odds")).alias("predicted"), "log_odds")
 
@@ -139,7 +143,7 @@ def text_logistic_weights(spark: SparkSession, data: str, output: str | None = N
     """Show how strongly logistic regression lets each telling word pull towards ``pos``, and save the ``model``."""
     words, sizes = select_words(spark, data)
     if not all(sizes.values()):
-        return spark.createDataFrame([], "word string, documents bigint, weight double, intercept double")
+        return small_table(spark, [], "word string, documents bigint, weight double, intercept double")
     model = _fit_word_logistic(spark, data, words, sizes)
     with job_run(spark, output) as run:
         model.save(run.path("model"))

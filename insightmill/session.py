@@ -1,12 +1,15 @@
 """The Spark session that the jobs expect, and helpers for sizing and overlapping their work."""
 
 import math
-from collections.abc import Callable
+from collections.abc import Callable, Sequence
 from concurrent.futures import ThreadPoolExecutor
 from typing import Any
 
+import pyarrow as pa
 from pyspark import inheritable_thread_target
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.pandas.types import to_arrow_schema
+from pyspark.sql.types import StructType
 
 SETTINGS = {
     "spark.sql.adaptive.enabled": "true",
@@ -25,6 +28,17 @@ def build_session(name: str = "insightmill", settings: dict[str, str] | None = N
     return SparkSession.builder.appName(name).config(map=SETTINGS | (settings or {})).getOrCreate()
 
 
+def arrow_schema(schema: str) -> pa.Schema:
+    """The Arrow form of a schema in SQL notation."""
+    return to_arrow_schema(StructType.fromDDL(schema))
+
+
+def small_table(spark: SparkSession, rows: Sequence[tuple], schema: str) -> DataFrame:
+    """A few rows as a DataFrame. Going through Arrow makes them part of the plan, with no tasks to run."""
+    layout = arrow_schema(schema)
+    return spark.createDataFrame(pa.Table.from_pylist([dict(zip(layout.names, row)) for row in rows], layout))
+
+
 def core_count(spark: SparkSession) -> int:
     """The number of tasks that can run at once."""
     return spark.sparkContext.defaultParallelism

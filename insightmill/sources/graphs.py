@@ -65,4 +65,6 @@ def read_edges(spark: SparkSession, data: str, edge_format: str | None = None, i
 
 def write_adjacency_lines(lines: DataFrame, path: str) -> None:
     """Write rows of ``id`` and ``neighbours`` as space-separated text."""
-    lines.select(F.concat_ws(" ", F.col("id").cast("string"), F.col("neighbours").cast("array<string>"))).write.text(path)
+    lines.select(
+        F.concat_ws(" ", F.col("id").cast("string"), F.col("neighbours").cast("array<string>"))
+    ).write.text(path)

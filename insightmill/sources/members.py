@@ -36,7 +36,7 @@ def read_members(spark: SparkSession, data: str) -> DataFrame:
             rows = rows.withColumn("district_id", F.lit(None))
         return rows.where(F.col("member_id").isNotNull()).withColumn("traits", F.array(*traits))
 
-    return stored_or_raw(spark, data, "member_traits", MEMBERS, raw)
+    return stored_or_raw(spark, data, "member_traits", MEMBERS, raw, "member_id")
 
 
 def write_communities(membership: DataFrame, path: str, ids_per_line: int = IDS_PER_LINE) -> None:

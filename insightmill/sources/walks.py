@@ -9,7 +9,6 @@ from functools import partial
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from insightmill.functions.strings import words
 from insightmill.operators.graph.walks import WalkSampler
 from insightmill.session import side_by_side
 from insightmill.sources.lines import read_lines
@@ -21,7 +20,7 @@ WALK_NUMBERS_AT_ONCE = 3
 def read_walks(spark: SparkSession, folders: list[str]) -> DataFrame:
     """``walk_no`` and ``path`` of every line in the given attempt folders."""
     walk_no = F.regexp_extract("_metadata.file_path", r".*/walk-(\d+)/", 1).cast("int")
-    return read_lines(spark, *folders).select(walk_no.alias("walk_no"), words("value").alias("path"))
+    return read_lines(spark, *folders).select(walk_no.alias("walk_no"), F.split("value", r"\s+").alias("path"))
 
 
 def _fingerprint(sampler: WalkSampler) -> str:

@@ -2,10 +2,12 @@
 
 import re
 
+from py4j.java_gateway import JavaObject
 from pyspark.sql import SparkSession
 
 
-def _resolve(spark: SparkSession, path: str):
+def resolve(spark: SparkSession, path: str) -> tuple[JavaObject, JavaObject]:
+    """The Hadoop file system that serves a path, and the path as that system takes it."""
     location = spark._jvm.org.apache.hadoop.fs.Path(path)
     return location.getFileSystem(spark._jsc.hadoopConfiguration()), location
 
@@ -22,13 +24,13 @@ def base_name(path: str) -> str:
 
 def exists(spark: SparkSession, path: str) -> bool:
     """Whether a file or folder exists."""
-    system, location = _resolve(spark, path)
+    system, location = resolve(spark, path)
     return system.exists(location)
 
 
 def matching(spark: SparkSession, folder: str, pattern: str) -> list[str]:
     """The paths below ``folder`` that match a glob pattern, sorted."""
-    system, location = _resolve(spark, f"{literal(folder)}/{pattern}")
+    system, location = resolve(spark, f"{literal(folder)}/{pattern}")
     return sorted(status.getPath().toString() for status in system.globStatus(location) or [])
 
 
@@ -45,26 +47,26 @@ def next_numbered(spark: SparkSession, folder: str, prefix: str) -> str:
 
 def total_bytes(spark: SparkSession, path: str) -> int:
     """The size of a file, or of all files below a folder."""
-    system, location = _resolve(spark, path)
+    system, location = resolve(spark, path)
     return system.getContentSummary(location).getLength()
 
 
 def make_folder(spark: SparkSession, path: str) -> None:
     """Create a folder and its parents."""
-    system, location = _resolve(spark, path)
+    system, location = resolve(spark, path)
     system.mkdirs(location)
 
 
 def move(spark: SparkSession, path: str, target: str) -> None:
     """Give a file or folder a new path that is not in use."""
-    system, location = _resolve(spark, path)
-    if exists(spark, target) or not system.rename(location, _resolve(spark, target)[1]):
+    system, location = resolve(spark, path)
+    if exists(spark, target) or not system.rename(location, resolve(spark, target)[1]):
         raise OSError(f"cannot move {path} to {target}")
 
 
 def write_text(spark: SparkSession, path: str, text: str) -> None:
     """Create a small text file; it appears under its name only once it is whole."""
-    system, location = _resolve(spark, f"{path}.part")
+    system, location = resolve(spark, f"{path}.part")
     stream = system.create(location, False)
     try:
         stream.write(text.encode())
@@ -75,7 +77,7 @@ def write_text(spark: SparkSession, path: str, text: str) -> None:
 
 def read_text(spark: SparkSession, path: str) -> str:
     """The content of a small text file."""
-    system, location = _resolve(spark, path)
+    system, location = resolve(spark, path)
     stream = system.open(location)
     try:
         return bytes(stream.readAllBytes()).decode()

@@ -39,7 +39,7 @@ class Run:
         """Add figures to the report."""
         self.figures.update(figures)
 
-    def write_table(self, name: str, rows: DataFrame, by: tuple[str, ...] = (), **measures: Column) -> DataFrame:
+    def write_table(self, name: str, rows: DataFrame, by: tuple[str, ...] = (), /, **measures: Column) -> DataFrame:
         """Write a Parquet table, partitioned ``by`` some columns, report the named aggregates and return the table."""
         table, figures = write_measured(rows, self.path(name), measures, by)
         self.note(**figures)

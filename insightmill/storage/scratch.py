@@ -6,16 +6,20 @@ optimiser the table's true size, so a later join broadcasts it only if it really
 
 import tempfile
 import uuid
+from collections.abc import Iterator
+from contextlib import contextmanager
+from contextvars import ContextVar
 from typing import Any
 from weakref import WeakKeyDictionary
 
 from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
-from insightmill.storage.files import _resolve, literal
+from insightmill.storage.files import literal, resolve
 
 _OWN_FOLDER = f"insightmill-{uuid.uuid4().hex}"
 _table_folders: WeakKeyDictionary[DataFrame, str] = WeakKeyDictionary()
+_scope: ContextVar[list[DataFrame]] = ContextVar("scratch scope")
 
 
 def _own_folder(spark: SparkSession) -> str:
@@ -45,18 +49,19 @@ def write_measured(
     return table.select(*rows.columns) if partition_by else table, observation.get if measures else {}
 
 
-def materialize_measured(rows: DataFrame, **measures: Column) -> tuple[DataFrame, dict[str, Any]]:
+def materialize_measured(rows: DataFrame, /, **measures: Column) -> tuple[DataFrame, dict[str, Any]]:
     """Compute ``rows`` once into a scratch table, and take the named aggregates in the same pass."""
     folder = new_folder(rows.sparkSession)
     table, figures = write_measured(rows, folder, measures)
     _table_folders[table] = folder
+    _scope.get([]).append(table)
     return table, figures
 
 
 def materialize_counted(rows: DataFrame) -> tuple[DataFrame, int]:
     """Compute ``rows`` once into a scratch table, and count them in the same pass."""
-    table, figures = materialize_measured(rows, rows_written=F.count("*"))
-    return table, figures["rows_written"]
+    table, figures = materialize_measured(rows, rows=F.count("*"))
+    return table, figures["rows"]
 
 
 def materialize(rows: DataFrame) -> DataFrame:
@@ -68,11 +73,22 @@ def release(*tables: DataFrame) -> None:
     """Free scratch tables that nothing reads any more. DataFrames that were not made here are left alone."""
     for table in tables:
         if table in _table_folders:
-            system, location = _resolve(table.sparkSession, _table_folders.pop(table))
+            system, location = resolve(table.sparkSession, _table_folders.pop(table))
             system.delete(location, True)
 
 
+@contextmanager
+def scratch_scope() -> Iterator[None]:
+    """Free, at the end of a block or decorated function, the scratch tables that this thread made inside it."""
+    token = _scope.set([])
+    try:
+        yield
+    finally:
+        release(*_scope.get())
+        _scope.reset(token)
+
+
 def release_all(spark: SparkSession) -> None:
     """Free everything that this process has put into the checkpoint folder."""
-    system, location = _resolve(spark, _own_folder(spark))
+    system, location = resolve(spark, _own_folder(spark))
     system.delete(location, True)

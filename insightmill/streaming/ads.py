@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from insightmill.operators.ads.bids import ADVERTISER, MONEY, money, offers
 from insightmill.operators.ads.placement import ACCOUNT, closing_accounts, opening_accounts, place_queries
 from insightmill.sources.ads import QUERIES, read_bids, read_queries
-from insightmill.storage.scratch import materialize, release
+from insightmill.storage.scratch import materialize, scratch_scope
 from insightmill.streaming.feeds import Feed, Input, Live
 from insightmill.streaming.tables import BatchTable, KeyedTable
 
@@ -29,11 +29,11 @@ def stream_ad_budgets(
     assignments = BatchTable(spark, f"{feed.folder}/assignments", f"{_BALANCES}, query_no bigint, price {MONEY}")
     balances = KeyedTable(spark, f"{feed.folder}/balances", _BALANCES, ACCOUNT)
 
+    @scratch_scope()
     def sell(queries: DataFrame, batch_id: int) -> None:
-        accounts = materialize(closing_accounts(opening, balances.read(before=batch_id)))
+        accounts = closing_accounts(opening, balances.read(before=batch_id))
         sales = assignments.append(place_queries(queries, offers(bids), accounts), batch_id)
         balances.upsert(sales.groupBy(*ACCOUNT).agg(F.min("budget_left").alias("budget_left")), batch_id)
-        release(accounts)
 
     feed.run(sales=feed.rows.writeStream.foreachBatch(sell))
     wins = assignments.read().groupBy(*ADVERTISER).count()

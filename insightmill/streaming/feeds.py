@@ -51,7 +51,13 @@ class Feed:
     """The stream of ``rows`` for a job that keeps its state in ``folder``."""
 
     def __init__(
-        self, spark: SparkSession, kind: Input, data: str, output: str | None, live: Live | None, batches: int = REPLAY_BATCHES
+        self,
+        spark: SparkSession,
+        kind: Input,
+        data: str,
+        output: str | None,
+        live: Live | None,
+        batches: int = REPLAY_BATCHES,
     ):
         self.spark, self.live, self.folder = spark, live, output or new_folder(spark)
         self._inbox = f"{self.folder}/replay/inbox"

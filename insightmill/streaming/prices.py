@@ -7,7 +7,7 @@ from insightmill.operators.prices.blend import ESTIMATES, estimates_by_span, is_
 from insightmill.operators.prices.kernel import kernel_estimates
 from insightmill.operators.prices.windows import shapes
 from insightmill.sources.prices import WINDOWS, read_windows
-from insightmill.storage.scratch import materialize, release
+from insightmill.storage.scratch import materialize, scratch_scope
 from insightmill.streaming.feeds import Feed, Input, Live
 from insightmill.streaming.tables import BatchTable
 
@@ -27,13 +27,13 @@ def stream_price_estimates(
     feed = Feed(spark, TEST_WINDOWS, data, output, live)
     pending, complete = (BatchTable(spark, f"{feed.folder}/{name}", _SAMPLES) for name in ("pending", "samples"))
 
+    @scratch_scope()
     def score(windows: DataFrame, batch_id: int) -> None:
-        arrived = kernel_estimates(windows, history).groupBy("sample_id").agg(*estimates_by_span())
+        arrived = kernel_estimates(shapes(windows), history).groupBy("sample_id").agg(*estimates_by_span())
         known = arrived.unionByName(pending.last_batch(before=batch_id))
         merged = materialize(known.groupBy("sample_id").agg(*(F.max(name).alias(name) for name in ESTIMATES)))
         complete.append(merged.where(is_complete()), batch_id)
         pending.append(merged.where(~is_complete()), batch_id)
-        release(merged)
 
-    feed.run(samples=shapes(feed.rows.where("dataset = 'test'")).writeStream.foreachBatch(score))
+    feed.run(samples=feed.rows.where("dataset = 'test'").writeStream.foreachBatch(score))
     return complete.read()

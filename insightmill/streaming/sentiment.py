@@ -1,5 +1,6 @@
 """Following the mood of a live feed of posts."""
 
+import logging
 from dataclasses import replace
 
 from pyspark.sql import DataFrame, SparkSession
@@ -7,9 +8,16 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from insightmill.operators.text.documents import has_tokens, tokens
-from insightmill.operators.text.lexicon import SENTIMENTS, WINDOW_SECONDS, sentiment_words, window_counts
+from insightmill.operators.text.lexicon import (
+    SENTIMENTS,
+    WINDOW_SECONDS,
+    overall_counts,
+    sentiment_words,
+    window_counts,
+)
 from insightmill.operators.text.models import TIE_MARGIN, WordModel, fit_bernoulli_bayes, verdict
 from insightmill.plans.text import read_lexicon, select_words
+from insightmill.session import small_table
 from insightmill.sources.text import POSTS, read_posts
 from insightmill.storage.runs import current_run, job_run
 from insightmill.storage.scratch import materialize
@@ -20,10 +28,14 @@ STEPS = "time_step int, sentiment string, post_count bigint, words bigint, runni
 WINDOWS = "window_start timestamp, sentiment string, words bigint, post_count bigint"
 PREDICTIONS = "post_id bigint, predicted string, log_odds double"
 
+log = logging.getLogger(__name__)
+
 
 def text_messages(messages: DataFrame, schema: str) -> DataFrame:
     """Posts from Kafka messages that each hold one text; offset and partition make up the id."""
-    posts = messages.selectExpr("shiftleft(offset, 16) + partition AS post_id", "timestamp AS posted_at", "string(value) AS body")
+    posts = messages.selectExpr(
+        "shiftleft(offset, 16) + partition AS post_id", "timestamp AS posted_at", "string(value) AS body"
+    )
     return posts.to(StructType.fromDDL(schema))
 
 
@@ -31,21 +43,19 @@ POST_FEED = Input(POSTS, read_posts, text_messages)
 
 
 def _count_by_batch(feed: Feed, lexicon: DataFrame) -> BatchTable:
-    """Append each batch's word counts, and the running totals after it, to the table ``steps``."""
+    """Append each batch's word counts, and the running totals after it, to the table ``steps``, and log the totals."""
     steps = BatchTable(feed.spark, f"{feed.folder}/steps", STEPS)
+    totals_after: dict[int, dict[str, int]] = {-1: dict.fromkeys(SENTIMENTS, 0)}
 
     def count(posts: DataFrame, batch_id: int) -> None:
-        pieces = posts.select(F.posexplode_outer(F.split("body", " ")).alias("place", "word")).join(lexicon, "word", "left")
-        own = pieces.selectExpr("sentiment", "coalesce(place, 0) = 0 AS opens_post", "1L AS words", "1L AS running_total")
-        earlier = steps.last_batch(before=batch_id).select("sentiment", "running_total")
-        rows = ", ".join(
-            f"struct({batch_id} AS time_step, '{name}' AS sentiment, count_if(opens_post) AS post_count, "
-            + ", ".join(f"coalesce(sum(if(sentiment = '{name}', {n}, 0)), 0) AS {n}" for n in ("words", "running_total"))
-            + ")"
-            for name in SENTIMENTS
-        )
-        both = own.unionByName(earlier, allowMissingColumns=True).agg(F.expr(f"array({rows}) AS both"))
-        steps.append(both.select(F.inline("both")), batch_id)
+        earlier = totals_after.pop(batch_id - 1, None)
+        earlier = earlier or dict(steps.last_batch(before=batch_id).select("sentiment", "running_total").collect())
+        own = overall_counts(posts, lexicon).first()
+        totals = {name: earlier[name] + own[name] for name in SENTIMENTS}
+        rows = [(batch_id, name, own.post_count, own[name], totals[name]) for name in SENTIMENTS]
+        steps.append(small_table(feed.spark, rows, STEPS), batch_id)
+        totals_after[batch_id] = totals
+        log.info("totals after batch %d: %s", batch_id, totals)
 
     feed.run(steps=feed.rows.writeStream.foreachBatch(count))
     return steps
@@ -109,7 +119,9 @@ def stream_sentiment_words(
     """Keep, in the table ``words``, how often each sentiment word has come up and in which first and last post."""
     feed, lexicon = Feed(spark, POST_FEED, data, output, live), materialize(read_lexicon(spark, data))
     changes = sentiment_words(feed.rows, lexicon).groupBy("word", "sentiment").agg(
-        F.count("*").alias("occurrences"), F.min("post_id").alias("first_post_id"), F.max("post_id").alias("last_post_id")
+        F.count("*").alias("occurrences"), F.min("post_id").alias(
+            "first_post_id"
+        ), F.max("post_id").alias("last_post_id")
     )
     words = KeyedTable(spark, f"{feed.folder}/words", changes.schema.toDDL(), ["word"])
     feed.run(words=changes.writeStream.outputMode("update").foreachBatch(words.upsert))
@@ -142,7 +154,9 @@ def stream_post_classification(
         classifier = WordModel.load(spark, path)
 
         def classify(texts: DataFrame, batch_id: int) -> None:
-            predictions.append(classifier.score(texts).withColumn("predicted", verdict(F.col("log_odds"), TIE_MARGIN)), batch_id)
+            predictions.append(
+                classifier.score(texts).withColumn("predicted", verdict(F.col("log_odds"), TIE_MARGIN)), batch_id
+            )
 
         unlabelled = feed.rows.where(F.col("label").isNull() & has_tokens()).select("post_id", tokens())
         feed.run(predictions=unlabelled.writeStream.foreachBatch(classify))
