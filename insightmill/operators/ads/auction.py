@@ -7,14 +7,15 @@ import heapq
 import math
 from collections.abc import Iterable, Iterator, Sequence
 
+import numpy as np
 import pyarrow as pa
 
-# How each rule values an offer, from its bid and its advertiser's remaining and full budget. The discount of ``msvv``
-# is that of Mehta, Saberi, Vazirani and Vazirani (2007).
+# How each rule values an offer, from its bid and its advertiser's remaining and full budget, as numbers or as arrays.
+# The discount of ``msvv`` is that of Mehta, Saberi, Vazirani and Vazirani (2007).
 PRIORITIES = {
-    "greedy": lambda bid, left, budget: bid,
-    "balance": lambda bid, left, budget: left,
-    "msvv": lambda bid, left, budget: bid / 100 * (1 - math.exp((budget - left) / budget - 1)),
+    "greedy": lambda bid, left, budget, exp: bid,
+    "balance": lambda bid, left, budget, exp: left,
+    "msvv": lambda bid, left, budget, exp: bid / 100 * (1 - exp((budget - left) / budget - 1)),
 }
 RULES = tuple(PRIORITIES)
 
@@ -26,43 +27,62 @@ def check_rules(rules: Sequence[str]) -> None:
 
 
 class Auction:
-    """Sells queries to ``offers``: rows of keyword, line_no, advertiser_id and, in cents, bid, budget and left."""
+    """Sells queries to solvent ``offers``: keyword, line_no, advertiser_id and, in cents, bid, budget and left.
+
+    Queries are given as positions in ``keywords``, and every sale run starts from the opening budgets.
+    """
 
     def __init__(self, offers: pa.Table, rule: str):
         tie_order = [("advertiser_id", "ascending")] if rule == "balance" else []
-        self.offers = offers.sort_by([*tie_order, ("bid", "descending"), ("line_no", "ascending")]).combine_chunks()
+        tie_order += [("bid", "descending"), ("line_no", "ascending")]
+        self.offers = offers.sort_by([("keyword", "ascending"), *tie_order])
         self.priority = PRIORITIES[rule]
         keywords = self.offers["keyword"].combine_chunks().dictionary_encode()
         self.keywords = keywords.dictionary
-        owners, bids, budgets, lefts = (
-            self.offers[name].to_pylist() for name in ("advertiser_id", "bid", "budget", "left")
-        )
-        self.opening = dict(zip(owners, lefts))
-        self.queues = [[] for _ in self.keywords]
-        for row, (keyword, owner, bid, budget, left) in enumerate(
-            zip(keywords.indices.to_pylist(), owners, bids, budgets, lefts)
-        ):
-            if bid <= left:
-                heapq.heappush(self.queues[keyword], (-self.priority(bid, left, budget), row, owner, bid, budget, left))
+        self.starts = np.searchsorted(keywords.indices, np.arange(len(self.keywords) + 1))
+        _, firsts, self.owners = np.unique(self.offers["advertiser_id"], return_index=True, return_inverse=True)
+        self.bids, self.budgets, lefts = (self.offers[name].to_numpy() for name in ("bid", "budget", "left"))
+        self.opening = lefts[firsts]
 
     def sell(self, keywords: Iterable[int]) -> Iterator[tuple[int, int, int, int]]:
-        """From the opening budgets, sell queries given as positions in ``self.keywords``.
+        """Yield, for each sale, the query's position, the winner's row in ``offers``, the price and the budget left.
 
-        Yields the query's position, the winner's row in ``self.offers``, the price and the budget left. Priorities
-        only ever fall, so each keyword's heap is brought up to date lazily, from the top, and a keyword with very many
-        bidders costs little more than one with few.
+        Priorities only ever fall, so each keyword's heap is brought up to date lazily, from the top, and a keyword
+        with very many bidders costs little more than one with few.
         """
-        queues, remaining, priority = [list(queue) for queue in self.queues], dict(self.opening), self.priority
+        offers = enumerate(zip(self.owners.tolist(), self.bids.tolist(), self.budgets.tolist()))
+        unvalued = [(-math.inf, row, *offer) for row, offer in offers]
+        queues = [unvalued[start:stop] for start, stop in zip(self.starts, self.starts[1:])]
+        remaining, priority = self.opening.tolist(), self.priority
         for position, keyword in enumerate(keywords):
             queue = queues[keyword]
             while queue:
-                known, row, owner, bid, budget, valued_at = queue[0]
+                known, row, owner, bid, budget = queue[0]
                 left = remaining[owner]
                 if left < bid:
                     heapq.heappop(queue)
-                elif left != valued_at and (current := -priority(bid, left, budget)) != known:
-                    heapq.heapreplace(queue, (current, row, owner, bid, budget, left))
+                elif (current := -priority(bid, left, budget, math.exp)) != known:
+                    heapq.heapreplace(queue, (current, row, owner, bid, budget))
                 else:
                     remaining[owner] = left - bid
                     yield position, row, bid, left - bid
                     break
+
+    def revenue_in_lockstep(self, steps: Iterable[np.ndarray], runs: int) -> int:
+        """The revenue of many independent runs together; each step holds one query per run, or -1 for none.
+
+        This weighs all of a keyword's offers for all runs at once, which pays off unless some keyword has very many.
+        """
+        rows = self.starts[:, None] + np.arange(np.diff(self.starts).max())
+        rows[rows >= np.append(self.starts[1:], 0)[:, None]] = -1
+        owners, budgets = self.owners[rows], self.budgets[rows].astype(float)
+        bids = np.where(rows < 0, self.opening.max() + 1.0, self.bids[rows])
+        remaining = np.tile(self.opening.astype(float), runs)
+        own_accounts, own_offers = np.arange(runs)[:, None] * len(self.opening), np.arange(runs) * rows.shape[1]
+        for keywords in steps:
+            accounts, bid = owners.take(keywords, axis=0) + own_accounts, bids.take(keywords, axis=0)
+            left = remaining.take(accounts)
+            scores = self.priority(bid, left, budgets.take(keywords, axis=0), np.exp) * (bid <= left)
+            won = scores.argmax(axis=1) + own_offers
+            remaining[accounts.take(won)] -= bid.take(won) * (scores.take(won) > 0)
+        return int((np.tile(self.opening, runs) - remaining).sum())

@@ -3,11 +3,11 @@
 Only queries that compete for the same budgets have to be placed in order. Markets and rules always run side by side,
 and queries that no solvent advertiser bids on are settled by a join. A market that is still too large for one task is
 split twice, both times exactly: into pools of keywords that share no advertiser, and each pool into periods of a
-bounded number of queries, with the budgets carried from period to period as a table.
+bounded number of queries, with the budgets carried from period to period as a table. A task gets one period of one
+pool, and only the solvent offers on the keywords that this period asks for.
 """
 
 from collections.abc import Sequence
-from functools import reduce
 
 import numpy as np
 import pyarrow as pa
@@ -21,7 +21,7 @@ from insightmill.operators.graph.components import component_labels
 from insightmill.operators.graph.structure import simple_graph
 from insightmill.operators.joins import detached, lookup
 from insightmill.operators.ordering import numbered
-from insightmill.storage.scratch import materialize, materialize_measured, release
+from insightmill.storage.scratch import combined, materialize, materialize_measured, release
 
 ROWS_PER_TASK = 4_000_000
 ACCOUNT = ["rule", *ADVERTISER]
@@ -29,10 +29,21 @@ ACCOUNT = ["rule", *ADVERTISER]
 _SALES = "rule string, market_id bigint, advertiser_id bigint, query_no bigint, price bigint, budget_left bigint"
 
 
+def per_rule(rows: DataFrame, rules: Sequence[str]) -> DataFrame:
+    """Each row once for every ``rule``."""
+    check_rules(rules)
+    return rows.withColumn("rule", F.explode(F.lit(sorted(set(rules)))))
+
+
 def opening_accounts(bids: DataFrame, rules: Sequence[str]) -> DataFrame:
     """One account per rule and advertiser, with its ``budget`` and all of it as ``budget_left``."""
-    check_rules(rules)
-    return budgets(bids).withColumns({"rule": F.explode(F.lit(sorted(set(rules)))), "budget_left": F.col("budget")})
+    return per_rule(budgets(bids), rules).withColumn("budget_left", F.col("budget"))
+
+
+def closing_accounts(accounts: DataFrame, sales: DataFrame) -> DataFrame:
+    """The accounts once the sales are charged."""
+    charged = accounts.join(sales.groupBy(*ACCOUNT).agg(F.min("budget_left").alias("closing")), ACCOUNT, "left")
+    return charged.withColumn("budget_left", F.coalesce("closing", "budget_left")).drop("closing")
 
 
 def _cents(name: str) -> Column:
@@ -50,13 +61,18 @@ def solvent_offers(all_offers: DataFrame, accounts: DataFrame) -> DataFrame:
     return covered.withColumns(cents).drop("budget_left")
 
 
+def largest_market(bids: DataFrame, queries: DataFrame) -> int:
+    """The most bids and queries that any one market has."""
+    sizes = bids.select("market_id").unionByName(queries.select("market_id")).groupBy("market_id").count()
+    return sizes.agg(F.max("count")).first()[0] or 0
+
+
 def with_pools(all_offers: DataFrame) -> DataFrame:
     """The offers with their ``pool``: offers in different pools share neither a keyword nor an advertiser."""
-    linked = all_offers.withColumn("id", F.concat_ws(":", F.lit("advertiser"), *ADVERTISER))
-    graph = simple_graph(
-        linked.select(F.col("id").alias("src"), F.concat_ws(":", F.lit("keyword"), *KEYWORD).alias("dst"))
-    )
-    return materialize(linked.join(component_labels(graph).selectExpr("id", "label AS pool"), "id").drop("id"))
+    advertiser, keyword = F.concat_ws(":", F.lit("by"), *ADVERTISER), F.concat_ws(":", F.lit("on"), *KEYWORD)
+    links = all_offers.withColumns({"src": advertiser, "dst": keyword})
+    pools = component_labels(simple_graph(links)).selectExpr("id AS src", "label AS pool")
+    return materialize(links.join(pools, "src").drop("src", "dst"))
 
 
 def _sell_pool(key: tuple[pa.Scalar, ...], queries: pa.Table, pool_offers: pa.Table) -> pa.Table:
@@ -64,56 +80,40 @@ def _sell_pool(key: tuple[pa.Scalar, ...], queries: pa.Table, pool_offers: pa.Ta
     queries = queries.sort_by("query_no")
     sales = auction.sell(pc.index_in(queries["keyword"], auction.keywords).to_numpy().tolist())
     positions, rows, prices, lefts = np.fromiter(sales, np.dtype((np.int64, 4))).T
-    winners = auction.offers.select(ACCOUNT).take(rows)
-    return pa.table(
-        [*winners.columns, queries["query_no"].take(positions), prices, lefts],
-        [*ACCOUNT, "query_no", "price", "budget_left"],
-    )
+    columns = [*auction.offers.select(ACCOUNT).take(rows).columns, queries["query_no"].take(positions), prices, lefts]
+    return pa.table(columns, [*ACCOUNT, "query_no", "price", "budget_left"])
 
 
-def _sell_period(period: DataFrame, pooled_offers: DataFrame, accounts: DataFrame) -> DataFrame:
-    supply = materialize(solvent_offers(pooled_offers, accounts))
+def _sell_period(period: DataFrame, supply: DataFrame) -> DataFrame:
     demand = lookup(period, supply.select(*KEYWORD, "rule", "pool").distinct(), KEYWORD)
     sides = [detached(side).groupBy("rule", "pool") for side in (demand.drop("market_id"), supply)]
     sales = sides[0].cogroup(sides[1]).applyInArrow(_sell_pool, _SALES)
     return sales.withColumns({name: _from_cents(name) for name in ("price", "budget_left")})
 
 
-def closing_accounts(accounts: DataFrame, sales: DataFrame) -> DataFrame:
-    """The accounts once the sales are charged."""
-    closing = sales.groupBy(*ACCOUNT).agg(F.min("budget_left").alias("closing"))
-    return (
-        accounts.join(closing, ACCOUNT, "left")
-        .withColumn("budget_left", F.coalesce("closing", "budget_left"))
-        .drop("closing")
-    )
-
-
-def largest_market(rows: DataFrame) -> int:
-    """The most rows that any one market has."""
-    return rows.groupBy("market_id").count().agg(F.max("count")).first()[0] or 0
-
-
-def place_queries(
-    queries: DataFrame, all_offers: DataFrame, accounts: DataFrame, rows_per_task: int = ROWS_PER_TASK
-) -> DataFrame:
-    """One row per rule of ``accounts`` and query sold: the winner, the ``price`` and the winner's ``budget_left``."""
-    log = arrivals(queries)
-    if largest_market(log.select("market_id").unionByName(all_offers.select("market_id"))) <= rows_per_task:
-        return _sell_period(log, all_offers.withColumn("pool", F.col("market_id")), accounts)
-
-    pooled = with_pools(all_offers)
+def _sell_in_periods(log: DataFrame, pooled: DataFrame, accounts: DataFrame, period_size: int) -> DataFrame:
     log = numbered(lookup(log, pooled.select(*KEYWORD, "pool").distinct(), KEYWORD), "place", ["query_no"], ["pool"])
-    log = log.select("query_no", *KEYWORD, F.expr(f"place div {rows_per_task}").alias("period"))
+    log = log.select("query_no", *KEYWORD, F.expr(f"place div {period_size}").alias("period"))
     log, size = materialize_measured(log.sortWithinPartitions("period"), last=F.max("period"))
-    sales, balances = [], accounts.select("*")
+    sales, balances = [], materialize(accounts)
     for number in range((size["last"] or 0) + 1):
         period = log.where(F.col("period") == number)
         asked_for = lookup(pooled, period.select(*KEYWORD).distinct(), KEYWORD, "left_semi")
-        sales.append(materialize(_sell_period(period, asked_for, balances)))
+        supply = materialize(solvent_offers(asked_for, balances))
+        sales.append(materialize(_sell_period(period, supply)))
         previous, balances = balances, materialize(closing_accounts(balances, sales[-1]))
-        release(previous)
-    return reduce(DataFrame.unionByName, sales)
+        release(previous, supply)
+    return combined(sales)
+
+
+def place_queries(
+    queries: DataFrame, all_offers: DataFrame, accounts: DataFrame, rows_per_task: int = ROWS_PER_TASK
+) -> DataFrame:
+    """One row per rule of ``accounts`` and query sold: the winner, the ``price`` and the winner's ``budget_left``."""
+    if largest_market(all_offers, queries) > rows_per_task:
+        return _sell_in_periods(arrivals(queries), with_pools(all_offers), accounts, rows_per_task)
+    supply = solvent_offers(all_offers.withColumn("pool", F.col("market_id")), accounts)
+    return _sell_period(arrivals(queries), materialize(supply))
 
 
 def allocation(bids: DataFrame, queries: DataFrame, rule: str, rows_per_task: int = ROWS_PER_TASK) -> DataFrame:
@@ -138,13 +138,10 @@ def revenue_by_market(bids: DataFrame, queries: DataFrame, rules: Sequence[str])
     sales = place_queries(queries, offers(bids), opening_accounts(bids, rules))
     earned = sales.groupBy("market_id", "rule").agg(F.count("*").alias("assigned"), F.sum("price").alias("revenue"))
     markets = market_budgets(bids).join(queries.select("market_id").distinct(), "market_id", "full")
-    report = markets.withColumn("rule", F.explode(F.lit(sorted(set(rules))))).join(
-        earned, ["market_id", "rule"], "left"
+    return (
+        per_rule(markets, rules)
+        .join(earned, ["market_id", "rule"], "left")
+        .fillna(0, ["assigned"])
+        .select("market_id", "rule", "assigned", *(money(name).alias(name) for name in ("revenue", "total_budget")))
+        .withColumn("ratio", share_of_budget("revenue"))
     )
-    return report.select(
-        "market_id",
-        "rule",
-        F.coalesce("assigned", F.lit(0)).alias("assigned"),
-        money("revenue").alias("revenue"),
-        money("total_budget").alias("total_budget"),
-    ).withColumn("ratio", share_of_budget("revenue"))

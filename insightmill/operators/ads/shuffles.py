@@ -1,6 +1,6 @@
 """Revenue under random arrival orders.
 
-A random order is fully described by how often each keyword is asked for. So the log is counted once and never copied
+All that matters for a random order is how often each keyword is asked for. So the log is counted once and never copied
 or sorted per trial; each task deals its own orders from the counts, a bounded handful at a time.
 """
 
@@ -19,60 +19,92 @@ from insightmill.operators.ads.placement import (
     ROWS_PER_TASK,
     largest_market,
     opening_accounts,
+    per_rule,
     share_of_budget,
     solvent_offers,
     with_pools,
 )
 from insightmill.operators.joins import lookup
 from insightmill.session import task_count
+from insightmill.storage.scratch import materialize
 
-TRIALS_PER_GROUP = 20
-QUERIES_PER_DEAL = 1_000_000
+QUERIES_PER_DEAL = 50_000
+SALES_PER_TASK = 8_000_000
 
+# Trials run in lockstep, this many at a time, unless a keyword has more than this many offers.
+TRIALS_IN_LOCKSTEP = 100
+OFFERS_IN_LOCKSTEP = 64
 
-def random_order(counts: np.ndarray, random: np.random.Generator, deal_size: int = QUERIES_PER_DEAL) -> Iterator[list]:
+
+def random_order(
+    counts: np.ndarray, random: np.random.Generator, deal_size: int = QUERIES_PER_DEAL
+) -> Iterator[np.ndarray]:
     """A uniform shuffle of ``counts[k]`` copies of each ``k``, in consecutive deals of about ``deal_size``."""
     for deals_left in range(-(-counts.sum() // deal_size), 0, -1):
         dealt = random.binomial(counts, 1 / deals_left)
         counts = counts - dealt
-        yield random.permutation(np.repeat(np.arange(len(counts)), dealt)).tolist()
+        yield random.permutation(np.repeat(np.arange(len(counts)), dealt))
+
+
+def _abreast(orders: list[Iterator[np.ndarray]]) -> Iterator[np.ndarray]:
+    """One query from each order at a time, with -1 for those whose deal is shorter than the others'."""
+    for deals in zip(*orders):
+        steps = np.full((max(map(len, deals)), len(deals)), -1)
+        for run, deal in enumerate(deals):
+            steps[: len(deal), run] = deal
+        yield from steps
+
+
+def _total_cents(pool: pa.Table, rule: str, trials: range, seed: int) -> int:
+    auction = Auction(pool, rule)
+    counts = auction.offers["searches"].to_numpy()[auction.starts[:-1]]
+    pool_seed = [seed % 2**64, pc.min(pool["line_no"]).as_py() % 2**64]
+    orders = [random_order(counts, np.random.default_rng([*pool_seed, trial])) for trial in trials]
+    if len(trials) > 1:
+        return auction.revenue_in_lockstep(_abreast(orders), len(trials))
+    return sum(price for _, _, price, _ in auction.sell(chain.from_iterable(deal.tolist() for deal in orders[0])))
+
+
+def _with_trial_ranges(supply: DataFrame, trials: int, rows_per_task: int) -> DataFrame:
+    """Copy each pool's offers once per group of trials; a large or crowded pool gets a task for every trial."""
+    keywords = supply.groupBy("pool", "keyword").agg(F.count("*").alias("offers"), F.max("searches").alias("searches"))
+    is_modest = (F.max("offers") <= OFFERS_IN_LOCKSTEP) & (F.expr("sum(offers + searches)") <= rows_per_task // 10)
+    sizes = keywords.groupBy("pool").agg(F.when(is_modest, TRIALS_IN_LOCKSTEP).otherwise(1).alias("runs"))
+    return lookup(supply, sizes, "pool").withColumn("first", F.explode(F.sequence(F.lit(0), F.lit(trials - 1), "runs")))
 
 
 def mean_revenue(
-    bids: DataFrame, queries: DataFrame, rules: Sequence[
-        str
-    ], trials: int, seed: int, rows_per_task: int = ROWS_PER_TASK
+    bids: DataFrame,
+    queries: DataFrame,
+    rules: Sequence[str],
+    trials: int,
+    seed: int,
+    rows_per_task: int = ROWS_PER_TASK,
 ) -> DataFrame:
     """Per market and rule: the ``mean_revenue`` of ``trials`` shuffles of its log and its ``ratio`` to the budgets."""
     if trials < 1:
         raise ValueError("trials must be positive")
 
     def run_trials(key: tuple[pa.Scalar, ...], pool: pa.Table) -> pa.Table:
-        market, _, rule, first_trial = (part.as_py() for part in key)
-        auction = Auction(pool, rule)
-        counts = pool["searches"].take(pc.index_in(auction.keywords, pool["keyword"])).to_numpy()
-        cents = 0
-        for trial in range(first_trial, min(trials, first_trial + TRIALS_PER_GROUP)):
-            random = np.random.default_rng([seed % 2**64, pc.min(pool["line_no"]).as_py() % 2**64, trial])
-            cents += sum(sale[2] for sale in auction.sell(chain.from_iterable(random_order(counts, random))))
+        market, _, rule, first, runs = (part.as_py() for part in key)
+        cents = _total_cents(pool, rule, range(first, min(trials, first + runs)), seed)
         return pa.table({"market_id": [market], "rule": [rule], "cents": [cents]})
 
-    markets = bids.select("market_id").unionByName(queries.select("market_id"))
-    fits = largest_market(markets) <= rows_per_task
+    fits = largest_market(bids, queries) <= rows_per_task
     pooled = offers(bids).withColumn("pool", F.col("market_id")) if fits else with_pools(offers(bids))
-    supply = solvent_offers(lookup(pooled, search_counts(queries), KEYWORD), opening_accounts(bids, rules))
-    first_trials = F.explode(F.sequence(F.lit(0), F.lit(trials - 1), F.lit(TRIALS_PER_GROUP)))
-    group = ["market_id", "pool", "rule", "first_trial"]
+    asked_for = materialize(lookup(pooled, search_counts(queries), KEYWORD))
+    group = ["market_id", "pool", "rule", "first", "runs"]
     earned = (
-        supply.withColumn("first_trial", first_trials)
-        .repartition(task_count(bids.sparkSession, queries.count() * len(rules) * trials, 4 * ROWS_PER_TASK), *group)
+        solvent_offers(_with_trial_ranges(asked_for, trials, rows_per_task), opening_accounts(bids, rules))
+        .repartition(task_count(bids.sparkSession, queries.count() * len(rules) * trials, SALES_PER_TASK), *group)
         .groupBy(*group)
         .applyInArrow(run_trials, "market_id bigint, rule string, cents bigint")
         .groupBy("market_id", "rule")
         .agg((F.sum("cents") / 100 / trials).alias("mean_revenue"))
     )
-    report = market_budgets(bids).withColumn("rule", F.explode(F.lit(sorted(set(rules)))))
-    report = report.join(earned, ["market_id", "rule"], "left").fillna(0.0, ["mean_revenue"])
-    return report.select(
-        "market_id", "rule", "mean_revenue", "total_budget", share_of_budget("mean_revenue").alias("ratio")
+    return (
+        per_rule(market_budgets(bids), rules)
+        .join(earned, ["market_id", "rule"], "left")
+        .fillna(0.0, ["mean_revenue"])
+        .select("market_id", "rule", "mean_revenue", "total_budget", share_of_budget("mean_revenue").alias("ratio"))
     )

@@ -25,7 +25,7 @@ from insightmill.storage.scratch import materialize_counted
 FEW_CENTRES = 100
 MAX_SHARED_CENTRES = 20_000
 POINTS_PER_CELL = 8192
-WARM_START_POINTS = 8192
+WARM_START_POINTS = 2048
 MAX_PASSES = 100
 SETTLED_SHARE = 0.02
 

@@ -5,14 +5,12 @@ rewritten in terms of these leaders. That removes a constant share of the vertic
 number of passes is logarithmic even for a chain.
 """
 
-from collections.abc import Sequence
-
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from insightmill.functions.numbers import seeded_hash
-from insightmill.operators.graph.structure import Graph, simple_graph, with_end_values
+from insightmill.operators.graph.structure import Graph, with_end_values
 from insightmill.operators.joins import lookup
 from insightmill.storage.scratch import materialize, materialize_counted, release
 
@@ -68,50 +66,3 @@ def connected_components(graph: Graph, remainder_arcs: int = REMAINDER_ARCS) ->
         F.min("id").alias("component"), F.count("*").alias("component_size"), F.sum("degree").alias("component_arcs")
     )
     return lookup(labels, components, "label").drop("label")
-
-
-def removal_damage(graph: Graph, targets: Sequence) -> DataFrame:
-    """What deleting each of a few vertices, one at a time, does to the graph's components.
-
-    The graph is searched once, with all targets deleted. Each piece that remains then counts as a single weighted
-    node, and a second search puts all targets but one back, for every target at once, on that much smaller graph.
-    """
-    ids = F.lit(list(targets)).cast(f"array<{graph.id_type}>")
-    from_target, to_target = F.array_contains(ids, F.col("src")), F.array_contains(ids, F.col("dst"))
-    cut = graph.pairs.select("src", F.when(from_target | to_target, F.col("src")).otherwise(F.col("dst")).alias("dst"))
-    labels = component_labels(Graph(cut))
-    pieces = labels.groupBy(F.col("label").alias("piece")).agg(F.count("*").alias("size"))
-    links = graph.arcs.where(from_target).join(labels.selectExpr("id AS dst", "label"), "dst")
-    links = links.selectExpr("src", "label AS dst").unionByName(cut.where(from_target)).distinct()
-
-    # Case i deletes target i and the last case deletes nothing. A piece that only hung on the target stays as a loop.
-    cases = links.withColumn("case", F.explode(F.sequence(F.lit(0), F.size(ids))))
-    deleted = F.get(ids, F.col("case"))
-    cases = cases.where(~F.col("dst").eqNullSafe(deleted)).withColumn(
-        "src", F.coalesce(F.nullif("src", deleted), "dst")
-    )
-    tagged = cases.select(*(F.concat_ws(":", "case", end).alias(end) for end in ("src", "dst")))
-    tag = F.split("id", ":", 2)
-    merged = component_labels(simple_graph(tagged)).select(
-        tag[0].cast("int").alias("case"), tag[1].cast(graph.id_type).alias("piece"), "label"
-    )
-
-    intact = merged.where(F.col("case") == F.size(ids)).selectExpr("piece", "label AS home")
-    components_before = pieces.count() - intact.agg(F.count("*") - F.count_distinct("home")).first()[0]
-    homes = intact.selectExpr("piece AS id", "home").join(Graph(graph.pairs.where(from_target)).degrees, "id")
-    remains = (
-        merged.join(intact, "piece")
-        .join(pieces, "piece")
-        .groupBy(deleted.alias("id"), "home", "label")
-        .agg(F.sum("size").alias("size"))
-        .groupBy("id", "home")
-        .agg(F.count("*").alias("parts"), F.max("size").alias("largest_piece"), F.sum("size").alias("left"))
-    )
-    return homes.join(remains, ["id", "home"], "left").fillna(0, ["parts", "largest_piece", "left"]).select(
-        "id",
-        "degree",
-        F.lit(components_before).cast("long").alias("components_before"),
-        (F.col("parts") + components_before - 1).alias("components_after"),
-        "largest_piece",
-        (F.col("left") - F.col("largest_piece")).alias("cut_off"),
-    )

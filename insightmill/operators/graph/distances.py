@@ -102,7 +102,7 @@ def _search_wave(arcs: DataFrame, starts: DataFrame) -> DataFrame:
         previous, (state, progress) = state, materialize_measured(merged, moving=F.count_if(F.col("fresh") != 0))
         moving = progress["moving"]
         release(previous)
-    return state.selectExpr("tag", "id", "bigint(bit_count(seen)) AS sources", "distance_sum")
+    return state
 
 
 def _add_up(*parts: DataFrame) -> DataFrame:
@@ -118,8 +118,9 @@ def _search_by_joins(arcs: DataFrame, sources: DataFrame, vertices: DataFrame) -
     totals = []
     for first in range(0, size["words"] or 0, WORDS_PER_WAVE):
         wave = _search_wave(arcs, starts.where(F.col("word").between(first, first + WORDS_PER_WAVE - 1)))
-        previous, totals = totals, [materialize(_add_up(wave, *totals))]
-        release(*previous)
+        arrivals = wave.selectExpr("tag", "id", "bigint(bit_count(seen)) AS sources", "distance_sum")
+        previous, totals = totals, [materialize(_add_up(arrivals, *totals))]
+        release(wave, *previous)
     return totals
 
 

@@ -1,7 +1,5 @@
 """Spanning trees and questions about subtrees, in a number of passes that does not depend on the trees' depth."""
 
-from functools import reduce
-
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -9,7 +7,7 @@ from insightmill.functions.numbers import seeded_hash
 from insightmill.operators.graph.structure import both_ways, with_end_values
 from insightmill.operators.joins import lookup
 from insightmill.operators.ordering import numbered
-from insightmill.storage.scratch import materialize, materialize_counted, materialize_measured, release
+from insightmill.storage.scratch import combined, materialize, materialize_counted, materialize_measured, release
 
 
 def spanning_forest(arcs: DataFrame) -> DataFrame:
@@ -29,7 +27,7 @@ def spanning_forest(arcs: DataFrame) -> DataFrame:
         contracted = renamed.where("src != dst").groupBy("src", "dst").agg(F.min("edge").alias("edge"))
         previous, (arcs, left) = arcs, materialize_counted(contracted)
         release(previous)
-    return reduce(DataFrame.unionByName, merges).select("edge.*")
+    return combined(merges).select("edge.*")
 
 
 def _steps_to_end(links: DataFrame) -> DataFrame:

@@ -15,6 +15,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from insightmill.functions.matrices import expand_ranges, to_matrix
+from insightmill.functions.vectors import dot
 from insightmill.operators.joins import map_block_pairs
 from insightmill.operators.ordering import numbered
 from insightmill.session import arrow_schema, core_count
@@ -23,6 +24,7 @@ from insightmill.storage.scratch import materialize
 ROWS_PER_BLOCK = 200_000
 NUMBERS_PER_BLOCK = 10_000_000
 EXCLUSIONS_PER_TILE = 5_000_000
+SCORES_WORTH_A_TASK = 5_000_000
 SCORES_AT_ONCE = 500_000
 FIRST_TRY = 2048
 
@@ -36,10 +38,10 @@ class Tiling:
 
     @staticmethod
     def of(spark: SparkSession, probes: int, items: int, width: int, exclusions: int = 0) -> "Tiling":
-        """The fewest tiles that bound every task's memory and keep all cores busy, given the tables' row counts."""
+        """The fewest tiles that bound every task's memory and use the cores well, given the tables' row counts."""
         rows = min(ROWS_PER_BLOCK, NUMBERS_PER_BLOCK // width)
         item_blocks = max(1, math.ceil(items / rows))
-        tiles = max(core_count(spark), exclusions / EXCLUSIONS_PER_TILE)
+        tiles = max(1, min(core_count(spark), probes * items / SCORES_WORTH_A_TASK), exclusions / EXCLUSIONS_PER_TILE)
         return Tiling(math.ceil(max(probes / rows, tiles / item_blocks)), item_blocks)
 
     def tile(self, probe_id: str | None, item_id: str | None) -> Column:
@@ -156,3 +158,17 @@ def top_matches(
         score = F.col("score") if decimals is None else F.rint(F.col("score") * 10**decimals)
         found = numbered(materialize(found.drop("place")), "place", [score.desc(), "item"], ["kind", "id"], start=1)
     return found.where("place <= k").selectExpr("kind", "id", "int(place) AS place", "item", "score")
+
+
+def settled_by_longest(
+    probes: DataFrame, items: DataFrame, count: int, tiling: Tiling, excluded: DataFrame | None = None
+) -> DataFrame:
+    """``top_matches`` among the ``count`` longest items, for those probes whose list no shorter item could enter."""
+    length = F.sqrt(dot("vector", "vector"))
+    by_length = numbered(items.withColumn("length", length), "rank", [F.desc("length"), "kind", "item"])
+    longest = by_length.where(F.col("rank") < count)
+    cut_off = longest.agg(F.min("length")).first()[0] or 0.0
+    found = materialize(top_matches(probes, longest, tiling, excluded))
+    last_places = found.join(probes, ["kind", "id"]).where("place = k")
+    settled = last_places.where(F.col("score") > length * cut_off * (1 + 1e-9))
+    return materialize(found.join(settled, ["kind", "id"], "left_semi"))

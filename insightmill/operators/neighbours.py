@@ -6,7 +6,6 @@ compared only within short runs of that order. Each further order catches neighb
 
 import math
 from collections.abc import Iterator, Sequence
-from itertools import count
 
 import numpy as np
 import pyarrow as pa
@@ -15,15 +14,16 @@ from pyspark.sql import functions as F
 
 from insightmill.functions.matrices import to_lists, to_matrix
 from insightmill.functions.numbers import seeded_hash
-from insightmill.operators.joins import lookup, map_blocks
+from insightmill.operators.joins import map_blocks
 from insightmill.operators.matching import Tiling, best_scores, top_matches
 from insightmill.operators.ordering import numbered, top_per_group
 from insightmill.session import task_count
-from insightmill.storage.scratch import materialize, materialize_counted
+from insightmill.storage.scratch import materialize
 
 RUN_LENGTH = 2048
 RUNS_PER_TASK = 128
 ORDERS_PER_PASS = 4
+MAX_ORDERS = 64
 AUDIT_SIZE = 500
 _CODE_BITS = 62
 
@@ -51,28 +51,41 @@ def _neighbours_in_runs(points: DataFrame, size: int, k: int, orders: range, see
         row, _, column, score = best_scores(vectors, vectors, np.full(len(run), k), (itself, itself), 12)
         return pa.table({"id": run["id"].take(row), "item": run["id"].take(column), "score": score})
 
-    runs = max(1, math.ceil(size / run_length))
+    runs = math.ceil(size / run_length)
     placed = numbered(with_locality_codes(points, orders, seed), "place", ["order", "code", "id"])
-    block = f"int(order * {runs} + place % {max(size, 1)} div {max(1, math.ceil(size / runs))}) AS block"
+    block = f"int(cast(place AS decimal(19,0)) * {runs} div {size}) AS block"
     tasks = task_count(points.sparkSession, runs * len(orders), RUNS_PER_TASK)
     return map_blocks(placed.selectExpr("id", "vector", block), tasks, search, "id bigint, item bigint, score double")
 
 
-def _true_floors(points: DataFrame, size: int, width: int, k: int, seed: int) -> DataFrame:
-    """The exact k-th best score of a fixed number of random points, to measure recall against."""
-    probes = (
-        points.orderBy(seeded_hash(seed, "id"))
-        .limit(AUDIT_SIZE)
-        .selectExpr("0 AS kind", "id", "vector", f"{k} AS k")
-    )
+def _exact_neighbours(probes: DataFrame, points: DataFrame, tiling: Tiling, k: int) -> DataFrame:
+    askers = probes.selectExpr("0 AS kind", "id", "vector", f"{k} AS k")
     items = points.selectExpr("0 AS kind", "id AS item", "vector")
-    exact = top_matches(
-        probes,
-        items,
-        Tiling.of(points.sparkSession, AUDIT_SIZE, size, width),
-        probes.selectExpr("kind", "id", "id AS item"),
-    )
-    return materialize(exact.groupBy("id").agg(F.min("score").alias("floor")))
+    itself = askers.selectExpr("kind", "id", "id AS item")
+    return top_matches(askers, items, tiling, itself, decimals=12).select("id", "item", "score")
+
+
+def _distinct_neighbours(
+    points: DataFrame, width: int, k: int, min_recall: float | None, seed: int, run_length: int
+) -> DataFrame:
+    """``id``, ``item`` and ``score`` of ``k`` neighbours each, among vectors that all differ."""
+    spark, size = points.sparkSession, points.count()
+    if size > run_length:
+        floors, best = None, None
+        if min_recall:
+            audit = points.orderBy(seeded_hash(seed, "id")).limit(AUDIT_SIZE)
+            truth = _exact_neighbours(audit, points, Tiling.of(spark, AUDIT_SIZE, size, width), k)
+            floors = materialize(truth.groupBy("id").agg((F.min("score") - 1e-9).alias("floor")))
+        for first in range(0, MAX_ORDERS, ORDERS_PER_PASS):
+            found = _neighbours_in_runs(points, size, k, range(first, first + ORDERS_PER_PASS), seed, run_length)
+            known = found if best is None else found.unionByName(best)
+            scores = known.repartition("id").groupBy("id", "item").agg(F.max("score").alias("score"))
+            best = materialize(top_per_group(scores, k, [F.round("score", 12).desc(), "item"], ["id"]).drop("place"))
+            if floors is None or best.join(floors, "id").selectExpr(
+                "avg(int(score >= floor))"
+            ).first()[0] >= min_recall:
+                return best
+    return _exact_neighbours(points, points, Tiling.of(spark, size, size, width), k)
 
 
 def nearest_neighbours(
@@ -81,36 +94,25 @@ def nearest_neighbours(
     """``id``, ``place``, ``neighbour`` and exact ``similarity`` of ``k`` close others per ``id`` and unit ``vector``.
 
     Equal vectors are searched once, however many there are. Orders are added until the share of true neighbours,
-    measured on a random audit set, reaches ``min_recall``; None settles for the first pass.
+    measured on a random audit set, reaches ``min_recall``; None settles for the first pass. If the vectors are few, or
+    the orders fail to reach that recall, the search is exact.
     """
     firsts = top_per_group(points.withColumn("hash", F.xxhash64("vector")), k + 1, ["id"], ["hash", "vector"])
-    groups = firsts.groupBy("hash", "vector").agg(F.min("id").alias("id"), F.collect_list("id").alias("ids"))
-    groups, size = materialize_counted(groups)
-    distinct, run_length = groups.select("id", "vector"), max(run_length, 4 * k + 4)
-    exhaustive = size <= run_length
-    floors = None if exhaustive or min_recall is None else _true_floors(distinct, size, width, k, seed)
-    best = None
-    for first in count(0, ORDERS_PER_PASS):
-        orders = range(first, first + (1 if exhaustive else ORDERS_PER_PASS))
-        found = _neighbours_in_runs(distinct, size, k, orders, seed, run_length)
-        found = found if best is None else found.unionByName(best)
-        found = found.repartition("id").groupBy("id", "item").agg(F.max("score").alias("score"))
-        best = materialize(top_per_group(found, k, [F.round("score", 12).desc(), "item"], ["id"]).drop("place"))
-        if floors is None or best.join(floors, "id").agg(
-            F.expr("avg(int(score >= floor - 1e-9))")
-        ).first()[0] >= min_recall:
-            break
-
-    near_groups = best.unionByName(groups.selectExpr("id", "id AS item", "1D AS score"))
+    groups = materialize(
+        firsts.groupBy("hash", "vector").agg(F.min("id").alias("id"), F.collect_list("id").alias("ids"))
+    )
+    distinct = groups.select("id", "vector")
+    near = _distinct_neighbours(distinct, width, k, min_recall, seed, max(run_length, 4 * k + 4))
     shortlists = (
-        near_groups.join(groups.selectExpr("id AS item", "ids"), "item")
-        .selectExpr("id", "-least(score, 1) AS distance", "explode(ids) AS neighbour")
+        near.unionByName(groups.selectExpr("id", "id AS item", "1D AS score"))
+        .join(groups.selectExpr("id AS item", "ids"), "item")
+        .selectExpr("id", "-least(round(score, 12), 1) AS distance", "explode(ids) AS neighbour")
         .groupBy("id")
         .agg(F.slice(F.sort_array(F.collect_list(F.struct("distance", "neighbour"))), 1, k + 1).alias("shortlist"))
     )
     others = F.slice(F.filter("shortlist", lambda other: other["neighbour"] != F.col("id")), 1, k)
     return (
-        lookup(points, distinct.join(shortlists, "id").drop("id"), "vector")
+        points.join(distinct.join(shortlists, "id").drop("id"), "vector")
         .select("id", F.posexplode(others))
         .selectExpr("id", "pos + 1 AS place", "col.neighbour", "-col.distance AS similarity")
     )

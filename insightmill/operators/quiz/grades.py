@@ -33,10 +33,11 @@ def _quartile(number: int) -> Column:
 
 def describe(counts: DataFrame) -> DataFrame:
     """Per file: ``n``, ``mean``, sample ``std``, the three quartiles, ``lowest`` and ``highest``, unrounded."""
-    total = F.sum(F.col("value").cast("decimal(27,9)") * F.col("count").cast("decimal(13,0)"))
-    files = counts.groupBy("file_name").agg(F.sum("count").alias("n"), total.alias("total"))
-    files = files.withColumn("mean", F.col("total").cast("double") / F.col("n"))
-    squares = F.sum(F.col("count") * (F.col("value").cast("double") - F.col("mean")) ** 2)
+    value, count = F.col("value").cast("double"), F.col("count")
+    files = counts.groupBy("file_name").agg(
+        F.sum(count).alias("n"), (F.sum(value * count) / F.sum(count)).alias("mean")
+    )
+    squares = F.sum(count * (value - F.col("mean")) ** 2)
     return (
         lookup(running_totals(counts, {"through": "count"}, ["value"], ["file_name"]), files, "file_name")
         .groupBy("file_name", "n", "mean")

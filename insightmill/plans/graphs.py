@@ -8,14 +8,15 @@ import re
 from collections.abc import Sequence
 from functools import partial, reduce
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from insightmill.operators.graph import distances, structure
 from insightmill.operators.graph.articulation import articulation_points
-from insightmill.operators.graph.components import connected_components, removal_damage
+from insightmill.operators.graph.components import connected_components
 from insightmill.operators.graph.power_law import fit_power_laws
 from insightmill.operators.graph.random_graphs import edges_by_count, edges_by_probability, pair_count
+from insightmill.operators.graph.removal import removal_damage
 from insightmill.operators.graph.structure import degree_distribution, simple_graph
 from insightmill.operators.graph.walks import WalkSampler
 from insightmill.session import side_by_side, small_table
@@ -93,10 +94,6 @@ def graph_degree_distribution(
         return distribution
 
 
-def _degree_series(distribution: DataFrame, name: str) -> DataFrame:
-    return distribution.selectExpr(f"{name} AS series", "degree AS value", "vertices AS frequency")
-
-
 def graph_power_law_fit(
     spark: SparkSession, data: str, *, edge_format: str | None = None, id_type: str = "bigint"
 ) -> DataFrame:
@@ -133,6 +130,10 @@ def graph_articulation_points(
         return flags
 
 
+def _is_one_of(names: Sequence[str]) -> Column:
+    return F.col("id").cast("string").isin(*map(str, names))
+
+
 def graph_hub_removal(
     spark: SparkSession,
     data: str,
@@ -144,8 +145,9 @@ def graph_hub_removal(
 ) -> DataFrame:
     """Measure how the network falls apart without one of the given ``vertices``, by default its largest ``hubs``."""
     graph = simple_graph(read_edges(spark, data, edge_format, id_type))
-    targets = set(vertices) or {hub.id for hub in graph.degrees.orderBy(F.desc("degree"), "id").take(hubs)}
-    return removal_damage(graph, sorted(targets))
+    if vertices:
+        return removal_damage(graph, graph.degrees.where(_is_one_of(vertices)).collect())
+    return removal_damage(graph, graph.degrees.orderBy(F.desc("degree"), "id").take(hubs))
 
 
 def graph_landmark_distances(
@@ -161,7 +163,7 @@ def graph_landmark_distances(
     edges = read_edges(spark, data, edge_format, id_type)
     if landmarks:
         ends = edges.select(F.explode(F.array("src", "dst")).alias("id"))
-        chosen = ends.where(F.col("id").cast("string").isin(*map(str, landmarks))).distinct()
+        chosen = ends.where(_is_one_of(landmarks)).distinct()
     else:
         incoming = edges.where("src != dst").distinct().groupBy(F.col("dst").alias("id")).count()
         chosen = incoming.orderBy(F.desc("count"), "id").limit(most_linked).select("id")
@@ -263,7 +265,7 @@ def random_graph_degree_study(spark: SparkSession, data: str, output: str | None
             rows = distributions.where(F.col("graph_name") == name).select("degree", "vertices")
             run.write_csv(f"{name}.csv", rows.orderBy("degree"))
 
-        fit = fit_power_laws(_degree_series(distributions, "graph_name"))
+        fit = fit_power_laws(distributions.toDF("series", "value", "frequency"))
         fits, *_ = side_by_side(spark, fit.collect, *(partial(write, name) for name in names))
         run.note(power_law_exponents=dict.fromkeys(names) | {row.series: row.alpha for row in fits})
 

@@ -30,8 +30,8 @@ from insightmill.operators.segments.search import affinity_links, find_segments
 from insightmill.session import side_by_side
 from insightmill.sources.graphs import read_edges
 from insightmill.sources.members import read_communities, read_members, write_communities
-from insightmill.storage.runs import job_run
-from insightmill.storage.scratch import materialize
+from insightmill.storage.runs import Run, job_run
+from insightmill.storage.scratch import materialize, materialize_measured
 
 ALPHAS = (0.0, 0.5, 1.0)
 
@@ -46,9 +46,8 @@ def _points(vertices: DataFrame) -> DataFrame:
 
 def member_edge_similarity(spark: SparkSession, data: str, *, trait_count: int = TRAIT_COUNT) -> DataFrame:
     """Give every friendship the cosine of its two members' traits."""
-    return edge_similarity(_network(spark, data, trait_count)).selectExpr(
-        "src AS member_a", "dst AS member_b", "similarity"
-    )
+    friendships = edge_similarity(_network(spark, data, trait_count))
+    return friendships.selectExpr("src AS member_a", "dst AS member_b", "similarity")
 
 
 def member_lookalikes(
@@ -56,9 +55,8 @@ def member_lookalikes(
 ) -> DataFrame:
     """Find the ``k`` members most like each member by traits, without comparing everyone with everyone."""
     points = materialize(_points(checked_members(read_members(spark, data), trait_count)))
-    return nearest_neighbours(points, trait_count, k, min_recall).toDF(
-        "member_id", "place", "lookalike_id", "similarity"
-    )
+    lookalikes = nearest_neighbours(points, trait_count, k, min_recall)
+    return lookalikes.withColumnsRenamed({"id": "member_id", "neighbour": "lookalike_id"})
 
 
 def member_trait_clusters(
@@ -109,6 +107,26 @@ def segment_regrouping(
     return groups.selectExpr("id AS district_id", "members", "segment AS group_id")
 
 
+def _segment(run: Run, network: Network, alpha: float, links: DataFrame | None, seed: int) -> DataFrame:
+    """Both phases of the search for one alpha, with their output files."""
+    percent = round(alpha * 100)
+    found = find_segments(network, alpha, links, seed=seed)
+    segments, figures = materialize_measured(found, **{f"segments_{percent}": F.expr("count_if(id = segment)")})
+    run.note(**figures)
+    groups, _ = side_by_side(
+        run.spark,
+        lambda: find_segments(contracted(network, segments), alpha, seed=seed),
+        lambda: write_communities(segments.toDF("member_id", "community"), run.path(f"communities_{percent}")),
+    )
+    run.write_table(f"regrouped_{percent}", groups.toDF("segment_id", "group_id"))
+    return segments.select(F.lit(percent), "id", "segment").toDF("alpha_percent", "member_id", "segment_id")
+
+
+def _segment_all(run: Run, network: Network, alphas: Sequence[float], seed: int) -> list[DataFrame]:
+    links = affinity_links(network, seed) if min(alphas, default=1) < 1 else None
+    return side_by_side(run.spark, *(partial(_segment, run, network, alpha, links, seed) for alpha in alphas))
+
+
 def market_segments(
     spark: SparkSession,
     data: str,
@@ -123,36 +141,18 @@ def market_segments(
     Per alpha, in percent, writes the community files ``communities_N`` and the table ``regrouped_N``, which merges the
     segments once more. Sets aside ``edges_to_unknown_members`` and ``unusable_traits``.
     """
-    percents = {round(alpha * 100): alpha for alpha in alphas}
-    if not percents or not all(0 <= alpha <= 1 for alpha in alphas):
+    if not alphas or not all(0 <= alpha <= 1 for alpha in alphas):
         raise ValueError("give at least one alpha, each between 0 and 1")
     network = _network(spark, data, trait_count)
     known = network.vertices.selectExpr("id", "true AS known")
     ends = with_end_values(read_edges(spark, data), known, "known", how="left")
     strays = ends.where("src_known IS NULL OR dst_known IS NULL").select("src", "dst")
     with job_run(spark, output) as run:
-
-        def segment(percent: int, links: DataFrame | None) -> DataFrame:
-            segments = materialize(find_segments(network, percents[percent], links, seed=seed))
-            write_communities(segments.toDF("member_id", "community"), run.path(f"communities_{percent}"))
-            groups = find_segments(contracted(network, segments), percents[percent], seed=seed)
-            run.write_table(
-                f"regrouped_{percent}", groups.toDF("segment_id", "group_id"), **{f"segments_{percent}": F.count("*")}
-            )
-            return segments.select(F.lit(percent), "id", "segment").toDF("alpha_percent", "member_id", "segment_id")
-
-        def by_links() -> list[DataFrame]:
-            return [segment(percent, None) for percent, alpha in percents.items() if alpha == 1]
-
-        def with_traits() -> list[DataFrame]:
-            blends = [percent for percent, alpha in percents.items() if alpha < 1]
-            links = affinity_links(network, seed) if blends else None
-            return side_by_side(spark, *(partial(segment, percent, links) for percent in blends))
-
-        plain, blended, *_ = side_by_side(
+        # The search by links alone does not have to wait for the look-alikes that the others share.
+        blended, plain, *_ = side_by_side(
             spark,
-            by_links,
-            with_traits,
+            partial(_segment_all, run, network, sorted(set(alphas) - {1}), seed),
+            partial(_segment_all, run, network, sorted(set(alphas) & {1}), seed),
             lambda: run.set_aside("edges_to_unknown_members", strays),
             lambda: run.set_aside("unusable_traits", network.vertices.where("traits IS NULL").select("id")),
         )
@@ -190,10 +190,8 @@ def segment_spread_comparison(
     """
     network = _network(spark, data, trait_count)
     if communities:
-        name, given = "community", read_communities(spark, communities).selectExpr(
-            "member_id AS id", "community_no AS segment"
-        )
-        given = given.join(network.vertices, "id", "left_semi")
+        listed = read_communities(spark, communities).selectExpr("member_id AS id", "community_no AS segment")
+        name, given = "community", listed.join(network.vertices, "id", "left_semi")
     else:
         name, given = "district", districts(network)
     segments = given.withColumn("method", F.lit(name))

@@ -6,8 +6,8 @@ Raw form in a data folder: ``friend_edges.csv`` (format ``commas``) or ``friend_
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from insightmill.functions.strings import has_word, strip, words
-from insightmill.sources.lines import below_headers, field, numbered_lines, read_lines
+from insightmill.functions.strings import has_word, words
+from insightmill.sources.lines import below_headers, numbered_lines, read_csv, read_lines, typed_fields
 from insightmill.sources.tables import stored_or_raw
 from insightmill.storage import files
 
@@ -38,16 +38,14 @@ def read_edge_file(spark: SparkSession, path: str, edge_format: str, id_type: st
         # A loop is how an edge list names a vertex without neighbours.
         ends = F.when(F.size("neighbours") > 0, F.col("neighbours")).otherwise(F.array("id"))
         return read_adjacency_lines(spark, path, id_type).select(F.col("id").alias("src"), F.explode(ends).alias("dst"))
-    has_header = edge_format == "spaces-header"
-    lines = _content(below_headers(numbered_lines(spark, path)) if has_header else read_lines(spark, path))
+    schema = f"src {id_type}, dst {id_type}"
     if edge_format == "commas":
-        fields = F.transform(F.split("value", ","), lambda text: F.when(has_word(text), strip(text)))
-    elif edge_format == "matrix":
-        fields = words(F.translate("value", ",", " "))
-        lines = lines.where(~field(fields, 2, "double").eqNullSafe(0))
-    else:
-        fields = words("value")
-    return lines.select(field(fields, 0, id_type).alias("src"), field(fields, 1, id_type).alias("dst"))
+        return read_csv(spark, path, schema, comment="#", ignoreLeadingWhiteSpace=True, ignoreTrailingWhiteSpace=True)
+    lines = below_headers(numbered_lines(spark, path)) if edge_format == "spaces-header" else read_lines(spark, path)
+    if edge_format == "matrix":
+        entries = _content(lines).select(typed_fields(words(F.translate("value", ",", " ")), f"{schema}, entry double"))
+        return entries.where(~F.col("entry").eqNullSafe(0)).drop("entry")
+    return _content(lines).select(typed_fields(words("value"), schema))
 
 
 def read_edges(spark: SparkSession, data: str, edge_format: str | None = None, id_type: str = "bigint") -> DataFrame:
@@ -65,6 +63,5 @@ def read_edges(spark: SparkSession, data: str, edge_format: str | None = None, i
 
 def write_adjacency_lines(lines: DataFrame, path: str) -> None:
     """Write rows of ``id`` and ``neighbours`` as space-separated text."""
-    lines.select(
-        F.concat_ws(" ", F.col("id").cast("string"), F.col("neighbours").cast("array<string>"))
-    ).write.text(path)
+    ids = F.array_prepend("neighbours", F.col("id")).cast("array<string>")
+    lines.select(F.array_join(ids, " ")).write.text(path)

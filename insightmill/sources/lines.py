@@ -2,6 +2,7 @@
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from insightmill.operators.joins import lookup
 from insightmill.operators.ordering import numbered
@@ -50,6 +51,7 @@ def decodable(text: Column | str) -> Column:
     return F.coalesce(F.try_validate_utf8(text), F.replace(F.make_valid_utf8(text), F.lit("�")))
 
 
-def field(fields: Column, index: int, data_type: str) -> Column:
-    """One field of a split line; null if it is missing or not of the type."""
-    return F.get(fields, index).try_cast(data_type)
+def typed_fields(fields: Column, schema: str) -> list[Column]:
+    """The leading fields of a split line as the columns of ``schema``; null if missing or not of their type."""
+    columns = enumerate(StructType.fromDDL(schema))
+    return [F.get(fields, place).try_cast(column.dataType).alias(column.name) for place, column in columns]

@@ -6,7 +6,7 @@ optimiser the table's true size, so a later join broadcasts it only if it really
 
 import tempfile
 import uuid
-from collections.abc import Iterator
+from collections.abc import Iterator, Sequence
 from contextlib import contextmanager
 from contextvars import ContextVar
 from typing import Any
@@ -69,6 +69,12 @@ def materialize(rows: DataFrame) -> DataFrame:
     return materialize_measured(rows)[0]
 
 
+def combined(tables: Sequence[DataFrame]) -> DataFrame:
+    """The rows of scratch tables with equal columns as one scan, which keeps the plan small however many they are."""
+    folders = (literal(_table_folders[table]) for table in tables)
+    return tables[0].sparkSession.read.schema(tables[0].schema).parquet(*folders)
+
+
 def release(*tables: DataFrame) -> None:
     """Free scratch tables that nothing reads any more. DataFrames that were not made here are left alone."""
     for table in tables:

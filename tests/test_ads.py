@@ -73,6 +73,12 @@ def test_competitive_ratio_is_accurate_and_repeatable(spark, awkward):
     assert_same_rows(ads.ad_competitive_ratio(spark, awkward), rows, tolerance=0)
 
 
+def test_trials_in_lockstep_equal_trials_one_by_one(spark, any_data, monkeypatch):
+    together = tuples(ads.ad_competitive_ratio(spark, any_data, trials=6))
+    monkeypatch.setattr("insightmill.operators.ads.shuffles.OFFERS_IN_LOCKSTEP", 0)
+    assert_same_rows(ads.ad_competitive_ratio(spark, any_data, trials=6), together, tolerance=0)
+
+
 def test_competitive_ratio_of_split_markets(spark, awkward):
     split = mean_revenue(read_bids(spark, awkward), read_queries(spark, awkward), RULES, 100, 0, rows_per_task=30)
     assert_near_mean_of_shuffles(awkward, tuples(split))

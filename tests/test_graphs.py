@@ -78,7 +78,7 @@ def test_hub_removal(spark, any_data):
 
 
 def test_removal_of_named_vertices(spark, awkward):
-    targets = [70, 63, 64, 60, 51, 50, 30]
+    targets = [70, 63, 64, 60, 51, 50, *range(26, 36)]
     found = graphs.graph_hub_removal(spark, awkward, vertices=[*map(str, targets), "12345"])
     assert_same_rows(found, expected_damage(stored(awkward, "friend_edges"), targets))
 

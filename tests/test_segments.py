@@ -11,8 +11,11 @@ import pytest
 from insightmill.functions.matrices import to_lists, unit_rows
 from insightmill.operators import clustering
 from insightmill.operators.neighbours import nearest_neighbours
+from insightmill.operators.segments.network import member_network
+from insightmill.operators.segments.search import find_segments
 from insightmill.plans import segments
-from insightmill.sources.members import read_communities, write_communities
+from insightmill.sources.graphs import EDGES
+from insightmill.sources.members import MEMBERS, read_communities, write_communities
 from insightmill.storage.runs import current_run
 from tests.brute_force import hops, modularity, neighbours, segments_one_by_one, unit_traits
 from tests.support import assert_same_rows, stored, tuples, write_files, write_tables, written_lines
@@ -58,13 +61,16 @@ def test_market_segments(spark, sample, tmp_path):
             assert mean_pair_cosine(groups.values(), units) > 1.2 * mean_pair_cosine([list(units)], units)
 
 
-def test_segment_search_does_not_depend_on_row_order_or_partitioning(spark, awkward, tmp_path, configure):
-    first = tuples(segments.market_segments(spark, awkward, alphas=[0.5]))
-    backwards = write_tables(
-        tmp_path, **{name: stored(awkward, name)[::-1] for name in ("friend_edges", "member_traits")}
-    )
+def test_segment_search_does_not_depend_on_row_order_or_partitioning(spark, awkward, configure):
+    def search(members, edges):
+        network = member_network(spark.createDataFrame(members, MEMBERS), spark.createDataFrame(edges, EDGES))
+        return tuples(find_segments(network, 0.5, sweeps=4))
+
+    members, edges = stored(awkward, "member_traits"), stored(awkward, "friend_edges")
+    first = search(members, edges)
     configure({"spark.sql.adaptive.coalescePartitions.enabled": "false"})
-    assert_same_rows(segments.market_segments(spark, backwards, alphas=[0.5]), first)
+    assert_same_rows(search(members[::-1], edges[::-1]), first)
+    assert len({segment for _, segment in first}) < len(members)
 
 
 def test_regrouping_of_many_districts(spark, tmp_path):
@@ -180,3 +186,9 @@ def test_a_huge_community_continues_over_several_lines(spark, tmp_path):
 def test_a_member_in_two_communities_is_refused(spark, tmp_path):
     with pytest.raises(ValueError, match="member 2 twice"):
         read_communities(spark, write_files(tmp_path, {"communities.txt": "1,2\n2,3\n"}))
+
+
+def test_spread_comparison_of_community_files(spark, awkward, tmp_path):
+    files = write_files(tmp_path, {"communities.txt": "50,51,52\n60,61,12345\n"})
+    rows = tuples(segments.segment_spread_comparison(spark, awkward, communities=files, steps=1))
+    assert {row[0] for row in rows} == {"community", "kmeans"} and ("community", 1, 5, 2, 2, 0.4) in rows
