@@ -21,7 +21,7 @@ from insightmill.operators.graph.components import component_labels
 from insightmill.operators.graph.structure import simple_graph
 from insightmill.operators.joins import detached, lookup
 from insightmill.operators.ordering import numbered
-from insightmill.storage.scratch import combined, materialize, materialize_measured, release
+from insightmill.storage.scratch import combined, materialize, materialize_counted, release
 
 ROWS_PER_TASK = 4_000_000
 ACCOUNT = ["rule", *ADVERTISER]
@@ -92,17 +92,21 @@ def _sell_period(period: DataFrame, supply: DataFrame) -> DataFrame:
 
 
 def _sell_in_periods(log: DataFrame, pooled: DataFrame, accounts: DataFrame, period_size: int) -> DataFrame:
+    """Offers drop out once they are unaffordable or their keyword is asked for no more, which ends the loop."""
     log = numbered(lookup(log, pooled.select(*KEYWORD, "pool").distinct(), KEYWORD), "place", ["query_no"], ["pool"])
     log = log.select("query_no", *KEYWORD, F.expr(f"place div {period_size}").alias("period"))
-    log, size = materialize_measured(log.sortWithinPartitions("period"), last=F.max("period"))
-    sales, balances = [], materialize(accounts)
-    for number in range((size["last"] or 0) + 1):
-        period = log.where(F.col("period") == number)
-        asked_for = lookup(pooled, period.select(*KEYWORD).distinct(), KEYWORD, "left_semi")
-        supply = materialize(solvent_offers(asked_for, balances))
-        sales.append(materialize(_sell_period(period, supply)))
-        previous, balances = balances, materialize(closing_accounts(balances, sales[-1]))
-        release(previous, supply)
+    log = materialize(log.sortWithinPartitions("period"))
+    lasts = log.groupBy(*KEYWORD).agg(F.max("period").alias("last_period"))
+    sales, (supply, open_offers) = [], materialize_counted(solvent_offers(lookup(pooled, lasts, KEYWORD), accounts))
+    while open_offers or not sales:
+        period = log.where(F.col("period") == len(sales))
+        asked_for = lookup(supply, period.select(*KEYWORD).distinct(), KEYWORD, "left_semi")
+        sales.append(materialize(_sell_period(period, asked_for)))
+        closing = sales[-1].groupBy(*ACCOUNT).agg(F.min(_cents("budget_left")).alias("closing"))
+        charged = lookup(supply, closing, ACCOUNT, "left").withColumn("left", F.coalesce("closing", "left"))
+        still_open = charged.where(f"bid <= `left` AND last_period >= {len(sales)}").drop("closing")
+        previous, (supply, open_offers) = supply, materialize_counted(still_open)
+        release(previous)
     return combined(sales)
 
 

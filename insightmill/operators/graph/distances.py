@@ -2,7 +2,7 @@
 
 The search is a bit-parallel breadth-first search (Then and others, 2014): one 64-bit word per vertex records which of
 64 sources have arrived. Components that fit a task are searched there, their sources shared out over several tasks.
-Larger ones are searched by one join per hop.
+Larger ones are searched by joins (see ``frontiers``).
 """
 
 from collections.abc import Iterator
@@ -15,11 +15,12 @@ from pyspark.sql import functions as F
 
 from insightmill.functions.matrices import expand_ranges
 from insightmill.functions.numbers import seeded_hash
+from insightmill.operators.graph import frontiers
 from insightmill.operators.graph.blocks import ARCS_PER_TASK, Adjacency, ComponentSplit, split_components
 from insightmill.operators.graph.structure import Graph, simple_graph
 from insightmill.operators.joins import lookup, map_block_pairs
 from insightmill.operators.ordering import numbered, top_per_group
-from insightmill.storage.scratch import materialize, materialize_measured, release
+from insightmill.storage.scratch import combined, materialize, materialize_measured, release
 
 SOURCES_PER_TASK = 1024
 WORDS_PER_WAVE = 16
@@ -82,54 +83,33 @@ def _search_in_tasks(arcs: DataFrame, sources: DataFrame, split: ComponentSplit)
     )
 
 
-def _search_wave(arcs: DataFrame, starts: DataFrame) -> DataFrame:
-    state = materialize(starts.selectExpr("tag", "word", "id", "bit AS seen", "bit AS fresh", "0L AS distance_sum"))
-    distance, moving = 0, True
-    while moving:
-        distance += 1
-        frontier = state.where("fresh != 0").selectExpr("tag", "word", "id AS src", "fresh AS sent")
-        arrivals = arcs.join(frontier, "src").selectExpr("tag", "word", "dst AS id", "sent")
-        merged = (
-            state.unionByName(arrivals, allowMissingColumns=True)
-            .fillna(0, ["seen", "sent", "distance_sum"])
-            .groupBy("tag", "word", "id")
-            .agg(F.bit_or("seen").alias("seen"), F.bit_or("sent").alias("sent"), F.sum("distance_sum").alias("so_far"))
-            .selectExpr("tag", "word", "id", "seen | sent AS seen", "sent & ~seen AS fresh", "so_far")
-            .selectExpr(
-                "tag", "word", "id", "seen", "fresh", f"so_far + {distance}L * bit_count(fresh) AS distance_sum"
-            )
-        )
-        previous, (state, progress) = state, materialize_measured(merged, moving=F.count_if(F.col("fresh") != 0))
-        moving = progress["moving"]
-        release(previous)
-    return state
-
-
 def _add_up(*parts: DataFrame) -> DataFrame:
     sums = (F.sum(name).alias(name) for name in ("sources", "distance_sum"))
     return reduce(DataFrame.unionByName, parts).groupBy("tag", "id").agg(*sums)
 
 
-def _search_by_joins(arcs: DataFrame, sources: DataFrame, vertices: DataFrame) -> list[DataFrame]:
+def _search_by_joins(arcs: DataFrame, sources: DataFrame, vertices: DataFrame, directed: bool) -> list[DataFrame]:
+    """Search from a bounded number of sources at a time, so that no table outgrows a small multiple of the graph."""
     arcs = materialize(arcs.join(vertices.selectExpr("id AS src"), "src", "left_semi"))
     starts = numbered(sources.join(vertices.select("id", "component"), "id"), "slot", ["id"], ["tag", "component"])
-    starts = starts.selectExpr("tag", "id", "slot div 64 AS word", "shiftleft(1L, int(slot % 64)) AS bit")
+    starts = starts.selectExpr("tag", "slot div 64 AS word", "id", "shiftleft(1L, int(slot % 64)) AS bits")
     starts, size = materialize_measured(starts, words=F.max("word") + 1)
     totals = []
     for first in range(0, size["words"] or 0, WORDS_PER_WAVE):
-        wave = _search_wave(arcs, starts.where(F.col("word").between(first, first + WORDS_PER_WAVE - 1)))
-        arrivals = wave.selectExpr("tag", "id", "bigint(bit_count(seen)) AS sources", "distance_sum")
+        wave = frontiers.search(arcs, starts.where(F.col("word").between(first, first + WORDS_PER_WAVE - 1)), directed)
+        arrivals = combined(wave).withColumn("sources", F.bit_count("bits").cast("bigint"))
+        arrivals = arrivals.selectExpr("tag", "id", "sources", "sources * distance AS distance_sum")
         previous, totals = totals, [materialize(_add_up(arrivals, *totals))]
-        release(wave, *previous)
+        release(*wave, *previous)
     return totals
 
 
-def distance_totals(arcs: DataFrame, sources: DataFrame, split: ComponentSplit) -> DataFrame:
-    """Follow directed ``arcs`` from ``sources`` (``tag``, ``id``).
+def distance_totals(arcs: DataFrame, sources: DataFrame, split: ComponentSplit, directed: bool = False) -> DataFrame:
+    """Follow ``arcs``, which come in both directions unless ``directed``, from ``sources`` (``tag``, ``id``).
 
     Per ``tag`` and ``id`` reached: how many of the tag's ``sources`` reach it, and their ``distance_sum``.
     """
-    by_joins = [] if split.large is None else _search_by_joins(arcs, sources, split.large)
+    by_joins = [] if split.large is None else _search_by_joins(arcs, sources, split.large, directed)
     return _add_up(_search_in_tasks(arcs, sources, split), *by_joins)
 
 
@@ -137,7 +117,7 @@ def landmark_distances(edges: DataFrame, landmarks: DataFrame, arcs_per_task: in
     """``landmark``, ``id`` and ``distance`` for every vertex with a directed path to an ``id`` of ``landmarks``."""
     split = split_components(simple_graph(edges), arcs_per_task)
     backwards = edges.where("src != dst").selectExpr("dst AS src", "src AS dst").distinct()
-    totals = distance_totals(backwards, landmarks.selectExpr("id AS tag", "id"), split)
+    totals = distance_totals(backwards, landmarks.selectExpr("id AS tag", "id"), split, directed=True)
     return totals.selectExpr("tag AS landmark", "id", "int(distance_sum) AS distance")
 
 

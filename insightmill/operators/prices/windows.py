@@ -44,9 +44,15 @@ def window_checks(windows: DataFrame) -> DataFrame:
 def _shape(prices: pa.Array) -> pa.Array:
     values, lengths = np.asarray(prices.flatten()), np.asarray(prices.value_lengths())
     offsets = np.append(0, np.cumsum(lengths))
-    centred = values - np.repeat(np.add.reduceat(values, offsets[:-1]) / lengths, lengths)
-    norms = np.sqrt(np.add.reduceat(centred**2, offsets[:-1]))
-    return pa.ListArray.from_arrays(offsets, centred / np.repeat(norms, lengths))
+
+    def per_window(operation: np.ufunc, numbers: np.ndarray) -> np.ndarray:
+        return np.repeat(operation.reduceat(numbers, offsets[:-1]), lengths)
+
+    # Mapping each window to [0, 1] first keeps tiny moves of a large price from drowning in rounding error.
+    values = values - per_window(np.minimum, values)
+    values /= per_window(np.maximum, values)
+    values -= per_window(np.add, values) / np.repeat(lengths, lengths)
+    return pa.ListArray.from_arrays(offsets, values / np.sqrt(per_window(np.add, values**2)))
 
 
 def shapes(windows: DataFrame) -> DataFrame:

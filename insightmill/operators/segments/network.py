@@ -9,7 +9,7 @@ from insightmill.functions.vectors import all_finite, divided, dot, unit, vector
 from insightmill.operators.graph.structure import simple_graph, with_end_values
 from insightmill.operators.joins import lookup
 from insightmill.session import side_by_side
-from insightmill.storage.scratch import materialize, materialize_counted
+from insightmill.storage.scratch import materialize, materialize_counted, materialize_measured
 
 TRAIT_COUNT = 48
 
@@ -72,8 +72,10 @@ def contracted(network: Network, segments: DataFrame) -> Network:
     arcs = between.groupBy(F.col("src_segment").alias("src"), F.col("dst_segment").alias("dst")).agg(
         F.sum("weight").alias("weight")
     )
-    vertices, arcs = side_by_side(vertices.sparkSession, lambda: materialize(vertices), lambda: materialize(arcs))
-    return Network(vertices, arcs, network.width, arcs.agg(F.sum("weight")).first()[0] or 0)
+    vertices, (arcs, sums) = side_by_side(
+        vertices.sparkSession, lambda: materialize(vertices), lambda: materialize_measured(arcs, weight=F.sum("weight"))
+    )
+    return Network(vertices, arcs, network.width, sums["weight"] or 0)
 
 
 def districts(network: Network) -> DataFrame:

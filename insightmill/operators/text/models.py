@@ -20,6 +20,10 @@ TIE_MARGIN = 1e-9
 # Every variance is raised by this share of the largest, so that a constant position does no harm.
 VARIANCE_SMOOTHING = 1e-9
 
+# Fitting takes dozens of short passes, whose cost is mostly per task unless the tasks have this much to do.
+EXAMPLES_PER_TASK = 100_000
+MIN_FIT_TASKS = 4
+
 
 def verdict(log_odds: Column, margin: float = 0.0) -> Column:
     """The label that the odds speak for."""
@@ -118,7 +122,7 @@ def _fit_logistic(train: DataFrame, features: Column, rows: int) -> tuple[float,
     """Minimise the summed log-loss plus half the squared weights. Spark averages the loss, hence the penalty 1 / n."""
     examples = train.select(features.alias("features"), (F.col("label") == "pos").cast("double").alias("label"))
     learner = LogisticRegression(family="binomial", regParam=1 / rows, standardization=False, maxIter=500, tol=1e-9)
-    model = learner.fit(examples)
+    model = learner.fit(examples.coalesce(max(MIN_FIT_TASKS, math.ceil(rows / EXAMPLES_PER_TASK))))
     return model.intercept, model.coefficients.toArray().tolist()
 
 

@@ -26,7 +26,7 @@ from insightmill.operators.segments.network import (
     move_gains,
     profiles,
 )
-from insightmill.operators.segments.search import affinity_links, find_segments
+from insightmill.operators.segments.search import find_segments, with_lookalikes
 from insightmill.session import side_by_side
 from insightmill.sources.graphs import read_edges
 from insightmill.sources.members import read_communities, read_members, write_communities
@@ -103,14 +103,15 @@ def segment_regrouping(
     """Merge districts into larger groups by a community search on the graph of districts."""
     network = _network(spark, data, trait_count)
     coarse = contracted(network, districts(network))
+    coarse = with_lookalikes(coarse, seed) if alpha < 1 else coarse
     groups = coarse.vertices.join(find_segments(coarse, alpha, seed=seed), "id")
     return groups.selectExpr("id AS district_id", "members", "segment AS group_id")
 
 
-def _segment(run: Run, network: Network, alpha: float, links: DataFrame | None, seed: int) -> DataFrame:
+def _segment(run: Run, network: Network, alpha: float, seed: int) -> DataFrame:
     """Both phases of the search for one alpha, with their output files."""
     percent = round(alpha * 100)
-    found = find_segments(network, alpha, links, seed=seed)
+    found = find_segments(network, alpha, seed=seed)
     segments, figures = materialize_measured(found, **{f"segments_{percent}": F.expr("count_if(id = segment)")})
     run.note(**figures)
     groups, _ = side_by_side(
@@ -123,8 +124,8 @@ def _segment(run: Run, network: Network, alpha: float, links: DataFrame | None,
 
 
 def _segment_all(run: Run, network: Network, alphas: Sequence[float], seed: int) -> list[DataFrame]:
-    links = affinity_links(network, seed) if min(alphas, default=1) < 1 else None
-    return side_by_side(run.spark, *(partial(_segment, run, network, alpha, links, seed) for alpha in alphas))
+    network = with_lookalikes(network, seed) if min(alphas, default=1) < 1 else network
+    return side_by_side(run.spark, *(partial(_segment, run, network, alpha, seed) for alpha in alphas))
 
 
 def market_segments(
@@ -201,3 +202,24 @@ def segment_spread_comparison(
     with job_run(spark, output) as run:
         series = spread.campaign_spread(network.arcs, materialize(segments), [name, "kmeans"], steps, seed=seed)
         return run.write_table("coverage", series)
+
+
+def segment_campaign_trial(
+    spark: SparkSession,
+    data: str,
+    output: str | None = None,
+    *,
+    alpha: float = 1.0,
+    seed: int = 0,
+    trait_count: int = TRAIT_COUNT,
+) -> DataFrame:
+    """Find segments for one alpha and test them straight away against trait clusters with a campaign.
+
+    Writes the ``communities`` files, hands them to ``segment_spread_comparison`` and returns its two series.
+    """
+    network = _network(spark, data, trait_count)
+    segments = find_segments(with_lookalikes(network, seed) if alpha < 1 else network, alpha, seed=seed)
+    with job_run(spark, output) as run:
+        files = run.path("communities")
+        write_communities(segments.toDF("member_id", "community"), files)
+        return segment_spread_comparison(spark, data, communities=files, seed=seed, trait_count=trait_count)

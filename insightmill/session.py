@@ -1,8 +1,9 @@
 """The Spark session that the jobs expect, and helpers for sizing and overlapping their work."""
 
 import math
-from collections.abc import Callable, Sequence
+from collections.abc import Callable, Iterator, Sequence
 from concurrent.futures import ThreadPoolExecutor
+from contextlib import contextmanager
 from typing import Any
 
 import pyarrow as pa
@@ -28,6 +29,17 @@ def build_session(name: str = "insightmill", settings: dict[str, str] | None = N
     return SparkSession.builder.appName(name).config(map=SETTINGS | (settings or {})).getOrCreate()
 
 
+@contextmanager
+def setting(spark: SparkSession, key: str, value: object) -> Iterator[None]:
+    """Change a session setting for the length of a block."""
+    before = spark.conf.get(key)
+    spark.conf.set(key, str(value))
+    try:
+        yield
+    finally:
+        spark.conf.set(key, before)
+
+
 def arrow_schema(schema: str) -> pa.Schema:
     """The Arrow form of a schema in SQL notation."""
     return to_arrow_schema(StructType.fromDDL(schema))

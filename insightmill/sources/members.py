@@ -13,7 +13,7 @@ from insightmill.operators.ordering import numbered, running_totals
 from insightmill.sources.lines import in_file_order, numbered_lines, read_csv
 from insightmill.sources.tables import stored_or_raw
 from insightmill.storage.files import literal
-from insightmill.storage.scratch import materialize
+from insightmill.storage.scratch import materialize, materialize_measured
 
 MEMBERS = "member_id bigint, district_id bigint, traits array<double>"
 
@@ -45,13 +45,15 @@ def write_communities(membership: DataFrame, path: str, ids_per_line: int = IDS_
     Lines are ordered by their first id, through all files. So that no task has to hold a huge community, one with
     more than ``ids_per_line`` members carries on in further lines, each starting with a comma.
     """
-    placed = numbered(membership.select("member_id", "community"), "place", ["member_id"], within=["community"])
-    firsts = membership.groupBy("community").agg(F.min("member_id").alias("first_id"))
-    lines = (
-        lookup(placed, firsts, "community")
-        .groupBy("first_id", F.expr(f"place div {ids_per_line}").alias("part"))
-        .agg(F.array_join(F.sort_array(F.collect_list("member_id")).cast("array<string>"), ",").alias("ids"))
-    )
+    heads = membership.groupBy("community").agg(F.min("member_id").alias("first_id"), F.count("*").alias("size"))
+    heads, sizes = materialize_measured(heads, largest=F.max("size"))
+    members = membership.join(heads, "community").select("member_id", "first_id")
+    if (sizes["largest"] or 0) > ids_per_line:
+        members = numbered(members, "place", ["member_id"], within=["first_id"])
+    else:
+        members = members.withColumn("place", F.lit(0))
+    ids = F.array_join(F.sort_array(F.collect_list("member_id")).cast("array<string>"), ",")
+    lines = members.groupBy("first_id", F.expr(f"place div {ids_per_line}").alias("part")).agg(ids.alias("ids"))
     text = F.when(F.col("part") > 0, F.concat(F.lit(","), "ids")).otherwise(F.col("ids"))
     lines.orderBy("first_id", "part").select(text).write.text(path)
 

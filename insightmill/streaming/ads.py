@@ -3,8 +3,9 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from insightmill.operators.ads.bids import ADVERTISER, MONEY, money, offers
+from insightmill.operators.ads.bids import ADVERTISER, KEYWORD, MONEY, money, offers, search_counts
 from insightmill.operators.ads.placement import ACCOUNT, closing_accounts, opening_accounts, place_queries
+from insightmill.operators.joins import lookup
 from insightmill.sources.ads import QUERIES, read_bids, read_queries
 from insightmill.storage.scratch import materialize, scratch_scope
 from insightmill.streaming.feeds import Feed, Input, Live
@@ -32,7 +33,8 @@ def stream_ad_budgets(
     @scratch_scope()
     def sell(queries: DataFrame, batch_id: int) -> None:
         accounts = closing_accounts(opening, balances.read(before=batch_id))
-        sales = assignments.append(place_queries(queries, offers(bids), accounts), batch_id)
+        asked_for = lookup(offers(bids), search_counts(queries), KEYWORD, "left_semi")
+        sales = assignments.append(place_queries(queries, asked_for, accounts), batch_id)
         balances.upsert(sales.groupBy(*ACCOUNT).agg(F.min("budget_left").alias("budget_left")), batch_id)
 
     feed.run(sales=feed.rows.writeStream.foreachBatch(sell))

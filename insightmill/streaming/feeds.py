@@ -11,10 +11,12 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
 from insightmill.operators.ordering import numbered
+from insightmill.session import setting, task_count
 from insightmill.storage import files
 from insightmill.storage.scratch import new_folder
 
 REPLAY_BATCHES = 3
+REPLAY_BYTES_PER_TASK = 128 << 20
 
 _POLL_SECONDS = 0.05
 
@@ -70,7 +72,7 @@ class Feed:
         if not live:
             self._staged = self._stage(kind, data, batches)
             files.make_folder(spark, self._inbox)
-        reader = spark.readStream.schema(kind.schema).options(recursiveFileLookup=True, maxFileAge="36500d")
+        reader = spark.readStream.schema(kind.schema).option("recursiveFileLookup", True)
         self.rows = reader.parquet(live.source if live else self._inbox)
 
     def _stage(self, kind: Input, data: str, batches: int) -> str:
@@ -121,8 +123,11 @@ class Feed:
         if self.live:
             (self._run_for_a_time if self.live.run_time else self._drain)(sinks)
             return
-        if files.matching(self.spark, self._inbox, "*"):
-            self._drain(sinks)
-        for batch in files.matching(self.spark, self._staged, "batch=*"):
-            files.move(self.spark, batch, f"{self._inbox}/{files.base_name(batch)}")
-            self._drain(sinks)
+        # Streaming state has a fixed number of partitions, so a replay sizes it by the table that it is about to read.
+        tasks = task_count(self.spark, files.total_bytes(self.spark, f"{self.folder}/replay"), REPLAY_BYTES_PER_TASK)
+        with setting(self.spark, "spark.sql.shuffle.partitions", tasks):
+            if files.matching(self.spark, self._inbox, "*"):
+                self._drain(sinks)
+            for batch in files.matching(self.spark, self._staged, "batch=*"):
+                files.move(self.spark, batch, f"{self._inbox}/{files.base_name(batch)}")
+                self._drain(sinks)

@@ -7,7 +7,7 @@ from collections import Counter
 
 import pytest
 
-from insightmill.operators.graph import distances, structure
+from insightmill.operators.graph import distances, frontiers, structure
 from insightmill.operators.graph.articulation import articulation_points
 from insightmill.operators.graph.components import connected_components
 from insightmill.operators.graph.random_graphs import edges_by_count, edges_by_probability
@@ -113,6 +113,17 @@ def test_landmark_distances_in_components_too_large_for_a_task(spark):
     assert_same_rows(found, [(mark, *pair) for mark in landmarks for pair in hops(backwards, mark).items()])
 
 
+def test_long_chains_in_large_components_are_crossed_over_shortcuts(spark, monkeypatch):
+    monkeypatch.setattr(frontiers, "PLAIN_HOPS", 2)
+    edges = sparse_edges(range(20), 150, 6) + list(itertools.pairwise(range(19, 700))) + [(699, 0), (300, 5), (7, 500)]
+    backwards = {vertex: {src for src, dst in edges if dst == vertex} for vertex in range(700)}
+    chosen = spark.createDataFrame([(3,), (450,)], "id bigint")
+    found = distances.landmark_distances(spark.createDataFrame(edges, EDGES), chosen, arcs_per_task=10)
+    assert_same_rows(found, [(mark, *pair) for mark in (3, 450) for pair in hops(backwards, mark).items()])
+    lasso = edges[:200] + [(30, 50)]
+    assert_same_rows(distances.closeness(graph_of(spark, lasso), arcs_per_task=10), expected_closeness(lasso))
+
+
 def test_estimated_closeness_of_a_dense_core_with_a_long_tail(spark, tmp_path):
     edges = sparse_edges(range(1500), 6000, 5) + list(itertools.pairwise(range(1499, 1600)))
     edges += [(2000, 2001), (2001, 2002), (2005, 2005)]

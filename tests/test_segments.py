@@ -12,7 +12,7 @@ from insightmill.functions.matrices import to_lists, unit_rows
 from insightmill.operators import clustering
 from insightmill.operators.neighbours import nearest_neighbours
 from insightmill.operators.segments.network import member_network
-from insightmill.operators.segments.search import find_segments
+from insightmill.operators.segments.search import find_segments, with_lookalikes
 from insightmill.plans import segments
 from insightmill.sources.graphs import EDGES
 from insightmill.sources.members import MEMBERS, read_communities, write_communities
@@ -64,7 +64,7 @@ def test_market_segments(spark, sample, tmp_path):
 def test_segment_search_does_not_depend_on_row_order_or_partitioning(spark, awkward, configure):
     def search(members, edges):
         network = member_network(spark.createDataFrame(members, MEMBERS), spark.createDataFrame(edges, EDGES))
-        return tuples(find_segments(network, 0.5, sweeps=4))
+        return tuples(find_segments(with_lookalikes(network), 0.5, sweeps=4))
 
     members, edges = stored(awkward, "member_traits"), stored(awkward, "friend_edges")
     first = search(members, edges)
@@ -73,16 +73,19 @@ def test_segment_search_does_not_depend_on_row_order_or_partitioning(spark, awkw
     assert len({segment for _, segment in first}) < len(members)
 
 
-def test_regrouping_of_many_districts(spark, tmp_path):
+@pytest.mark.parametrize("hot_share", [0, 1 / 3])
+def test_regrouping_of_many_districts(spark, tmp_path, hot_share):
     draw = random.Random(0)
-    members = [(member, member // 4, None) for member in range(600)]
+    district_of = {member: 75 if draw.random() < hot_share else member // 4 for member in range(600)}
     edges = [(a, a // 60 * 60 + draw.randrange(60)) for a in range(540) for _ in range(3)]
     edges += [(draw.randrange(480), draw.randrange(480)) for _ in range(1200)]
-    weights = {district: Counter() for district in range(150)}
+    weights = {district: Counter() for district in district_of.values()}
     for member, others in neighbours(edges).items():
-        weights[member // 4].update(other // 4 for other in others if other // 4 != member // 4)
-    rows = tuples(segments.segment_regrouping(spark, write_tables(tmp_path, friend_edges=edges, member_traits=members)))
-    assert sorted(row[:2] for row in rows) == [(district, 4) for district in weights]
+        home = district_of[member]
+        weights[home].update(district_of[other] for other in others if district_of[other] != home)
+    data = write_tables(tmp_path, friend_edges=edges, member_traits=[(*pair, None) for pair in district_of.items()])
+    rows = tuples(segments.segment_regrouping(spark, data))
+    assert {row[0]: row[1] for row in rows} == Counter(district_of.values())
     assert_good_link_segments(weights, {row[0]: row[2] for row in rows}, 0.85)
 
 
@@ -192,3 +195,16 @@ def test_spread_comparison_of_community_files(spark, awkward, tmp_path):
     files = write_files(tmp_path, {"communities.txt": "50,51,52\n60,61,12345\n"})
     rows = tuples(segments.segment_spread_comparison(spark, awkward, communities=files, steps=1))
     assert {row[0] for row in rows} == {"community", "kmeans"} and ("community", 1, 5, 2, 2, 0.4) in rows
+
+
+def test_campaign_trial_covers_separate_circles_of_friends(spark, tmp_path):
+    edges = [(first + a, first + b) for first in (0, 10, 20) for a in range(5) for b in range(a)]
+    members = [(member, None, [1.0] * 48) for member in neighbours(edges)]
+    rows = tuples(
+        segments.segment_campaign_trial(spark, write_tables(tmp_path, friend_edges=edges, member_traits=members))
+    )
+    assert {
+        ("community", 1, 15, 3, 3, 0.2),
+        ("community", 16, 15, 3, 15, 1.0),
+        ("kmeans", 16, 15, 1, 5, 1 / 3),
+    } <= set(rows)
