@@ -11,6 +11,7 @@ from types import NoneType, UnionType
 from typing import get_args, get_origin
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from insightmill.plans import ads, graphs, movies, music, prices, quiz, segments, sentiment, text
 from insightmill.session import build_session
@@ -92,7 +93,7 @@ def run_job(spark: SparkSession, job: str, data: str, output: str, **options: ob
         options["live"] = Live(**live) if live else None
     result = JOBS[job](spark, data, **options)
     with job_run(spark, f"{output}/result") as run:
-        return run.write_table("rows", result)
+        return run.write_table("rows", result, rows=F.count("*"))
 
 
 def main(arguments: Sequence[str] | None = None) -> None:

@@ -72,12 +72,17 @@ def keyword_demand(bids: DataFrame, queries: DataFrame) -> DataFrame:
     """Per searched phrase: its searches, its bidders, the top offer and what that would pay without a budget."""
     top = F.min(F.struct((-F.col("bid")).alias("order"), "line_no", "bid", "advertiser_id")).alias("top")
     supply = offers(bids).groupBy(*KEYWORD).agg(F.count_distinct("advertiser_id").alias("bidders"), top)
-    return search_counts(queries).where("keyword != ''").join(supply, KEYWORD, "left").select(
-        "market_id",
-        F.col("keyword").alias("phrase"),
-        "searches",
-        F.coalesce("bidders", F.lit(0)).alias("bidders"),
-        F.col("top.bid").alias("top_bid"),
-        F.col("top.advertiser_id").alias("top_advertiser_id"),
-        money(F.col("searches") * F.col("top.bid")).alias("unlimited_revenue"),
+    return (
+        search_counts(queries)
+        .where("keyword != ''")
+        .join(supply, KEYWORD, "left")
+        .select(
+            "market_id",
+            F.col("keyword").alias("phrase"),
+            "searches",
+            F.coalesce("bidders", F.lit(0)).alias("bidders"),
+            F.col("top.bid").alias("top_bid"),
+            F.col("top.advertiser_id").alias("top_advertiser_id"),
+            money(F.col("searches") * F.col("top.bid")).alias("unlimited_revenue"),
+        )
     )

@@ -9,7 +9,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from insightmill.operators.graph.blocks import ARCS_PER_TASK, Adjacency, split_components
-from insightmill.operators.graph.components import component_labels
+from insightmill.operators.graph.components import REMAINDER_ARCS, component_labels
 from insightmill.operators.graph.structure import Graph, simple_graph, with_end_values
 from insightmill.operators.graph.trees import rooted_forest, spanning_forest, subtree_extremes
 from insightmill.operators.joins import map_blocks
@@ -17,6 +17,7 @@ from insightmill.storage.scratch import materialize
 
 
 def _cut_vertices_in_block(arcs: pa.Table) -> pa.Table:
+    """Count each vertex's biconnected blocks: one towards its parent, and one per child that cannot climb past it."""
     graph = Adjacency.of(arcs)
     starts, targets, n = graph.starts.tolist(), graph.targets.tolist(), len(graph.ids)
     cursor, depth, low, blocks = starts[:-1], [0] * n, [0] * n, [1] * n
@@ -40,9 +41,9 @@ def _cut_vertices_in_block(arcs: pa.Table) -> pa.Table:
     return pa.table({"id": graph.ids.filter([count > 1 for count in blocks])})
 
 
-def _cut_vertices_by_joins(arcs: DataFrame, roots: DataFrame) -> DataFrame:
+def _cut_vertices_by_joins(arcs: DataFrame, roots: DataFrame, remainder_arcs: int) -> DataFrame:
     """Group the edges of a spanning tree, each named after its lower end, into biconnected blocks."""
-    tree = rooted_forest(spanning_forest(arcs), roots)
+    tree = rooted_forest(spanning_forest(arcs, remainder_arcs), roots)
     ends = with_end_values(arcs, tree, "parent", "enter", "leave")
     chords = materialize(ends.where("NOT (src_parent <=> dst OR dst_parent <=> src)"))
     reach = subtree_extremes(tree, chords.selectExpr("src_enter AS enter", "dst_enter AS value"))
@@ -68,6 +69,7 @@ def articulation_points(graph: Graph, arcs_per_task: int = ARCS_PER_TASK) -> Dat
     points = map_blocks(packed, split.blocks, _cut_vertices_in_block, f"id {graph.id_type}")
     if split.large is not None:
         arcs = materialize(graph.arcs.join(split.large.selectExpr("id AS src"), "src", "left_semi"))
-        points = points.unionByName(_cut_vertices_by_joins(arcs, split.large.where("id = component").select("id")))
+        roots = split.large.where("id = component").select("id")
+        points = points.unionByName(_cut_vertices_by_joins(arcs, roots, min(arcs_per_task, REMAINDER_ARCS)))
     flags = graph.degrees.select("id").join(points.withColumn("articulation", F.lit(1)), "id", "left")
     return flags.fillna(0, ["articulation"])

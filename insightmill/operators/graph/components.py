@@ -18,19 +18,26 @@ from insightmill.storage.scratch import materialize, materialize_counted, releas
 REMAINDER_ARCS = 400_000
 
 
-def _union_find(edges: pa.Table) -> pa.Table:
-    parent = {}
+def union_find(edges: pa.Table) -> tuple[dict, list[bool]]:
+    """For a bounded table of edges: each vertex's root, and for each edge whether it joined two separate trees."""
+    parent, joins = {}, []
 
-    def root(vertex):
+    def root(vertex: object) -> object:
         while parent.setdefault(vertex, vertex) != vertex:
             parent[vertex] = parent[parent[vertex]]
             vertex = parent[vertex]
         return vertex
 
     for src, dst in zip(edges["src"].to_pylist(), edges["dst"].to_pylist()):
-        parent[root(src)] = root(dst)
-    id_type = edges["src"].type
-    return pa.table({"id": pa.array(list(parent), id_type), "label": pa.array([*map(root, parent)], id_type)})
+        src, dst = root(src), root(dst)
+        joins.append(src != dst)
+        parent[src] = dst
+    return {vertex: root(vertex) for vertex in parent}, joins
+
+
+def _label_remainder(edges: pa.Table) -> pa.Table:
+    roots, _ = union_find(edges)
+    return pa.table([pa.array(list(ids), edges["src"].type) for ids in (roots, roots.values())], ["id", "label"])
 
 
 def component_labels(graph: Graph, remainder_arcs: int = REMAINDER_ARCS) -> DataFrame:
@@ -50,7 +57,7 @@ def component_labels(graph: Graph, remainder_arcs: int = REMAINDER_ARCS) -> Data
             release(previous)
 
     schema = f"id {graph.id_type}, label {graph.id_type}"
-    labels = pairs.where("src < dst").groupBy().applyInArrow(_union_find, schema)
+    labels = pairs.where("src < dst").groupBy().applyInArrow(_label_remainder, schema)
     for leaders in reversed(levels):
         labels = lookup(leaders, labels.selectExpr("id AS leader", "label"), "leader", "left")
         labels = labels.select("id", "degree", F.coalesce("label", "leader").alias("label"))

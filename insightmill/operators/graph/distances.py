@@ -49,10 +49,11 @@ def _search_block(arcs: pa.Table, sources: pa.Table) -> pa.Table:
     own_loops = pa.table({"src": sources["id"], "dst": sources["id"]})
     graph = Adjacency.of(pa.concat_tables([arcs.select(["src", "dst"]), own_loops], promote_options="default"))
     starts = sources.select(["tag", "component"]).to_pandas().assign(vertex=graph.index(sources["id"]))
+    words = np.clip(ARCS_PER_TASK // max(len(graph.targets), len(graph.ids)), 1, WORDS_PER_WAVE)
     found = [np.empty((4, 0), np.int64)]
     for _, tagged in starts.groupby("tag"):
         # Sources in different components never meet, so they can use the same bits.
-        waves, slots = np.divmod(tagged.groupby("component").cumcount().to_numpy(), 64 * WORDS_PER_WAVE)
+        waves, slots = np.divmod(tagged.groupby("component").cumcount().to_numpy(), 64 * words)
         reached, total = np.zeros((2, len(graph.ids)), np.int64)
         for wave in range(waves.max() + 1):
             hops = _hops(graph, tagged["vertex"].to_numpy()[waves == wave], slots[waves == wave])
@@ -67,6 +68,7 @@ def _search_block(arcs: pa.Table, sources: pa.Table) -> pa.Table:
 
 
 def _search_in_tasks(arcs: DataFrame, sources: DataFrame, split: ComponentSplit) -> DataFrame:
+    """A component with many sources is copied to several blocks, and each copy gets a share of the sources."""
     sources = sources.join(split.small.select("id", "component"), "id")
     shares = sources.groupBy("component").agg(
         F.least(F.ceil(F.count("*") / SOURCES_PER_TASK), F.lit(split.blocks)).alias("shares")

@@ -1,15 +1,20 @@
 """Seeded random graphs on the vertices 0 to n - 1, in time proportional to their edges, not their vertex pairs."""
 
 import math
-from collections.abc import Iterator
+from collections.abc import Iterator, Sequence
+from dataclasses import dataclass
+from functools import partial, reduce
 from itertools import count
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from insightmill.functions.numbers import seeded_hash
+from insightmill.operators.graph.structure import both_ways, loops
 from insightmill.operators.ordering import numbered
+from insightmill.session import side_by_side, small_table
 from insightmill.storage.scratch import materialize_counted
 
 EDGES_PER_STRIP = 250_000
@@ -58,3 +63,50 @@ def edges_by_count(spark: SparkSession, n: int, m: int, seed: int = 0) -> DataFr
         if size >= m:
             shuffled = numbered(drawn, "place", [seeded_hash(seed, "src", "dst"), "src", "dst"])
             return shuffled.where(f"place < {m}").drop("place")
+
+
+@dataclass(frozen=True)
+class RandomGraph:
+    """A named random graph with ``n`` vertices and either an edge probability ``p`` or an edge count ``m``."""
+
+    name: str
+    n: int
+    p: float | None = None
+    m: int | None = None
+
+    def pairs(self, spark: SparkSession, seed: int) -> DataFrame:
+        """``graph_name``, ``src`` and ``dst`` of the edges in both directions, and of a loop for every vertex."""
+        if (self.p is None) == (self.m is None):
+            raise ValueError("a random graph needs either p or m")
+        if self.m is None:
+            edges = edges_by_probability(spark, self.n, self.p, seed)
+        else:
+            edges = edges_by_count(spark, self.n, self.m, seed)
+        pairs = both_ways(edges).drop("forward").unionByName(loops(spark.range(self.n)))
+        return pairs.withColumn("graph_name", F.lit(self.name))
+
+
+def draw_all(spark: SparkSession, graphs: Sequence[RandomGraph], seed: int = 0) -> DataFrame:
+    """The ``pairs`` of several graphs, drawn independently of each other."""
+    steps = (partial(graph.pairs, spark, seed * len(graphs) + number) for number, graph in enumerate(graphs))
+    return reduce(DataFrame.unionByName, side_by_side(spark, *steps))
+
+
+def degree_histograms(distributions: DataFrame, graphs: Sequence[RandomGraph]) -> DataFrame:
+    """Per graph: its ``vertices``, its ``edges`` and the ``histogram`` of the degrees from 1 to the highest.
+
+    A random graph's degrees stay close to their mean, so the histogram is short whatever the graph's size.
+    """
+    sizes = [(graph.name, graph.n) for graph in graphs]
+    totals = distributions.groupBy("graph_name").agg(
+        F.expr("sum(degree * vertices) div 2").alias("edges"),
+        F.max("degree").alias("highest"),
+        F.map_from_entries(F.collect_list(F.struct("degree", "vertices"))).alias("counts"),
+    )
+    histogram = F.transform(F.sequence(F.lit(1), "highest"), lambda d: F.coalesce(F.col("counts")[d], F.lit(0)))
+    return (
+        small_table(distributions.sparkSession, sizes, "graph_name string, vertices bigint")
+        .join(totals, "graph_name", "left")
+        .select("graph_name", "vertices", "edges", F.coalesce(histogram, F.array()).alias("histogram"))
+        .fillna(0, ["edges"])
+    )

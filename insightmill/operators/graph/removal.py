@@ -38,9 +38,10 @@ def _piece_kinds(graph: Graph, targets: Sequence) -> list[Row]:
     )
     direct = pairs.where("0 < src_bit AND src_bit < dst_bit").selectExpr("src_bit | dst_bit AS touches", "0L AS size")
     kinds = pieces.drop("label").unionByName(direct).groupBy("touches")
-    return kinds.agg(
-        F.count("*").alias("pieces"), F.sum("size").alias("size"), F.max("size").alias("largest")
-    ).collect()
+    return (
+        kinds.agg(F.count("*").alias("pieces"), F.sum("size").alias("size"), F.max("size").alias("largest"))
+        .collect()
+    )
 
 
 def _put_back(kinds: list[Row], targets: int) -> dict[int, int]:

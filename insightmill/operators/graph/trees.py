@@ -1,33 +1,43 @@
 """Spanning trees and questions about subtrees, in a number of passes that does not depend on the trees' depth."""
 
+import math
+
+import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from insightmill.functions.numbers import seeded_hash
+from insightmill.operators.graph.components import REMAINDER_ARCS, union_find
 from insightmill.operators.graph.structure import both_ways, with_end_values
 from insightmill.operators.joins import lookup
 from insightmill.operators.ordering import numbered
 from insightmill.storage.scratch import combined, materialize, materialize_counted, materialize_measured, release
 
 
-def spanning_forest(arcs: DataFrame) -> DataFrame:
+def _span_remainder(edges: pa.Table) -> pa.Table:
+    return edges.select(["edge"]).filter(union_find(edges)[1])
+
+
+def spanning_forest(arcs: DataFrame, remainder_arcs: int = REMAINDER_ARCS) -> DataFrame:
     """``src`` and ``dst`` of the edges of one spanning tree per component, each edge once.
 
-    In each pass the vertices toss a coin, and every tails merges into a neighbouring heads along one original edge.
+    In each pass the vertices toss a coin, and every tails merges into a neighbouring heads along one original edge,
+    until at most ``remainder_arcs`` arcs are left for union-find.
     """
-    arcs, left = materialize_counted(arcs.select("src", "dst", F.struct("src", "dst").alias("edge")))
-    merges = []
-    while left or not merges:
-        tails_to_heads = (seeded_hash(len(merges), "src") < 0) & (seeded_hash(len(merges), "dst") >= 0)
-        chosen = arcs.where(tails_to_heads).groupBy("src").agg(F.min(F.struct("dst", "edge")).alias("best"))
-        merges.append(materialize(chosen.selectExpr("src AS id", "best.dst AS into", "best.edge")))
+    arcs, merges, left = arcs.select("src", "dst", F.struct("src", "dst").alias("edge")), [], math.inf
+    while left > remainder_arcs:
+        own, other = (seeded_hash(len(merges), end) for end in ("src", "dst"))
+        chosen = arcs.where((own < 0) & (other >= 0)).groupBy("src").agg(F.min_by(F.struct("dst", "edge"), other))
+        merges.append(materialize(chosen.toDF("id", "best").selectExpr("id", "best.dst AS into", "best.edge")))
         renamed = with_end_values(arcs, merges[-1], "into", how="left").selectExpr(
             "coalesce(src_into, src) AS src", "coalesce(dst_into, dst) AS dst", "edge"
         )
         contracted = renamed.where("src != dst").groupBy("src", "dst").agg(F.min("edge").alias("edge"))
         previous, (arcs, left) = arcs, materialize_counted(contracted)
         release(previous)
-    return combined(merges).select("edge.*")
+    schema = combined(merges).select("edge").schema
+    rest = arcs.where("src < dst").groupBy().applyInArrow(_span_remainder, schema)
+    return materialize(combined(merges).select("edge").unionByName(rest).select("edge.*"))
 
 
 def _steps_to_end(links: DataFrame) -> DataFrame:

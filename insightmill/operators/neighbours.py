@@ -81,9 +81,10 @@ def _distinct_neighbours(
             known = found if best is None else found.unionByName(best)
             scores = known.repartition("id").groupBy("id", "item").agg(F.max("score").alias("score"))
             best = materialize(top_per_group(scores, k, [F.round("score", 12).desc(), "item"], ["id"]).drop("place"))
-            if floors is None or best.join(floors, "id").selectExpr(
-                "avg(int(score >= floor))"
-            ).first()[0] >= min_recall:
+            if (
+                floors is None
+                or best.join(floors, "id").selectExpr("avg(int(score >= floor))").first()[0] >= min_recall
+            ):
                 return best
     return _exact_neighbours(points, points, Tiling.of(spark, size, size, width), k)
 

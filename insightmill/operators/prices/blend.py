@@ -56,20 +56,24 @@ class Blend:
         )
 
 
+def _is_singular(covariances: np.ndarray, means: np.ndarray) -> bool:
+    """Whether an input is constant, or a linear combination of the others."""
+    spreads = np.sqrt(np.diag(covariances))
+    if (spreads <= _NOISE * np.abs(means)).any():
+        return True
+    return np.linalg.eigvalsh(covariances / np.outer(spreads, spreads))[0] <= _NOISE
+
+
 def fit_blend(train: DataFrame) -> Blend:
     """Solve the normal equations from one pass of means and covariances over the complete, labelled samples."""
     names = [*ESTIMATES, "actual"]
-    size, *moments = train.dropna(subset=names).agg(
-        F.count("*"), *map(F.avg, names), *(F.covar_pop(one, other) for one in ESTIMATES for other in names)
-    ).first()
+    products = (F.covar_pop(one, other) for one in ESTIMATES for other in names)
+    size, *moments = train.dropna(subset=names).agg(F.count("*"), *map(F.avg, names), *products).first()
     if size < len(WEIGHTS):
         return Blend(None, size)
     means, *covariances = np.reshape(moments, (len(names), len(names)))
     inputs, with_actual = np.hsplit(np.array(covariances), [len(ESTIMATES)])
-    spreads = np.sqrt(np.diag(inputs))
-    if (
-        spreads <= _NOISE * np.abs(means[:-1])
-    ).any() or np.linalg.eigvalsh(inputs / np.outer(spreads, spreads))[0] <= _NOISE:
+    if _is_singular(inputs, means[:-1]):
         return Blend(None, size)
     slopes = np.linalg.solve(inputs, with_actual[:, 0])
     return Blend((float(means[-1] - means[:-1] @ slopes), *slopes.tolist()), size)

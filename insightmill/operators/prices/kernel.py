@@ -54,10 +54,14 @@ def kernel_estimates(
     schema = f"{_WINDOW_FIELDS}, past_windows bigint, weighted double, weights double"
     parts = (tiling or _tiling(windows, labelled)).apply(_as_probes(windows), _as_items(labelled), partial_sums, schema)
     unmatched = windows.selectExpr(*WINDOW, "next_change", "0L AS past_windows")
-    return parts.unionByName(unmatched, allowMissingColumns=True).groupBy(*WINDOW).agg(
-        F.max("next_change").alias("next_change"),
-        F.sum("past_windows").alias("past_windows"),
-        (F.sum("weighted") / F.sum("weights")).alias("estimate"),
+    return (
+        parts.unionByName(unmatched, allowMissingColumns=True)
+        .groupBy(*WINDOW)
+        .agg(
+            F.max("next_change").alias("next_change"),
+            F.sum("past_windows").alias("past_windows"),
+            (F.sum("weighted") / F.sum("weights")).alias("estimate"),
+        )
     )
 
 
@@ -67,9 +71,10 @@ def _by_span(rows: pa.Table | pa.RecordBatch) -> dict:
 
 def _summarise(history: DataFrame, prototypes: int, seed: int) -> dict[int, np.ndarray]:
     """Per span and prototype: over the windows nearest to it, the sums of (1, shape) and of change times that."""
-    distinct = history.select(
-        "span", seeded_hash(seed, "vector").alias("draw"), "vector"
-    ).dropDuplicates(["span", "draw"])
+    distinct = (
+        history.select("span", seeded_hash(seed, "vector").alias("draw"), "vector")
+        .dropDuplicates(["span", "draw"])
+    )
     chosen = top_per_group(distinct, prototypes, ["draw"], ["span"]).toArrow().sort_by("draw")
     shared = history.sparkSession.sparkContext.broadcast(
         {span: to_matrix(rows["vector"]) for span, rows in _by_span(chosen).items()}

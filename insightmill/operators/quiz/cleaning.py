@@ -26,10 +26,14 @@ def parsed_rows(rows: DataFrame) -> DataFrame:
 
 def column_statistics(parsed: DataFrame) -> DataFrame:
     """Per file and ``header``: the ``mean`` and count of the ``numeric`` values, and the count of ``corrupt`` ones."""
-    return parsed.select("file_name", F.inline("values")).groupBy("file_name", "header").agg(
-        F.avg("amount").alias("mean"),
-        F.count("amount").alias("numeric"),
-        F.count_if(F.col("written") & F.col("amount").isNull()).alias("corrupt"),
+    return (
+        parsed.select("file_name", F.inline("values"))
+        .groupBy("file_name", "header")
+        .agg(
+            F.avg("amount").alias("mean"),
+            F.count("amount").alias("numeric"),
+            F.count_if(F.col("written") & F.col("amount").isNull()).alias("corrupt"),
+        )
     )
 
 
@@ -37,9 +41,8 @@ def distinct_attempts(parsed: DataFrame, statistics: DataFrame) -> DataFrame:
     """Fill every gap with its column's mean, then keep the first of rows that agree in student and all ``values``."""
 
     def filled(column: Column) -> Column:
-        own = F.get(
-            F.col("values")["amount"], (F.array_position(F.col("values")["header"], column["header"]) - 1).cast("int")
-        )
+        place = F.array_position(F.col("values")["header"], column["header"]).cast("int")
+        own = F.get(F.col("values")["amount"], place - 1)
         return F.struct(column["header"].alias("header"), F.coalesce(own, column["mean"]).alias("amount"))
 
     columns = statistics.groupBy("file_name").agg(

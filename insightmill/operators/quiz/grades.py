@@ -75,11 +75,15 @@ def fences(counts: DataFrame) -> DataFrame:
 def box_plots(counts: DataFrame, boxes: DataFrame) -> DataFrame:
     """Per file: the quartiles, the whiskers and the number of grades beyond each of the ``fences``."""
     inside = "if(value BETWEEN low_fence AND high_fence, value, NULL)"
-    plots = counts.join(boxes, "file_name").groupBy("file_name", *QUARTILES).agg(
-        F.expr(f"double(least(min({inside}), q1)) AS whisker_low"),
-        F.expr(f"double(greatest(max({inside}), q3)) AS whisker_high"),
-        F.expr("sum(if(value < low_fence, count, 0)) AS low_outliers"),
-        F.expr("sum(if(value > high_fence, count, 0)) AS high_outliers"),
+    plots = (
+        counts.join(boxes, "file_name")
+        .groupBy("file_name", *QUARTILES)
+        .agg(
+            F.expr(f"double(least(min({inside}), q1)) AS whisker_low"),
+            F.expr(f"double(greatest(max({inside}), q3)) AS whisker_high"),
+            F.expr("sum(if(value < low_fence, count, 0)) AS low_outliers"),
+            F.expr("sum(if(value > high_fence, count, 0)) AS high_outliers"),
+        )
     )
     return plots.withColumns({name: F.col(name).cast("double") for name in QUARTILES})
 

@@ -27,10 +27,14 @@ def file_catalog(rows: DataFrame, patterns: Sequence[str]) -> DataFrame:
     picks = (F.when(F.col("file_name") == name, pattern) for pattern, name in zip(patterns, pick_files(rows, patterns)))
     layouts = rows.groupBy("file_name", F.col("cells.header").alias("layout")).count()
     header = F.col("header")
-    files = layouts.select("*", F.posexplode_outer("layout").alias("place", "header")).groupBy("file_name").agg(
-        F.sum(F.when(F.coalesce("place", F.lit(0)) == 0, F.col("count"))).alias("row_count"),
-        F.size(F.collect_set(F.when(header.startswith(UNNAMED), header))).alias("dropped_columns"),
-        F.sort_array(F.collect_set(F.when(is_named(header), header))).alias("headers"),
+    files = (
+        layouts.select("*", F.posexplode_outer("layout").alias("place", "header"))
+        .groupBy("file_name")
+        .agg(
+            F.sum(F.when(F.coalesce("place", F.lit(0)) == 0, F.col("count"))).alias("row_count"),
+            F.size(F.collect_set(F.when(header.startswith(UNNAMED), header))).alias("dropped_columns"),
+            F.sort_array(F.collect_set(F.when(is_named(header), header))).alias("headers"),
+        )
     )
     return files.select(
         "file_name",
@@ -93,6 +97,7 @@ def zero_and_full_marks(rows: DataFrame) -> DataFrame:
         .where("outcome IS NOT NULL")
     )
     group = ["file_name", "question", "outcome"]
-    return lookup(
-        extremes, extremes.groupBy(*group).agg(F.count("*").alias("peers")), group
-    ).select(*extremes.columns, "peers")
+    return (
+        lookup(extremes, extremes.groupBy(*group).agg(F.count("*").alias("peers")), group)
+        .select(*extremes.columns, "peers")
+    )

@@ -55,9 +55,13 @@ def fast_finishers(x: DataFrame, y: DataFrame, limit: int) -> DataFrame:
     """
     firsts = x.selectExpr("student_id", f"{limit - 1} - time_x AS allowance", "time_x")
     others = y.selectExpr("student_id", "time_y AS allowance", "time_y")
-    tallies = firsts.unionByName(others, allowMissingColumns=True).groupBy("student_id", "allowance").agg(
-        *(F.count(f"time_{side}").alias(f"count_{side}") for side in "xy"),
-        *(F.min(f"time_{side}").alias(f"time_{side}") for side in "xy"),
+    tallies = (
+        firsts.unionByName(others, allowMissingColumns=True)
+        .groupBy("student_id", "allowance")
+        .agg(
+            *(F.count(f"time_{side}").alias(f"count_{side}") for side in "xy"),
+            *(F.min(f"time_{side}").alias(f"time_{side}") for side in "xy"),
+        )
     )
     fitting = F.sum("count_y").over(Window.partitionBy("student_id").orderBy("allowance"))
     return (

@@ -60,17 +60,22 @@ def contracted(network: Network, segments: DataFrame) -> Network:
 
     A segment has its number of ``members`` and their mean traits, and an arc weighs all arcs between two segments.
     """
-    sums = network.vertices.join(segments, "id").groupBy(F.col("segment").alias("id")).agg(
-        F.count("*").alias("members"), F.count("traits").alias("usable"), vector_sum(
-            "traits", network.width
-        ).alias("sum")
+    sums = (
+        network.vertices.join(segments, "id")
+        .groupBy(F.col("segment").alias("id"))
+        .agg(
+            F.count("*").alias("members"),
+            F.count("traits").alias("usable"),
+            vector_sum("traits", network.width).alias("sum"),
+        )
     )
     vertices = sums.select(
         "id", "members", divided("sum", F.col("usable")).alias("traits"), unit("sum").alias("vector")
     )
     between = with_end_values(network.arcs, segments, "segment").where("src_segment != dst_segment")
-    arcs = between.groupBy(F.col("src_segment").alias("src"), F.col("dst_segment").alias("dst")).agg(
-        F.sum("weight").alias("weight")
+    arcs = (
+        between.groupBy(F.col("src_segment").alias("src"), F.col("dst_segment").alias("dst"))
+        .agg(F.sum("weight").alias("weight"))
     )
     vertices, (arcs, sums) = side_by_side(
         vertices.sparkSession, lambda: materialize(vertices), lambda: materialize_measured(arcs, weight=F.sum("weight"))
@@ -91,22 +96,31 @@ def edge_similarity(network: Network) -> DataFrame:
 
 def profiles(network: Network, segments: DataFrame) -> DataFrame:
     """Per ``segment``: its size, degree sum, inner edges, share of modularity and mean traits."""
-    totals = network.with_degrees().join(segments, "id").groupBy("segment").agg(
-        F.count("*").alias("members"),
-        F.sum("degree").alias("degree_sum"),
-        F.count("traits").alias("usable"),
-        vector_sum("traits", network.width).alias("sum"),
+    totals = (
+        network.with_degrees()
+        .join(segments, "id")
+        .groupBy("segment")
+        .agg(
+            F.count("*").alias("members"),
+            F.sum("degree").alias("degree_sum"),
+            F.count("traits").alias("usable"),
+            vector_sum("traits", network.width).alias("sum"),
+        )
     )
     inner = with_end_values(network.arcs.where("src < dst"), segments, "segment").where("src_segment = dst_segment")
     inner = inner.groupBy(F.col("src_segment").alias("segment")).agg(F.sum("weight").alias("inner_edges"))
     total = F.nullif(F.lit(network.total_degree), F.lit(0))
-    return totals.join(inner, "segment", "left").fillna(0, ["inner_edges"]).select(
-        "segment",
-        "members",
-        "degree_sum",
-        "inner_edges",
-        (2 * F.col("inner_edges") / total - (F.col("degree_sum") / total) ** 2).alias("modularity"),
-        divided("sum", F.col("usable")).alias("mean_traits"),
+    return (
+        totals.join(inner, "segment", "left")
+        .fillna(0, ["inner_edges"])
+        .select(
+            "segment",
+            "members",
+            "degree_sum",
+            "inner_edges",
+            (2 * F.col("inner_edges") / total - (F.col("degree_sum") / total) ** 2).alias("modularity"),
+            divided("sum", F.col("usable")).alias("mean_traits"),
+        )
     )
 
 
@@ -122,15 +136,21 @@ def move_gains(network: Network, segments: DataFrame, alpha: float) -> DataFrame
     Its cosines with all of a segment's members add up to one dot product with the sum of their unit vectors.
     """
     vertices = materialize(network.with_degrees().select("id", "degree", "vector"))
-    totals = vertices.join(segments, "id").groupBy("segment").agg(
-        F.count("*").alias("size"), F.sum("degree").alias("degree_sum"), vector_sum(
-            "vector", network.width
-        ).alias("sum")
+    totals = (
+        vertices.join(segments, "id")
+        .groupBy("segment")
+        .agg(
+            F.count("*").alias("size"),
+            F.sum("degree").alias("degree_sum"),
+            vector_sum("vector", network.width).alias("sum"),
+        )
     )
     reach = network.arcs_and_loops().join(segments.withColumnRenamed("id", "dst"), "dst")
     options = reach.groupBy(F.col("src").alias("id"), "segment").agg(F.sum("weight").alias("links"))
     trait_gain = F.coalesce(dot("vector", "sum"), F.lit(0.0)) / F.col("size") ** 2
-    gains = lookup(options, totals, "segment").join(vertices, "id").select(
-        "id", "segment", "links", link_gain(network).alias("link_gain"), trait_gain.alias("trait_gain")
+    gains = (
+        lookup(options, totals, "segment")
+        .join(vertices, "id")
+        .select("id", "segment", "links", link_gain(network).alias("link_gain"), trait_gain.alias("trait_gain"))
     )
     return gains.withColumn("gain", alpha * F.col("link_gain") + (1 - alpha) * F.col("trait_gain"))

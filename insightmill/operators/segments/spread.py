@@ -11,6 +11,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from insightmill.functions.numbers import seeded_hash, seeded_uniform
+from insightmill.session import small_table
 from insightmill.storage.scratch import materialize, materialize_measured, release
 
 STEPS = 16
@@ -52,9 +53,8 @@ def _earliest_arrivals(arcs: DataFrame, starters: DataFrame) -> DataFrame:
 
 def _by_step(arrivals: DataFrame, methods: Sequence[str], steps: int) -> DataFrame:
     """``newly_reached`` and ``reached`` for every method and step."""
-    nobody = arrivals.sparkSession.range(1, numPartitions=1).select(
-        F.explode(F.lit(list(methods))).alias("method"), F.lit(1).alias("since"), F.lit(0).alias("count")
-    )
+    zeros = [(method, 1, 0) for method in methods]
+    nobody = small_table(arrivals.sparkSession, zeros, "method string, since int, count bigint")
     return (
         arrivals.groupBy("method", F.col("step").alias("since"))
         .count()

@@ -47,6 +47,8 @@ def with_content_tokens(texts: DataFrame, stop_words: DataFrame, inline_limit: i
 def word_counts(posts: DataFrame) -> DataFrame:
     """Per ``word``: its ``occurrences`` and its ``post_count``. Both are plain sums, combined before the shuffle."""
     lists = posts.select(tokens()).select(F.posexplode(F.array("tokens", F.array_distinct("tokens"))))
-    return lists.select("pos", F.explode("col").alias("word")).groupBy("word").agg(
-        F.count_if(F.col("pos") == 0).alias("occurrences"), F.count_if(F.col("pos") == 1).alias("post_count")
+    return (
+        lists.select("pos", F.explode("col").alias("word"))
+        .groupBy("word")
+        .agg(F.count_if(F.col("pos") == 0).alias("occurrences"), F.count_if(F.col("pos") == 1).alias("post_count"))
     )

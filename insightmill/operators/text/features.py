@@ -40,8 +40,10 @@ def label_sizes(train: DataFrame) -> dict[str, int]:
 
 def telling_words(train: DataFrame, stop_words: DataFrame, sizes: dict[str, int]) -> DataFrame:
     """The words that set the labels apart, with ``pos_docs``, ``neg_docs`` and the label they are ``leaning`` to."""
-    counts = train.select("label", F.explode(F.array_distinct("tokens")).alias("word")).groupBy("word").agg(
-        *(F.count_if(F.col("label") == label).alias(f"{label}_docs") for label in LABELS)
+    counts = (
+        train.select("label", F.explode(F.array_distinct("tokens")).alias("word"))
+        .groupBy("word")
+        .agg(*(F.count_if(F.col("label") == label).alias(f"{label}_docs") for label in LABELS))
     )
     pos, neg = F.col("pos_docs"), F.col("neg_docs")
     common = (pos * 100 >= max(sizes["pos"] * MIN_PERCENT, 1)) | (neg * 100 >= max(sizes["neg"] * MIN_PERCENT, 1))

@@ -6,7 +6,7 @@ Given an ``edge_format`` (see ``sources.graphs``), ``data`` is the path of an ed
 
 import re
 from collections.abc import Sequence
-from functools import partial, reduce
+from functools import partial
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -15,20 +15,24 @@ from insightmill.operators.graph import distances, structure
 from insightmill.operators.graph.articulation import articulation_points
 from insightmill.operators.graph.components import connected_components
 from insightmill.operators.graph.power_law import fit_power_laws
-from insightmill.operators.graph.random_graphs import edges_by_count, edges_by_probability, pair_count
+from insightmill.operators.graph.random_graphs import RandomGraph, degree_histograms, draw_all, pair_count
 from insightmill.operators.graph.removal import removal_damage
 from insightmill.operators.graph.structure import degree_distribution, simple_graph
 from insightmill.operators.graph.walks import WalkSampler
-from insightmill.session import side_by_side, small_table
+from insightmill.session import side_by_side
 from insightmill.sources.graphs import read_adjacency_lines, read_edges, write_adjacency_lines
 from insightmill.sources.members import read_members
 from insightmill.storage.files import base_name
 from insightmill.storage.runs import job_run
 from insightmill.storage.scratch import materialize
 
-# The fixed baselines: vertices and edge probability, and vertices and edge count.
-PROBABILITY_BASELINES = {"gnp1": (100, 0.05), "gnp2": (2000, 0.01)}
-COUNT_BASELINES = {"gnm1": (100, 1000), "gnm2": (1000, 100_000)}
+# The baselines whose size does not depend on the observed network.
+FIXED_BASELINES = (
+    RandomGraph("gnp1", 100, p=0.05),
+    RandomGraph("gnp2", 2000, p=0.01),
+    RandomGraph("gnm1", 100, m=1000),
+    RandomGraph("gnm2", 1000, m=100_000),
+)
 
 
 def graph_size_report(
@@ -98,12 +102,9 @@ def graph_power_law_fit(
     spark: SparkSession, data: str, *, edge_format: str | None = None, id_type: str = "bigint"
 ) -> DataFrame:
     """Test for a scale-free network: fit power laws to the vertices' degrees and to the counts per degree."""
-    distribution = degree_distribution(
-        simple_graph(read_edges(spark, data, edge_format, id_type), stored=False).degrees
-    )
-    both = distribution.selectExpr(
-        "stack(2, 'degree', degree, vertices, 'count', vertices, 1L) AS (series, value, times)"
-    )
+    graph = simple_graph(read_edges(spark, data, edge_format, id_type), stored=False)
+    two_series = "stack(2, 'degree', degree, vertices, 'count', vertices, 1L) AS (series, value, times)"
+    both = degree_distribution(graph.degrees).selectExpr(two_series)
     return fit_power_laws(both.groupBy("series", "value").agg(F.sum("times").alias("frequency")))
 
 
@@ -214,27 +215,11 @@ def graph_restart_walks(
     return WalkSampler(graph, length, restart, seed).walks(range(walks))
 
 
-def _baselines(spark: SparkSession, data: str, seed: int, n: int | None, p: float | None, m: int | None) -> DataFrame:
-    """``graph_name``, ``src`` and ``dst``: the edges of the random graphs both ways, and a loop per vertex."""
-    if n is None:
-        size = structure.size_report(read_edges(spark, data)).first()
-        n, m = size.vertices - size.lone_vertices, size.undirected_edges
-        by_probability = PROBABILITY_BASELINES | {"gnp_matched": (n, m / max(pair_count(n), 1))}
-        by_count = COUNT_BASELINES | {"gnm_matched": (n, m)}
-    elif (p is None) == (m is None):
-        raise ValueError("with n, give either p or m")
-    else:
-        by_probability, by_count = ({"gnp": (n, p)}, {}) if m is None else ({}, {"gnm": (n, m)})
-
-    def generate(number: int, name: str) -> DataFrame:
-        draw, shape = (
-            (edges_by_count, by_count[name]) if name in by_count else (edges_by_probability, by_probability[name])
-        )
-        pairs = structure.both_ways(draw(spark, *shape, seed * 8 + number)).drop("forward")
-        return pairs.unionByName(structure.loops(spark.range(shape[0]))).withColumn("graph_name", F.lit(name))
-
-    steps = (partial(generate, number, name) for number, name in enumerate(by_probability | by_count))
-    return reduce(DataFrame.unionByName, side_by_side(spark, *steps))
+def _baselines(spark: SparkSession, data: str) -> list[RandomGraph]:
+    size = structure.size_report(read_edges(spark, data)).first()
+    n, m = size.vertices - size.lone_vertices, size.undirected_edges
+    density = m / max(pair_count(n), 1)
+    return [*FIXED_BASELINES, RandomGraph("gnp_matched", n, p=density), RandomGraph("gnm_matched", n, m=m)]
 
 
 def random_graph_edges(
@@ -244,21 +229,20 @@ def random_graph_edges(
 
     Given ``n``, generate one graph with that many vertices and edge probability ``p`` or exactly ``m`` edges instead.
     """
-    pairs = _baselines(spark, data, seed, n, p, m)
+    pairs = draw_all(spark, _baselines(spark, data) if n is None else [RandomGraph("custom", n, p, m)], seed)
     return pairs.groupBy("graph_name", F.col("src").alias("id")).agg(structure.neighbour_list())
 
 
 def random_graph_degree_study(spark: SparkSession, data: str, output: str | None = None, *, seed: int = 0) -> DataFrame:
     """Show what degrees chance alone would give, from random graphs of the network's size and of four fixed sizes.
 
-    Writes each graph's distribution as CSV under its name and reports its power-law exponent. A random graph's
-    degrees stay close to their mean, so its ``histogram`` is short whatever its size.
+    Writes each graph's distribution as CSV under its name and reports its power-law exponent.
     """
-    pairs = _baselines(spark, data, seed, None, None, None)
-    degrees = pairs.groupBy("graph_name", "src").agg(F.count_if(F.expr("src != dst")).alias("degree"))
-    counts = materialize(degrees.groupBy("graph_name", "degree").agg(F.count("*").alias("vertices")))
-    distributions = counts.where("degree > 0")
-    names = [*PROBABILITY_BASELINES, "gnp_matched", *COUNT_BASELINES, "gnm_matched"]
+    baselines = _baselines(spark, data)
+    names = [graph.name for graph in baselines]
+    arcs = draw_all(spark, baselines, seed).where("src != dst")
+    degrees = arcs.groupBy("graph_name", "src").agg(F.count("*").alias("degree"))
+    distributions = materialize(degree_distribution(degrees, "graph_name"))
     with job_run(spark, output) as run:
 
         def write(name: str) -> None:
@@ -268,13 +252,4 @@ def random_graph_degree_study(spark: SparkSession, data: str, output: str | None
         fit = fit_power_laws(distributions.toDF("series", "value", "frequency"))
         fits, *_ = side_by_side(spark, fit.collect, *(partial(write, name) for name in names))
         run.note(power_law_exponents=dict.fromkeys(names) | {row.series: row.alpha for row in fits})
-
-    empty = small_table(spark, [(name, 0, 0) for name in names], counts.schema.toDDL())
-    studies = counts.unionByName(empty).groupBy("graph_name").agg(
-        F.sum("vertices").alias("vertices"),
-        F.expr("sum(degree * vertices) div 2").alias("edges"),
-        F.max("degree").alias("highest"),
-        F.map_from_entries(F.collect_list(F.when(F.col("degree") > 0, F.struct("degree", "vertices")))).alias("counts"),
-    )
-    histogram = "transform(slice(sequence(0, highest), 2, int(highest)), d -> coalesce(counts[d], 0)) AS histogram"
-    return studies.selectExpr("graph_name", "vertices", "edges", histogram)
+        return degree_histograms(distributions, baselines)

@@ -50,9 +50,9 @@ def _train_on_vectors(vectors: DataFrame, run: Run) -> bool:
     if not all(sizes.values()):
         return False
     bayes, logistic = side_by_side(
-        run.spark, lambda: models.fit_gaussian_bayes(train), lambda: models.fit_vector_logistic(
-            train, sum(sizes.values())
-        )
+        run.spark,
+        lambda: models.fit_gaussian_bayes(train),
+        lambda: models.fit_vector_logistic(train, sum(sizes.values())),
     )
     (bayes or models.prior_model(sizes, len(logistic.slopes))).save(run.spark, run.path("nb.json"))
     logistic.save(run.spark, run.path("lr.json"))

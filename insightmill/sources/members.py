@@ -63,10 +63,14 @@ def read_communities(spark: SparkSession, path: str) -> DataFrame:
 
     Communities and places count from 1. Raises ValueError if a member comes twice or an id is not a number.
     """
-    lines = numbered_lines(spark, path).where(has_word("value")).select(
-        "line_no",
-        (~F.col("value").startswith(",")).cast("long").alias("opens"),
-        F.regexp_extract_all("value", F.lit(r"[^,\s]+"), 0).try_cast("array<bigint>").alias("ids"),
+    lines = (
+        numbered_lines(spark, path)
+        .where(has_word("value"))
+        .select(
+            "line_no",
+            (~F.col("value").startswith(",")).cast("long").alias("opens"),
+            F.regexp_extract_all("value", F.lit(r"[^,\s]+"), 0).try_cast("array<bigint>").alias("ids"),
+        )
     )
     lines = running_totals(lines.withColumn("n", F.size("ids")), {"community_no": "opens", "end": "n"}, ["line_no"])
     lines = lines.withColumn("start", F.col("end") - F.col("n"))

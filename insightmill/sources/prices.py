@@ -23,12 +23,16 @@ def read_windows(spark: SparkSession, data: str) -> DataFrame:
     def raw() -> DataFrame:
         paths = [f"{data}/{dataset}_{span}.csv" for dataset in DATASETS for span in SPANS]
         values = F.split(F.translate("value", '"', ""), ",").try_cast("array<double>")
-        return below_headers(numbered_lines(spark, *paths)).withColumn("values", values).select(
-            (F.col("line_no") - F.col("header_no")).alias("sample_id"),
-            F.regexp_extract("file_path", _FILE_NAME, 1).alias("dataset"),
-            F.regexp_extract("file_path", _FILE_NAME, 2).alias("span"),
-            F.slice("values", 1, F.size("values") - 1).alias("prices"),
-            F.element_at("values", -1).alias("next_change"),
+        return (
+            below_headers(numbered_lines(spark, *paths))
+            .withColumn("values", values)
+            .select(
+                (F.col("line_no") - F.col("header_no")).alias("sample_id"),
+                F.regexp_extract("file_path", _FILE_NAME, 1).alias("dataset"),
+                F.regexp_extract("file_path", _FILE_NAME, 2).alias("span"),
+                F.slice("values", 1, F.size("values") - 1).alias("prices"),
+                F.element_at("values", -1).alias("next_change"),
+            )
         )
 
     return stored_or_raw(spark, data, "price_windows", WINDOWS, raw)

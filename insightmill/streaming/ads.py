@@ -39,9 +39,13 @@ def stream_ad_budgets(
 
     feed.run(sales=feed.rows.writeStream.foreachBatch(sell))
     wins = assignments.read().groupBy(*ADVERTISER).count()
-    return closing_accounts(opening, balances.read()).join(wins, ADVERTISER, "left").select(
-        *ADVERTISER,
-        F.coalesce("count", F.lit(0)).alias("wins"),
-        money(F.col("budget") - F.col("budget_left")).alias("spent"),
-        "budget_left",
+    return (
+        closing_accounts(opening, balances.read())
+        .join(wins, ADVERTISER, "left")
+        .select(
+            *ADVERTISER,
+            F.coalesce("count", F.lit(0)).alias("wins"),
+            money(F.col("budget") - F.col("budget_left")).alias("spent"),
+            "budget_left",
+        )
     )

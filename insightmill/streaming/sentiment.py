@@ -62,7 +62,7 @@ def _count_by_batch(feed: Feed, lexicon: DataFrame) -> BatchTable:
 
 
 def _final_totals(steps: BatchTable) -> DataFrame:
-    sentiments = steps.spark.range(1, numPartitions=1).select(F.explode(F.lit(list(SENTIMENTS))).alias("sentiment"))
+    sentiments = small_table(steps.spark, [(name,) for name in SENTIMENTS], "sentiment string")
     return sentiments.join(steps.last_batch(), "sentiment", "left").fillna({"running_total": 0, "time_step": -1})
 
 
@@ -118,10 +118,14 @@ def stream_sentiment_words(
 ) -> DataFrame:
     """Keep, in the table ``words``, how often each sentiment word has come up and in which first and last post."""
     feed, lexicon = Feed(spark, POST_FEED, data, output, live), materialize(read_lexicon(spark, data))
-    changes = sentiment_words(feed.rows, lexicon).groupBy("word", "sentiment").agg(
-        F.count("*").alias("occurrences"), F.min("post_id").alias(
-            "first_post_id"
-        ), F.max("post_id").alias("last_post_id")
+    changes = (
+        sentiment_words(feed.rows, lexicon)
+        .groupBy("word", "sentiment")
+        .agg(
+            F.count("*").alias("occurrences"),
+            F.min("post_id").alias("first_post_id"),
+            F.max("post_id").alias("last_post_id"),
+        )
     )
     words = KeyedTable(spark, f"{feed.folder}/words", changes.schema.toDDL(), ["word"])
     feed.run(words=changes.writeStream.outputMode("update").foreachBatch(words.upsert))
@@ -154,9 +158,8 @@ def stream_post_classification(
         classifier = WordModel.load(spark, path)
 
         def classify(texts: DataFrame, batch_id: int) -> None:
-            predictions.append(
-                classifier.score(texts).withColumn("predicted", verdict(F.col("log_odds"), TIE_MARGIN)), batch_id
-            )
+            predicted = verdict(F.col("log_odds"), TIE_MARGIN)
+            predictions.append(classifier.score(texts).withColumn("predicted", predicted), batch_id)
 
         unlabelled = feed.rows.where(F.col("label").isNull() & has_tokens()).select("post_id", tokens())
         feed.run(predictions=unlabelled.writeStream.foreachBatch(classify))

@@ -106,8 +106,9 @@ def test_trait_clusters(spark, any_data):
     own = cosines[np.arange(len(points)), labels]
     assert own == pytest.approx([row[2] for row in clustered])
     assert np.mean(own >= cosines.max(axis=1) - 1e-9) >= 0.95
-    assert len({(*point.round(9), label) for point, label in zip(points, labels)}) == len(
-        np.unique(points.round(9), axis=0)
+    assert (
+        len({(*point.round(9), label) for point, label in zip(points, labels)})
+        == len(np.unique(points.round(9), axis=0))
     )
     assert_same_rows(segments.member_trait_clusters(spark, any_data), rows)
 
@@ -203,8 +204,7 @@ def test_campaign_trial_covers_separate_circles_of_friends(spark, tmp_path):
     rows = tuples(
         segments.segment_campaign_trial(spark, write_tables(tmp_path, friend_edges=edges, member_traits=members))
     )
-    assert {
-        ("community", 1, 15, 3, 3, 0.2),
-        ("community", 16, 15, 3, 15, 1.0),
-        ("kmeans", 16, 15, 1, 5, 1 / 3),
-    } <= set(rows)
+    assert (
+        {("community", 1, 15, 3, 3, 0.2), ("community", 16, 15, 3, 15, 1.0), ("kmeans", 16, 15, 1, 5, 1 / 3)}
+        <= set(rows)
+    )

@@ -74,9 +74,9 @@ def test_learned_vectors_bring_documents_of_one_label_together(spark, sample):
     rows = tuples(text.text_learned_vectors(spark, sample))
     texts = {row[0]: row[3] for row in tuples(query(sample, text_sql.TOKENS))}
     assert {row[0]: row[3] for row in rows} == {post: len(tokens) for post, tokens in texts.items()}
-    vectors, labels = unit_rows(np.array([row[4] for row in rows], np.float32)), np.array(
-        [row[2] == "pos" for row in rows]
-    )
+    vectors, labels = unit_rows(
+        np.array([row[4] for row in rows], np.float32)
+    ), np.array([row[2] == "pos" for row in rows])
     assert vectors.shape[1] == 100 and np.isfinite(vectors).all()
     bodies = np.array([hash(tuple(texts[row[0]])) for row in rows])
     nearest = [np.where(bodies == body, -2, vectors @ vector).argmax() for vector, body in zip(vectors, bodies)]
