@@ -112,5 +112,6 @@ def mean_vectors(documents: DataFrame, vectors: DataFrame, size: int) -> DataFra
 
 def learned_vectors(documents: DataFrame, size: int, window: int, passes: int, seed: int) -> DataFrame:
     """Like ``mean_vectors``, with word vectors learned from these very documents' tokens and nothing else."""
-    vectors = learn_word_vectors(documents.selectExpr("tokens AS words"), size, window, passes, seed)
+    sentences = documents.select(F.array_join("tokens", " ").alias("text"))
+    vectors = learn_word_vectors(sentences, size, window, passes, seed)
     return mean_vectors(documents, vectors, size)

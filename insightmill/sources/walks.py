@@ -50,8 +50,7 @@ def write_walks(sampler: WalkSampler, walks: int, folder: str, rebuild: bool = F
     def write(numbers: list[int]) -> None:
         for number in numbers:
             done[number] = files.next_numbered(spark, homes[number], "attempt")
-            lines = sampler.walks([number]).select(F.array_join(F.col("path").cast("array<string>"), " "))
-            lines.write.text(done[number])
+            sampler.walks([number], as_text=True).select("path").write.text(done[number])
 
     missing = [number for number in range(walks) if number not in done]
     side_by_side(spark, *(partial(write, missing[i::WALK_NUMBERS_AT_ONCE]) for i in range(WALK_NUMBERS_AT_ONCE)))

@@ -157,9 +157,10 @@ def test_walks_leave_a_hub_evenly(spark):
 
 def test_walks_by_joins_equal_walks_by_broadcast_whatever_the_row_order(spark, awkward):
     edges = stored(awkward, "friend_edges")
-    by_broadcast = WalkSampler(graph_of(spark, edges), 19, 0.2, seed=7).walks([0, 3])
-    by_joins = WalkSampler(graph_of(spark, edges[::-1]), 19, 0.2, seed=7, broadcast_bytes=0).walks([0, 3])
-    assert_same_rows(by_joins, by_broadcast)
+    by_broadcast = WalkSampler(graph_of(spark, edges), 19, 0.2, seed=7)
+    by_joins = WalkSampler(graph_of(spark, edges[::-1]), 19, 0.2, seed=7, broadcast_bytes=0)
+    assert_same_rows(by_joins.walks([0, 3]), by_broadcast.walks([0, 3]))
+    assert_same_rows(by_joins.walks([1], as_text=True), by_broadcast.walks([1], as_text=True))
 
 
 def test_a_hubs_adjacency_is_cut_into_pieces(spark):

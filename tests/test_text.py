@@ -106,7 +106,7 @@ def test_context_sums_stay_inside_sentences(monkeypatch):
 def test_word_vectors_do_not_depend_on_sharding(spark, configure):
     draw = np.random.default_rng(1)
     lines = [([f"{'abc'[n % 3]}{word}" for word in draw.integers(0, 12, 9)],) for n in range(300)] + [(["alone"],)]
-    sentences = spark.createDataFrame(lines, "words array<string>")
+    sentences = spark.createDataFrame(lines, "words array<string>").selectExpr("array_join(words, ' ') AS text")
     whole = dict(tuples(embedding.learn_word_vectors(sentences.coalesce(1), 4, 2, 3)))
     configure({"spark.sql.execution.arrow.maxRecordsPerBatch": "20"})
     assert_same_rows(embedding.learn_word_vectors(sentences, 4, 2, 3, tokens_per_shard=300), list(whole.items()), 1e-3)
