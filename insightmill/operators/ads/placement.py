@@ -4,7 +4,7 @@ Only queries that compete for the same budgets have to be placed in order. Marke
 and queries that no solvent advertiser bids on are settled by a join. A market that is still too large for one task is
 split twice, both times exactly: into pools of keywords that share no advertiser, and each pool into periods of a
 bounded number of queries, with the budgets carried from period to period as a table. A task gets one period of one
-pool, and only the solvent offers on the keywords that this period asks for.
+pool, and only the offers that could win one of its queries.
 """
 
 from collections.abc import Sequence
@@ -15,12 +15,12 @@ import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from insightmill.operators.ads.auction import Auction, check_rules
+from insightmill.operators.ads.auction import PRIORITIES, Auction, check_rules
 from insightmill.operators.ads.bids import ADVERTISER, KEYWORD, MONEY, arrivals, budgets, market_budgets, money, offers
 from insightmill.operators.graph.components import component_labels
 from insightmill.operators.graph.structure import simple_graph
 from insightmill.operators.joins import detached, lookup
-from insightmill.operators.ordering import numbered
+from insightmill.operators.ordering import numbered, top_per_group
 from insightmill.storage.scratch import combined, materialize, materialize_counted, release
 
 ROWS_PER_TASK = 4_000_000
@@ -91,6 +91,20 @@ def _sell_period(period: DataFrame, supply: DataFrame) -> DataFrame:
     return sales.withColumns({name: _from_cents(name) for name in ("price", "budget_left")})
 
 
+def _contenders(supply: DataFrame, period_size: int) -> DataFrame:
+    """The offers of each keyword's ``period_size`` best-placed advertisers.
+
+    Nobody else can win: a period charges fewer advertisers than that before its last query, so one of these is always
+    untouched and still ahead of all the others.
+    """
+    rule, bid, left, budget = map(F.col, ("rule", "bid", "left", "budget"))
+    priorities = (F.when(rule == name, value(bid, left, budget, F.exp)) for name, value in PRIORITIES.items())
+    standing = F.struct(-F.coalesce(*priorities), F.when(rule == "balance", F.col("advertiser_id")), -bid, "line_no")
+    bidders = supply.groupBy(*ACCOUNT, "keyword").agg(F.min(standing).alias("standing"))
+    leaders = top_per_group(bidders, period_size, ["standing"], ["rule", *KEYWORD])
+    return supply.join(leaders, [*ACCOUNT, "keyword"], "left_semi")
+
+
 def _sell_in_periods(log: DataFrame, pooled: DataFrame, accounts: DataFrame, period_size: int) -> DataFrame:
     """Offers drop out once they are unaffordable or their keyword is asked for no more, which ends the loop."""
     log = numbered(lookup(log, pooled.select(*KEYWORD, "pool").distinct(), KEYWORD), "place", ["query_no"], ["pool"])
@@ -98,10 +112,11 @@ def _sell_in_periods(log: DataFrame, pooled: DataFrame, accounts: DataFrame, per
     log = materialize(log.sortWithinPartitions("period"))
     lasts = log.groupBy(*KEYWORD).agg(F.max("period").alias("last_period"))
     sales, (supply, open_offers) = [], materialize_counted(solvent_offers(lookup(pooled, lasts, KEYWORD), accounts))
+    crowded = not supply.groupBy("rule", *KEYWORD).count().where(F.col("count") > period_size).isEmpty()
     while open_offers or not sales:
         period = log.where(F.col("period") == len(sales))
         asked_for = lookup(supply, period.select(*KEYWORD).distinct(), KEYWORD, "left_semi")
-        sales.append(materialize(_sell_period(period, asked_for)))
+        sales.append(materialize(_sell_period(period, _contenders(asked_for, period_size) if crowded else asked_for)))
         closing = sales[-1].groupBy(*ACCOUNT).agg(F.min(_cents("budget_left")).alias("closing"))
         charged = lookup(supply, closing, ACCOUNT, "left").withColumn("left", F.coalesce("closing", "left"))
         still_open = charged.where(f"bid <= `left` AND last_period >= {len(sales)}").drop("closing")

@@ -23,17 +23,18 @@ class BatchTable:
     folder: str
     schema: str
 
-    def _finished(self, pattern: str = "*", before: int | None = None) -> dict[int, str]:
-        paths = files.finished_folders(self.spark, self.folder, f"batch-{pattern}-*")
-        found = {int(files.base_name(path).split("-")[1]): path for path in paths}
-        return {batch: path for batch, path in found.items() if before is None or batch < before}
+    def _finished(self, batches: Sequence[int] | None = None) -> dict[int, str]:
+        """The folder of each finished batch, in order, among the given ones or all."""
+        names = ["*"] if batches is None else [f"{batch:012d}" for batch in batches]
+        paths = files.finished_folders(self.spark, self.folder, f"batch-{{{','.join(names)}}}-*") if names else []
+        return {int(files.base_name(path).split("-")[1]): path for path in paths}
 
     def _read(self, paths: Sequence[str]) -> DataFrame:
         return self.spark.read.schema(self.schema).parquet(*map(files.literal, paths))
 
     def append(self, rows: DataFrame, batch_id: int) -> DataFrame:
         """Store a batch's rows, unless they are stored already, and return them as stored."""
-        path = self._finished(f"{batch_id:012d}").get(batch_id)
+        path = self._finished([batch_id]).get(batch_id)
         if path is None:
             path = files.next_numbered(self.spark, self.folder, f"batch-{batch_id:012d}")
             rows.write.parquet(path)
@@ -47,9 +48,8 @@ class BatchTable:
         return self._read(list(self._finished().values()))
 
     def last_batch(self, before: int | None = None) -> DataFrame:
-        """The rows of the newest batch, or of the newest ``before`` a given one."""
-        previous = {} if before is None else self._finished(f"{before - 1:012d}")
-        return self._read(list((previous or self._finished(before=before)).values())[-1:])
+        """The rows of the newest batch, or of the one just ``before`` a given one."""
+        return self._read(list(self._finished(None if before is None else [before - 1]).values())[-1:])
 
 
 @dataclass(frozen=True)
@@ -69,7 +69,7 @@ class KeyedTable(BatchTable):
 
     def read(self, before: int | None = None) -> DataFrame:
         """The current rows, or those that were current ``before`` a given batch."""
-        batches = self._finished(before=before)
+        batches = self._finished(None if before is None else range(before)[-self.snapshot_every :])
         snapshot = max((batch for batch in batches if batch % self.snapshot_every == 0), default=0)
         paths = [path for batch, path in batches.items() if batch >= snapshot]
         rows = self._read(paths)

@@ -15,7 +15,7 @@ from insightmill.plans import ads
 from insightmill.sources.ads import read_bids, read_queries
 from insightmill.storage.runs import current_run
 from tests.brute_force import ad_allocation, ad_budgets
-from tests.support import assert_same_rows, stored, tuples
+from tests.support import assert_same_rows, stored, tuples, write_tables
 
 ALLOCATIONS = {"greedy": ads.ad_greedy_allocation, "balance": ads.ad_balance_allocation, "msvv": ads.ad_msvv_allocation}
 
@@ -35,6 +35,18 @@ def test_splitting_large_markets_changes_nothing(spark, awkward, rule):
     assert_same_rows(split, expected_allocation(awkward, rule))
 
 
+@pytest.mark.parametrize("rule", RULES)
+def test_a_keyword_with_more_bidders_than_a_task_takes(spark, tmp_path, rule):
+    draw = random.Random(0)
+    bids = [
+        (line, 1, draw.randrange(40), "tea", Decimal(draw.randint(1, 3)), Decimal(draw.randint(2, 5)))
+        for line in range(90)
+    ]
+    data = write_tables(tmp_path, ad_bids=bids, ad_queries=[(number, 1, "tea") for number in range(20)])
+    split = allocation(read_bids(spark, data), read_queries(spark, data), rule, rows_per_task=10)
+    assert_same_rows(split, expected_allocation(data, rule))
+
+
 def test_revenue_report(spark, any_data, tmp_path):
     budgets, expected = Counter(), []
     for (market, _), budget in ad_budgets(stored(any_data, "ad_bids")).items():
