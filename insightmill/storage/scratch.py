@@ -7,7 +7,7 @@ optimiser the table's true size, so a later join broadcasts it only if it really
 import tempfile
 import uuid
 from collections.abc import Iterator, Sequence
-from contextlib import contextmanager
+from contextlib import AbstractContextManager, contextmanager
 from contextvars import ContextVar
 from typing import Any
 from weakref import WeakKeyDictionary
@@ -15,6 +15,7 @@ from weakref import WeakKeyDictionary
 from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
+from insightmill.session import setting
 from insightmill.storage.files import literal, resolve
 
 _OWN_FOLDER = f"insightmill-{uuid.uuid4().hex}"
@@ -94,6 +95,11 @@ def scratch_scope() -> Iterator[None]:
         _scope.reset(token)
 
 
+def shuffles_freed(spark: SparkSession) -> AbstractContextManager[None]:
+    """Within the block, Spark drops a query's shuffle files as soon as its result is stored, not at some later time."""
+    return setting(spark, "spark.sql.classic.shuffleDependency.fileCleanup.enabled", "true")
+
+
 def release_all(spark: SparkSession) -> None:
     """Free everything that this process has put into the checkpoint folder."""
     system, location = resolve(spark, _own_folder(spark))
