@@ -7,8 +7,10 @@ from pathlib import Path
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from insightmill.llm import decontamination, jaccard, language, mixing, token_files
-from insightmill.llm.tables import read_benchmark, read_documents
+from insightmill.llm import decontamination, jaccard, language, line_dedup, mixing, quality, secret_scan, token_files
+from insightmill.llm.html_text import extract_main_text
+from insightmill.llm.secret_samples import labelled_samples
+from insightmill.llm.tables import read_benchmark, read_documents, read_labels, read_pages
 from insightmill.storage.runs import job_run
 
 TOKENIZER_FILE = "word_bpe_49k.json"
@@ -21,6 +23,45 @@ def held_out() -> Column:
     return F.coalesce(F.crc32(F.col("doc_id").cast("string")) % 4 == 2, F.lit(False))
 
 
+def corpus_page_texts(spark: SparkSession, data: str) -> DataFrame:
+    """Extract the article of every web page."""
+    return extract_main_text(read_pages(spark, data))
+
+
+def corpus_quality(spark: SparkSession, data: str, *, sample_rows: int = quality.SAMPLE_ROWS) -> DataFrame:
+    """Score every document's quality, with a network learned from labelled documents that are not held out."""
+    docs = read_documents(spark, data)
+    network = quality.train_quality_model(docs, read_labels(spark, data).where(~held_out()), sample_rows)
+    return quality.score_quality(docs, network).select("doc_id", held_out().alias("held_out"), "score", "predicted")
+
+
+def corpus_secrets(spark: SparkSession, data: str) -> DataFrame:
+    """List the credentials and random-looking tokens of every document, as ``kind:start:end`` and never as text.
+
+    The counts and the checksum cover what the patterns find, so they stay the same when the model changes.
+    """
+
+    def listed(spans: Column) -> Column:
+        return F.array_join(F.transform(spans, lambda at: F.concat_ws(":", at["kind"], at["start"], at["end"])), ",")
+
+    def of_kinds(*kinds: str) -> Column:
+        return F.filter("secrets", lambda span: span["kind"].isin(*kinds))
+
+    docs = read_documents(spark, data)
+    kinds = [rule.kind for rule in secret_scan.PATTERN_RULES]
+    return secret_scan.scan_secrets(docs, secret_scan.train_randomness_model(labelled_samples(docs))).select(
+        "doc_id",
+        *(F.size(of_kinds(kind)).cast("long").alias(f"n_{kind}") for kind in kinds),
+        F.sha2(listed(of_kinds(*kinds)), 256).alias("base_sha256"),
+        listed(F.col("secrets")).alias("spans"),
+    )
+
+
+def corpus_distinct_lines(spark: SparkSession, data: str) -> DataFrame:
+    """Remove from every document the lines that repeat, exactly or nearly, an earlier line of the corpus."""
+    return line_dedup.drop_repeated_lines(read_documents(spark, data)).select("doc_id", "text", "removed_lines")
+
+
 def corpus_languages(spark: SparkSession, data: str) -> DataFrame:
     """Predict every document's language, with a model learned from the documents that are not held out."""
     docs = read_documents(spark, data)

@@ -14,9 +14,13 @@ def whole_text(name: str = "text") -> Column:
     return F.coalesce(F.make_valid_utf8(name), F.lit(""))
 
 
-def identity() -> Column:
-    """What makes rows the same document: id and text. It is never null, and sorts by id with null ids last."""
-    return F.struct(F.col("doc_id").isNull().alias("unnamed"), "doc_id", F.xxhash64("text").alias("digest"))
+def identity(digest: Column | None = None) -> Column:
+    """What makes rows the same document: the id and the hash of the text, which may be given as ``digest``.
+
+    It is never null, and sorts by id with null ids last.
+    """
+    digest = F.xxhash64("text") if digest is None else digest
+    return F.struct(F.col("doc_id").isNull().alias("unnamed"), "doc_id", digest.alias("digest"))
 
 
 def unused_name() -> str:

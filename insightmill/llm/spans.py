@@ -99,7 +99,7 @@ class Words:
         return np.flatnonzero(whole), scramble(grams[whole])
 
 
-def _spaced_bytes(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
+def spaced_bytes(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     """The bytes of all texts, each followed by a space, and where each text starts."""
     spaced = pc.binary_join_element_wise(texts.cast(pa.string()), "", " ")
     offsets = np.frombuffer(spaced.buffers()[1], np.int32, len(spaced) + 1)
@@ -114,13 +114,13 @@ def _runs(data: np.ndarray, offsets: np.ndarray, inside: np.ndarray) -> Words:
 
 def spaced_words(texts: pa.Array) -> Words:
     """The runs of anything but ASCII white space, with A to Z in lower case."""
-    data, offsets = _spaced_bytes(pc.ascii_lower(texts))
+    data, offsets = spaced_bytes(pc.ascii_lower(texts))
     return _runs(data, offsets, (data != ord(" ")) & (data - ord("\t") > ord("\r") - ord("\t")))
 
 
 def letter_words(texts: pa.Array, digits: bool = False) -> Words:
     """The runs of letters and combining marks of any script, and of ``digits`` if wanted, in lower case."""
-    data, offsets = _spaced_bytes(pc.utf8_lower(texts))
+    data, offsets = spaced_bytes(pc.utf8_lower(texts))
     inside = data - ord("a") < 26
     if digits:
         inside |= data - ord("0") < 10
