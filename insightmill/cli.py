@@ -7,7 +7,7 @@ import argparse
 import inspect
 import logging
 from collections.abc import Callable, Sequence
-from types import NoneType, UnionType
+from types import ModuleType, NoneType, UnionType
 from typing import get_args, get_origin
 
 from pyspark.sql import DataFrame, SparkSession
@@ -40,12 +40,16 @@ _JOB_PREFIXES = {
     sentiment_streams: "stream_",
 }
 
-JOBS: dict[str, Callable[..., DataFrame]] = {
-    name: function
-    for module, prefixes in _JOB_PREFIXES.items()
-    for name, function in inspect.getmembers(module, inspect.isfunction)
-    if name.startswith(prefixes) and function.__module__ == module.__name__
-}
+Jobs = dict[str, Callable[..., DataFrame]]
+
+
+def jobs_of(module: ModuleType, prefixes: str | tuple[str, ...]) -> Jobs:
+    """A module's own functions whose names start with one of the prefixes."""
+    functions = inspect.getmembers(module, inspect.isfunction)
+    return {name: job for name, job in functions if name.startswith(prefixes) and job.__module__ == module.__name__}
+
+
+JOBS = {name: job for module, prefixes in _JOB_PREFIXES.items() for name, job in jobs_of(module, prefixes).items()}
 
 
 def _add_option(parser: argparse.ArgumentParser, option: inspect.Parameter, required: bool) -> None:
@@ -67,11 +71,11 @@ def _add_option(parser: argparse.ArgumentParser, option: inspect.Parameter, requ
     parser.add_argument(f"--{option.name.replace('_', '-')}", default=argparse.SUPPRESS, required=required, **settings)
 
 
-def build_parser() -> argparse.ArgumentParser:
+def build_parser(jobs: Jobs = JOBS) -> argparse.ArgumentParser:
     """A parser with one subcommand per job."""
     parser = argparse.ArgumentParser("insightmill", description="Business-intelligence jobs for Apache Spark.")
     commands = parser.add_subparsers(dest="job", required=True, metavar="JOB")
-    for name, job in sorted(JOBS.items()):
+    for name, job in sorted(jobs.items()):
         command = commands.add_parser(name, help=job.__doc__.splitlines()[0], description=job.__doc__)
         command.add_argument("data", help="folder with the input tables or raw files")
         command.add_argument("output", help="folder for the job's outputs")
@@ -81,9 +85,9 @@ def build_parser() -> argparse.ArgumentParser:
     return parser
 
 
-def run_job(spark: SparkSession, job: str, data: str, output: str, **options: object) -> DataFrame:
+def run_job(spark: SparkSession, job: str, data: str, output: str, jobs: Jobs = JOBS, **options: object) -> DataFrame:
     """Run a job by name and publish what it returns as the table ``rows`` of ``output/result``."""
-    parameters = inspect.signature(JOBS[job]).parameters
+    parameters = inspect.signature(jobs[job]).parameters
     if "output" in parameters:
         options["output"] = output
     if "live" in parameters:
@@ -91,19 +95,19 @@ def run_job(spark: SparkSession, job: str, data: str, output: str, **options: ob
         if live and "source" not in live:
             raise ValueError("--interval and --run-time need a --source")
         options["live"] = Live(**live) if live else None
-    result = JOBS[job](spark, data, **options)
+    result = jobs[job](spark, data, **options)
     with job_run(spark, f"{output}/result") as run:
         return run.write_table("rows", result, rows=F.count("*"))
 
 
-def main(arguments: Sequence[str] | None = None) -> None:
+def main(arguments: Sequence[str] | None = None, jobs: Jobs = JOBS) -> None:
     """Run the job that the arguments name, show its first rows and free its scratch space."""
-    options = vars(build_parser().parse_args(arguments))
+    options = vars(build_parser(jobs).parse_args(arguments))
     logging.basicConfig(format="%(message)s")
     logging.getLogger("insightmill").setLevel(logging.INFO)
     spark = build_session(options["job"])
     try:
-        run_job(spark, **options).show()
+        run_job(spark, jobs=jobs, **options).show()
     finally:
         release_all(spark)
         spark.stop()
