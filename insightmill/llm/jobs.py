@@ -8,6 +8,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from insightmill.llm import decontamination, jaccard, language, line_dedup, mixing, quality, secret_scan, token_files
+from insightmill.llm.fingerprints import SKETCH_SIZE, distinct_count, sketch, to_hex
 from insightmill.llm.html_text import extract_main_text
 from insightmill.llm.secret_samples import labelled_samples
 from insightmill.llm.tables import read_benchmark, read_documents, read_labels, read_pages
@@ -57,6 +58,13 @@ def corpus_secrets(spark: SparkSession, data: str) -> DataFrame:
     )
 
 
+def corpus_fingerprints(spark: SparkSession, data: str, *, k: int = SKETCH_SIZE) -> DataFrame:
+    """Give every document a fingerprint of ``k`` hashes for later comparisons, and its estimated distinct shingles."""
+    sketches = read_documents(spark, data).select("doc_id", sketch(F.col("text"), k).alias("hashes"))
+    hashes = F.col("hashes")
+    return sketches.select("doc_id", to_hex(hashes).alias("fingerprint"), distinct_count(hashes, k).alias("shingles"))
+
+
 def corpus_distinct_lines(spark: SparkSession, data: str) -> DataFrame:
     """Remove from every document the lines that repeat, exactly or nearly, an earlier line of the corpus."""
     return line_dedup.drop_repeated_lines(read_documents(spark, data)).select("doc_id", "text", "removed_lines")

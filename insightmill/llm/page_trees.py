@@ -6,7 +6,7 @@ from dataclasses import dataclass, field
 from html.parser import HTMLParser
 
 HEADINGS = {"h1", "h2", "h3", "h4", "h5", "h6"}
-LAYOUT_TAGS = {"article", "center", "div", "main", "section", "table", "tbody", "td", "tr"}
+LAYOUT_TAGS = {"article", "center", "div", "form", "main", "section", "table", "tbody", "td", "tr"}
 
 _FURNITURE_TAGS = {"aside", "dialog", "footer", "form", "header", "menu", "nav"}
 _TEXT_TAGS = set(
@@ -97,7 +97,7 @@ class _TreeBuilder(HTMLParser):
         hidden |= tag in _INVISIBLE_TAGS or tag == "button" or "hidden" in values
         hidden |= "display:none" in values.get("style", "").replace(" ", "")
         if tag in _BLOCK_TAGS:
-            style = "" if tag in ("article", "main") else re.sub(r"\d+|\s.*", "", names.strip())
+            style = "" if tag in ("article", "main") else re.sub(r"\d{3,}|\s.*", "", names.strip())
             block.children.append(Node(tag, style, tag in _FURNITURE_TAGS or _names_furniture(names)))
             block = block.children[-1]
         else:

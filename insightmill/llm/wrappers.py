@@ -113,13 +113,14 @@ class Wrapper:
             marked = [frame for frame in frames if mark <= {node.tag for node in frame.walk()}]
             if len(marked) == 1 and (mark != {"article"} or weights[marked[0]] >= 0.2 * total):
                 return marked[0]
-        titled = (frame for frame in frames if weights[frame] >= 0.2 * total and self._titles([frame]) and frame.children)
-        best = next((frame for frame in titled if any(node.tag == "p" for node in frame.walk())), None)
-        best = best or max(frames, key=weights.get)
-        prose = sum(weight for child, weight in weights.items() if child.tag == "p")
-        siblings = sum(weights[frame] for frame in frames if frame is not best and frame.label == best.label)
-        is_one_of_many = siblings > 0 and (best.style or best.tag != "div")
-        return None if is_one_of_many or prose > 0.1 * total or weights[best] <= 0.2 * total else best
+        large = [frame for frame in frames if weights[frame] > 0.2 * total]
+        titled = [frame for frame in large if self._titles([frame]) and any(node.tag == "p" for node in frame.walk())]
+        best = max(titled or large, key=weights.get, default=None)
+        if best is None:
+            return None
+        # Paragraphs beside the best frame, and frames like it, are further parts of the article if they hold much.
+        rest = sum(weight for child, weight in weights.items() if child.tag == "p" or child.label == best.label)
+        return best if rest - weights[best] <= (0.01 if best.tag == "section" else 0.12) * total else None
 
     def _titles(self, nodes: list[Node]) -> list[str]:
         """The varying top-level headings in and below some nodes."""
