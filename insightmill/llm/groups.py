@@ -8,20 +8,22 @@ from insightmill.operators.graph.structure import both_ways, with_end_values
 from insightmill.storage.scratch import materialize, materialize_counted, release
 
 
-def connected_groups(links: DataFrame) -> DataFrame:
+def connected_groups(links: DataFrame, tasks: int) -> DataFrame:
     """For every end of the links (``src``, ``dst``): its ``id`` and a ``group`` that exactly its connected ids share.
 
     In each pass every vertex joins the first of itself and its neighbours, and the links are rewritten in terms of
     these leaders. The first pass goes by id, which ends at once for the usual stars around a lowest id. Later passes
     go by a fresh random order, which shrinks any graph by a constant share, so even a chain takes few passes.
+    Each pass is stored by at most ``tasks`` writers.
     """
     levels, link_count = [], None
     while link_count != 0:
         own, other = (seeded_hash(len(levels), end) if levels else F.col(end) for end in ("src", "dst"))
         first = F.min_by(F.when(other < own, F.col("dst")).otherwise(F.col("src")), F.least(own, other))
-        levels.append(materialize(both_ways(links).groupBy(F.col("src").alias("id")).agg(first.alias("group"))))
+        leaders = both_ways(links).groupBy(F.col("src").alias("id")).agg(first.alias("group"))
+        levels.append(materialize(leaders.coalesce(tasks)))
         between = with_end_values(links, levels[-1], "group").selectExpr("src_group AS src", "dst_group AS dst")
-        previous, (links, link_count) = links, materialize_counted(between.where("src != dst"))
+        previous, (links, link_count) = links, materialize_counted(between.where("src != dst").coalesce(tasks))
         if len(levels) > 1:
             release(previous)
     groups = levels.pop()

@@ -39,6 +39,7 @@ ENTRIES_PER_STRIP = 1_000_000
 # gets all the holders of a common phrase.
 _CROWD = 8
 _BUNDLE_BYTES = 8 << 20
+_FULL_TILES_PER_TASK = 500
 # The lowest bit of an entry's n-gram marks such a crowded one; that of a column marks that it stands for just it.
 _CROWDED = np.uint64(1)
 
@@ -120,9 +121,8 @@ def _merge_columns(block: pa.Table) -> pa.Table:
     return pa.table({"key": by_row["key"], "columns": by_row["column_list"], "weights": by_row["count_all_list"]})
 
 
-def _shared_entries(texts: DataFrame, sets: DataFrame, entry_count: int, n: int, percent: int) -> DataFrame:
+def _shared_entries(texts: DataFrame, sets: DataFrame, n: int, percent: int, blocks: int) -> DataFrame:
     """``key``, ``size``, ``copies``, ``column`` and ``weight`` of the shared entries of the rows that may have links."""
-    blocks = task_count(texts.sparkSession, entry_count, ENTRIES_PER_BLOCK)
     # Sorting makes the bundles, and so the crowded n-grams, the same when a task is run again.
     dealt = texts.sortWithinPartitions("document").select("text").mapInArrow(
         lambda batches: _deal_entries(batches, n, blocks), "block int, rows binary, grams binary"
@@ -139,14 +139,16 @@ def _shared_entries(texts: DataFrame, sets: DataFrame, entry_count: int, n: int,
         .groupBy("key", "size", "copies", F.col("columns").alias("column"))
         .agg(F.sum("weights").alias("weight"))
         .withColumn("weight", F.expr("if(column & 1 = 1, 1, weight)"))
+        .coalesce(blocks)
     )
     release(pieces)
     return entries
 
 
-def _anchored_rows(entries: DataFrame, percent: int) -> DataFrame:
+def _anchored_rows(entries: DataFrame, percent: int, tasks: int) -> DataFrame:
     """The rows (``key``, ``size``, ``copies``, ``columns``, ``weights``) that can meet another, with their ``anchors``."""
-    holders = materialize(entries.groupBy("column").agg(F.count("*").alias("holders")).where("holders > 1"))
+    holders = entries.groupBy("column").agg(F.count("*").alias("holders"))
+    holders = materialize(holders.where("holders > 1").coalesce(tasks))
     from_the_end = Window.partitionBy("key").orderBy(F.desc(F.col("holders") / F.col("weight")), "column")
     rows = materialize(
         entries.join(holders, "column")
@@ -158,21 +160,23 @@ def _anchored_rows(entries: DataFrame, percent: int) -> DataFrame:
         )
         .where("size(prefix) > 0")
         .selectExpr("key", "size", "copies", "entries.column AS columns", "entries.weight AS weights", "prefix")
+        .coalesce(tasks)
     )
     prefixes = rows.select("key", F.explode("prefix").alias("column"))
     anchors = prefixes.groupBy("column").agg(F.min("key").alias("anchor"), F.count("*").alias("rows"))
-    anchors = materialize(anchors.where("rows > 1").drop("rows"))
+    anchors = materialize(anchors.where("rows > 1").drop("rows").coalesce(tasks))
     meetings = prefixes.join(anchors, "column").groupBy("key").agg(F.collect_set("anchor").alias("anchors"))
-    anchored = materialize(rows.drop("prefix").join(meetings, "key"))
+    anchored = materialize(rows.drop("prefix").join(meetings, "key").coalesce(tasks))
     release(entries, holders, rows, anchors)
     return anchored
 
 
-def _multiply(rows: DataFrame, percent: int, rows_per_strip: int) -> DataFrame:
+def _multiply(rows: DataFrame, percent: int, rows_per_strip: int, tasks: int) -> DataFrame:
     """Per tile and linked row: ``key``, the ``root`` of its group there, and the documents it is ``linked`` to."""
     visits = rows.withColumn("anchor", F.explode("anchors"))
     load = F.greatest(F.count("*") / rows_per_strip, F.sum(F.size("columns") + F.size("anchors")) / ENTRIES_PER_STRIP)
-    large = materialize(visits.groupBy("anchor").agg(F.ceil(load).alias("strips")).where("strips > 1"))
+    large = visits.groupBy("anchor").agg(F.ceil(load).alias("strips")).where("strips > 1")
+    large, figures = materialize_measured(large.coalesce(tasks), tiles=F.expr("sum(strips * (strips + 1) div 2)"))
     tiled = (
         visits.join(large, "anchor", "left")
         .withColumn("strip", F.expr("pmod(xxhash64(key), coalesce(strips, 1))"))
@@ -180,7 +184,7 @@ def _multiply(rows: DataFrame, percent: int, rows_per_strip: int) -> DataFrame:
         .withColumns({"low": F.least("strip", "other"), "high": F.greatest("strip", "other")})
         .drop("strips", "other")
     )
-    tasks = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    tasks += (figures["tiles"] or 0) // _FULL_TILES_PER_TASK
     tiles = tiled.repartition(tasks, "anchor", "low", "high").groupBy("anchor", "low", "high")
     return materialize(tiles.applyInArrow(lambda tile: link_tile(tile, percent), "key long, root long, linked long"))
 
@@ -197,9 +201,11 @@ def _grouped_documents(docs: DataFrame, n: int, percent: int, rows_per_strip: in
     with shuffles_freed(docs.sparkSession):
         members, figures = materialize_measured(described, entries=F.sum("size"))
         sets = members.where("size > 0").groupBy("key").agg(F.max("size").alias("size"), F.count("*").alias("copies"))
-        entries = _shared_entries(texts, sets, figures["entries"] or 0, n, percent)
-        links = _multiply(_anchored_rows(entries, percent), percent, rows_per_strip)
-        groups = connected_groups(links.selectExpr("key AS src", "root AS dst")).withColumnRenamed("id", "key")
+        # All later tables are smaller than the matrix, so one writer per block spares them a flood of tiny files.
+        blocks = task_count(docs.sparkSession, figures["entries"] or 0, ENTRIES_PER_BLOCK)
+        rows = _anchored_rows(_shared_entries(texts, sets, n, percent, blocks), percent, blocks)
+        links = _multiply(rows, percent, rows_per_strip, blocks)
+        groups = connected_groups(links.selectExpr("key AS src", "root AS dst"), blocks).withColumnRenamed("id", "key")
         grouped_sets = materialize(
             members.where("size > 0")
             .groupBy("key")
@@ -208,8 +214,10 @@ def _grouped_documents(docs: DataFrame, n: int, percent: int, rows_per_strip: in
             .join(groups, "key", "left")
             .selectExpr("key", "first", "coalesce(group, key) AS group", "copies - 1 + coalesce(linked, 0) AS n_links")
             .where("n_links > 0")
+            .coalesce(blocks)
         )
-        firsts = materialize(grouped_sets.groupBy("group").agg(F.min("first").alias("first")))
+        firsts = materialize(grouped_sets.groupBy("group").agg(F.min("first").alias("first")).coalesce(blocks))
+    release(rows, links)
     return members.join(grouped_sets.drop("first").join(firsts, "group"), "key", "left").selectExpr(
         "document", "size", "coalesce(n_links, 0) AS n_links", "coalesce(first, document) AS first"
     )

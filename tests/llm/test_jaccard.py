@@ -55,6 +55,6 @@ def test_no_documents_give_no_rows(spark):
 
 def test_a_long_chain_becomes_one_group(spark):
     links = spark.range(40).where("id != 29").selectExpr("id AS src", "id + 1 AS dst")
-    groups = dict(tuples(connected_groups(links)))
+    groups = dict(tuples(connected_groups(links, 2)))
     assert [groups[vertex] for vertex in range(41)] == [groups[0]] * 30 + [groups[40]] * 11
     assert groups[0] != groups[40]
