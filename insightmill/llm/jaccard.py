@@ -14,6 +14,7 @@ N-grams and sets are known by 64-bit hashes.
 """
 
 from collections.abc import Iterator
+from functools import partial
 
 import numpy as np
 import pyarrow as pa
@@ -25,7 +26,7 @@ from insightmill.llm.groups import connected_groups
 from insightmill.llm.overlaps import link_tile
 from insightmill.llm.rows import identity, joined_back, unused_name, whole_text
 from insightmill.llm.spans import run_starts, scramble, slabs, spaced_words
-from insightmill.operators.joins import map_blocks
+from insightmill.operators.joins import map_block_pairs, map_blocks
 from insightmill.session import task_count
 from insightmill.storage.scratch import materialize, materialize_measured, release, shuffles_freed
 
@@ -69,6 +70,22 @@ def _describe_sets(batches: Iterator[pa.RecordBatch], n: int) -> Iterator[pa.Rec
             yield pa.record_batch({"document": batch["document"][bundle], "key": keys.view(np.int64), "size": sizes})
 
 
+def _packed(routes: np.ndarray, blocks: int, **columns: np.ndarray) -> pa.RecordBatch:
+    """One row per ``block`` that entries are routed to, with the bytes of their 64-bit values in each column."""
+    order = np.argsort(routes.astype(np.min_scalar_type(blocks)), kind="stable")
+    starts = run_starts(routes[order])
+    offsets = pa.py_buffer((np.append(starts, len(order)) * 8).astype(np.int32))
+    packed = {
+        name: pa.Array.from_buffers(pa.binary(), len(starts), [None, offsets, pa.py_buffer(values[order])])
+        for name, values in columns.items()
+    }
+    return pa.record_batch({"block": routes[order[starts]].astype(np.int32), **packed})
+
+
+def _unpacked(block: pa.Table, *names: str, dtype: type = np.uint64) -> Iterator[np.ndarray]:
+    return (np.frombuffer(b"".join(block[name].to_pylist()), dtype) for name in names)
+
+
 def _deal_entries(batches: Iterator[pa.RecordBatch], n: int, blocks: int) -> Iterator[pa.RecordBatch]:
     """Pack the matrix entries of every bundle of documents into one row per column block."""
     seen = np.empty(0, np.uint64)
@@ -89,21 +106,12 @@ def _deal_entries(batches: Iterator[pa.RecordBatch], n: int, blocks: int) -> Ite
             routes = grams >> 1
             routes[sent_away] = rows[sent_away]
             grams[crowded] |= _CROWDED
-
-            routes = (routes % blocks).astype(np.min_scalar_type(blocks))
-            order = np.argsort(routes, kind="stable")
-            starts = run_starts(routes[order])
-            offsets = pa.py_buffer((np.append(starts, len(order)) * 8).astype(np.int32))
-            packed = (
-                pa.Array.from_buffers(pa.binary(), len(starts), [None, offsets, pa.py_buffer(values[order])])
-                for values in (rows, grams)
-            )
-            yield pa.record_batch([routes[order[starts]].astype(np.int32), *packed], ["block", "rows", "grams"])
+            yield _packed(routes % blocks, blocks, rows=rows, grams=grams)
 
 
-def _merge_columns(block: pa.Table) -> pa.Table:
-    """The shared part of a column block: per row ``key`` its ``columns`` and their ``weights``."""
-    rows, grams = (np.frombuffer(b"".join(block[name].to_pylist()), np.uint64) for name in ("rows", "grams"))
+def _merge_columns(block: pa.Table, blocks: int) -> pa.Table:
+    """The shared entries of a column block, with merged ``columns`` and their ``weights``, packed by row block."""
+    rows, grams = _unpacked(block, "rows", "grams")
     is_crowded, grams = (grams & _CROWDED).astype(bool), grams & ~_CROWDED
     ordered = np.sort(grams)
     shared = is_crowded | np.asarray(pc.is_in(pa.array(grams), pa.array(ordered[1:][ordered[1:] == ordered[:-1]])))
@@ -115,38 +123,44 @@ def _merge_columns(block: pa.Table) -> pa.Table:
     holders, is_crowded = np.diff(starts, append=len(grams)), np.logical_or.reduceat(is_crowded, starts)
     columns = np.where(is_crowded, grams[starts] | _CROWDED, np.add.reduceat(rows, starts) & ~_CROWDED)
     kept = np.repeat(is_crowded | (holders > 1), holders)
-    entries = pa.table({"key": rows[kept].view(np.int64), "column": np.repeat(columns, holders)[kept].view(np.int64)})
-    weighted = entries.group_by(["key", "column"], use_threads=False).aggregate([([], "count_all")])
-    by_row = weighted.group_by("key", use_threads=False).aggregate([("column", "list"), ("count_all", "list")])
-    return pa.table({"key": by_row["key"], "columns": by_row["column_list"], "weights": by_row["count_all_list"]})
+    entries = pa.table({"row": rows[kept].view(np.int64), "column": np.repeat(columns, holders)[kept]})
+    merged = entries.group_by(["row", "column"], use_threads=False).aggregate([([], "count_all")])
+    rows, columns, weights = (merged[name].to_numpy() for name in ("row", "column", "count_all"))
+    return pa.table(_packed(rows % blocks, blocks, rows=rows, columns=columns, weights=weights))
 
 
-def _shared_entries(texts: DataFrame, sets: DataFrame, n: int, percent: int, blocks: int) -> DataFrame:
-    """``key``, ``size``, ``copies``, ``column`` and ``weight`` of the shared entries of the rows that may have links."""
+def _rows_that_may_link(block: pa.Table, sets: pa.Table, percent: int) -> pa.Table:
+    """The ``sets`` of a row block that share at least ``percent`` of their size, with their shared entries."""
+    rows, columns, weights = _unpacked(block, "rows", "columns", "weights", dtype=np.int64)
+    order = np.lexsort((columns, rows))
+    starts = run_starts(rows[order], columns[order])
+    rows, columns = rows[order[starts]], columns[order[starts]]
+    weights = np.where(columns & 1, 1, np.add.reduceat(weights[order], starts))
+
+    starts = run_starts(rows)
+    sets, offsets = sets.take(pc.index_in(rows[starts], sets["key"])), np.append(starts, len(rows)).astype(np.int32)
+    for name, values in (("columns", columns), ("weights", weights)):
+        sets = sets.append_column(name, pa.ListArray.from_arrays(offsets, values))
+    return sets.drop("block").filter(100 * np.add.reduceat(weights, starts) >= percent * sets["size"].to_numpy())
+
+
+def _shared_rows(texts: DataFrame, sets: DataFrame, n: int, percent: int, blocks: int) -> DataFrame:
+    """``key``, ``size``, ``copies`` and the shared ``columns`` and ``weights`` of the rows that may have links."""
     # Sorting makes the bundles, and so the crowded n-grams, the same when a task is run again.
     dealt = texts.sortWithinPartitions("document").select("text").mapInArrow(
         lambda batches: _deal_entries(batches, n, blocks), "block int, rows binary, grams binary"
     )
-    pieces = materialize(
-        map_blocks(dealt, blocks, _merge_columns, "key bigint, columns array<bigint>, weights array<bigint>")
-    )
-    shared = F.sum(F.expr("aggregate(weights, 0L, (total, weight) -> total + weight)")).over(Window.partitionBy("key"))
-    entries = materialize(
-        pieces.join(sets, "key")
-        .withColumn("shared", shared)
-        .where(f"100 * shared >= {percent} * size")
-        .selectExpr("key", "size", "copies", "inline(arrays_zip(columns, weights))")
-        .groupBy("key", "size", "copies", F.col("columns").alias("column"))
-        .agg(F.sum("weights").alias("weight"))
-        .withColumn("weight", F.expr("if(column & 1 = 1, 1, weight)"))
-        .coalesce(blocks)
+    shared = map_blocks(
+        dealt, blocks, partial(_merge_columns, blocks=blocks), "block int, rows binary, columns binary, weights binary"
     )
-    release(pieces)
-    return entries
+    sets = sets.withColumn("block", F.pmod("key", blocks).cast("int"))
+    schema = "key bigint, size bigint, copies bigint, columns array<bigint>, weights array<bigint>"
+    return materialize(map_block_pairs(shared, sets, blocks, partial(_rows_that_may_link, percent=percent), schema))
 
 
-def _anchored_rows(entries: DataFrame, percent: int, tasks: int) -> DataFrame:
-    """The rows (``key``, ``size``, ``copies``, ``columns``, ``weights``) that can meet another, with their ``anchors``."""
+def _anchored_rows(shared: DataFrame, percent: int, tasks: int) -> DataFrame:
+    """The rows that can meet another, cut down to the columns that they share with each other, with ``anchors``."""
+    entries = shared.selectExpr("key", "size", "copies", "inline(arrays_zip(columns, weights)) AS (column, weight)")
     holders = entries.groupBy("column").agg(F.count("*").alias("holders"))
     holders = materialize(holders.where("holders > 1").coalesce(tasks))
     from_the_end = Window.partitionBy("key").orderBy(F.desc(F.col("holders") / F.col("weight")), "column")
@@ -167,7 +181,7 @@ def _anchored_rows(entries: DataFrame, percent: int, tasks: int) -> DataFrame:
     anchors = materialize(anchors.where("rows > 1").drop("rows").coalesce(tasks))
     meetings = prefixes.join(anchors, "column").groupBy("key").agg(F.collect_set("anchor").alias("anchors"))
     anchored = materialize(rows.drop("prefix").join(meetings, "key").coalesce(tasks))
-    release(entries, holders, rows, anchors)
+    release(shared, holders, rows, anchors)
     return anchored
 
 
@@ -203,7 +217,7 @@ def _grouped_documents(docs: DataFrame, n: int, percent: int, rows_per_strip: in
         sets = members.where("size > 0").groupBy("key").agg(F.max("size").alias("size"), F.count("*").alias("copies"))
         # All later tables are smaller than the matrix, so one writer per block spares them a flood of tiny files.
         blocks = task_count(docs.sparkSession, figures["entries"] or 0, ENTRIES_PER_BLOCK)
-        rows = _anchored_rows(_shared_entries(texts, sets, n, percent, blocks), percent, blocks)
+        rows = _anchored_rows(_shared_rows(texts, sets, n, percent, blocks), percent, blocks)
         links = _multiply(rows, percent, rows_per_strip, blocks)
         groups = connected_groups(links.selectExpr("key AS src", "root AS dst"), blocks).withColumnRenamed("id", "key")
         grouped_sets = materialize(
