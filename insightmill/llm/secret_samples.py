@@ -35,7 +35,7 @@ def _one_of(seed: int, *options: Column) -> Column:
 def _identifier(words: Column) -> Column:
     """The words in one of the usual naming styles, now and then with a number."""
     capitals = F.array_join(F.transform(words, lambda word: F.initcap(word)), "")
-    styles = [F.array_join(words, separator) for separator in ("", "_", "-", "/")]
+    styles = [F.array_join(words, separator) for separator in ("", "_", "-", "/", "__", "--")]
     styles += [F.upper(styles[1]), capitals, F.concat(F.lower(F.left(capitals, F.lit(1))), F.substr(capitals, F.lit(2)))]
     number = F.concat(_one_of(1, *map(F.lit, ("", "_", "-", "/"))), F.left(_choice(2, 10**9), _choice(3, 9) + 1))
     return F.concat(_one_of(4, *styles), F.when(_choice(5, 4) == 0, number).otherwise(""))
