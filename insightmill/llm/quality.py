@@ -12,7 +12,7 @@ from insightmill.llm.spans import slabs
 
 SAMPLE_ROWS = 8000
 SAMPLE_CHUNKS = 32
-TRAINING_STEPS = 600
+TRAINING_STEPS = 300
 THRESHOLD = 0.7
 
 
