@@ -171,11 +171,12 @@ def benchmark_matches(
     """One row per row of ``docs`` and distinct test item (``item_id``, ``text``) that it holds a copy of.
 
     The columns are ``document`` (a struct with the ``doc_id``), ``item_id``, the ``score`` of the best alignment as a
-    share of that of a perfect copy, and its ``first_word`` and ``last_word`` in the document, counted from 0. Of equally
-    good alignments the first counts. Texts and items of fewer than ``n`` words, or null, match nothing.
+    share of that of a perfect copy, and its ``first_word`` and ``last_word`` in the document, counted from 0. Of
+    equally good alignments the first counts. Texts and items of fewer than ``n`` words, or null, match nothing.
     """
     texts = docs.select(identity().alias("document"), whole_text().alias("text"))
-    distinct = items.select("item_id", whole_text().alias("text")).distinct().withColumn("bytes", F.octet_length("text"))
+    distinct = items.select("item_id", whole_text().alias("text")).distinct()
+    distinct = distinct.withColumn("bytes", F.octet_length("text"))
     total = distinct.agg(F.sum("bytes")).first()[0] or 0
     if total <= shard_bytes:
         shards = [distinct]

@@ -15,7 +15,7 @@ def bind(value: Column, body: Callable[[Column], Column]) -> Column:
 
 def _sums_from(start: Column, numbers: Column) -> Column:
     """``start``, then ``start`` plus each longer beginning of ``numbers``, in quadratic time."""
-    return F.aggregate(numbers, F.array(start), lambda sums, number: F.array_append(sums, F.element_at(sums, -1) + number))
+    return F.aggregate(numbers, F.array(start), lambda sums, term: F.array_append(sums, F.element_at(sums, -1) + term))
 
 
 def running_sums(numbers: Column) -> Column:

@@ -34,7 +34,7 @@ def measure_documents(docs: DataFrame) -> DataFrame:
 
 
 def cycled_weights(sources: DataFrame, cycle: Sequence[float]) -> DataFrame:
-    """``source`` and ``weight``: the distinct sources by code point, null last, take the weights of ``cycle`` in turn."""
+    """``source`` and ``weight``: the sources by code point, null last, take the weights of ``cycle`` in turn."""
     ranked = numbered(sources.select("source").distinct(), "rank", [F.asc_nulls_last("source")])
     weight = F.get(F.array(*map(F.lit, cycle)), (F.col("rank") % len(cycle)).cast("int"))
     return ranked.select("source", weight.alias("weight"))
@@ -57,7 +57,8 @@ def source_targets(sizes: DataFrame, weights: DataFrame, share: float, max_copie
     words_per_weight = 0.0
     while True:
         is_full = limit <= F.col("weight") * words_per_weight
-        spent, open_weight = sources.agg(F.sum(F.when(is_full, limit)), F.sum(F.when(~is_full, F.col("weight")))).first()
+        sums = F.sum(F.when(is_full, limit)), F.sum(F.when(~is_full, F.col("weight")))
+        spent, open_weight = sources.agg(*sums).first()
         raised = (budget - (spent or 0)) / open_weight if open_weight else 0
         if raised <= words_per_weight:
             return sources.withColumn("target", F.least(limit, F.col("weight") * words_per_weight)).drop("weight")

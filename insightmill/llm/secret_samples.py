@@ -36,7 +36,8 @@ def _identifier(words: Column) -> Column:
     """The words in one of the usual naming styles, now and then with a number."""
     capitals = F.array_join(F.transform(words, lambda word: F.initcap(word)), "")
     styles = [F.array_join(words, separator) for separator in ("", "_", "-", "/", "__", "--")]
-    styles += [F.upper(styles[1]), capitals, F.concat(F.lower(F.left(capitals, F.lit(1))), F.substr(capitals, F.lit(2)))]
+    camel_case = F.concat(F.lower(F.left(capitals, F.lit(1))), F.substr(capitals, F.lit(2)))
+    styles += [F.upper(styles[1]), capitals, camel_case]
     number = F.concat(_one_of(1, *map(F.lit, ("", "_", "-", "/"))), F.left(_choice(2, 10**9), _choice(3, 9) + 1))
     return F.concat(_one_of(4, *styles), F.when(_choice(5, 4) == 0, number).otherwise(""))
 
@@ -65,6 +66,7 @@ def labelled_samples(docs: DataFrame, sample_rows: int = SAMPLE_ROWS) -> DataFra
     vocabulary = F.split(F.lit(" ".join(PROGRAM_WORDS)), " ")
     made_up = F.array(*(vocabulary[_choice(8, len(PROGRAM_WORDS), F.lit(place))] for place in range(3)))
     numbers = docs.sparkSession.range(2 * sample_rows)
-    phrases = chosen.select("id", phrase.alias("words")).union(numbers.where(f"id < {sample_rows}").select("id", made_up))
+    in_programs = numbers.where(F.col("id") < sample_rows).select("id", made_up)
+    phrases = chosen.select("id", phrase.alias("words")).union(in_programs)
     ordinary = phrases.select(_identifier(F.col("words")).alias("token"), F.lit(False).alias("is_random"))
     return ordinary.union(numbers.select(_random_string(), F.lit(True)))

@@ -47,7 +47,7 @@ PATTERN_RULES = (
 def _steps(token: Column) -> Column:
     """A number for each two neighbouring characters of an ASCII token."""
     codes = F.transform(F.split(token, ""), lambda character: F.ascii(character))
-    return bind(codes, lambda at: F.transform(F.slice(at, 2, F.size(at)), lambda code, place: at[place] * _ASCII + code))
+    return bind(codes, lambda at: F.transform(F.slice(at, 2, F.size(at)), lambda code, i: at[i] * _ASCII + code))
 
 
 @dataclass(frozen=True)
@@ -76,7 +76,8 @@ class RandomnessModel:
 
     def accepts(self, match: Column) -> Column:
         """Whether a token is a secret."""
-        return self.log_ratio(match) >= F.greatest(F.lit(self.min_ratio), (F.length(match) - 1) * self.min_ratio_per_step)
+        steps = F.length(match) - 1
+        return self.log_ratio(match) >= F.greatest(F.lit(self.min_ratio), steps * self.min_ratio_per_step)
 
 
 def _log_chances(counts: Counter) -> dict[int, float]:
@@ -144,8 +145,10 @@ def secret_spans(text: Column, model: RandomnessModel) -> Column:
 
         return F.filter(spans, is_new)
 
-    fields = ("kind", "start", "end")
-    return F.transform(bind(found, without_covered), lambda span: F.struct(*(span[name].alias(name) for name in fields)))
+    def reported(span: Column) -> Column:
+        return F.struct(*(span[name].alias(name) for name in ("kind", "start", "end")))
+
+    return F.transform(bind(found, without_covered), reported)
 
 
 def scan_secrets(docs: DataFrame, model: RandomnessModel) -> DataFrame:

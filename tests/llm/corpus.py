@@ -8,8 +8,8 @@ from insightmill.session import arrow_schema
 
 # Names that the operators use for their own working columns and results.
 CLASHING = (
-    "all bucket chunks copies count digest document first group id key kind line number predicted quality removed_lines "
-    "score secrets size weight word words"
+    "all bucket chunks copies count digest document first group id key kind line number predicted quality "
+    "removed_lines score secrets size weight word words"
 ).split()
 
 SYLLABLES = {

@@ -50,12 +50,13 @@ def test_exact_and_edited_copies_are_found_and_clean_texts_are_not(spark, shard_
 
     matches = decontamination.benchmark_matches(docs, benchmark, shard_bytes=shard_bytes)
     found = {document["doc_id"]: tuple(rest) for document, *rest in tuples(matches)}
-    assert {doc_id: row[0] for doc_id, row in found.items()} == {None: 1} | {key: row[0] for key, row in planted.items()}
+    assert {key: row[0] for key, row in found.items()} == {None: 1} | {key: row[0] for key, row in planted.items()}
     assert found[0] == (0, 1.0, 50, 89) and found[None] == (1, 1.0, 30_000, 30_039)
     for doc_id in (2, 3, 4):
         assert found[doc_id][1] == textbook_score(parts[doc_id], passages[doc_id].split()) / 80
 
-    flags = tuples(decontamination.flag_contaminated(docs, matches).select("doc_id", "contaminated", "item_ids", "score"))
+    flagged = decontamination.flag_contaminated(docs, matches)
+    flags = tuples(flagged.select("doc_id", "contaminated", "item_ids", "score"))
     assert len(flags) == len(rows) and flags.count((0, True, [0], 1.0)) == 2 and (9001, False, [], 0.0) in flags
     kept = decontamination.drop_contaminated(docs, matches)
     assert kept.columns == docs.columns and kept.count() == len(clean) + len(odd_rows())

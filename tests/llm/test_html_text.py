@@ -92,7 +92,8 @@ def test_hosts_of_all_sizes_and_odd_rows(spark, as_if_large):
     cells = [prose(draw, 2) for _ in range(6000)]
     table = "<article><table>" + "".join(f"<tr><td>{cell}" for cell in cells)
     rows += [(500 + at, "http://long.example", table, "\n".join(cells)) for at in range(2)]
-    rows += [rows[0], (None, None, "<p>a", "a"), (600, "no url", "<p>a", "a"), (601, rows[0][1], None, ""), (602, "", "", "")]
+    rows += [rows[0], (None, None, "<p>a", "a"), (600, "no url", "<p>a", "a")]
+    rows += [(601, rows[0][1], None, ""), (602, "", "", "")]
     found = tuples(extract_main_text(frame(spark, [row[:3] for row in rows], PAGES), cohort_pages=25))
     assert Counter(found) == Counter((page_id, url, text, len(text)) for page_id, url, _, text in rows)
     assert tuples(extract_main_text(frame(spark, [], PAGES))) == []

@@ -43,7 +43,8 @@ def test_the_join_equals_all_pairs_with_crowds_chains_and_odd_rows(spark, as_if_
 def test_one_row_of_each_group_stays_with_all_its_columns(spark):
     draw = random.Random(2)
     text, other = prose(draw, 100), prose(draw, 100)
-    docs = frame(spark, [(5, text), (3, edited(draw, text, 1)), (None, text), (7, other), (7, other), (8, ""), (9, None)])
+    copies = [(5, text), (3, edited(draw, text, 1)), (None, text)]
+    docs = frame(spark, [*copies, (7, other), (7, other), (8, ""), (9, None)])
     kept = jaccard.drop_near_duplicates(docs)
     assert kept.columns == docs.columns
     assert sorted(tuples(kept.select("doc_id", "key"))) == [(doc_id, "extra") for doc_id in (3, 7, 8, 9)]

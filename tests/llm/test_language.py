@@ -28,7 +28,8 @@ def test_the_model_keeps_to_its_size(model):
 def test_short_texts_of_unseen_words_are_identified(spark, model):
     draw = random.Random(1)
     rows = [(at, prose(draw, 2, lang).title(), lang) for at, lang in enumerate(list(SYLLABLES) * 50)]
-    found = tuples(language.identify_languages(frame(spark, rows, LABELLED), model).select("lang", "lang_pred", "score"))
+    identified = language.identify_languages(frame(spark, rows, LABELLED), model)
+    found = tuples(identified.select("lang", "lang_pred", "score"))
     assert all(lang == predicted and 0.9 < score <= 1 for lang, predicted, score in found)
 
 

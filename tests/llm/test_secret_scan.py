@@ -67,6 +67,7 @@ def test_a_token_that_a_pattern_covers_is_reported_once(spark, model):
 
 def test_empty_tables_and_unusable_samples(spark):
     assert labelled_samples(frame(spark, []), 10).count() == 30
-    samples = small_table(spark, [(None, True), ("abc", None), ("", False), ("é", True)], "token string, is_random boolean")
+    rows = [(None, True), ("abc", None), ("", False), ("é", True)]
+    samples = small_table(spark, rows, "token string, is_random boolean")
     blank = secret_scan.train_randomness_model(samples)
     assert not any(blank.ratios) and scanned(spark, [], blank) == {}
