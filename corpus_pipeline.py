@@ -22,7 +22,8 @@ def drop_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> D
 
 def drop_benchmark_leaks(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Drop the documents that hold an exact or edited copy of a benchmark item."""
-    return decontamination.drop_contaminated(docs, decontamination.benchmark_matches(docs, read_benchmark(spark, sf_dir)))
+    matches = decontamination.benchmark_matches(docs, read_benchmark(spark, sf_dir))
+    return decontamination.drop_contaminated(docs, matches)
 
 
 def mix_sources(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
