@@ -2,12 +2,15 @@
 
 import re
 from collections.abc import Sequence
+from operator import truediv
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from insightmill.functions.decimals import exact_sums, exactly
 from insightmill.operators.joins import lookup
-from insightmill.operators.quiz.values import EXACT, cell, first_per_header, number, seconds, tidy_cells
+from insightmill.operators.quiz.values import cell, exact_number, first_per_header, seconds, tidy_cells
+from insightmill.storage.scratch import materialize
 
 GRADE, TIME = "grade", "time"
 
@@ -16,7 +19,7 @@ def parsed_rows(rows: DataFrame) -> DataFrame:
     """Each row's ``values``: ``header``, exact ``amount`` (null unless numeric) and whether any was ``written``."""
 
     def parse(entry: Column) -> Column:
-        amount, written = number(entry["mark"], EXACT), ~F.trim(entry["mark"]).isin("", "-")
+        amount, written = exact_number(entry["mark"]), ~F.trim(entry["mark"]).isin("", "-")
         return F.struct(entry["header"].alias("header"), amount.alias("amount"), written.alias("written"))
 
     cells = tidy_cells(cell(F.lit(GRADE), F.col("grade")), cell(F.lit(TIME), seconds().cast("string")))
@@ -26,14 +29,18 @@ def parsed_rows(rows: DataFrame) -> DataFrame:
 
 def column_statistics(parsed: DataFrame) -> DataFrame:
     """Per file and ``header``: the ``mean`` and count of the ``numeric`` values, and the count of ``corrupt`` ones."""
-    return (
+    column = ["file_name", "header"]
+    counts = materialize(
         parsed.select("file_name", F.inline("values"))
-        .groupBy("file_name", "header")
-        .agg(
-            F.avg("amount").alias("mean"),
-            F.count("amount").alias("numeric"),
-            F.count_if(F.col("written") & F.col("amount").isNull()).alias("corrupt"),
-        )
+        .groupBy(*column, F.col("amount").alias("value"))
+        .agg(F.count("*").alias("count"), F.count_if(F.col("written") & F.col("amount").isNull()).alias("corrupt"))
+    )
+    means = exact_sums(counts, column).withColumn("mean", exactly(truediv, "total", "n"))
+    return (
+        counts.groupBy(*column)
+        .agg(F.sum("corrupt").alias("corrupt"))
+        .join(means, column, "left")
+        .selectExpr(*column, "mean", "coalesce(n, 0) AS numeric", "corrupt")
     )
 
 
@@ -63,7 +70,7 @@ def gradebook(attempts: DataFrame) -> DataFrame:
         (F.max("last_row_no") + 1).alias("row_no"),
         (F.max("student_id") + 1).alias("student_id"),
         F.lit(True).alias("is_mean"),
-        F.avg("amount").alias("amount"),
+        F.avg(F.col("amount").cast("double")).alias("amount"),
     )
     columns = ["file_name", "row_no", "header AS column_name", "student_id", "is_mean", "double(amount) AS amount"]
     return cells.selectExpr(*columns).unionByName(means.selectExpr(*columns))

@@ -1,121 +1,149 @@
 """The distribution of each quiz's grades.
 
 Exact quartiles come from counting equal grades and running through the counts, so no task holds a file's grades.
+All figures are computed from the exact decimal values, however long.
 """
 
+import math
+from fractions import Fraction
+from operator import sub
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from insightmill.functions.decimals import exact_sums, exactly, order_key
 from insightmill.operators.joins import lookup
 from insightmill.operators.ordering import running_totals
 from insightmill.operators.quiz.cleaning import GRADE
-from insightmill.operators.quiz.values import EXACT, number
+from insightmill.operators.quiz.values import exact_number, number
+from insightmill.storage.scratch import materialize
 
 QUARTILES = ("q1", "median", "q3")
 
 
-def numeric_grades(rows: DataFrame, data_type: str = EXACT) -> DataFrame:
-    """The rows whose grade is a number, with that number as ``value``."""
-    return rows.withColumn("value", number(F.col("grade"), data_type)).where("value IS NOT NULL")
+def _key(name: str) -> Column:
+    return order_key(F.col(name))
+
+
+def numeric_grades(rows: DataFrame) -> DataFrame:
+    """The rows whose grade is a number, with that number as exact ``value`` and the ``key`` that it sorts by."""
+    numeric = rows.withColumn("value", exact_number(F.col("grade"))).where("value IS NOT NULL")
+    return numeric.withColumn("key", _key("value"))
 
 
 def grade_counts(rows: DataFrame) -> DataFrame:
-    """Per file and distinct numeric grade ``value``: its ``count``."""
+    """Per file and distinct numeric grade (``value``, ``key``): its ``count``."""
     texts = numeric_grades(rows.groupBy("file_name", "grade").count())
-    return texts.groupBy("file_name", "value").agg(F.sum("count").alias("count"))
+    return texts.groupBy("file_name", "value", "key").agg(F.sum("count").alias("count"))
 
 
-def _quartile(number: int) -> Column:
-    """Aggregate: the value at position ``(n - 1) * number / 4`` from 0, interpolated between its two neighbours."""
-    below, above = (f"min(if(through > ({number} * (n - 1) + {up}) div 4, value, NULL))" for up in (0, 3))
-    return F.expr(f"{below} + ({above} - {below}) * cast({number} * (n - 1) % 4 * 0.25 AS decimal(3,2))")
+def _around_quartile(quartile: int) -> Column:
+    """Aggregate: the two values next to position ``(n - 1) * quartile / 4`` from 0, and how many quarters it is on."""
+    below, above = (f"min_by(value, if(through > ({quartile} * (n - 1) + {up}) div 4, through, NULL))" for up in (0, 3))
+    return F.expr(f"array({below}, {above}, string({quartile} * (n - 1) % 4))")
 
 
-def describe(counts: DataFrame) -> DataFrame:
-    """Per file: ``n``, ``mean``, sample ``std``, the three quartiles, ``lowest`` and ``highest``, unrounded."""
-    value, count = F.col("value").cast("double"), F.col("count")
-    files = counts.groupBy("file_name").agg(
-        F.sum(count).alias("n"), (F.sum(value * count) / F.sum(count)).alias("mean")
-    )
-    squares = F.sum(count * (value - F.col("mean")) ** 2)
+def _interpolated(around: list[Fraction]) -> Fraction:
+    below, above, quarters = around
+    return below + (above - below) * quarters / 4
+
+
+def _extremes() -> list[Column]:
+    return [F.min_by("value", "key").alias("lowest"), F.max_by("value", "key").alias("highest")]
+
+
+def quartiles(counts: DataFrame) -> DataFrame:
+    """Per file: ``n``, and the three quartiles, ``lowest`` and ``highest``, as exact texts."""
+    sizes = counts.groupBy("file_name").agg(F.sum("count").alias("n"))
     return (
-        lookup(running_totals(counts, {"through": "count"}, ["value"], ["file_name"]), files, "file_name")
-        .groupBy("file_name", "n", "mean")
-        .agg(
-            F.sqrt(F.try_divide(squares, F.col("n") - 1)).alias("std"),
-            *(_quartile(number).alias(name) for number, name in enumerate(QUARTILES, start=1)),
-            F.min("value").alias("lowest"),
-            F.max("value").alias("highest"),
-        )
+        lookup(running_totals(counts, {"through": "count"}, ["key"], ["file_name"]), sizes, "file_name")
+        .groupBy("file_name", "n")
+        .agg(*(_around_quartile(place).alias(name) for place, name in enumerate(QUARTILES, start=1)), *_extremes())
+        .withColumns({name: exactly(_interpolated, name) for name in QUARTILES})
     )
 
 
+def _rounded_deviation(n: Fraction, total: Fraction, squares: Fraction) -> Fraction | None:
+    """The sample standard deviation to two decimals, half to even, decided without taking an inexact root."""
+    if n == 1:
+        return None
+    squared_halves = 200**2 * (squares - total**2 / n) / (n - 1)
+    halves = math.isqrt(math.floor(squared_halves))
+    return round((halves + Fraction(halves**2 < squared_halves, 2)) / 200, 2)
+
+
 def grade_summary(counts: DataFrame) -> DataFrame:
-    """``describe`` rounded to two decimals, half to even. Going through decimals lets 2.675 be the tie that it is."""
-    names = {
-        "mean": "mean_grade",
-        "std": "std_grade",
-        **{q: q for q in QUARTILES},
-        "lowest": "min_grade",
-        "highest": "max_grade",
+    """Per file: ``n``, mean, sample deviation, quartiles and extremes, rounded once, to two decimals, half to even."""
+    rounded = {name: exactly(lambda value: round(value, 2), name) for name in (*QUARTILES, "lowest", "highest")}
+    figures = {
+        "mean_grade": exactly(lambda total, n: round(total / n, 2), "total", "n"),
+        "std_grade": exactly(_rounded_deviation, "n", "total", "squares"),
+        **dict(zip((*QUARTILES, "min_grade", "max_grade"), rounded.values())),
     }
-    rounded = (
-        F.bround(F.col(name).cast("decimal(38,11)"), 2).cast("double").alias(alias) for name, alias in names.items()
-    )
-    return describe(counts).select("file_name", "n", *rounded)
+    files = exact_sums(counts, ["file_name"]).join(quartiles(counts), ["file_name", "n"])
+    return files.select("file_name", "n", *(figure.cast("double").alias(name) for name, figure in figures.items()))
 
 
 def fences(counts: DataFrame) -> DataFrame:
-    """Per file: the quartiles and the ``low_fence`` and ``high_fence``, one and a half boxes beyond the box."""
-    return describe(counts).selectExpr(
-        "file_name", *QUARTILES, "q1 - 1.5 * (q3 - q1) AS low_fence", "q3 + 1.5 * (q3 - q1) AS high_fence"
-    )
+    """Per file: the quartiles and the keys of the ``low_fence`` and ``high_fence``, 1.5 boxes beyond the box."""
+    ends = {"low_fence": ("q1", "q3"), "high_fence": ("q3", "q1")}
+    beyond = {name: exactly(lambda near, far: near + (near - far) * 3 / 2, *box) for name, box in ends.items()}
+    return quartiles(counts).withColumns(beyond).select("file_name", *QUARTILES, *(_key(x).alias(x) for x in ends))
 
 
 def box_plots(counts: DataFrame, boxes: DataFrame) -> DataFrame:
     """Per file: the quartiles, the whiskers and the number of grades beyond each of the ``fences``."""
-    inside = "if(value BETWEEN low_fence AND high_fence, value, NULL)"
-    plots = (
-        counts.join(boxes, "file_name")
+    inside = "if(key BETWEEN low_fence AND high_fence, double(value), NULL)"
+    return (
+        counts.join(boxes.withColumns({name: F.col(name).cast("double") for name in QUARTILES}), "file_name")
         .groupBy("file_name", *QUARTILES)
         .agg(
-            F.expr(f"double(least(min({inside}), q1)) AS whisker_low"),
-            F.expr(f"double(greatest(max({inside}), q3)) AS whisker_high"),
-            F.expr("sum(if(value < low_fence, count, 0)) AS low_outliers"),
-            F.expr("sum(if(value > high_fence, count, 0)) AS high_outliers"),
+            F.expr(f"least(min({inside}), q1) AS whisker_low"),
+            F.expr(f"greatest(max({inside}), q3) AS whisker_high"),
+            F.expr("sum(if(key < low_fence, count, 0)) AS low_outliers"),
+            F.expr("sum(if(key > high_fence, count, 0)) AS high_outliers"),
         )
     )
-    return plots.withColumns({name: F.col(name).cast("double") for name in QUARTILES})
 
 
 def outliers(rows: DataFrame, boxes: DataFrame) -> DataFrame:
     """The attempts whose grade lies beyond the ``fences``."""
-    beyond = numeric_grades(rows).join(boxes, "file_name").where("value NOT BETWEEN low_fence AND high_fence")
+    beyond = numeric_grades(rows).join(boxes, "file_name").where("key NOT BETWEEN low_fence AND high_fence")
     return beyond.selectExpr(
-        "file_name", "row_no", "student_id", "double(value) AS grade", "if(value < low_fence, 'low', 'high') AS side"
+        "file_name", "row_no", "student_id", "double(value) AS grade", "if(key < low_fence, 'low', 'high') AS side"
     )
 
 
 def approximate_quartiles(rows: DataFrame, rank_error: float) -> DataFrame:
     """Per file and ``quartile``: an ``estimate`` from a mergeable sketch, off by at most ``rank_error`` in rank."""
     estimates = F.percentile_approx("value", [0.25, 0.5, 0.75], round(1 / rank_error)).alias("estimates")
-    files = numeric_grades(rows, "double").groupBy("file_name").agg(F.count("*").alias("n"), estimates)
+    numeric = rows.select("file_name", number(F.col("grade")).alias("value")).where("value IS NOT NULL")
+    files = numeric.groupBy("file_name").agg(F.count("*").alias("n"), estimates)
     return files.select("*", F.posexplode("estimates")).selectExpr(
         "file_name", "pos + 1 AS quartile", "n", "col AS estimate"
     )
 
 
 def binned_attempts(attempts: DataFrame, bins: int) -> DataFrame:
-    """Cleaned attempts with the ``bin`` of their grade, and their file's ``lowest`` and ``highest`` grade.
+    """Cleaned attempts with the ``bin`` of their grade, and the ``lowest`` and the ``range`` of their file's grades.
 
     Bins have equal widths and include their upper edge. If all grades are equal they fall into the middle bin.
     """
+
+    def bin_of(value: Fraction, lowest: Fraction, highest: Fraction) -> int:
+        return max(math.ceil((value - lowest) * bins / (highest - lowest)), 1) if highest > lowest else (bins + 1) // 2
+
     grade = F.get(F.filter("values", lambda value: value["header"] == GRADE), 0)["amount"]
     grades = attempts.select("file_name", "student_id", grade.alias("value")).where("value IS NOT NULL")
-    ranges = grades.groupBy("file_name").agg(F.min("value").alias("lowest"), F.max("value").alias("highest"))
-    edges_passed = (f"int((value - lowest) * {bins} > (highest - lowest) * {edge})" for edge in range(1, bins))
-    bin_number = f"if(lowest = highest, {(bins + 1) // 2}, {' + '.join(['1', *edges_passed])}) AS bin"
-    return lookup(grades, ranges, "file_name").selectExpr("file_name", "student_id", "lowest", "highest", bin_number)
+    distinct = materialize(grades.select("file_name", "value").distinct().withColumn("key", _key("value")))
+    placed = lookup(distinct, distinct.groupBy("file_name").agg(*_extremes()), "file_name").select(
+        "file_name",
+        "value",
+        F.col("lowest").cast("double"),
+        exactly(sub, "highest", "lowest").cast("double").alias("range"),
+        exactly(bin_of, "value", "lowest", "highest").cast("int").alias("bin"),
+    )
+    return lookup(grades, placed, ["file_name", "value"]).drop("value")
 
 
 def bin_counts(binned: DataFrame, bins: int) -> DataFrame:
@@ -123,7 +151,7 @@ def bin_counts(binned: DataFrame, bins: int) -> DataFrame:
     counts = binned.groupBy("file_name", "bin").agg(
         F.count("*").alias("attempts"), F.count_distinct("student_id").alias("students")
     )
-    grid = binned.selectExpr("file_name", "double(lowest) AS lowest", "double(highest - lowest) AS range").distinct()
+    grid = binned.select("file_name", "lowest", "range").distinct()
     grid = grid.withColumn("bin", F.explode(F.sequence(F.lit(1), F.lit(bins))))
     return grid.join(counts, ["file_name", "bin"], "left").selectExpr(
         "file_name",

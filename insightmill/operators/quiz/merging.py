@@ -1,11 +1,14 @@
 """Two quizzes side by side, student by student."""
 
-from pyspark.sql import DataFrame, Window
+from operator import add
+
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from insightmill.functions.decimals import exactly, order_key
 from insightmill.operators.joins import many_to_many
 from insightmill.operators.quiz.inspection import pick_files
-from insightmill.operators.quiz.values import EXACT, number, seconds
+from insightmill.operators.quiz.values import exact_number, seconds
 
 
 def two_quizzes(rows: DataFrame, first_pattern: str, second_pattern: str) -> list[DataFrame]:
@@ -14,7 +17,7 @@ def two_quizzes(rows: DataFrame, first_pattern: str, second_pattern: str) -> lis
         rows.where((F.col("file_name") == name) & F.col("student_id").isNotNull()).select(
             "student_id",
             F.col("row_no").alias(f"row_no_{side}"),
-            number(F.col("grade"), EXACT).alias(f"grade_{side}"),
+            exact_number(F.col("grade")).alias(f"grade_{side}"),
             seconds().alias(f"time_{side}"),
         )
         for side, name in zip("xy", pick_files(rows, [first_pattern, second_pattern]))
@@ -22,17 +25,27 @@ def two_quizzes(rows: DataFrame, first_pattern: str, second_pattern: str) -> lis
 
 
 def _best_attempts(attempts: DataFrame, side: str) -> DataFrame:
-    best = F.min(F.struct((-F.col(f"grade_{side}")).alias(f"short_{side}"), f"row_no_{side}")).alias("best")
+    grade, row_no = f"grade_{side}", f"row_no_{side}"
+    best = F.max_by(F.struct(grade, row_no), F.struct(order_key(F.col(grade)), F.bitwise_not(row_no))).alias("best")
     return attempts.where(f"grade_{side} IS NOT NULL").groupBy("student_id").agg(best).select("student_id", "best.*")
 
 
+def _sum_of_grades() -> Column:
+    """As a double. Grades that fit Spark's decimals are added as such, so that 0.1 and 0.2 make 0.3."""
+    fit = "greatest(length(grade_x), length(grade_y)) <= 18"
+    in_decimals = "double(cast(grade_x AS decimal(36,18)) + cast(grade_y AS decimal(36,18)))"
+    return F.expr(f"if({fit}, {in_decimals}, double(grade_x) + double(grade_y))")
+
+
 def combined_scores(x: DataFrame, y: DataFrame) -> DataFrame:
     """Every pair of a student's attempts with its ``total_score``; ``is_top`` marks the best pair of all.
 
     The best pair joins some student's two best attempts, so it is found without going through the pairs.
     """
     finalists = _best_attempts(x, "x").join(_best_attempts(y, "y"), "student_id")
-    top = finalists.orderBy(F.col("short_x") + F.col("short_y"), "row_no_x", "row_no_y").first()
+    firsts = finalists.groupBy("grade_x", "grade_y").agg(F.min(F.struct("row_no_x", "row_no_y")).alias("first"))
+    totals = firsts.select("first.*", exactly(add, "grade_x", "grade_y").alias("total"))
+    top = totals.orderBy(order_key(F.col("total")).desc(), "row_no_x", "row_no_y").first()
     is_top = F.lit(False) if top is None else (F.col("row_no_x") == top.row_no_x) & (F.col("row_no_y") == top.row_no_y)
     return many_to_many(x, y, "student_id", "row_no_x").select(
         "row_no_x",
@@ -42,7 +55,7 @@ def combined_scores(x: DataFrame, y: DataFrame) -> DataFrame:
         F.col("grade_y").cast("double"),
         "time_x",
         "time_y",
-        (F.col("grade_x") + F.col("grade_y")).cast("double").alias("total_score"),
+        _sum_of_grades().alias("total_score"),
         is_top.alias("is_top"),
     )
 

@@ -3,11 +3,9 @@
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+from insightmill.functions.decimals import canonical
 from insightmill.functions.strings import squeeze
 
-# Marks are added and compared as decimals, with room for 18 digits before the point and 12 after.
-EXACT = "decimal(30,12)"
-
 # How the exports write numbers, the two parts of a duration, and the header of an empty column.
 NUMBER = r"\A *-?[0-9]+([.][0-9]+)? *\z"
 MINUTES = "([0-5]?[0-9]) mins"
@@ -15,9 +13,14 @@ SECONDS = "([0-5]?[0-9]) secs"
 UNNAMED = "Unnamed"
 
 
-def number(text: Column, data_type: str = "double") -> Column:
-    """A plain decimal number, perhaps padded with spaces; anything else is null."""
-    return F.when(text.rlike(NUMBER), text.try_cast(data_type))
+def number(text: Column) -> Column:
+    """A plain decimal number, perhaps padded with spaces, as the nearest double; anything else is null."""
+    return F.when(text.rlike(NUMBER), text.try_cast("double"))
+
+
+def exact_number(text: Column) -> Column:
+    """The same as canonical text (see ``functions.decimals``), exact however many digits it has."""
+    return F.when(text.rlike(NUMBER), canonical(F.trim(text)))
 
 
 def full_mark(name: Column) -> Column:

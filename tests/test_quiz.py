@@ -1,10 +1,15 @@
 """What the quiz jobs do beyond the results that are compared with SQL."""
 
+import random
 import re
+from decimal import Decimal
 
+from pyspark.sql import functions as F
+
+from insightmill.functions.decimals import canonical, order_key
 from insightmill.plans import quiz, quiz_sql
 from insightmill.storage.runs import current_run
-from tests.support import assert_same_rows, query, stored, tuples, write_files
+from tests.support import assert_same_rows, query, stored, tuples, write_files, write_tables
 
 # A made-up export with a missing mark, a corrupt one and a repeated row.
 EXPORT = """id,Time taken,Grade/8.00,Q. 10 /4.00,Q. 2 /4.00,Unnamed: 5
@@ -57,3 +62,46 @@ def test_approximate_quartiles(spark, any_data):
         assert estimate in grades[name]
         assert sum(grade < estimate for grade in grades[name]) <= (quartile / 4 + 0.01) * n + 1
         assert sum(grade <= estimate for grade in grades[name]) >= (quartile / 4 - 0.01) * n - 1
+
+
+def graded(folder, **files):
+    """A data folder with the given pairs of student and grade in each file."""
+    attempts = [(name, *attempt) for name, attempts in files.items() for attempt in attempts]
+    rows = [(at, name, student, *[None] * 5, grade, None) for at, (name, student, grade) in enumerate(attempts, 1)]
+    return write_tables(folder, quiz_rows=rows)
+
+
+def test_numbers_as_text_are_equal_and_sort_like_their_values(spark):
+    draw = random.Random(0)
+    parts = [["", "-"], ["0", "00", "09", "9", "10", "100", "9" * 50], ["", ".0", ".05", ".5", ".50", ".55"]]
+    texts = spark.createDataFrame([("".join(map(draw.choice, parts)),) for _ in range(500)], ["text"])
+    numbers = texts.select(canonical(F.col("text")).alias("number")).distinct().orderBy(order_key(F.col("number")))
+    assert [Decimal(number) for (number,) in tuples(numbers)] == sorted({Decimal(text) for (text,) in tuples(texts)})
+
+
+def test_long_numbers_count_and_are_rounded_once(spark, tmp_path):
+    huge = [(1, "1"), (2, "3"), (3, "1000000000000000000")]
+    ties = [(1, "2.64"), (1, "2.665"), (1, "2.69")]
+    data = graded(tmp_path, huge=huge, fine=[(1, "2.665000000001")], finer=[(1, f"-2.665{'0' * 60}1")], ties=ties)
+    summary = [
+        ("huge", 3, 1e18 / 3, 1e18 / 3**0.5, 2.0, 3.0, 5e17, 1.0, 1e18),
+        ("fine", 1, 2.67, None, *[2.67] * 5),
+        ("finer", 1, -2.67, None, *[-2.67] * 5),
+        ("ties", 3, 2.66, 0.02, 2.65, 2.66, 2.68, 2.64, 2.69),
+    ]
+    assert_same_rows(quiz.quiz_grade_summary(spark, data), summary)
+
+
+def test_digits_beyond_those_of_a_double_decide(spark, tmp_path):
+    base = "1" + "0" * 40
+    tuples_quiz = [(1, f"{base}0"), (1, f"0{base}0.0"), (1, f"{base}1"), (2, f"{base}1"), (3, f"{base}5")]
+    data = graded(tmp_path, Tuples=tuples_quiz, Taxonomy=[(1, "4"), (3, f"0.{'0' * 30}1")])
+
+    def first_quiz(job):
+        return sorted(row for row in tuples(job(spark, data)) if row[0] == "Tuples")
+
+    assert first_quiz(quiz.quiz_grade_boxplot) == [("Tuples", *[1e41] * 5, 0, 1)]
+    assert [row[4] for row in first_quiz(quiz.quiz_grade_bins)] == [3, 0, 0, 0, 1]
+    grades = [(row[1], row[5]) for row in first_quiz(quiz.quiz_clean_gradebook) if row[2] == "grade"]
+    assert grades == [(row_no, 1e41) for row_no in (1, 3, 4, 5, 6)]
+    assert [row[:2] for row in tuples(quiz.quiz_combined_scores(spark, data)) if row[8]] == [(5, 7)]
