@@ -20,10 +20,12 @@ from insightmill.operators.graph.blocks import ARCS_PER_TASK, Adjacency, Compone
 from insightmill.operators.graph.structure import Graph, simple_graph
 from insightmill.operators.joins import lookup, map_block_pairs
 from insightmill.operators.ordering import numbered, top_per_group
-from insightmill.storage.scratch import combined, materialize, materialize_measured, release
+from insightmill.session import core_count
+from insightmill.storage.scratch import combined, materialize, materialize_counted, materialize_measured, release
 
 SOURCES_PER_TASK = 1024
 WORDS_PER_WAVE = 16
+WAVE_ROWS_PER_CORE = 50_000_000
 PIVOTS = 960
 
 
@@ -91,14 +93,14 @@ def _add_up(*parts: DataFrame) -> DataFrame:
 
 
 def _search_by_joins(arcs: DataFrame, sources: DataFrame, vertices: DataFrame, directed: bool) -> list[DataFrame]:
-    """Search from a bounded number of sources at a time, so that no table outgrows a small multiple of the graph."""
-    arcs = materialize(arcs.join(vertices.selectExpr("id AS src"), "src", "left_semi"))
+    """Search in waves of as many sources as the cluster has room for, so that more cores mean fewer waves."""
+    arcs, arc_count = materialize_counted(arcs.join(vertices.selectExpr("id AS src"), "src", "left_semi"))
     starts = numbered(sources.join(vertices.select("id", "component"), "id"), "slot", ["id"], ["tag", "component"])
     starts = starts.selectExpr("tag", "slot div 64 AS word", "id", "shiftleft(1L, int(slot % 64)) AS bits")
     starts, size = materialize_measured(starts, words=F.max("word") + 1)
-    totals = []
-    for first in range(0, size["words"] or 0, WORDS_PER_WAVE):
-        wave = frontiers.search(arcs, starts.where(F.col("word").between(first, first + WORDS_PER_WAVE - 1)), directed)
+    totals, words = [], max(WORDS_PER_WAVE, core_count(arcs.sparkSession) * WAVE_ROWS_PER_CORE // max(arc_count, 1))
+    for first in range(0, size["words"] or 0, words):
+        wave = frontiers.search(arcs, starts.where(F.col("word").between(first, first + words - 1)), directed)
         arrivals = combined(wave).withColumn("sources", F.bit_count("bits").cast("bigint"))
         arrivals = arrivals.selectExpr("tag", "id", "sources", "sources * distance AS distance_sum")
         previous, totals = totals, [materialize(_add_up(arrivals, *totals))]

@@ -8,8 +8,6 @@ from pyspark.sql import functions as F
 from insightmill.operators.joins import lookup
 from insightmill.storage.scratch import materialize
 
-NEIGHBOURS_PER_PIECE = 100_000
-
 
 @dataclass(frozen=True)
 class Graph:
@@ -106,21 +104,26 @@ def neighbour_list() -> Column:
     return F.sort_array(F.collect_list(F.nullif("dst", "src"))).alias("neighbours")
 
 
-def adjacency_pieces(pairs: DataFrame, *by: str, piece_size: int = NEIGHBOURS_PER_PIECE) -> DataFrame:
-    """``id`` and sorted ``neighbours``; a hub is salted into several rows of about ``piece_size`` neighbours."""
-    hubs = pairs.groupBy(*by, "src").agg(F.ceil(F.count("*") / piece_size).alias("pieces")).where("pieces > 1")
+def adjacency_lists(pairs: DataFrame, piece_size: int | None = None) -> DataFrame:
+    """``id`` and sorted ``neighbours``, one row per vertex.
+
+    For hubs too large for one row, a ``piece_size`` asks for several rows of about that many neighbours each.
+    """
+    if piece_size is None:
+        return pairs.groupBy(F.col("src").alias("id")).agg(neighbour_list())
+    hubs = pairs.groupBy("src").agg(F.ceil(F.count("*") / piece_size).alias("pieces")).where("pieces > 1")
     return (
-        lookup(pairs, hubs, [*by, "src"], "left")
-        .groupBy(*by, F.col("src").alias("id"), F.pmod(F.xxhash64("dst"), "pieces").alias("piece"))
+        lookup(pairs, hubs, "src", "left")
+        .groupBy(F.col("src").alias("id"), F.pmod(F.xxhash64("dst"), "pieces").alias("piece"))
         .agg(neighbour_list())
         .drop("piece")
     )
 
 
-def joined_pieces(pieces: DataFrame, *by: str) -> DataFrame:
-    """One row per ``id`` with all its ``neighbours``, once each and sorted, for results that promise whole lists."""
+def joined_pieces(pieces: DataFrame) -> DataFrame:
+    """One row per ``id`` with all its ``neighbours``, once each and sorted."""
     neighbours = F.sort_array(F.array_distinct(F.array_compact(F.flatten(F.collect_list("neighbours")))))
-    return pieces.groupBy(*by, "id").agg(neighbours.alias("neighbours"))
+    return pieces.groupBy("id").agg(neighbours.alias("neighbours"))
 
 
 def with_end_values(edges: DataFrame, vertices: DataFrame, *names: str, how: str = "inner") -> DataFrame:
@@ -133,8 +136,9 @@ def with_end_values(edges: DataFrame, vertices: DataFrame, *names: str, how: str
 
 def subgraph(graph: Graph, vertices: DataFrame) -> Graph:
     """The graph induced by those ``id`` values of ``vertices`` that it has."""
-    kept = graph.degrees.join(vertices, "id", "left_semi").select("id")
-    return Graph(with_end_values(graph.arcs, kept).unionByName(loops(kept)))
+    chosen = vertices.select("id").distinct().withColumn("chosen", F.lit(True))
+    ends = with_end_values(graph.pairs, materialize(chosen), "chosen", how="left").where("src_chosen")
+    return Graph(ends.selectExpr("src", "if(dst_chosen, dst, src) AS dst").distinct())
 
 
 def has_edge(graph: Graph, candidates: DataFrame) -> DataFrame:
@@ -143,6 +147,12 @@ def has_edge(graph: Graph, candidates: DataFrame) -> DataFrame:
     return known.fillna(False, ["has_edge"])
 
 
+def describe_pairs(graph: Graph, candidates: DataFrame) -> DataFrame:
+    """``has_edge`` with the ``src_degree`` and ``dst_degree``, which are 0 for ids that are not vertices."""
+    described = with_end_values(has_edge(graph, candidates), materialize(graph.degrees), "degree", how="left")
+    return described.fillna(0, ["src_degree", "dst_degree"])
+
+
 def group_subgraphs(graph: Graph, groups: DataFrame, name: str) -> DataFrame:
     """Per vertex of ``groups`` (``id``, ``name``): its ``neighbours`` in its group and how many it has ``outside``."""
     ends = with_end_values(graph.pairs, groups, name, how="left").where(f"src_{name} IS NOT NULL")

@@ -19,10 +19,11 @@ from insightmill.operators.graph.random_graphs import RandomGraph, degree_histog
 from insightmill.operators.graph.removal import removal_damage
 from insightmill.operators.graph.structure import degree_distribution, simple_graph
 from insightmill.operators.graph.walks import WalkSampler
+from insightmill.operators.joins import lookup
 from insightmill.session import side_by_side
-from insightmill.sources.graphs import read_adjacency_lines, read_edges, write_adjacency_lines
+from insightmill.sources.graphs import read_adjacency_lines, read_contacts, read_edges, write_adjacency_lines
 from insightmill.sources.members import read_members
-from insightmill.storage.files import base_name
+from insightmill.storage.files import base_name, literal
 from insightmill.storage.runs import job_run
 from insightmill.storage.scratch import materialize
 
@@ -49,6 +50,10 @@ def graph_simple_edges(
     return structure.listing_counts(read_edges(spark, data, edge_format, id_type))
 
 
+def _with_degree(lists: DataFrame) -> DataFrame:
+    return lists.withColumn("degree", F.size("neighbours").cast("bigint"))
+
+
 def graph_adjacency_lists(
     spark: SparkSession,
     data: str,
@@ -56,13 +61,47 @@ def graph_adjacency_lists(
     *,
     edge_format: str | None = None,
     id_type: str = "bigint",
+    piece_size: int | None = None,
 ) -> DataFrame:
-    """Convert edges or sparse matrix entries to ``adjacency`` files and return each vertex's neighbours from them."""
-    graph = simple_graph(read_edges(spark, data, edge_format, id_type))
+    """Convert edges or sparse matrix entries to ``adjacency`` files and return each vertex's neighbours from them.
+
+    Every vertex gets one line, unless a ``piece_size`` asks for several shorter lines per hub.
+    """
+    graph = simple_graph(read_edges(spark, data, edge_format, id_type), stored=piece_size is not None)
     with job_run(spark, output) as run:
-        write_adjacency_lines(structure.adjacency_pieces(graph.pairs), run.path("adjacency"))
-        lists = structure.joined_pieces(read_adjacency_lines(spark, run.path("adjacency"), graph.id_type))
-        return lists.withColumn("degree", F.size("neighbours").cast("bigint"))
+        write_adjacency_lines(structure.adjacency_lists(graph.pairs, piece_size), run.path("adjacency"))
+        lines = read_adjacency_lines(spark, run.path("adjacency"), graph.id_type)
+        return _with_degree(lines if piece_size is None else structure.joined_pieces(lines))
+
+
+def graph_induced_subgraph(spark: SparkSession, data: str, *, vertices: str | None = None) -> DataFrame:
+    """Cut out the subgraph among some vertices: each of them with its neighbours that are also among them.
+
+    ``vertices`` is a Parquet table with a column ``id``; by default they are the members who have the first trait.
+    """
+    if vertices:
+        chosen = spark.read.parquet(literal(vertices))
+    else:
+        chosen = read_members(spark, data).where(F.get("traits", 0) == 1).selectExpr("member_id AS id")
+    induced = structure.subgraph(simple_graph(read_edges(spark, data), stored=False), chosen)
+    return _with_degree(structure.adjacency_lists(induced.pairs))
+
+
+def graph_edge_lookup(spark: SparkSession, data: str, *, pairs: str | None = None) -> DataFrame:
+    """Tell for pairs of ids whether they are neighbours, and how many neighbours each of the two has.
+
+    ``pairs`` is a Parquet table with ``id`` and ``other_id``; by default every member who has a district is paired
+    with that district's first member.
+    """
+    if pairs:
+        asked = spark.read.parquet(literal(pairs))
+    else:
+        members = read_members(spark, data).where("district_id IS NOT NULL").withColumnRenamed("member_id", "id")
+        asked = lookup(members, members.groupBy("district_id").agg(F.min("id").alias("other_id")), "district_id")
+    graph = simple_graph(read_edges(spark, data))
+    return structure.describe_pairs(graph, asked.selectExpr("id AS src", "other_id AS dst")).selectExpr(
+        "src AS id", "dst AS other_id", "has_edge", "src_degree AS degree", "dst_degree AS other_degree"
+    )
 
 
 def graph_district_subgraphs(spark: SparkSession, data: str) -> DataFrame:
@@ -186,6 +225,23 @@ def graph_closeness(
         return scores
 
 
+def graph_named_vertices(
+    spark: SparkSession, data: str, output: str | None = None, *, edge_list: str | None = None
+) -> DataFrame:
+    """Find the brokers who alone hold a network of named people together, and everybody's exact closeness.
+
+    The contacts are those of the data folder, or those of the CSV file ``edge_list``. Writes
+    ``articulation_points.csv`` and, most central first, ``closeness.csv``.
+    """
+    graph = simple_graph(read_contacts(spark, data, edge_list))
+    flags, scores = side_by_side(spark, partial(articulation_points, graph), partial(distances.closeness, graph))
+    people = materialize(flags.join(scores, "id").withColumnRenamed("id", "name"))
+    with job_run(spark, output) as run:
+        run.write_csv("articulation_points.csv", people.where("articulation = 1").select("name").orderBy("name"))
+        run.write_csv("closeness.csv", people.select("name", "closeness").orderBy(F.desc("closeness"), "name"))
+        return people
+
+
 def graph_closeness_approx(
     spark: SparkSession,
     data: str,

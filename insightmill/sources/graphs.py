@@ -1,8 +1,11 @@
 """Edge lists and adjacency files.
 
-Raw form in a data folder: ``friend_edges.csv`` (format ``commas``) or ``friend_edges.txt`` (format ``spaces``).
+Raw form in a data folder: ``friend_edges.csv`` (format ``commas``) or ``friend_edges.txt`` (format ``spaces``), and
+``contact_edges.csv`` with two names per line and no header.
 """
 
+from functools import partial
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -12,6 +15,7 @@ from insightmill.sources.tables import stored_or_raw
 from insightmill.storage import files
 
 EDGES = "src bigint, dst bigint"
+CONTACTS = "src_name string, dst_name string"
 EDGE_FORMATS = ("commas", "spaces", "spaces-header", "matrix", "adjacency")
 
 
@@ -61,6 +65,19 @@ def read_edges(spark: SparkSession, data: str, edge_format: str | None = None, i
     return stored_or_raw(spark, data, "friend_edges", EDGES, raw)
 
 
+def read_contacts(spark: SparkSession, data: str, path: str | None = None) -> DataFrame:
+    """``src`` and ``dst`` of the contacts of a data folder, or of the CSV file ``path``; an empty name is null.
+
+    Names are taken exactly as written, with their case and white space. Those with commas or quotes must be quoted.
+    """
+    if path:
+        names = read_csv(spark, path, CONTACTS)
+    else:
+        raw = partial(read_csv, spark, f"{data}/contact_edges.csv", CONTACTS)
+        names = stored_or_raw(spark, data, "contact_edges", CONTACTS, raw)
+    return names.selectExpr("nullif(src_name, '') AS src", "nullif(dst_name, '') AS dst")
+
+
 def write_adjacency_lines(lines: DataFrame, path: str) -> None:
     """Write rows of ``id`` and ``neighbours`` as space-separated text."""
     ids = F.array_prepend("neighbours", F.col("id")).cast("array<string>")

@@ -13,12 +13,10 @@ from insightmill.operators.ordering import numbered, running_totals
 from insightmill.sources.lines import in_file_order, numbered_lines, read_csv
 from insightmill.sources.tables import stored_or_raw
 from insightmill.storage.files import literal
-from insightmill.storage.scratch import materialize, materialize_measured
+from insightmill.storage.scratch import materialize
 
 MEMBERS = "member_id bigint, district_id bigint, traits array<double>"
 
-IDS_PER_LINE = 1_000_000
-
 
 def read_members(spark: SparkSession, data: str) -> DataFrame:
     """The members with their district and traits."""
@@ -39,21 +37,18 @@ def read_members(spark: SparkSession, data: str) -> DataFrame:
     return stored_or_raw(spark, data, "member_traits", MEMBERS, raw, "member_id")
 
 
-def write_communities(membership: DataFrame, path: str, ids_per_line: int = IDS_PER_LINE) -> None:
+def write_communities(membership: DataFrame, path: str, ids_per_line: int | None = None) -> None:
     """Write ``member_id`` and ``community`` as one line of rising, comma-separated ids per community.
 
-    Lines are ordered by their first id, through all files. So that no task has to hold a huge community, one with
-    more than ``ids_per_line`` members carries on in further lines, each starting with a comma.
+    Lines are ordered by their first id, through all files. For communities too large for one line, ``ids_per_line``
+    asks for a form in which a community carries on in further lines, each starting with a comma.
     """
-    heads = membership.groupBy("community").agg(F.min("member_id").alias("first_id"), F.count("*").alias("size"))
-    heads, sizes = materialize_measured(heads, largest=F.max("size"))
-    members = membership.join(heads, "community").select("member_id", "first_id")
-    if (sizes["largest"] or 0) > ids_per_line:
-        members = numbered(members, "place", ["member_id"], within=["first_id"])
-    else:
-        members = members.withColumn("place", F.lit(0))
+    heads = membership.groupBy("community").agg(F.min("member_id").alias("first_id"))
+    members, part = lookup(membership, heads, "community").select("member_id", "first_id"), F.lit(0)
+    if ids_per_line:
+        members, part = numbered(members, "place", ["member_id"], ["first_id"]), F.expr(f"place div {ids_per_line}")
     ids = F.array_join(F.sort_array(F.collect_list("member_id")).cast("array<string>"), ",")
-    lines = members.groupBy("first_id", F.expr(f"place div {ids_per_line}").alias("part")).agg(ids.alias("ids"))
+    lines = members.withColumn("part", part).groupBy("first_id", "part").agg(ids.alias("ids"))
     text = F.when(F.col("part") > 0, F.concat(F.lit(","), "ids")).otherwise(F.col("ids"))
     lines.orderBy("first_id", "part").select(text).write.text(path)
 

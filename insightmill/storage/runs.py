@@ -51,7 +51,8 @@ class Run:
 
     def write_csv(self, name: str, rows: DataFrame, separator: str = ",", header: bool = True) -> None:
         """Write delimited files; the order of sorted rows carries over to the files, taken by name."""
-        rows.write.csv(self.path(name), sep=separator, header=header)
+        untrimmed = {"ignoreLeadingWhiteSpace": False, "ignoreTrailingWhiteSpace": False}
+        rows.write.csv(self.path(name), sep=separator, header=header, escape='"', **untrimmed)
 
     def read_table(self, name: str) -> DataFrame:
         """Read a Parquet table of this run."""

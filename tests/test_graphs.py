@@ -1,5 +1,6 @@
 """Network jobs against brute force, by both the in-task and the join-based methods."""
 
+import csv
 import itertools
 import math
 import random
@@ -14,7 +15,7 @@ from insightmill.operators.graph.random_graphs import edges_by_count, edges_by_p
 from insightmill.operators.graph.structure import simple_graph
 from insightmill.operators.graph.walks import WalkSampler
 from insightmill.plans import graphs
-from insightmill.sources.graphs import EDGES
+from insightmill.sources.graphs import EDGES, read_contacts
 from insightmill.storage.runs import current_run
 from tests.brute_force import hops, neighbours, piece_sizes
 from tests.support import assert_same_rows, stored, tuples, write_files, write_tables, written_lines
@@ -101,6 +102,7 @@ def test_closeness_of_a_component_with_more_sources_than_one_task_takes(spark):
 
 def test_closeness_of_components_too_large_for_a_task(spark, monkeypatch):
     monkeypatch.setattr(distances, "WORDS_PER_WAVE", 2)
+    monkeypatch.setattr(distances, "WAVE_ROWS_PER_CORE", 0)
     edges = sparse_edges(range(150), 900, 2) + sparse_edges(range(200, 220), 60, 3) + [(300, 301), (302, 302)]
     assert_same_rows(distances.closeness(graph_of(spark, edges), arcs_per_task=10), expected_closeness(edges))
 
@@ -163,8 +165,15 @@ def test_walks_by_joins_equal_walks_by_broadcast_whatever_the_row_order(spark, a
     assert_same_rows(by_joins.walks([1], as_text=True), by_broadcast.walks([1], as_text=True))
 
 
-def test_a_hubs_adjacency_is_cut_into_pieces(spark):
-    pieces = structure.adjacency_pieces(graph_of(spark, [(0, leaf) for leaf in range(1, 501)]).pairs, piece_size=50)
+def test_a_hub_of_any_size_gets_one_line(spark, tmp_path):
+    data = write_tables(tmp_path / "in", friend_edges=[(0, leaf) for leaf in range(1, 100_002)])
+    graphs.graph_adjacency_lists(spark, data, f"{tmp_path}/out")
+    lines = written_lines(current_run(spark, f"{tmp_path}/out").path("adjacency"))
+    assert len(lines) == 100_002 and " ".join(map(str, range(100_002))) in lines
+
+
+def test_a_hubs_adjacency_is_cut_into_pieces_on_request(spark):
+    pieces = structure.adjacency_lists(graph_of(spark, [(0, leaf) for leaf in range(1, 501)]).pairs, piece_size=50)
     assert max(len(listed) for _, listed in tuples(pieces)) < 100
     assert dict(tuples(structure.joined_pieces(pieces)))[0] == list(range(1, 501))
 
@@ -177,6 +186,50 @@ def test_subgraph_and_edge_lookup(spark):
     assert_same_rows(answers, [(2, 1, True), (1, 3, False), (4, 4, False)])
 
 
+def test_the_subgraph_of_a_trait_and_the_links_to_each_districts_first_member(spark, any_data):
+    graph, members = neighbours(stored(any_data, "friend_edges")), stored(any_data, "member_traits")
+    chosen = {member for member, _, traits in members if traits and traits[0] == 1}
+    lists = [(vertex, sorted(graph[vertex] & chosen), len(graph[vertex] & chosen)) for vertex in chosen & graph.keys()]
+    assert_same_rows(graphs.graph_induced_subgraph(spark, any_data), lists)
+    first = {district: member for member, district, _ in sorted(members, reverse=True)}
+    pairs = [(member, first[district]) for member, district, _ in members if district is not None]
+    answers = [(a, b, b in graph.get(a, ()), len(graph.get(a, ())), len(graph.get(b, ()))) for a, b in pairs]
+    assert_same_rows(graphs.graph_edge_lookup(spark, any_data), answers)
+
+
+def test_vertices_and_pairs_can_be_given_as_tables(spark, tmp_path):
+    data, asked = write_tables(tmp_path, friend_edges=[(1, 2), (3, 2), (3, 3)]), f"{tmp_path}/asked"
+    spark.createDataFrame([(2, 1), (2, 3), (3, 3), (9, 1)], "id bigint, other_id bigint").write.parquet(asked)
+    assert_same_rows(graphs.graph_induced_subgraph(spark, data, vertices=asked), [(2, [3], 1), (3, [2], 1)])
+    answers = [(2, 1, True, 2, 1), (2, 3, True, 2, 1), (3, 3, False, 1, 1), (9, 1, False, 0, 1)]
+    assert_same_rows(graphs.graph_edge_lookup(spark, data, pairs=asked), answers)
+
+
+def test_named_vertices_are_compared_and_written_exactly(spark, tmp_path):
+    # Made-up people: a chain of four whose names differ only in small ways, one loner and two broken lines.
+    lines = 'Ann, Ann\n Ann,"Bo, ""B"""\n"Bo, ""B""",007\n007,"Bo, ""B"""\n7,7\n,Cy\n"",Cy\n'
+    folder = write_files(tmp_path / "in", {"contacts.csv": lines})
+    people = graphs.graph_named_vertices(spark, folder, f"{tmp_path}/out", edge_list=f"{folder}/contacts.csv")
+    ends, brokers = [(name, 0, 3, 6, 1 / 6) for name in ("Ann", "007")], [" Ann", 'Bo, "B"']
+    assert_same_rows(people, [*ends, *((name, 1, 3, 4, 0.25) for name in brokers), ("7", 0, 0, 0, None)])
+    run = current_run(spark, f"{tmp_path}/out")
+    for name, expected in (("articulation_points.csv", brokers), ("closeness.csv", [*brokers, "007", "Ann", "7"])):
+        assert [row[0] for row in csv.reader(written_lines(run.path(name))) if row[0] != "name"] == expected
+    graph = simple_graph(read_contacts(spark, folder, f"{folder}/contacts.csv"))
+    by_joins = articulation_points(graph, arcs_per_task=2)
+    assert sorted(name for name, flag in tuples(by_joins) if flag) == brokers
+
+
+def test_named_vertices_of_the_sample(spark, sample):
+    graph = neighbours((src or None, dst or None) for _, src, dst in stored(sample, "contact_edges"))
+    expected = []
+    for name, others in graph.items():
+        reached, is_broker = hops(graph, name), len(piece_sizes(graph, others, name)) > 1
+        total = sum(reached.values())
+        expected.append((name, int(is_broker), len(reached) - 1, total, 1 / total if total else None))
+    assert_same_rows(graphs.graph_named_vertices(spark, sample), expected)
+
+
 def test_random_graphs_and_their_degree_study(spark, awkward, tmp_path):
     observed = [len(others) for others in neighbours(stored(awkward, "friend_edges")).values() if others]
     matched = (len(observed), sum(observed) // 2)
