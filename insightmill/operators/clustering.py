@@ -2,7 +2,9 @@
 
 For a small k the centres are sent to every task and refined over all points (Lloyd's method). When there is a cluster
 for every few dozen points that would be quadratic, and the centres too many to send. Then the points are sorted so
-that similar ones lie together, cut into cells of bounded size, and each cell finds its share of the clusters.
+that similar ones lie together, cut into cells of bounded size, and each cell starts its share of the clusters. Lloyd's
+passes then run with the centres as a table: they are grouped into regions of similar ones, anew for every pass, and a
+point weighs all centres in the region of its own, until an exact search confirms that the points have settled.
 """
 
 import math
@@ -10,21 +12,25 @@ from collections.abc import Callable, Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from insightmill.functions.matrices import sum_rows_by, to_lists, to_matrix, unit_rows
 from insightmill.functions.numbers import seeded_hash
-from insightmill.functions.vectors import vector_sum
-from insightmill.operators.joins import lookup, map_blocks
+from insightmill.functions.vectors import unit, vector_sum
+from insightmill.operators.joins import detached, lookup, map_blocks
+from insightmill.operators.matching import Tiling, top_matches
 from insightmill.operators.neighbours import with_locality_codes
 from insightmill.operators.ordering import numbered
 from insightmill.session import task_count
-from insightmill.storage.scratch import materialize_counted
+from insightmill.storage.scratch import materialize, materialize_counted, materialize_measured, release
 
 FEW_CENTRES = 100
 MAX_SHARED_CENTRES = 20_000
 POINTS_PER_CELL = 8192
+CENTRES_PER_REGION = 8192
+POINTS_PER_TASK = 100_000
+AUDIT_POINTS = 2000
 WARM_START_POINTS = 2048
 MAX_PASSES = 100
 SETTLED_SHARE = 0.02
@@ -99,21 +105,83 @@ def _with_shared_centres(directions: DataFrame, width: int, k: int, seed: int) -
     return directions.mapInArrow(assign, "vector array<float>, cluster bigint")
 
 
-def _in_cells(directions: DataFrame, size: int, k: int, seed: int) -> DataFrame:
+def _started_in_cells(directions: DataFrame, size: int, k: int, seed: int) -> DataFrame:
+    """A first ``cluster`` for every direction. A cluster larger than a cell starts as a stretch of the order."""
+
     def cluster_cell(cell: pa.Table) -> pa.Table:
         cell = cell.sort_by("place")
         own_clusters = np.unique(cell["cluster"])
         centres = _cluster_in_memory(cell, len(own_clusters), seed)
-        return pa.table({"vector": cell["vector"], "cluster": own_clusters[_nearest(_points(cell), centres)]})
+        clusters = own_clusters[_nearest(_points(cell), centres)]
+        return cell.select(["vector", "weight"]).append_column("cluster", [clusters])
 
     placed = numbered(with_locality_codes(directions, [0], seed), "place", ["code", "vector"])
     evenly_cut = placed.withColumn("cluster", F.expr(f"cast(place AS decimal(19,0)) * {k} div {size}"))
     cells = math.ceil(size / POINTS_PER_CELL)
     if cells >= k:
-        return evenly_cut.select("vector", "cluster")
+        return evenly_cut.select("vector", "weight", "cluster")
     blocks = evenly_cut.withColumn("block", F.expr(f"int(cast(cluster AS decimal(19,0)) * {cells} div {k})"))
     tasks = task_count(directions.sparkSession, cells, 32)
-    return map_blocks(blocks, tasks, cluster_cell, "vector array<float>, cluster bigint")
+    return map_blocks(blocks, tasks, cluster_cell, "vector array<float>, weight bigint, cluster bigint")
+
+
+def _compare_with_centres(members: pa.Table, centres: pa.Table) -> pa.Table:
+    """The members with the ``nearest`` of the centres, their own in a tie, and the ``fit`` with their own."""
+    centres = centres.sort_by("cluster")
+    directions, clusters, own = _points(centres), centres["cluster"].to_numpy(), members["cluster"].to_numpy()
+    points = _points(members) if len(members) else directions[:0]
+    nearest = _nearest(points, directions)
+    best, fit = ((points * directions[rows]).sum(axis=1) for rows in (nearest, np.searchsorted(clusters, own)))
+    judged = members.select(["vector", "weight", "cluster"]).append_column("fit", pa.array(fit))
+    return judged.append_column("nearest", pa.array(np.where(best > fit + 1e-12, clusters[nearest], own)))
+
+
+def _compared_in_regions(members: DataFrame, centres: DataFrame, k: int, order: int, seed: int) -> DataFrame:
+    """``_compare_with_centres`` for the region of each member's centre; a region with many members is sliced."""
+    region = f"cast(place AS decimal(19,0)) * {math.ceil(k / CENTRES_PER_REGION)} div {k}"
+    regions = materialize(
+        numbered(with_locality_codes(centres, [order], seed), "place", ["code", "cluster"])
+        .withColumn("region", F.expr(region))
+        .withColumn("slices", F.ceil(F.sum("points").over(Window.partitionBy("region")) / POINTS_PER_TASK))
+    )
+    dealt = members.join(regions.select("cluster", "region", "slices"), "cluster")
+    sides = (
+        dealt.withColumn("slice", F.expr("pmod(xxhash64(vector), slices)")),
+        regions.withColumn("slice", F.expr("explode(sequence(0L, slices - 1))")),
+    )
+    left, right = (detached(side).groupBy("region", "slice") for side in sides)
+    schema = "vector array<float>, weight bigint, cluster bigint, fit double, nearest bigint"
+    return left.cogroup(right).applyInArrow(lambda one, other: _compare_with_centres(one, other), schema)
+
+
+def _misplaced_share(judged: DataFrame, centres: DataFrame, width: int, k: int, seed: int) -> float:
+    """The share of a random audit set, by weight, that any of all the centres fits better than its own."""
+    audit = judged.withColumn("id", seeded_hash(seed, "vector")).orderBy("id").limit(AUDIT_POINTS)
+    audit = materialize(audit.selectExpr("0 AS kind", "id", "vector", "1 AS k", "weight", "fit"))
+    items = centres.select(F.lit(0).alias("kind"), F.col("cluster").alias("item"), unit("vector").alias("vector"))
+    best = top_matches(audit, items.dropna(), Tiling.of(judged.sparkSession, AUDIT_POINTS, k, width))
+    return audit.join(best, "id").selectExpr("sum(if(score > fit + 1e-6, weight, 0)) / sum(weight)").first()[0]
+
+
+def _with_centre_table(members: DataFrame, width: int, k: int, seed: int) -> DataFrame:
+    """Lloyd's passes from a first assignment. A cluster that all its members would leave keeps the best-fitting one."""
+    moving = F.expr("sum(if(nearest != cluster, weight, 0)) / sum(weight)")
+    for order in range(1, MAX_PASSES + 1):
+        weighted = members.withColumn("vector", F.expr("transform(vector, entry -> double(entry) * weight)"))
+        sums = vector_sum("vector", width).alias("vector"), F.count("*").alias("points")
+        centres = materialize(weighted.groupBy("cluster").agg(*sums))
+        judged, figures = materialize_measured(_compared_in_regions(members, centres, k, order, seed), moving=moving)
+        if figures["moving"] <= SETTLED_SHARE:
+            if k <= CENTRES_PER_REGION or _misplaced_share(judged, centres, width, k, seed + order) <= SETTLED_SHARE:
+                break
+        stays = F.max_by("vector", F.struct("fit", "vector")).alias("stays")
+        deserted = judged.groupBy("cluster").agg(stays, F.expr("bool_and(nearest != cluster) AS gone")).where("gone")
+        moved = lookup(judged, deserted, "cluster", "left").selectExpr(
+            "vector", "weight", "if(vector = stays, cluster, nearest) AS cluster"
+        )
+        previous, members = members, materialize(moved)
+        release(previous, centres, judged)
+    return members
 
 
 def cosine_kmeans(points: DataFrame, width: int, k: int, seed: int = 0) -> DataFrame:
@@ -133,5 +201,5 @@ def cosine_kmeans(points: DataFrame, width: int, k: int, seed: int = 0) -> DataF
     elif k <= FEW_CENTRES or k <= min(MAX_SHARED_CENTRES, 8 * size / POINTS_PER_CELL):
         clusters = _with_shared_centres(directions, width, k, seed)
     else:
-        clusters = _in_cells(directions, size, k, seed)
+        clusters = _with_centre_table(materialize(_started_in_cells(directions, size, k, seed)), width, k, seed)
     return lookup(keyed, clusters.selectExpr("vector AS direction", "cluster"), "direction").drop("direction")

@@ -4,6 +4,7 @@ Vectors are sorted by the sides of random hyperplanes that they lie on, which pu
 compared only within short runs of that order. Each further order catches neighbours that earlier ones separated.
 """
 
+import itertools
 import math
 from collections.abc import Iterator, Sequence
 
@@ -18,12 +19,12 @@ from insightmill.operators.joins import map_blocks
 from insightmill.operators.matching import Tiling, best_scores, top_matches
 from insightmill.operators.ordering import numbered, top_per_group
 from insightmill.session import task_count
-from insightmill.storage.scratch import materialize
+from insightmill.storage.scratch import materialize, release
 
 RUN_LENGTH = 2048
-RUNS_PER_TASK = 128
+POINTS_PER_TASK = 250_000
 ORDERS_PER_PASS = 4
-MAX_ORDERS = 64
+MAX_RUN_LENGTH = 65_536
 AUDIT_SIZE = 500
 _CODE_BITS = 62
 
@@ -54,7 +55,7 @@ def _neighbours_in_runs(points: DataFrame, size: int, k: int, orders: range, see
     runs = math.ceil(size / run_length)
     placed = numbered(with_locality_codes(points, orders, seed), "place", ["order", "code", "id"])
     block = f"int(cast(place AS decimal(19,0)) * {runs} div {size}) AS block"
-    tasks = task_count(points.sparkSession, runs * len(orders), RUNS_PER_TASK)
+    tasks = task_count(points.sparkSession, size * len(orders), POINTS_PER_TASK)
     return map_blocks(placed.selectExpr("id", "vector", block), tasks, search, "id bigint, item bigint, score double")
 
 
@@ -66,38 +67,37 @@ def _exact_neighbours(probes: DataFrame, points: DataFrame, tiling: Tiling, k: i
 
 
 def _distinct_neighbours(
-    points: DataFrame, width: int, k: int, min_recall: float | None, seed: int, run_length: int
+    points: DataFrame, width: int, k: int, min_recall: float, seed: int, run_length: int
 ) -> DataFrame:
     """``id``, ``item`` and ``score`` of ``k`` neighbours each, among vectors that all differ."""
     spark, size = points.sparkSession, points.count()
-    if size > run_length:
-        floors, best = None, None
-        if min_recall:
-            audit = points.orderBy(seeded_hash(seed, "id")).limit(AUDIT_SIZE)
-            truth = _exact_neighbours(audit, points, Tiling.of(spark, AUDIT_SIZE, size, width), k)
-            floors = materialize(truth.groupBy("id").agg((F.min("score") - 1e-9).alias("floor")))
-        for first in range(0, MAX_ORDERS, ORDERS_PER_PASS):
-            found = _neighbours_in_runs(points, size, k, range(first, first + ORDERS_PER_PASS), seed, run_length)
-            known = found if best is None else found.unionByName(best)
-            scores = known.repartition("id").groupBy("id", "item").agg(F.max("score").alias("score"))
-            best = materialize(top_per_group(scores, k, [F.round("score", 12).desc(), "item"], ["id"]).drop("place"))
-            if (
-                floors is None
-                or best.join(floors, "id").selectExpr("avg(int(score >= floor))").first()[0] >= min_recall
-            ):
-                return best
-    return _exact_neighbours(points, points, Tiling.of(spark, size, size, width), k)
+    if size <= run_length:
+        return _neighbours_in_runs(points, max(size, 1), k, range(1), seed, run_length)
+    audit = points.orderBy(seeded_hash(seed, "id")).limit(AUDIT_SIZE)
+    truth = _exact_neighbours(audit, points, Tiling.of(spark, AUDIT_SIZE, size, width), k)
+    floors, best = materialize(truth.groupBy("id").agg((F.min("score") - 1e-9).alias("floor"))), None
+    for first in itertools.count(0, ORDERS_PER_PASS):
+        found = _neighbours_in_runs(points, size, k, range(first, first + ORDERS_PER_PASS), seed, run_length)
+        known = found if best is None else found.unionByName(best)
+        scores = known.repartition("id").groupBy("id", "item").agg(F.max("score").alias("score"))
+        ranked = top_per_group(scores, k, [F.round("score", 12).desc(), "item"], ["id"])
+        previous, best = best, materialize(ranked.drop("place"))
+        release(previous)
+        if best.join(floors, "id").selectExpr("avg(int(score >= floor))").first()[0] >= min_recall:
+            return best
+        run_length = max(min(2 * run_length, MAX_RUN_LENGTH), run_length)
 
 
 def nearest_neighbours(
-    points: DataFrame, width: int, k: int, min_recall: float | None = 0.96, seed: int = 0, run_length: int = RUN_LENGTH
+    points: DataFrame, width: int, k: int, min_recall: float = 0.96, seed: int = 0, run_length: int = RUN_LENGTH
 ) -> DataFrame:
     """``id``, ``place``, ``neighbour`` and exact ``similarity`` of ``k`` close others per ``id`` and unit ``vector``.
 
-    Equal vectors are searched once, however many there are. Orders are added until the share of true neighbours,
-    measured on a random audit set, reaches ``min_recall``; None settles for the first pass. If the vectors are few, or
-    the orders fail to reach that recall, the search is exact.
+    Equal vectors are searched once, however many there are. Orders are added, and their runs lengthened, until the
+    share of true neighbours, measured on a random audit set, reaches ``min_recall``.
     """
+    if not 0 <= min_recall <= 1:
+        raise ValueError("min_recall must lie between 0 and 1")
     firsts = top_per_group(points.withColumn("hash", F.xxhash64("vector")), k + 1, ["id"], ["hash", "vector"])
     groups = materialize(
         firsts.groupBy("hash", "vector").agg(F.min("id").alias("id"), F.collect_list("id").alias("ids"))

@@ -26,7 +26,7 @@ from insightmill.operators.segments.network import (
     move_gains,
     profiles,
 )
-from insightmill.operators.segments.search import find_segments, with_lookalikes
+from insightmill.operators.segments.search import find_segments
 from insightmill.session import side_by_side
 from insightmill.sources.graphs import read_edges
 from insightmill.sources.members import read_communities, read_members, write_communities
@@ -103,13 +103,12 @@ def segment_regrouping(
     """Merge districts into larger groups by a community search on the graph of districts."""
     network = _network(spark, data, trait_count)
     coarse = contracted(network, districts(network))
-    coarse = with_lookalikes(coarse, seed) if alpha < 1 else coarse
     groups = coarse.vertices.join(find_segments(coarse, alpha, seed=seed), "id")
     return groups.selectExpr("id AS district_id", "members", "segment AS group_id")
 
 
-def _segment(run: Run, network: Network, alpha: float, seed: int) -> DataFrame:
-    """Both phases of the search for one alpha, with their output files."""
+def _both_phases(run: Run, network: Network, alpha: float, seed: int) -> DataFrame:
+    """Every member's segment and group for one alpha. Writes the segments' files and the table of their groups."""
     percent = round(alpha * 100)
     found = find_segments(network, alpha, seed=seed)
     segments, figures = materialize_measured(found, **{f"segments_{percent}": F.expr("count_if(id = segment)")})
@@ -119,13 +118,15 @@ def _segment(run: Run, network: Network, alpha: float, seed: int) -> DataFrame:
         lambda: find_segments(contracted(network, segments), alpha, seed=seed),
         lambda: write_communities(segments.toDF("member_id", "community"), run.path(f"communities_{percent}")),
     )
-    run.write_table(f"regrouped_{percent}", groups.toDF("segment_id", "group_id"))
-    return segments.select(F.lit(percent), "id", "segment").toDF("alpha_percent", "member_id", "segment_id")
+    groups = run.write_table(f"regrouped_{percent}", groups.toDF("segment_id", "group_id"))
+    levels = segments.toDF("member_id", "segment_id").join(groups, "segment_id", "left")
+    return levels.select(F.lit(percent).alias("alpha_percent"), "member_id", "segment_id", "group_id")
 
 
-def _segment_all(run: Run, network: Network, alphas: Sequence[float], seed: int) -> list[DataFrame]:
-    network = with_lookalikes(network, seed) if min(alphas, default=1) < 1 else network
-    return side_by_side(run.spark, *(partial(_segment, run, network, alpha, seed) for alpha in alphas))
+def _checked_alphas(alphas: Sequence[float]) -> list[float]:
+    if not alphas or not all(0 <= alpha <= 1 for alpha in alphas):
+        raise ValueError("give at least one alpha, each between 0 and 1")
+    return sorted(set(alphas))
 
 
 def market_segments(
@@ -142,29 +143,55 @@ def market_segments(
     Per alpha, in percent, writes the community files ``communities_N`` and the table ``regrouped_N``, which merges the
     segments once more. Sets aside ``edges_to_unknown_members`` and ``unusable_traits``.
     """
-    if not alphas or not all(0 <= alpha <= 1 for alpha in alphas):
-        raise ValueError("give at least one alpha, each between 0 and 1")
-    network = _network(spark, data, trait_count)
+    alphas, network = _checked_alphas(alphas), _network(spark, data, trait_count)
     known = network.vertices.selectExpr("id", "true AS known")
     ends = with_end_values(read_edges(spark, data), known, "known", how="left")
     strays = ends.where("src_known IS NULL OR dst_known IS NULL").select("src", "dst")
     with job_run(spark, output) as run:
-        # The search by links alone does not have to wait for the look-alikes that the others share.
-        blended, plain, *_ = side_by_side(
+        *levels, _, _ = side_by_side(
             spark,
-            partial(_segment_all, run, network, sorted(set(alphas) - {1}), seed),
-            partial(_segment_all, run, network, sorted(set(alphas) & {1}), seed),
+            *(partial(_both_phases, run, network, alpha, seed) for alpha in alphas),
             lambda: run.set_aside("edges_to_unknown_members", strays),
             lambda: run.set_aside("unusable_traits", network.vertices.where("traits IS NULL").select("id")),
         )
-        return reduce(DataFrame.unionByName, blended + plain)
+        return reduce(DataFrame.unionByName, levels).drop("group_id")
 
 
-def segment_membership_files(spark: SparkSession, data: str, output: str | None = None) -> DataFrame:
-    """Write the districts as the community files ``communities`` and return what a later job reads from them."""
-    members = read_members(spark, data).where("district_id IS NOT NULL")
+def market_segment_hierarchy(
+    spark: SparkSession,
+    data: str,
+    output: str | None = None,
+    *,
+    alphas: Sequence[float] = ALPHAS,
+    seed: int = 0,
+    trait_count: int = TRAIT_COUNT,
+) -> DataFrame:
+    """Give every member a fine segment, and the coarser group that the same search finds among the segments.
+
+    Per alpha, in percent, writes the members of each as the community files ``communities_N`` and ``groups_N``.
+    """
+    alphas, network = _checked_alphas(alphas), _network(spark, data, trait_count)
     with job_run(spark, output) as run:
-        write_communities(members.selectExpr("member_id", "district_id AS community"), run.path("communities"))
+
+        def hierarchy(alpha: float) -> DataFrame:
+            levels = materialize(_both_phases(run, network, alpha, seed))
+            groups = levels.selectExpr("member_id", "group_id AS community")
+            write_communities(groups, run.path(f"groups_{round(alpha * 100)}"))
+            return levels
+
+        return reduce(DataFrame.unionByName, side_by_side(spark, *(partial(hierarchy, alpha) for alpha in alphas)))
+
+
+def segment_membership_files(
+    spark: SparkSession, data: str, output: str | None = None, *, ids_per_line: int | None = None
+) -> DataFrame:
+    """Write the districts as the community files ``communities`` and return what a later job reads from them.
+
+    Every district gets one line, unless ``ids_per_line`` asks for several shorter ones.
+    """
+    members = read_members(spark, data).selectExpr("member_id", "district_id AS community").dropna()
+    with job_run(spark, output) as run:
+        write_communities(members, run.path("communities"), ids_per_line)
         return read_communities(spark, run.path("communities"))
 
 
@@ -175,6 +202,22 @@ def segment_reach_by_step(spark: SparkSession, data: str, *, steps: int = spread
     return series.withColumn("coverage", F.try_divide("reached", F.lit(network.vertices.count())))
 
 
+def _as_files(run: Run, segments: DataFrame) -> str:
+    write_communities(segments.toDF("member_id", "community"), run.path("communities"))
+    return run.path("communities")
+
+
+def _compare_campaigns(run: Run, network: Network, files: str, name: str, steps: int, seed: int) -> DataFrame:
+    """Write the ``coverage`` of the segments in some community files, under ``name``, and of as many trait clusters."""
+    listed = read_communities(run.spark, files).selectExpr("member_id AS id", "community_no AS segment")
+    segments = listed.join(network.vertices, "id", "left_semi").withColumn("method", F.lit(name))
+    if k := segments.select("segment").distinct().count():
+        clusters = cosine_kmeans(_points(network.vertices), network.width, k, seed)
+        segments = segments.unionByName(clusters.selectExpr("id", "cluster AS segment", "'kmeans' AS method"))
+    series = spread.campaign_spread(network.arcs, materialize(segments), [name, "kmeans"], steps, seed=seed)
+    return run.write_table("coverage", series)
+
+
 def segment_spread_comparison(
     spark: SparkSession,
     data: str,
@@ -187,21 +230,13 @@ def segment_spread_comparison(
 ) -> DataFrame:
     """Compare given segments with as many trait clusters by how fast a campaign with one starter in each spreads.
 
-    The segments are those in the ``communities`` files, or else the districts. Writes both series to ``coverage``.
+    The segments are read from the ``communities`` files; without any, the districts are written as such first. Writes
+    both series to ``coverage``.
     """
     network = _network(spark, data, trait_count)
-    if communities:
-        listed = read_communities(spark, communities).selectExpr("member_id AS id", "community_no AS segment")
-        name, given = "community", listed.join(network.vertices, "id", "left_semi")
-    else:
-        name, given = "district", districts(network)
-    segments = given.withColumn("method", F.lit(name))
-    if k := given.select("segment").distinct().count():
-        clusters = cosine_kmeans(_points(network.vertices), trait_count, k, seed)
-        segments = segments.unionByName(clusters.selectExpr("id", "cluster AS segment", "'kmeans' AS method"))
     with job_run(spark, output) as run:
-        series = spread.campaign_spread(network.arcs, materialize(segments), [name, "kmeans"], steps, seed=seed)
-        return run.write_table("coverage", series)
+        files, name = (communities, "community") if communities else (_as_files(run, districts(network)), "district")
+        return _compare_campaigns(run, network, files, name, steps, seed)
 
 
 def segment_campaign_trial(
@@ -215,11 +250,9 @@ def segment_campaign_trial(
 ) -> DataFrame:
     """Find segments for one alpha and test them straight away against trait clusters with a campaign.
 
-    Writes the ``communities`` files, hands them to ``segment_spread_comparison`` and returns its two series.
+    Writes the ``communities`` files and, like ``segment_spread_comparison``, both series to ``coverage``.
     """
     network = _network(spark, data, trait_count)
-    segments = find_segments(with_lookalikes(network, seed) if alpha < 1 else network, alpha, seed=seed)
     with job_run(spark, output) as run:
-        files = run.path("communities")
-        write_communities(segments.toDF("member_id", "community"), files)
-        return segment_spread_comparison(spark, data, communities=files, seed=seed, trait_count=trait_count)
+        files = _as_files(run, find_segments(network, alpha, seed=seed))
+        return _compare_campaigns(run, network, files, "community", spread.STEPS, seed)

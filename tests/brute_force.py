@@ -98,6 +98,27 @@ def segments_one_by_one(weights):
     return segment_of
 
 
+def blended_segments_one_by_one(weights, units, alpha):
+    """The same for the gain that blends links and traits, with every vertex weighing every segment."""
+    ids = sorted(weights)
+    place = {vertex: at for at, vertex in enumerate(ids)}
+    vectors = np.array([units.get(vertex, np.zeros(48)) for vertex in ids])
+    degrees = np.array([sum(weights[vertex].values()) for vertex in ids], float)
+    homes, sizes, sums, degree_sums = np.arange(len(ids)), np.ones(len(ids)), vectors.copy(), degrees.copy()
+    total = max(degrees.sum(), 1)
+    for at in list(range(len(ids))) * 16:
+        friends = weights[ids[at]]
+        links = np.bincount(homes[[place[other] for other in friends]], list(friends.values()), len(ids))
+        gains = alpha * (links - degrees[at] * degree_sums / total) / total
+        gains += (1 - alpha) * (sums @ vectors[at]).round(9) / np.maximum(sizes, 1) ** 2
+        if gains[best := gains.argmax()] > 0:
+            for totals, own in ((sizes, 1), (sums, vectors[at]), (degree_sums, degrees[at])):
+                totals[homes[at]] -= own
+                totals[best] += own
+            homes[at] = best
+    return {vertex: ids[home] for vertex, home in zip(ids, homes)}
+
+
 def unit_traits(members):
     """The usable traits per member, scaled to length 1."""
     arrays = {member: np.array(traits, float) for member, _, traits in members if traits and len(traits) == 48}

@@ -11,13 +11,20 @@ import pytest
 from insightmill.functions.matrices import to_lists, unit_rows
 from insightmill.operators import clustering
 from insightmill.operators.neighbours import nearest_neighbours
-from insightmill.operators.segments.network import member_network
-from insightmill.operators.segments.search import find_segments, with_lookalikes
+from insightmill.operators.segments.network import contracted, districts, member_network
+from insightmill.operators.segments.search import find_segments
 from insightmill.plans import segments
-from insightmill.sources.graphs import EDGES
-from insightmill.sources.members import MEMBERS, read_communities, write_communities
+from insightmill.sources.graphs import EDGES, read_edges
+from insightmill.sources.members import MEMBERS, read_communities, read_members, write_communities
 from insightmill.storage.runs import current_run
-from tests.brute_force import hops, modularity, neighbours, segments_one_by_one, unit_traits
+from tests.brute_force import (
+    blended_segments_one_by_one,
+    hops,
+    modularity,
+    neighbours,
+    segments_one_by_one,
+    unit_traits,
+)
 from tests.support import assert_same_rows, stored, tuples, write_files, write_tables, written_lines
 
 
@@ -41,7 +48,22 @@ def mean_pair_cosine(groups, units):
 
 def assert_good_link_segments(weights, segment_of, share):
     assert all(set(group) <= hops(weights, name).keys() for name, group in groups_of(segment_of).items())
-    assert modularity(weights, segment_of) >= share * modularity(weights, segments_one_by_one(weights))
+    one_by_one = modularity(weights, segments_one_by_one(weights))
+    assert modularity(weights, segment_of) >= one_by_one - (1 - share) * abs(one_by_one)
+
+
+def merges(segment_of):
+    return len(segment_of) - len(set(segment_of.values()))
+
+
+def profile_flags(count):
+    """Made-up traits: six fields with eight unevenly common values each."""
+    odds = 1 / np.arange(1, 9)
+    return np.eye(8)[np.random.default_rng(0).choice(8, (count, 6), p=odds / odds.sum())].reshape(count, 48)
+
+
+def network_of(spark, data):
+    return member_network(read_members(spark, data), read_edges(spark, data))
 
 
 def test_market_segments(spark, sample, tmp_path):
@@ -61,10 +83,48 @@ def test_market_segments(spark, sample, tmp_path):
             assert mean_pair_cosine(groups.values(), units) > 1.2 * mean_pair_cosine([list(units)], units)
 
 
+def test_both_levels_of_the_hierarchy_merge_as_much_as_moving_one_by_one(spark, sample, tmp_path):
+    rows = tuples(segments.market_segment_hierarchy(spark, sample, str(tmp_path)))
+    friends, members = friendships(sample), stored(sample, "member_traits")
+    units, traits = unit_traits(members), {member: np.array(flags) for member, _, flags in members}
+    for percent in (0, 50, 100):
+        segment_of, group_of = ({row[1]: row[at] for row in rows if row[0] == percent} for at in (2, 3))
+        fine, weights = groups_of(segment_of), {segment: Counter() for segment in segment_of.values()}
+        for member, home in segment_of.items():
+            weights[home].update(segment_of[other] for other in friends[member] if segment_of[other] != home)
+        sums = {name: sum(traits[m] for m in group if m in units) for name, group in fine.items()}
+        means = {name: total / np.linalg.norm(total) for name, total in sums.items() if np.any(total)}
+        for found, graph, vectors in ((segment_of, friends, units), ({s: group_of[s] for s in fine}, weights, means)):
+            expected = blended_segments_one_by_one(graph, vectors, percent / 100)
+            assert merges(found) == pytest.approx(merges(expected), rel=0.2, abs=5)
+        coarse = groups_of(group_of)
+        assert all(group_of[one] == group_of[home] == coarse[group_of[home]][0] for one, home in segment_of.items())
+        lines = written_lines(current_run(spark, str(tmp_path)).path(f"groups_{percent}"))
+        assert lines == [",".join(map(str, group)) for group in coarse.values()]
+
+
+@pytest.mark.parametrize("alpha", [0, 0.5, 1])
+def test_a_search_in_several_blocks_comes_close_to_moving_one_by_one(spark, tmp_path, alpha):
+    draw, flags = random.Random(0), profile_flags(2600)
+    edges = [(a, a // 26 * 26 + draw.randrange(26)) for a in range(2600) for _ in range(3)]
+    edges += [(draw.randrange(2600), draw.choice([7, draw.randrange(2600)])) for _ in range(3000)]
+    members = [(member, None, row.tolist()) for member, row in enumerate(flags)]
+    data = write_tables(tmp_path, friend_edges=edges, member_traits=members)
+    friends, units = friendships(data), unit_traits(members)
+    found = dict(tuples(find_segments(network_of(spark, data), alpha, block_size=650)))
+    if alpha == 1:
+        assert_good_link_segments(friends, found, 0.85)
+    else:
+        expected = blended_segments_one_by_one(friends, units, alpha)
+        assert len(np.unique(flags, axis=0)) > 2048 and merges(found) == pytest.approx(merges(expected), rel=0.25)
+        likeness = [mean_pair_cosine(groups_of(one).values(), units) for one in (found, expected)]
+        assert likeness[0] >= 0.95 * likeness[1]
+
+
 def test_segment_search_does_not_depend_on_row_order_or_partitioning(spark, awkward, configure):
     def search(members, edges):
         network = member_network(spark.createDataFrame(members, MEMBERS), spark.createDataFrame(edges, EDGES))
-        return tuples(find_segments(with_lookalikes(network), 0.5, sweeps=4))
+        return tuples(find_segments(network, 0.5, sweeps=3, block_size=len(members) // 3))
 
     members, edges = stored(awkward, "member_traits"), stored(awkward, "friend_edges")
     first = search(members, edges)
@@ -86,7 +146,12 @@ def test_regrouping_of_many_districts(spark, tmp_path, hot_share):
     data = write_tables(tmp_path, friend_edges=edges, member_traits=[(*pair, None) for pair in district_of.items()])
     rows = tuples(segments.segment_regrouping(spark, data))
     assert {row[0]: row[1] for row in rows} == Counter(district_of.values())
-    assert_good_link_segments(weights, {row[0]: row[2] for row in rows}, 0.85)
+    expected = groups_of(segments_one_by_one(weights)).values()
+    assert list(groups_of({row[0]: row[2] for row in rows}).values()) == list(expected)
+    if hot_share:
+        network = network_of(spark, data)
+        in_blocks = find_segments(contracted(network, districts(network)), 1, block_size=40)
+        assert_good_link_segments(weights, dict(tuples(in_blocks)), 0.8)
 
 
 def test_regrouping_by_traits_joins_districts_that_are_alike(spark, tmp_path):
@@ -127,6 +192,18 @@ def test_kmeans_gives_exactly_k_clusters(spark, monkeypatch, k, expected):
     assert all(labels[twin] == labels[3000 + twin] for twin in range(50))
 
 
+@pytest.mark.parametrize("centres_per_region", [clustering.CENTRES_PER_REGION, 80])
+def test_many_clusters_from_many_cells_end_with_points_at_their_nearest_centre(spark, monkeypatch, centres_per_region):
+    monkeypatch.setattr(clustering, "POINTS_PER_CELL", 500)
+    monkeypatch.setattr(clustering, "CENTRES_PER_REGION", centres_per_region)
+    points = unit_rows(profile_flags(150 * 27))
+    clustered = clustering.cosine_kmeans(points_frame(spark, points), 48, 150)
+    labels = np.array(sorted(tuples(clustered.select("id", "cluster"))))[:, 1]
+    assert set(labels) == set(range(150))
+    cosines = points @ unit_rows(np.array([points[labels == cluster].sum(axis=0) for cluster in range(150)])).T
+    assert np.mean(cosines[np.arange(len(points)), labels] >= cosines.max(axis=1) - 1e-6) >= 0.95
+
+
 def recall(rows, units, k):
     ids = {member: position for position, member in enumerate(units)}
     points = np.array(list(units.values()))
@@ -177,7 +254,12 @@ def test_spread_comparison(spark, any_data):
         assert abs(row[4] - statistics.mean(outcomes)) <= 4 * statistics.stdev(outcomes) + 1
 
 
-def test_a_huge_community_continues_over_several_lines(spark, tmp_path):
+def test_a_community_of_over_a_million_is_one_line(spark, tmp_path):
+    write_communities(spark.range(1_000_001).selectExpr("id AS member_id", "0 AS community"), f"{tmp_path}/files")
+    assert written_lines(f"{tmp_path}/files") == [",".join(map(str, range(1_000_001)))]
+
+
+def test_a_community_continues_over_several_lines_on_request(spark, tmp_path):
     membership = spark.createDataFrame(
         [(n, int(n in (2, 30))) for n in (1, 2, 3, 9, 10, 11, 30)], ["member_id", "community"]
     )
@@ -208,3 +290,11 @@ def test_campaign_trial_covers_separate_circles_of_friends(spark, tmp_path):
         {("community", 1, 15, 3, 3, 0.2), ("community", 16, 15, 3, 15, 1.0), ("kmeans", 16, 15, 1, 5, 1 / 3)}
         <= set(rows)
     )
+
+
+def test_campaign_trial_publishes_its_communities_and_their_coverage(spark, sample, tmp_path):
+    rows = tuples(segments.segment_campaign_trial(spark, sample, str(tmp_path)))
+    run, expected = current_run(spark, str(tmp_path)), groups_of(segments_one_by_one(friendships(sample)))
+    assert_same_rows(run.read_table("coverage"), rows)
+    assert written_lines(run.path("communities")) == [",".join(map(str, group)) for group in expected.values()]
+    assert {(row[0], row[3]) for row in rows} == {("community", len(expected)), ("kmeans", len(expected))}
