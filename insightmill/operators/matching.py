@@ -7,6 +7,7 @@ the scores on the spot, so pairs never become rows, and neither table is broadca
 import math
 from collections.abc import Callable
 from dataclasses import dataclass
+from functools import reduce
 
 import numpy as np
 import pyarrow as pa
@@ -17,9 +18,9 @@ from pyspark.sql import functions as F
 from insightmill.functions.matrices import expand_ranges, to_matrix
 from insightmill.functions.vectors import dot
 from insightmill.operators.joins import map_block_pairs
-from insightmill.operators.ordering import numbered
+from insightmill.operators.ordering import numbered, top_per_group
 from insightmill.session import arrow_schema, core_count
-from insightmill.storage.scratch import materialize
+from insightmill.storage.scratch import materialize, materialize_measured
 
 ROWS_PER_BLOCK = 200_000
 NUMBERS_PER_BLOCK = 10_000_000
@@ -27,6 +28,9 @@ EXCLUSIONS_PER_TILE = 5_000_000
 SCORES_WORTH_A_TASK = 5_000_000
 SCORES_AT_ONCE = 500_000
 FIRST_TRY = 2048
+WIDENING = 4
+
+_MATCH = ("kind", "id", "place", "item", "score")
 
 
 @dataclass(frozen=True)
@@ -128,14 +132,10 @@ def best_scores(
     return tuple(map(np.concatenate, zip(*found)))
 
 
-def top_matches(
-    probes: DataFrame, items: DataFrame, tiling: Tiling, excluded: DataFrame | None = None, decimals: int | None = None
+def _best_per_tile(
+    probes: DataFrame, items: DataFrame, tiling: Tiling, excluded: DataFrame | None, decimals: int | None
 ) -> DataFrame:
-    """``kind``, ``id``, ``place``, ``item`` and ``score`` of each probe's ``k`` items with the highest dot product.
-
-    ``probes`` has ``kind``, ``id``, ``vector`` and ``k``; ``items`` has ``kind``, ``item`` and ``vector``; ``excluded``
-    lists pairs to pass over. Ties, after rounding to ``decimals``, go to the lowest item.
-    """
+    """Each probe's ``k`` best items in each tile, less those that score below its ``floor``, if it has that column."""
 
     def search(left: pa.Table, right: pa.Table) -> pa.Table:
         askers, right = left.filter(pc.list_value_length(pc.field("vector")) > 0), right.sort_by("item")
@@ -148,27 +148,59 @@ def top_matches(
             barred = [end.to_numpy() for end in pa.table(ends, ["row", "column"]).drop_null().columns]
         matrices = (to_matrix(side["vector"]).astype(float) for side in (askers, right))
         row, place, column, score = best_scores(*matrices, askers["k"].to_numpy(), barred, decimals)
+        if "floor" in left.column_names:
+            high_enough = score >= askers["floor"].to_numpy()[row]
+            row, place, column, score = (values[high_enough] for values in (row, place, column, score))
         return pa.table(
             [*askers.select(columns[:3]).take(row).columns, place, right["item"].take(column), score], columns
         )
 
     schema = "kind int, id bigint, k bigint, place int, item bigint, score double"
-    found = tiling.apply(probes, items, search, schema, excluded)
-    if tiling.item_blocks > 1:
-        score = F.col("score") if decimals is None else F.rint(F.col("score") * 10**decimals)
-        found = numbered(materialize(found.drop("place")), "place", [score.desc(), "item"], ["kind", "id"], start=1)
-    return found.where("place <= k").selectExpr("kind", "id", "int(place) AS place", "item", "score")
+    return tiling.apply(probes, items, search, schema, excluded)
+
+
+def _ranked(found: DataFrame, decimals: int | None = None) -> DataFrame:
+    """The ``k`` best of each probe's finds in several tiles, with their ``place``."""
+    found, figures = materialize_measured(found.drop("place"), k=F.max("k"))
+    score = F.col("score") if decimals is None else F.rint(F.col("score") * 10**decimals)
+    return top_per_group(found, figures["k"] or 1, [score.desc(), "item"], ["kind", "id"]).where("place <= k")
+
 
+def top_matches(
+    probes: DataFrame, items: DataFrame, tiling: Tiling, excluded: DataFrame | None = None, decimals: int | None = None
+) -> DataFrame:
+    """``kind``, ``id``, ``place``, ``item`` and ``score`` of each probe's ``k`` items with the highest dot product.
 
-def settled_by_longest(
-    probes: DataFrame, items: DataFrame, count: int, tiling: Tiling, excluded: DataFrame | None = None
+    ``probes`` has ``kind``, ``id``, ``vector`` and ``k``; ``items`` has ``kind``, ``item`` and ``vector``; ``excluded``
+    lists pairs to pass over. Ties, after rounding to ``decimals``, go to the lowest item.
+    """
+    found = _best_per_tile(probes, items, tiling, excluded, decimals)
+    return (_ranked(found, decimals) if tiling.item_blocks > 1 else found).select(*_MATCH)
+
+
+def top_matches_by_length(
+    probes: DataFrame,
+    items: DataFrame,
+    head_size: int,
+    tiling: Callable[[int, int], Tiling],
+    excluded: DataFrame | None = None,
 ) -> DataFrame:
-    """``top_matches`` among the ``count`` longest items, for those probes whose list no shorter item could enter."""
-    length = F.sqrt(dot("vector", "vector"))
+    """The same as ``top_matches``, for many items of heavy-tailed lengths; ``tiling`` takes both sides' row counts.
+
+    Items are tried in bands from the longest down, the first with ``head_size`` items and each one wider than the last.
+    A probe's last place so far is the floor for its next band, and it is done once no shorter item could reach that.
+    """
+    length, key = F.sqrt(dot("vector", "vector")), ["kind", "id"]
     by_length = numbered(items.withColumn("length", length), "rank", [F.desc("length"), "kind", "item"])
-    longest = by_length.where(F.col("rank") < count)
-    cut_off = longest.agg(F.min("length")).first()[0] or 0.0
-    found = materialize(top_matches(probes, longest, tiling, excluded))
-    last_places = found.join(probes, ["kind", "id"]).where("place = k")
-    settled = last_places.where(F.col("score") > length * cut_off * (1 + 1e-9))
-    return materialize(found.join(settled, ["kind", "id"], "left_semi"))
+    waiting, start, stop, done, unfinished = probes, 0, head_size, [], []
+    while not done or start < by_length.count() and not waiting.isEmpty():
+        band = by_length.where(F.col("rank").between(start, stop - 1))
+        band_size, shortest = band.agg(F.count("*"), F.min("length")).first()
+        found = _best_per_tile(waiting, band, tiling(waiting.count(), band_size), excluded, None)
+        best = materialize(_ranked(reduce(DataFrame.unionByName, unfinished, found)))
+        floors = best.where("place = k").selectExpr(*key, "score AS floor")
+        floored = waiting.drop("floor").join(floors, key, "left").fillna(-math.inf, ["floor"])
+        waiting = materialize(floored.where(F.col("floor") <= length * shortest * (1 + 1e-9)))
+        done.append(best.join(waiting, key, "left_anti"))
+        start, stop, unfinished = stop, stop * WIDENING, [best.join(waiting, key, "left_semi")]
+    return reduce(DataFrame.unionByName, done + unfinished).select(*_MATCH)

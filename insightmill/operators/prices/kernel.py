@@ -4,7 +4,9 @@ A window's estimate is the mean of the changes that followed the past windows of
 ``exp(sharpness * correlation)``. All functions take tables from ``windows.shapes``.
 """
 
-from collections.abc import Iterator
+from collections import Counter
+from collections.abc import Callable, Iterator
+from functools import reduce
 
 import numpy as np
 import pyarrow as pa
@@ -33,8 +35,21 @@ def _as_items(history: DataFrame) -> DataFrame:
     return history.selectExpr("span AS kind", "sample_id AS item", "vector", "next_change AS change")
 
 
-def _tiling(windows: DataFrame, history: DataFrame) -> Tiling:
-    return Tiling.of(windows.sparkSession, windows.count(), history.count(), max(SPANS))
+def _span_by_span(
+    windows: DataFrame, history: DataFrame, tiling: Tiling | None, search: Callable[..., DataFrame]
+) -> DataFrame:
+    """``search`` each span's probes and items in tiles that are sized for that span, unless a ``tiling`` is given."""
+    sides = windows.selectExpr("span", "0 AS side").union(history.selectExpr("span", "1"))
+    sizes = Counter({} if tiling else {row[:2]: row[2] for row in sides.groupBy("span", "side").count().collect()})
+    parts = [
+        search(
+            _as_probes(windows.where(F.col("span") == span)),
+            _as_items(history.where(F.col("span") == span)),
+            tiling or Tiling.of(windows.sparkSession, sizes[span, 0], sizes[span, 1], span),
+        )
+        for span in sorted({span for span, _ in sizes}) or SPANS
+    ]
+    return reduce(DataFrame.unionByName, parts)
 
 
 def kernel_estimates(
@@ -52,7 +67,9 @@ def kernel_estimates(
 
     labelled = history.where(is_finite("next_change"))
     schema = f"{_WINDOW_FIELDS}, past_windows bigint, weighted double, weights double"
-    parts = (tiling or _tiling(windows, labelled)).apply(_as_probes(windows), _as_items(labelled), partial_sums, schema)
+    parts = _span_by_span(
+        windows, labelled, tiling, lambda probes, items, tiles: tiles.apply(probes, items, partial_sums, schema)
+    )
     unmatched = windows.selectExpr(*WINDOW, "next_change", "0L AS past_windows")
     return (
         parts.unionByName(unmatched, allowMissingColumns=True)
@@ -128,8 +145,11 @@ def approximate_estimates(
 
 def nearest_windows(windows: DataFrame, history: DataFrame, k: int, tiling: Tiling | None = None) -> DataFrame:
     """For each window of one data set, the ``k`` most correlated past windows of its span and what followed them."""
-    probes, items = _as_probes(windows).withColumn("k", F.lit(k)), _as_items(history)
-    matches = top_matches(probes, items, tiling or _tiling(windows, history), decimals=9)
-    return matches.join(items.drop("vector"), ["kind", "item"]).selectExpr(
+
+    def search(probes: DataFrame, items: DataFrame, tiles: Tiling) -> DataFrame:
+        return top_matches(probes.withColumn("k", F.lit(k)), items, tiles, decimals=9)
+
+    matches = _span_by_span(windows, history, tiling, search)
+    return matches.join(_as_items(history).drop("vector"), ["kind", "item"]).selectExpr(
         "id AS sample_id", "kind AS span", "place", "item AS match_id", "score AS similarity", "change AS match_change"
     )

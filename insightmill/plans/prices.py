@@ -18,7 +18,8 @@ SCORED = ("train2", "test")
 
 
 def _windows_and_history(windows: DataFrame, datasets: tuple[str, ...] = SCORED) -> tuple[DataFrame, DataFrame]:
-    return shapes(windows.where(F.col("dataset").isin(*datasets))), shapes(windows.where("dataset = 'train1'"))
+    stored = materialize(shapes(windows.where(F.col("dataset").isin(*datasets, "train1"))))
+    return stored.where(F.col("dataset").isin(*datasets)), stored.where("dataset = 'train1'")
 
 
 def _unusable(windows: DataFrame) -> DataFrame:

@@ -29,6 +29,11 @@ def sides(rows):
     return [{row[1]: np.array(row[3]) for row in rows if row[0] == side} for side in ("user", "artist")]
 
 
+def factors_of(spark, pairs, rank):
+    frame = spark.createDataFrame([(*pair, plays) for pair, plays in pairs.items()], ["user_id", "artist_id", "plays"])
+    return sides(tuples(TrainingSet.of(frame).fit(rank).table))
+
+
 def best_artists(users, artists, wanted, skipped):
     ids, styles = np.array(sorted(artists)), np.array([artists[artist] for artist in sorted(artists)])
     for user, taste in users.items():
@@ -92,8 +97,7 @@ def test_search_within_a_tile_stops_early_without_losing_anything():
 def test_rank_sweep_and_pair_scores(spark, any_data, tmp_path):
     pairs, names = pairs_of(any_data), names_of(any_data)
     train, test = in_folds(pairs, range(4)), in_folds(pairs, range(8, 10))
-    frame = spark.createDataFrame([(*pair, plays) for pair, plays in train.items()], ["user_id", "artist_id", "plays"])
-    users, artists = sides(tuples(TrainingSet.of(frame).fit(10).table))
+    users, artists = factors_of(spark, train, 10)
 
     expected = [10]
     for held_out in (in_folds(pairs, range(4, 8)), test):
@@ -123,6 +127,27 @@ def test_recommender(spark, sample, tmp_path):
     assert sum((row[0], row[2]) in pairs for row in rows) >= popular_hits / 2
     figures = current_run(spark, str(tmp_path)).figures
     assert figures["train_pairs"] == len(train) and {row[5] for row in rows} == {figures["chosen_rank"]}
+    scores = figures["validation_scores"]
+    assert scores[str(figures["chosen_rank"])] == max(scores.values()) and len(scores) == 3
+    dense = best_artists(*factors_of(spark, train, figures["chosen_rank"]), lambda user: 5, ())
+    assert_same_rows([(*row[:3], row[4]) for row in rows], list(dense))
+
+
+def test_chosen_users_are_served_from_the_saved_model(spark, sample, tmp_path):
+    pairs, names, totals = pairs_of(sample), names_of(sample), Counter()
+    for (user, _), plays in sorted(pairs.items()):
+        totals[user] += plays
+    users, artists = factors_of(spark, in_folds(pairs, range(4)), 10)
+    served = {user: users[user] for user, _ in totals.most_common(50) if user in users}
+    expected = [(*row[:3], names.get(row[2]), row[3]) for row in best_artists(served, artists, lambda user: 5, ())]
+    assert_same_rows(music.music_user_recommendations(spark, sample, str(tmp_path)), expected)
+
+    spark.createDataFrame([(expected[0][0],), (expected[0][0],), (-1,)], ["user_id"]).write.parquet(f"{tmp_path}/users")
+    only_names = write_tables(tmp_path / "names", artist_lines=stored(sample, "artist_lines"))
+    model = current_run(spark, f"{tmp_path}/training").path("model")
+    alone = music.music_serve(spark, only_names, f"{tmp_path}/later", model=model, users=f"{tmp_path}/users", places=2)
+    assert_same_rows(alone, expected[:2])
+    assert tuples(current_run(spark, f"{tmp_path}/later").read_table("unknown_users")) == [(-1,)]
 
 
 def test_play_split(spark, sample, tmp_path):
