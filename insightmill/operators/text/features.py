@@ -15,7 +15,7 @@ from insightmill.operators.joins import map_block_pairs
 from insightmill.operators.ordering import numbered
 from insightmill.session import task_count
 from insightmill.sources.text import LABELS
-from insightmill.storage.scratch import materialize_measured
+from insightmill.storage.scratch import materialize, materialize_measured
 
 DOCUMENT = ["post_id", "dataset", "label"]
 PRETRAINED_SIZE = 50
@@ -112,6 +112,7 @@ def mean_vectors(documents: DataFrame, vectors: DataFrame, size: int) -> DataFra
 
 def learned_vectors(documents: DataFrame, size: int, window: int, passes: int, seed: int) -> DataFrame:
     """Like ``mean_vectors``, with word vectors learned from these very documents' tokens and nothing else."""
+    documents = materialize(documents)
     sentences = documents.select(F.array_join("tokens", " ").alias("text"))
     vectors = learn_word_vectors(sentences, size, window, passes, seed)
     return mean_vectors(documents, vectors, size)

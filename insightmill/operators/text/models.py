@@ -44,7 +44,7 @@ class WordModel:
     def score(self, texts: DataFrame, name: str = "log_odds") -> DataFrame:
         """The texts' other columns, which must identify them, with the log-odds of their ``tokens``."""
         keys = [column for column in texts.columns if column != "tokens"]
-        held = texts.select(*keys, F.explode(F.array_distinct("tokens")).alias("word"))
+        held = texts.select(*keys, F.explode_outer(F.array_distinct("tokens")).alias("word"))
         total = F.coalesce(F.sum("weight"), F.lit(0.0)) + self.intercept
         return held.join(self.weights.select("word", "weight"), "word", "left").groupBy(*keys).agg(total.alias(name))
 

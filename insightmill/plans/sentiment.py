@@ -3,21 +3,24 @@
 Models learn from the training documents only. Unless these have both labels, a job's result is empty.
 """
 
+from functools import partial, reduce
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from insightmill.operators.evaluation import compare_classifiers, comparison_schema
+from insightmill.operators.evaluation import binary_outcomes, compare_classifiers, comparison_schema
 from insightmill.operators.text import features, models
 from insightmill.operators.text.documents import has_tokens, is_labelled
 from insightmill.operators.text.models import TIE_MARGIN, VectorModel, WordModel, verdict
-from insightmill.plans.text import read_documents, save_learned_vectors, save_pretrained_vectors, select_words
+from insightmill.plans.text import CORPUS, read_documents, save_learned_vectors, save_pretrained_vectors, select_words
 from insightmill.session import side_by_side, small_table
 from insightmill.sources.text import LABELS, read_posts, read_word_vectors
 from insightmill.storage.runs import Run, current_run, job_run
-from insightmill.storage.scratch import materialize
+from insightmill.storage.scratch import materialize, new_folder
 
 MODELS = ("nb", "lr")
-FEATURE_MODES = ("words", "learned", "pretrained")
+# The kinds of features, with the short names that reports use for them.
+FEATURE_MODES = {"words": "nlp", "learned": "d2v", "pretrained": "w2v"}
 PREDICTIONS = "post_id bigint, actual string, predicted string, log_odds double"
 
 
@@ -25,22 +28,18 @@ def _testing(documents: DataFrame, *columns: str) -> DataFrame:
     return documents.where("dataset = 'test'").selectExpr("post_id", "label AS actual", *columns)
 
 
-def _fit_word_logistic(spark: SparkSession, data: str, words: DataFrame, sizes: dict[str, int]) -> WordModel:
-    words = features.numbered_words(words)
-    train = materialize(features.binary_vectors(features.training(read_documents(spark, data)), words))
-    return models.fit_word_logistic(train, words, words.count(), sum(sizes.values()))
-
-
 def _train_on_words(spark: SparkSession, data: str, run: Run) -> bool:
     words, sizes = select_words(spark, data)
     if not all(sizes.values()):
         return False
-    words = run.write_table("words", words, features=F.count("*"))
-    side_by_side(
-        spark,
-        lambda: models.fit_bernoulli_bayes(words, sizes).save(run.path("nb")),
-        lambda: _fit_word_logistic(spark, data, words, sizes).save(run.path("lr")),
-    )
+    words = run.write_table("words", features.numbered_words(words), features=F.count("*"))
+
+    def fit_logistic() -> None:
+        vectors = features.binary_vectors(read_documents(spark, data), words)
+        train = features.training(run.write_table("document_vectors", vectors, CORPUS))
+        models.fit_word_logistic(train, words, run.figures["features"], sum(sizes.values())).save(run.path("lr"))
+
+    side_by_side(spark, lambda: models.fit_bernoulli_bayes(words, sizes).save(run.path("nb")), fit_logistic)
     return True
 
 
@@ -59,13 +58,21 @@ def _train_on_vectors(vectors: DataFrame, run: Run) -> bool:
     return True
 
 
-def _evaluate(spark: SparkSession, data: str, run: Run) -> DataFrame:
+def _by_feature(run: Run, name: str) -> WordModel:
+    """A saved word model that takes the feature numbers of the saved vectors in place of words."""
+    model = WordModel.load(run.spark, run.path(name))
+    weights = model.weights.select("word", "weight").join(run.read_table("words"), "word")
+    return WordModel(weights.selectExpr("feature AS word", "weight"), model.intercept)
+
+
+def _evaluate(run: Run) -> DataFrame:
     """Both confusion matrices on the test documents, from nothing but what the run has saved."""
+    spark = run.spark
     if not run.figures["trained"]:
         return small_table(spark, [], comparison_schema(MODELS, LABELS))
     if run.figures["mode"] == "words":
-        test = _testing(read_documents(spark, data), "tokens")
-        bayes, logistic = (WordModel.load(spark, run.path(name)).score(test, name) for name in MODELS)
+        test = _testing(run.read_table("document_vectors"), "ones AS tokens")
+        bayes, logistic = (_by_feature(run, name).score(test, name) for name in MODELS)
         calls = bayes.join(logistic.drop("actual"), "post_id")
         calls = calls.withColumns({name: verdict(F.col(name), TIE_MARGIN) for name in MODELS})
     else:
@@ -78,7 +85,7 @@ def _evaluate(spark: SparkSession, data: str, run: Run) -> DataFrame:
 def sentiment_models(spark: SparkSession, data: str, output: str | None = None, *, mode: str = "words") -> DataFrame:
     """Train both models on one kind of features (words, learned or pretrained) and compare them on the test texts.
 
-    Saves the models with their word list or document vectors, and sets aside ``empty_documents``.
+    Saves the models and the ``document_vectors``, by data set and label, and sets aside ``empty_documents``.
     """
     if mode not in FEATURE_MODES:
         raise ValueError(f"unknown feature mode {mode!r}; choose from {', '.join(FEATURE_MODES)}")
@@ -91,7 +98,7 @@ def sentiment_models(spark: SparkSession, data: str, output: str | None = None,
         else:
             trained = _train_on_vectors(save_pretrained_vectors(spark, data, run, features.PRETRAINED_SIZE), run)
         run.note(mode=mode, trained=trained)
-        matrices = _evaluate(spark, data, run)
+        matrices = _evaluate(run)
         run.note(confusion_matrices=[row.asDict() for row in matrices.collect()])
         return matrices
 
@@ -111,9 +118,25 @@ def sentiment_pretrained_models(spark: SparkSession, data: str, output: str | No
     return sentiment_models(spark, data, output, mode="pretrained")
 
 
-def sentiment_saved_models(spark: SparkSession, data: str, *, trained: str) -> DataFrame:
-    """Evaluate again, without training, the models that an earlier job saved in its output folder ``trained``."""
-    return _evaluate(spark, data, current_run(spark, trained))
+def sentiment_evaluation(spark: SparkSession, data: str, *, mode: str = "words") -> DataFrame:
+    """Evaluate one mode's saved models on its saved test vectors, without the texts and without training.
+
+    ``data`` is the output folder of ``sentiment_saved_models``.
+    """
+    run = current_run(spark, f"{data}/{mode}")
+    outcomes = binary_outcomes(_evaluate(run), MODELS, "pos", "neg").where(F.lit(run.figures["trained"]))
+    return outcomes.select(F.lit(FEATURE_MODES[mode]).alias("mode"), "*")
+
+
+def sentiment_saved_models(spark: SparkSession, data: str, output: str | None = None) -> DataFrame:
+    """Save the vectors and both models of every feature mode, each in a folder of its name, and evaluate from these."""
+    folder = output or new_folder(spark)
+
+    def save_and_evaluate(mode: str) -> DataFrame:
+        sentiment_models(spark, data, f"{folder}/{mode}", mode=mode)
+        return sentiment_evaluation(spark, folder, mode=mode)
+
+    return reduce(DataFrame.union, side_by_side(spark, *(partial(save_and_evaluate, mode) for mode in FEATURE_MODES)))
 
 
 def text_bernoulli_predictions(spark: SparkSession, data: str) -> DataFrame:
@@ -144,7 +167,9 @@ def text_logistic_weights(spark: SparkSession, data: str, output: str | None = N
     words, sizes = select_words(spark, data)
     if not all(sizes.values()):
         return small_table(spark, [], "word string, documents bigint, weight double, intercept double")
-    model = _fit_word_logistic(spark, data, words, sizes)
+    words = features.numbered_words(words)
+    train = materialize(features.binary_vectors(features.training(read_documents(spark, data)), words))
+    model = models.fit_word_logistic(train, words, words.count(), sum(sizes.values()))
     with job_run(spark, output) as run:
         model.save(run.path("model"))
         weights = model.weights.selectExpr("word", "pos_docs + neg_docs AS documents", "weight")

@@ -56,11 +56,26 @@ def test_word_models(spark, any_data):
     assert_same_rows(sentiment.sentiment_word_models(spark, any_data), expected)
 
 
-def test_pretrained_models_also_after_loading(spark, any_data, tmp_path):
-    inputs = {row[0]: np.array(row[3]) for row in tuples(query(any_data, text_sql.PRETRAINED_VECTORS))}
-    expected = expected_matrices(any_data, inputs, text_sql.GAUSSIAN_PREDICTIONS)
-    assert_same_rows(sentiment.sentiment_pretrained_models(spark, any_data, str(tmp_path)), expected)
-    assert_same_rows(sentiment.sentiment_saved_models(spark, any_data, trained=str(tmp_path)), expected)
+def expected_pretrained_matrices(data):
+    inputs = {row[0]: np.array(row[3]) for row in tuples(query(data, text_sql.PRETRAINED_VECTORS))}
+    return expected_matrices(data, inputs, text_sql.GAUSSIAN_PREDICTIONS)
+
+
+def test_pretrained_models(spark, any_data):
+    assert_same_rows(sentiment.sentiment_pretrained_models(spark, any_data), expected_pretrained_matrices(any_data))
+
+
+def test_saved_models_are_evaluated_without_the_texts(spark, awkward, tmp_path):
+    rows = tuples(sentiment.sentiment_saved_models(spark, awkward, str(tmp_path)))
+    by_words = expected_matrices(awkward, word_inputs(awkward), text_sql.BERNOULLI_PREDICTIONS)
+    for mode, matrices in (("nlp", by_words), ("w2v", expected_pretrained_matrices(awkward))):
+        neg, pos = sorted(matrices)
+        cells = {"nb": (*pos[2:4], *neg[2:4], pos[6]), "lr": (*pos[4:6], *neg[4:6], pos[7])}
+        expected = [(mode, model, pos[1], neg[1], *counts) for model, counts in cells.items()]
+        assert_same_rows([row for row in rows if row[0] == mode], expected)
+    later = [sentiment.sentiment_evaluation(spark.newSession(), str(tmp_path), mode=m) for m in sentiment.FEATURE_MODES]
+    assert len(rows) == 6
+    assert_same_rows([row for part in later for row in tuples(part)], rows)
 
 
 def test_one_training_label_gives_no_rows(spark, awkward, tmp_path):
