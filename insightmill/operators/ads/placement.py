@@ -4,15 +4,17 @@ Only queries that compete for the same budgets have to be placed in order. Marke
 and queries that no solvent advertiser bids on are settled by a join. A market that is still too large for one task is
 split twice, both times exactly: into pools of keywords that share no advertiser, and each pool into periods of a
 bounded number of queries, with the budgets carried from period to period as a table. A task gets one period of one
-pool, and only the offers that could win one of its queries.
+pool, and only the offers that could win one of its queries. Under the greedy rule a keyword's winner stays the same
+until a budget fails, so all periods up to the next failure are sold at once, by a join and running sums.
 """
 
 from collections.abc import Sequence
+from functools import partial, reduce
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from insightmill.operators.ads.auction import PRIORITIES, Auction, check_rules
@@ -20,12 +22,14 @@ from insightmill.operators.ads.bids import ADVERTISER, KEYWORD, MONEY, arrivals,
 from insightmill.operators.graph.components import component_labels
 from insightmill.operators.graph.structure import simple_graph
 from insightmill.operators.joins import detached, lookup
-from insightmill.operators.ordering import numbered, top_per_group
-from insightmill.storage.scratch import combined, materialize, materialize_counted, release
+from insightmill.operators.ordering import numbered, running_totals, top_per_group
+from insightmill.session import side_by_side
+from insightmill.storage.scratch import combined, materialize, materialize_measured, release
 
 ROWS_PER_TASK = 4_000_000
 ACCOUNT = ["rule", *ADVERTISER]
 
+_CLOSINGS_PER_MERGE = 16
 _SALES = "rule string, market_id bigint, advertiser_id bigint, query_no bigint, price bigint, budget_left bigint"
 
 
@@ -105,23 +109,58 @@ def _contenders(supply: DataFrame, period_size: int) -> DataFrame:
     return supply.join(leaders, [*ACCOUNT, "keyword"], "left_semi")
 
 
-def _sell_in_periods(log: DataFrame, pooled: DataFrame, accounts: DataFrame, period_size: int) -> DataFrame:
-    """Offers drop out once they are unaffordable or their keyword is asked for no more, which ends the loop."""
-    log = numbered(lookup(log, pooled.select(*KEYWORD, "pool").distinct(), KEYWORD), "place", ["query_no"], ["pool"])
-    log = log.select("query_no", *KEYWORD, F.expr(f"place div {period_size}").alias("period"))
-    log = materialize(log.sortWithinPartitions("period"))
-    lasts = log.groupBy(*KEYWORD).agg(F.max("period").alias("last_period"))
-    sales, (supply, open_offers) = [], materialize_counted(solvent_offers(lookup(pooled, lasts, KEYWORD), accounts))
-    crowded = not supply.groupBy("rule", *KEYWORD).count().where(F.col("count") > period_size).isEmpty()
-    while open_offers or not sales:
-        period = log.where(F.col("period") == len(sales))
-        asked_for = lookup(supply, period.select(*KEYWORD).distinct(), KEYWORD, "left_semi")
-        sales.append(materialize(_sell_period(period, _contenders(asked_for, period_size) if crowded else asked_for)))
-        closing = sales[-1].groupBy(*ACCOUNT).agg(F.min(_cents("budget_left")).alias("closing"))
-        charged = lookup(supply, closing, ACCOUNT, "left").withColumn("left", F.coalesce("closing", "left"))
-        still_open = charged.where(f"bid <= `left` AND last_period >= {len(sales)}").drop("closing")
-        previous, (supply, open_offers) = supply, materialize_counted(still_open)
-        release(previous)
+def _leading_offers(supply: DataFrame) -> DataFrame:
+    return materialize(top_per_group(supply, 1, [F.desc("bid"), "line_no"], KEYWORD).drop("place"))
+
+
+def _first_shortfall(demand: DataFrame, leaders: DataFrame) -> int | None:
+    """The first period in which some advertiser cannot pay for all the ``searches`` of the keywords that it leads."""
+    costs = demand.join(leaders, KEYWORD).groupBy(*ACCOUNT, "left", "period").agg(F.expr("sum(searches * bid) AS cost"))
+    spent = costs.withColumn("spent", F.sum("cost").over(Window.partitionBy(*ACCOUNT).orderBy("period")))
+    return spent.where("spent > `left`").agg(F.min("period")).first()[0]
+
+
+def _sell_to_leaders(queries: DataFrame, leaders: DataFrame) -> DataFrame:
+    sold = running_totals(queries.join(leaders, KEYWORD), {"spent": "bid"}, ["query_no"], ACCOUNT)
+    in_cents = sold.selectExpr(*ACCOUNT, "query_no", "bid AS price", "`left` - spent AS budget_left")
+    return in_cents.withColumns({name: _from_cents(name) for name in ("price", "budget_left")})
+
+
+def _sell_in_periods(
+    log: DataFrame, periods: int, pooled: DataFrame, accounts: DataFrame, period_size: int, rule: str
+) -> DataFrame:
+    """Sell the log's periods in turn under one rule. A period stores only its sales and the accounts it charged."""
+    accounts, sales, closings = accounts.where(F.col("rule") == rule), [], []
+    demand = materialize(log.groupBy("period", *KEYWORD).agg(F.count("*").alias("searches")))
+    crowded = not pooled.groupBy(*KEYWORD).count().where(F.col("count") > period_size).isEmpty()
+
+    def supply(wanted: DataFrame) -> DataFrame:
+        asked_for = pooled.join(wanted, KEYWORD, "left_semi")
+        bidders = accounts.join(asked_for, ADVERTISER, "left_semi")
+        return solvent_offers(asked_for, closing_accounts(bidders, combined(closings)) if closings else bidders)
+
+    def record(sold: DataFrame) -> None:
+        sales.append(materialize(sold))
+        merged = closings[:] if len(closings) >= _CLOSINGS_PER_MERGE else []
+        charged = reduce(DataFrame.unionByName, merged, sales[-1].select(*ACCOUNT, "budget_left"))
+        closing = materialize(charged.groupBy(*ACCOUNT).agg(F.min("budget_left").alias("budget_left")))
+        closings[: len(merged)] = [closing]
+        release(*merged)
+
+    period = 0
+    while period < periods:
+        if rule == "greedy":
+            ahead = demand.where(F.col("period") >= period)
+            leaders = _leading_offers(supply(ahead))
+            shortfall = _first_shortfall(ahead, leaders)
+            first, period = period, periods if shortfall is None else shortfall
+            if period > first:
+                record(_sell_to_leaders(log.where(F.col("period").between(first, period - 1)), leaders))
+        if period < periods:
+            offered = supply(demand.where(F.col("period") == period))
+            offered = _contenders(materialize(offered), period_size) if crowded else offered
+            record(_sell_period(log.where(F.col("period") == period), materialize(offered)))
+            period += 1
     return combined(sales)
 
 
@@ -129,10 +168,17 @@ def place_queries(
     queries: DataFrame, all_offers: DataFrame, accounts: DataFrame, rows_per_task: int = ROWS_PER_TASK
 ) -> DataFrame:
     """One row per rule of ``accounts`` and query sold: the winner, the ``price`` and the winner's ``budget_left``."""
-    if largest_market(all_offers, queries) > rows_per_task:
-        return _sell_in_periods(arrivals(queries), with_pools(all_offers), accounts, rows_per_task)
-    supply = solvent_offers(all_offers.withColumn("pool", F.col("market_id")), accounts)
-    return _sell_period(arrivals(queries), materialize(supply))
+    if largest_market(all_offers, queries) <= rows_per_task or accounts.isEmpty():
+        supply = solvent_offers(all_offers.withColumn("pool", F.col("market_id")), accounts)
+        return _sell_period(arrivals(queries), materialize(supply))
+    pooled, accounts = with_pools(all_offers), materialize(accounts)
+    log = lookup(arrivals(queries), pooled.select(*KEYWORD, "pool").distinct(), KEYWORD)
+    log = numbered(log, "place", ["query_no"], ["pool"])
+    log = log.select("query_no", *KEYWORD, F.expr(f"place div {rows_per_task}").alias("period"))
+    log, figures = materialize_measured(log.sortWithinPartitions("period"), periods=F.max("period") + 1)
+    sell = partial(_sell_in_periods, log, figures["periods"] or 1, pooled, accounts, rows_per_task)
+    by_rule = (partial(sell, row.rule) for row in accounts.select("rule").distinct().collect())
+    return reduce(DataFrame.unionByName, side_by_side(queries.sparkSession, *by_rule))
 
 
 def allocation(bids: DataFrame, queries: DataFrame, rule: str, rows_per_task: int = ROWS_PER_TASK) -> DataFrame:

@@ -1,7 +1,8 @@
 """Revenue under random arrival orders.
 
 All that matters for a random order is how often each keyword is asked for. So the log is counted once and never copied
-or sorted per trial; each task deals its own orders from the counts, a bounded handful at a time.
+or sorted per trial; each task deals its own orders from the counts, a bounded handful at a time. Pools of keywords
+that share no advertiser, the rules and the trials all run side by side.
 """
 
 from collections.abc import Iterator, Sequence
@@ -17,7 +18,6 @@ from insightmill.operators.ads.auction import Auction
 from insightmill.operators.ads.bids import KEYWORD, market_budgets, offers, search_counts
 from insightmill.operators.ads.placement import (
     ROWS_PER_TASK,
-    largest_market,
     opening_accounts,
     per_rule,
     share_of_budget,
@@ -90,9 +90,7 @@ def mean_revenue(
         cents = _total_cents(pool, rule, range(first, min(trials, first + runs)), seed)
         return pa.table({"market_id": [market], "rule": [rule], "cents": [cents]})
 
-    fits = largest_market(bids, queries) <= rows_per_task
-    pooled = offers(bids).withColumn("pool", F.col("market_id")) if fits else with_pools(offers(bids))
-    asked_for = materialize(lookup(pooled, search_counts(queries), KEYWORD))
+    asked_for = materialize(lookup(with_pools(offers(bids)), search_counts(queries), KEYWORD))
     group = ["market_id", "pool", "rule", "first", "runs"]
     earned = (
         solvent_offers(_with_trial_ranges(asked_for, trials, rows_per_task), opening_accounts(bids, rules))

@@ -8,6 +8,7 @@ from decimal import Decimal
 import numpy as np
 import pytest
 
+from insightmill.operators.ads import placement
 from insightmill.operators.ads.auction import RULES
 from insightmill.operators.ads.placement import allocation
 from insightmill.operators.ads.shuffles import mean_revenue, random_order
@@ -47,6 +48,17 @@ def test_a_keyword_with_more_bidders_than_a_task_takes(spark, tmp_path, rule):
     assert_same_rows(split, expected_allocation(data, rule))
 
 
+def test_greedy_sells_a_connected_market_by_joins_until_a_budget_fails(spark, tmp_path, monkeypatch):
+    offers = [(1, "tea", 3, 400), (1, "cups", 1, None), (2, "cups", 2, 9000), (2, "tea", 1, None)]
+    bids = [(n, 1, who, word, Decimal(bid), cash and Decimal(cash)) for n, (who, word, bid, cash) in enumerate(offers)]
+    data = write_tables(tmp_path, ad_bids=bids, ad_queries=[(n, 1, ("tea", "cups")[n % 2]) for n in range(1000)])
+    in_one_task, sell_period = [], placement._sell_period
+    monkeypatch.setattr(placement, "_sell_period", lambda *sides: in_one_task.append(1) or sell_period(*sides))
+    split = allocation(read_bids(spark, data), read_queries(spark, data), "greedy", rows_per_task=20)
+    assert_same_rows(split, expected_allocation(data, "greedy"))
+    assert len(in_one_task) == 1
+
+
 def test_revenue_report(spark, any_data, tmp_path):
     budgets, expected = Counter(), []
     for (market, _), budget in ad_budgets(stored(any_data, "ad_bids")).items():
@@ -91,9 +103,9 @@ def test_trials_in_lockstep_equal_trials_one_by_one(spark, any_data, monkeypatch
     assert_same_rows(ads.ad_competitive_ratio(spark, any_data, trials=6), together, tolerance=0)
 
 
-def test_competitive_ratio_of_split_markets(spark, awkward):
+def test_the_random_orders_do_not_depend_on_the_size_limit(spark, awkward):
     split = mean_revenue(read_bids(spark, awkward), read_queries(spark, awkward), RULES, 100, 0, rows_per_task=30)
-    assert_near_mean_of_shuffles(awkward, tuples(split))
+    assert_same_rows(split, ads.ad_competitive_ratio(spark, awkward), tolerance=0)
 
 
 def test_orders_dealt_in_parts_are_uniform():
