@@ -40,6 +40,16 @@ def setting(spark: SparkSession, key: str, value: object) -> Iterator[None]:
         spark.conf.set(key, before)
 
 
+def own_session(spark: SparkSession, settings: dict[str, object]) -> SparkSession:
+    """A session like ``spark`` but for some settings, which jobs running beside it do not see."""
+    session, defaults = spark.newSession(), spark.sparkContext.getConf()
+    changed = {key: value for key, value in spark.conf.getAll.items() if defaults.get(key) != value}
+    for key, value in (changed | settings).items():
+        if key in settings or session.conf.isModifiable(key):
+            session.conf.set(key, str(value))
+    return session
+
+
 def arrow_schema(schema: str) -> pa.Schema:
     """The Arrow form of a schema in SQL notation."""
     return to_arrow_schema(StructType.fromDDL(schema))

@@ -25,15 +25,16 @@ def stream_ad_budgets(
     balances as they were before it, so replaying it after a stop charges nothing twice.
     """
     bids = read_bids(spark, data)
-    opening = materialize(opening_accounts(bids, [rule]))
+    opening, all_offers = materialize(opening_accounts(bids, [rule])), offers(bids)
     feed = Feed(spark, SEARCH_LOG, data, output, live)
     assignments = BatchTable(spark, f"{feed.folder}/assignments", f"{_BALANCES}, query_no bigint, price {MONEY}")
     balances = KeyedTable(spark, f"{feed.folder}/balances", _BALANCES, ACCOUNT)
 
     @scratch_scope()
     def sell(queries: DataFrame, batch_id: int) -> None:
-        accounts = closing_accounts(opening, balances.read(before=batch_id))
-        asked_for = lookup(offers(bids), search_counts(queries), KEYWORD, "left_semi")
+        asked_for = materialize(lookup(all_offers, search_counts(queries), KEYWORD, "left_semi"))
+        bidders = opening.join(asked_for, ADVERTISER, "left_semi")
+        accounts = closing_accounts(bidders, balances.read(before=batch_id, only=bidders))
         sales = assignments.append(place_queries(queries, asked_for, accounts), batch_id)
         balances.upsert(sales.groupBy(*ACCOUNT).agg(F.min("budget_left").alias("budget_left")), batch_id)
 

@@ -11,13 +11,21 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
 from insightmill.operators.ordering import numbered
-from insightmill.session import setting, task_count
+from insightmill.session import own_session, task_count
 from insightmill.storage import files
 from insightmill.storage.scratch import new_folder
 
 REPLAY_BATCHES = 3
 REPLAY_BYTES_PER_TASK = 128 << 20
 
+# Keyed state never expires here, so it is kept off the heap, and a batch checkpoints only its changes.
+STATE_SETTINGS = {
+    "spark.sql.streaming.stateStore.providerClass": (
+        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+    ),
+    "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
+}
+
 _POLL_SECONDS = 0.05
 
 
@@ -26,12 +34,15 @@ class Live:
     """A live input: a folder that Parquet files arrive in, or ``kafka://host:port/topic``.
 
     The job starts a batch every ``interval`` seconds and stops after ``run_time`` seconds. With a ``run_time`` of 0 it
-    stops once it has worked through what is there.
+    stops once it has worked through what is there. A batch takes at most ``batch_bytes`` of files, oldest first, or
+    ``batch_messages`` from Kafka; the rest of a backlog waits for the next batches.
     """
 
     source: str
     interval: float = 10
     run_time: float = 100
+    batch_bytes: int = 16 << 30
+    batch_messages: int = 50_000_000
 
 
 def json_messages(messages: DataFrame, schema: str) -> DataFrame:
@@ -62,17 +73,20 @@ class Feed:
         batches: int = REPLAY_BATCHES,
     ):
         self.spark, self.live, self.folder = spark, live, output or new_folder(spark)
+        self._session = own_session(spark, STATE_SETTINGS)
         self._inbox = f"{self.folder}/replay/inbox"
         if live and live.source.startswith("kafka://"):
             address = urlsplit(live.source)
             options = {"kafka.bootstrap.servers": address.netloc, "subscribe": address.path.strip("/")}
-            messages = spark.readStream.format("kafka").options(startingOffsets="earliest", **options).load()
+            options |= {"startingOffsets": "earliest", "maxOffsetsPerTrigger": live.batch_messages}
+            messages = self._session.readStream.format("kafka").options(**options).load()
             self.rows = kind.decode(messages, kind.schema)
             return
         if not live:
             self._staged = self._stage(kind, data, batches)
             files.make_folder(spark, self._inbox)
-        reader = spark.readStream.schema(kind.schema).option("recursiveFileLookup", True)
+        limit = {"maxBytesPerTrigger": live.batch_bytes} if live else {}
+        reader = self._session.readStream.schema(kind.schema).options(recursiveFileLookup=True, **limit)
         self.rows = reader.parquet(live.source if live else self._inbox)
 
     def _stage(self, kind: Input, data: str, batches: int) -> str:
@@ -125,9 +139,9 @@ class Feed:
             return
         # Streaming state has a fixed number of partitions, so a replay sizes it by the table that it is about to read.
         tasks = task_count(self.spark, files.total_bytes(self.spark, f"{self.folder}/replay"), REPLAY_BYTES_PER_TASK)
-        with setting(self.spark, "spark.sql.shuffle.partitions", tasks):
-            if files.matching(self.spark, self._inbox, "*"):
-                self._drain(sinks)
-            for batch in files.matching(self.spark, self._staged, "batch=*"):
-                files.move(self.spark, batch, f"{self._inbox}/{files.base_name(batch)}")
-                self._drain(sinks)
+        self._session.conf.set("spark.sql.shuffle.partitions", tasks)
+        if files.matching(self.spark, self._inbox, "*"):
+            self._drain(sinks)
+        for batch in files.matching(self.spark, self._staged, "batch=*"):
+            files.move(self.spark, batch, f"{self._inbox}/{files.base_name(batch)}")
+            self._drain(sinks)

@@ -98,18 +98,12 @@ def stream_sentiment_windows(
 ) -> DataFrame:
     """Count sentiment words per window of posting time into the table ``windows``.
 
-    There is no watermark: the table itself is the state, so a post corrects its own window however late it comes.
+    There is no watermark: windows stay in the state store, so a post corrects its own window however late it comes.
     """
     feed, lexicon = Feed(spark, POST_FEED, data, output, live), materialize(read_lexicon(spark, data))
     windows = KeyedTable(spark, f"{feed.folder}/windows", WINDOWS, ["window_start", "sentiment"])
-
-    def add(posts: DataFrame, batch_id: int) -> None:
-        counts = window_counts(posts, lexicon, seconds).withColumn("changed", F.lit(True))
-        merged = counts.unionByName(windows.read(before=batch_id), allowMissingColumns=True).groupBy(*windows.keys)
-        sums = (F.sum(name).alias(name) for name in ("words", "post_count"))
-        windows.upsert(merged.agg(*sums, F.max("changed").alias("changed")).where("changed").drop("changed"), batch_id)
-
-    feed.run(windows=feed.rows.writeStream.foreachBatch(add))
+    changes = window_counts(feed.rows, lexicon, seconds)
+    feed.run(windows=changes.writeStream.outputMode("update").foreachBatch(windows.upsert))
     return windows.read()
 
 

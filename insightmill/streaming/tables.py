@@ -67,13 +67,15 @@ class KeyedTable(BatchTable):
         columns = [name for name in versions.columns if name != "version"]
         return versions.groupBy(*self.keys).agg(F.max_by(F.struct(*columns), "version").alias("row")).select("row.*")
 
-    def read(self, before: int | None = None) -> DataFrame:
-        """The current rows, or those that were current ``before`` a given batch."""
+    def read(self, before: int | None = None, only: DataFrame | None = None) -> DataFrame:
+        """The current rows, or those that were current ``before`` a given batch; all, or ``only`` for some keys."""
         batches = self._finished(None if before is None else range(before)[-self.snapshot_every :])
         snapshot = max((batch for batch in batches if batch % self.snapshot_every == 0), default=0)
         paths = [path for batch, path in batches.items() if batch >= snapshot]
         rows = self._read(paths)
-        return rows if len(paths) < 2 else self._newest(rows.withColumn("version", F.col("_metadata.file_path")))
+        versions = rows.withColumn("version", F.col("_metadata.file_path"))
+        wanted = versions if only is None else versions.join(only, list(self.keys), "left_semi")
+        return (wanted if len(paths) < 2 else self._newest(wanted)).select(*rows.columns)
 
     def upsert(self, changed: DataFrame, batch_id: int) -> None:
         """Insert a batch's rows, replacing any with the same key."""

@@ -8,9 +8,11 @@ import pyarrow.parquet as pq
 import pytest
 from pyspark.errors import StreamingQueryException
 
+from insightmill.operators.text.lexicon import window_counts
 from insightmill.plans import movies_sql, music_sql, prices_sql, text_sql
+from insightmill.plans.text import read_lexicon
 from insightmill.sources.music import PLAYS
-from insightmill.sources.text import POSTS
+from insightmill.sources.text import POSTS, read_posts
 from insightmill.streaming import ads, prices, recommenders, sentiment
 from insightmill.streaming.feeds import Live, json_messages
 from insightmill.streaming.tables import BatchTable, KeyedTable
@@ -96,6 +98,24 @@ def test_a_live_folder_is_followed_across_restarts(spark, awkward, tmp_path):
     assert not spark.streams.active
 
 
+def test_a_backlog_is_worked_off_in_bounded_batches_with_state_off_the_heap(spark, awkward, tmp_path):
+    posts, inbox, before = stored(awkward, "posts"), tmp_path / "inbox", spark.conf.getAll
+    inbox.mkdir()
+    for number in range(2):
+        pq.write_table(arrow_table("posts", posts[number::2]), inbox / f"{number}.parquet")
+    live = Live(str(inbox), run_time=0, batch_bytes=1)
+    windows = sentiment.stream_sentiment_windows(spark, awkward, f"{tmp_path}/job", live=live)
+    assert_same_rows(windows, query(awkward, text_sql.SENTIMENT_WINDOWS))
+    assert len(list(tmp_path.glob("job/windows/batch-*"))) == 2
+    assert list(tmp_path.glob("job/checkpoints/**/*.changelog"))
+    assert spark.conf.getAll == before
+
+
+def test_window_counts_with_a_lexicon_too_large_for_the_plan(spark, awkward):
+    counts = window_counts(read_posts(spark, awkward), read_lexicon(spark, awkward), inline_limit=1)
+    assert_same_rows(counts, query(awkward, text_sql.SENTIMENT_WINDOWS))
+
+
 def test_keyed_table_merges_snapshots_and_changes(spark, tmp_path):
     table = KeyedTable(spark, str(tmp_path), "key bigint, value bigint", ["key"], snapshot_every=3)
     (tmp_path / "batch-000000000001-000001").mkdir()
