@@ -31,10 +31,10 @@ from insightmill.storage.scratch import materialize
 
 MAGIC = b"DACTOK01"
 TOKENS_PER_FILE = 4_000_000
-TEXT_BYTES_PER_TASK = 160 << 20
+TEXT_BYTES_PER_TASK = 80 << 20
 
 _HEADER_WORDS = 3
-_ENCODING_BYTES = 12 << 20
+_ENCODING_BYTES = 6 << 20
 _READING_TOKENS = 1 << 17
 _LOOKUP_BUCKET = 1 << 22
 _LOOKUPS_PER_TASK = 1_000_000
