@@ -32,8 +32,8 @@ def extract_main_text(pages: DataFrame, cohort_pages: int = COHORT_PAGES) -> Dat
     """For every row with ``page_id``, ``url`` and ``html``: the first two, the article's ``text`` and its ``n_chars``.
 
     Menus, headers, footers, sidebars, notices, adverts, forms, scripts, styles and reader comments are left out, be
-    they marked as such, constant across the host's pages, or outside the slots that hold the article. Blocks are joined
-    by line feeds, with character references decoded and white space collapsed.
+    they marked as such, constant across the host's pages, or outside the slots that hold the article. Blocks, which
+    also end at ``<br>``, are joined by line feeds, with character references decoded and white space collapsed.
 
     Null or empty markup gives an empty text. A page that has no host, or is alone on it, is judged by its own markup.
     Repeated rows all get their result, and copies of a page do not turn its article into a template.

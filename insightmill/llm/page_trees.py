@@ -28,9 +28,10 @@ _IMPLIED_ENDS = {
 }
 # Words in classes, ids and roles that mark what is not part of an article.
 _FURNITURE_WORDS = set(
-    "ad ads advert advertisement alert banner breadcrumb breadcrumbs comment comments complementary consent "
-    "contentinfo cookie cookies dialog footer masthead menu modal nav navbar navigation newsletter notice pagination "
-    "popup promo related replies reply share sidebar social sponsor sponsored subscribe widget".split()
+    "ad ads advert advertisement advertising adverts alert banner breadcrumb breadcrumbs comment comments "
+    "complementary consent contentinfo cookie cookies dialog footer masthead menu modal nav navbar navigation "
+    "newsletter notice pagination popup promo related replies reply responses share sharing sidebar signup social "
+    "sponsor sponsored subscribe widget".split()
 )
 # Browsers also stop nesting at some depth; deeper elements only end the current block.
 _MAX_DEPTH = 120
@@ -84,7 +85,7 @@ class _TreeBuilder(HTMLParser):
 
     def handle_starttag(self, tag: str, attrs: list) -> None:
         if tag == "br":
-            self.handle_data(" ")
+            self.end_block()
         elif tag in _BLOCK_TAGS and self._open[-1][0] not in _INVISIBLE_TAGS:
             self.end_block()
             while (inner := self._open[-1][1].tag) == "p" or inner in _IMPLIED_ENDS.get(tag, ()):

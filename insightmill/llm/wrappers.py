@@ -12,6 +12,8 @@ from insightmill.llm.page_trees import HEADINGS, LAYOUT_TAGS, Node
 
 # Longer lists of children, such as the rows of large tables, are matched by position.
 _MAX_MATCH_CELLS = 10_000
+# A title with paragraphs of this many characters is an article, even if the comments beside it are far longer.
+_SHORT_ARTICLE = 300
 
 # The matched children of two nodes, by the place of the page's child: the place of the slot's, and their own matches.
 Matches = dict[int, tuple[int, "Matches"]]
@@ -114,7 +116,13 @@ class Wrapper:
             if len(marked) == 1 and (mark != {"article"} or weights[marked[0]] >= 0.2 * total):
                 return marked[0]
         large = [frame for frame in frames if weights[frame] > 0.2 * total]
-        titled = [frame for frame in large if self._titles([frame]) and any(node.tag == "p" for node in frame.walk())]
+        titled = [
+            frame
+            for frame in frames
+            if weights[frame] > min(0.2 * total, _SHORT_ARTICLE)
+            and self._titles([frame])
+            and any(node.tag == "p" for node in frame.walk())
+        ]
         best = max(titled or large, key=weights.get, default=None)
         if best is None:
             return None

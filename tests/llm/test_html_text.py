@@ -23,6 +23,7 @@ LAYOUTS = {
     "unmarked": "<div class=q1><p>{notice}</div><div class=q2>{menu}</div><div class=q3><h1>{title}</h1>{body}"
     "<p>Thank you for reading.<div class=q4>Print this page</div></div><div class=q5><p>{noise}</div>",
     "bare": "<div>{menu}</div><div><h1>{title}</h1></div><div><div>{body}</div><div>{noise}</div></div><p>{notice}",
+    "talkative": "<div class=k1><h1>{title}</h1>{body}</div><div class=k2>" + "<div><p>{noise}</div>" * 150,
     "table": "<form><table><tr><td>{menu}<td><h1>{title}</h1>{body}<tr><td>Imprint<td>{noise}</table></form>",
 }
 
@@ -60,7 +61,7 @@ def test_an_unmarked_template_shows_only_by_comparison():
 @pytest.mark.parametrize(
     ("html", "text"),
     [
-        ("<p> a\n\t<b>b</b>c &amp;lt; &#233;&eacute;<br>d </p><p> </p><p>e", "a bc &lt; éé d\ne"),
+        ("<p> a\n\t<b>b</b>c &amp;lt; &#233;&eacute;<br>d </p><p> </p><p>e", "a bc &lt; éé\nd\ne"),
         ("<p><b>open<br><p>next</b> one</p></i></div>", "open\nnext one"),
         ('<script>x="</p>"</script><style>p{}</style><!-- <p>no --><p>yes<span hidden>no</span>', "yes"),
         ("<article>lead<ul><li>one<li>one</ul><p><a href=x>link</a></p>tail</article>", "lead\none\none\nlink\ntail"),
