@@ -16,10 +16,13 @@ from pyspark.sql import functions as F
 from insightmill.functions.numbers import seeded_hash, seeded_uniform
 from insightmill.llm.rows import WORD, identity, joined_back, unused_name, whole_text
 from insightmill.operators.ordering import numbered
+from insightmill.session import task_count
 from insightmill.storage.scratch import materialize, materialize_measured
 
 FAN_IN = 1024
 
+_DOCUMENTS_PER_TASK = 1_000_000
+
 
 def _source() -> Column:
     """The source as a join key under which null is a source like any other."""
@@ -116,13 +119,15 @@ def plan_mixture(
         (due - F.floor(due)).alias("chance"),
         F.pmod(seeded_hash(seed, "document"), "documents").alias("node"),
     )
-    decided, nodes = [], targets.agg(F.max("documents")).first()[0] or 1
+    nodes, documents = (count or 1 for count in targets.agg(F.max("documents"), F.sum("documents")).first())
+    decided, tasks = [], task_count(sizes.sparkSession, documents, _DOCUMENTS_PER_TASK)
     while nodes > 1:
         level = undecided.withColumns(
             {"node": F.expr(f"node div {fan_in}"), "draw": seeded_uniform(seed, "document", F.lit(len(decided)))}
         )
-        by_node = level.repartition("key", "node").sortWithinPartitions("key", "node", F.desc("words"), "document")
-        settled = materialize(by_node.mapInArrow(_settle_nodes, level.schema.toNullable()).drop("draw"))
+        by_node = level.repartition(tasks, "key", "node")
+        in_turn = by_node.sortWithinPartitions("key", "node", F.desc("words"), "document")
+        settled = materialize(in_turn.mapInArrow(_settle_nodes, level.schema.toNullable()).drop("draw"))
         decided.append(settled.where("chance IN (0, 1)"))
         undecided, nodes = settled.where("chance NOT IN (0, 1)"), -(-nodes // fan_in)
     copies = (F.col("sure") + F.round("chance")).cast("int")
