@@ -7,13 +7,15 @@
    to common. The first common column of two similar rows lies in the prefix of both, whose length follows from their
    sizes (Bayardo, Ma and Srikant, 2007).
 4. Rows meet at the anchors of their prefix columns, the lowest row of each. An anchor's rows are cut into bounded
-   strips, and every two strips are multiplied in a task. The task returns link counts and one link per row that keeps
-   the groups connected, so pairs never become Spark rows.
+   strips, and two strips are multiplied in a task. The task returns one link per row that keeps the groups connected,
+   so pairs never become Spark rows. Unless links are counted, the rows of a crowd that are already connected are not
+   multiplied with each other, so a huge group of near copies takes linear time.
 
 N-grams and sets are known by 64-bit hashes.
 """
 
 from collections.abc import Iterator
+from dataclasses import dataclass
 from functools import partial
 
 import numpy as np
@@ -24,7 +26,7 @@ from pyspark.sql import functions as F
 
 from insightmill.llm.groups import connected_groups
 from insightmill.llm.overlaps import link_tile
-from insightmill.llm.rows import identity, joined_back, unused_name, whole_text
+from insightmill.llm.rows import identity, unused_name, whole_text
 from insightmill.llm.spans import run_starts, scramble, slabs, spaced_words
 from insightmill.operators.joins import map_block_pairs, map_blocks
 from insightmill.session import task_count
@@ -185,26 +187,74 @@ def _anchored_rows(shared: DataFrame, percent: int, tasks: int) -> DataFrame:
     return anchored
 
 
-def _multiply(rows: DataFrame, percent: int, rows_per_strip: int, tasks: int) -> DataFrame:
-    """Per tile and linked row: ``key``, the ``root`` of its group there, and the documents it is ``linked`` to."""
-    visits = rows.withColumn("anchor", F.explode("anchors"))
-    load = F.greatest(F.count("*") / rows_per_strip, F.sum(F.size("columns") + F.size("anchors")) / ENTRIES_PER_STRIP)
-    large = visits.groupBy("anchor").agg(F.ceil(load).alias("strips")).where("strips > 1")
-    large, figures = materialize_measured(large.coalesce(tasks), tiles=F.expr("sum(strips * (strips + 1) div 2)"))
-    tiled = (
-        visits.join(large, "anchor", "left")
-        .withColumn("strip", F.expr("pmod(xxhash64(key), coalesce(strips, 1))"))
-        .withColumn("other", F.expr("explode(sequence(0, coalesce(strips, 1) - 1))"))
-        .withColumns({"low": F.least("strip", "other"), "high": F.greatest("strip", "other")})
-        .drop("strips", "other")
-    )
-    tasks += (figures["tiles"] or 0) // _FULL_TILES_PER_TASK
-    tiles = tiled.repartition(tasks, "anchor", "low", "high").groupBy("anchor", "low", "high")
-    return materialize(tiles.applyInArrow(lambda tile: link_tile(tile, percent), "key long, root long, linked long"))
+@dataclass(frozen=True)
+class _Product:
+    """The product of the ``visits``: the rows once per ``anchor``, with its ``strips`` if it is a crowd of several."""
+
+    visits: DataFrame
+    crowd_tiles: int
+    percent: int
+    tasks: int
+
+    @classmethod
+    def of(cls, rows: DataFrame, percent: int, rows_per_strip: int, tasks: int) -> "_Product":
+        load = F.greatest(F.size("columns") + F.size("anchors"), F.lit(ENTRIES_PER_STRIP // rows_per_strip))
+        visits = rows.withColumn("load", load).withColumn("anchor", F.explode("anchors"))
+        sizes = visits.groupBy("anchor").agg(F.ceil(F.sum("load") / ENTRIES_PER_STRIP).alias("strips"))
+        tiles = F.expr("sum(strips * (strips + 1) div 2)")
+        crowds, figures = materialize_measured(sizes.where("strips > 1").coalesce(tasks), tiles=tiles)
+        return cls(visits.join(crowds, "anchor", "left"), figures["tiles"] or 0, percent, tasks)
+
+    def _multiplied(self, placed: DataFrame, others: str, tiles: int = 0, count: bool = False) -> DataFrame:
+        """Multiply each row's ``strip`` with its ``others``, and give the links: ``src``, ``dst`` and ``linked``."""
+        sides = {"low": F.least("strip", "other"), "high": F.greatest("strip", "other")}
+        tiled = placed.withColumn("other", F.explode(F.expr(others))).withColumns(sides)
+        spread = tiled.repartition(self.tasks + tiles // _FULL_TILES_PER_TASK, "anchor", *sides)
+        percent = self.percent
+        links = spread.groupBy("anchor", *sides).applyInArrow(
+            lambda tile: link_tile(tile, percent, count), "src bigint, dst bigint, linked bigint"
+        )
+        return materialize(links)
+
+    def counted_links(self) -> DataFrame:
+        """Every strip with every strip."""
+        placed = self.visits.withColumn("strip", F.expr("pmod(xxhash64(key), coalesce(strips, 1))"))
+        return self._multiplied(placed, "sequence(0, coalesce(strips, 1) - 1)", self.crowd_tiles, count=True)
+
+    def groups(self) -> DataFrame:
+        """The connected groups alone.
+
+        First each strip meets itself, in a crowd under two deals that chain the strips together. Then only the rows
+        outside a crowd's ``main`` group, in ``side`` strips, meet all the others.
+        """
+        deals = "array(pmod(xxhash64(key, 0), strips), strips + pmod(xxhash64(key, 1), strips))"
+        placed = self.visits.withColumn("strip", F.expr(f"explode(if(strips IS NULL, array(0), {deals}))"))
+        groups = connected_groups(self._multiplied(placed, "array(strip)"), self.tasks)
+        if not self.crowd_tiles:
+            return groups
+        crowded = self.visits.where("strips > 1").join(groups.withColumnRenamed("id", "key"), "key", "left")
+        crowded = materialize(crowded.withColumn("group", F.coalesce("group", "key")).coalesce(self.tasks))
+        mains = (
+            crowded.groupBy("anchor", "strips", "group")
+            .agg(F.sum("load").alias("load"))
+            .groupBy("anchor", "strips")
+            .agg(
+                F.max_by("group", F.struct("load", "group")).alias("main"),
+                F.ceil((F.sum("load") - F.max("load")) / ENTRIES_PER_STRIP).alias("side"),
+            )
+        )
+        mains, figures = materialize_measured(
+            mains.where("side > 0").coalesce(self.tasks), tiles=F.expr("sum(side * strips)")
+        )
+        strip = F.expr("if(group = main, side + pmod(xxhash64(key), strips), pmod(xxhash64(key), side))")
+        placed = crowded.join(mains, ["anchor", "strips"]).withColumn("strip", strip)
+        others = "sequence(0, if(group = main, side, side + strips) - 1)"
+        links = self._multiplied(placed, others, figures["tiles"] or 0)
+        return connected_groups(groups.toDF("src", "dst").union(links.drop("linked")), self.tasks)
 
 
-def _grouped_documents(docs: DataFrame, n: int, percent: int, rows_per_strip: int) -> DataFrame:
-    """Per row of ``docs``: ``document``, ``size``, ``n_links`` and the ``first`` document of its group."""
+def _grouped_documents(docs: DataFrame, n: int, percent: int, count_links: bool, rows_per_strip: int) -> DataFrame:
+    """Per row of ``docs``: ``document``, ``size``, the ``first`` document of its group and, if wanted, ``n_links``."""
     if not 0 < percent <= 100:
         raise ValueError("percent must lie in 1..100")
     texts = docs.select(identity().alias("document"), whole_text().alias("text"))
@@ -214,47 +264,59 @@ def _grouped_documents(docs: DataFrame, n: int, percent: int, rows_per_strip: in
     )
     with shuffles_freed(docs.sparkSession):
         members, figures = materialize_measured(described, entries=F.sum("size"))
-        sets = members.where("size > 0").groupBy("key").agg(F.max("size").alias("size"), F.count("*").alias("copies"))
+        sets = members.where("size > 0").groupBy("key").agg(
+            F.max("size").alias("size"), F.count("*").alias("copies"), F.min("document").alias("first")
+        )
         # All later tables are smaller than the matrix, so one writer per block spares them a flood of tiny files.
         blocks = task_count(docs.sparkSession, figures["entries"] or 0, ENTRIES_PER_BLOCK)
-        rows = _anchored_rows(_shared_rows(texts, sets, n, percent, blocks), percent, blocks)
-        links = _multiply(rows, percent, rows_per_strip, blocks)
-        groups = connected_groups(links.selectExpr("key AS src", "root AS dst"), blocks).withColumnRenamed("id", "key")
+        rows = _anchored_rows(_shared_rows(texts, sets.drop("first"), n, percent, blocks), percent, blocks)
+        product = _Product.of(rows, percent, rows_per_strip, blocks)
+        if count_links:
+            links = product.counted_links()
+            linked = links.groupBy(F.col("src").alias("key")).agg(F.sum("linked").alias("linked"))
+            groups, sets = connected_groups(links, blocks), sets.join(linked, "key", "left")
+        else:
+            groups = product.groups()
         grouped_sets = materialize(
-            members.where("size > 0")
-            .groupBy("key")
-            .agg(F.min("document").alias("first"), F.count("*").alias("copies"))
-            .join(links.groupBy("key").agg(F.sum("linked").alias("linked")), "key", "left")
-            .join(groups, "key", "left")
-            .selectExpr("key", "first", "coalesce(group, key) AS group", "copies - 1 + coalesce(linked, 0) AS n_links")
-            .where("n_links > 0")
+            sets.join(groups.withColumnRenamed("id", "key"), "key", "left")
+            .where("copies > 1 OR group IS NOT NULL")
+            .withColumn("group", F.coalesce("group", "key"))
             .coalesce(blocks)
         )
         firsts = materialize(grouped_sets.groupBy("group").agg(F.min("first").alias("first")).coalesce(blocks))
-    release(rows, links)
-    return members.join(grouped_sets.drop("first").join(firsts, "group"), "key", "left").selectExpr(
-        "document", "size", "coalesce(n_links, 0) AS n_links", "coalesce(first, document) AS first"
+    release(rows)
+    counts = ["coalesce(copies - 1, 0) + coalesce(linked, 0) AS n_links"] if count_links else []
+    return members.join(grouped_sets.drop("first", "size").join(firsts, "group"), "key", "left").selectExpr(
+        "document", "size", "coalesce(first, document) AS first", *counts
     )
 
 
 def jaccard_join(
-    docs: DataFrame, n: int = SHINGLE_WORDS, percent: int = THRESHOLD_PERCENT, rows_per_strip: int = ROWS_PER_STRIP
+    docs: DataFrame,
+    n: int = SHINGLE_WORDS,
+    percent: int = THRESHOLD_PERCENT,
+    count_links: bool = False,
+    rows_per_strip: int = ROWS_PER_STRIP,
 ) -> DataFrame:
-    """Per row: ``doc_id``, ``n_shingles``, ``component_id`` (the lowest id that links reach) and ``n_links``.
+    """Per row: ``doc_id``, ``n_shingles`` and ``component_id``, the lowest id that links reach.
+
+    ``count_links`` adds each row's ``n_links``, for which all different texts of a group have to be multiplied.
 
     Words are runs of anything but ASCII white space, with A to Z in lower case. A document's set holds its distinct
     runs of ``n`` words, or its whole word sequence if that is shorter. Two rows link if their intersection is at least
     ``percent`` of their union, so repeated rows link with each other. A null or blank text has an empty set and no
     link. A null id takes part like any other, but names a component only if all its ids are null.
     """
-    return _grouped_documents(docs, n, percent, rows_per_strip).selectExpr(
-        "document.doc_id", "size AS n_shingles", "first.doc_id AS component_id", "n_links"
+    grouped = _grouped_documents(docs, n, percent, count_links, rows_per_strip)
+    return grouped.selectExpr(
+        "document.doc_id", "size AS n_shingles", "first.doc_id AS component_id", *grouped.columns[3:]
     )
 
 
 def drop_near_duplicates(docs: DataFrame, n: int = SHINGLE_WORDS, percent: int = THRESHOLD_PERCENT) -> DataFrame:
     """One row of each component of ``jaccard_join``, that with the lowest id; of rows equal in id and text, any one."""
-    later = _grouped_documents(docs, n, percent, ROWS_PER_STRIP).where("document != first").select("document")
-    name = unused_name()
-    distinct = docs.withColumn(name, identity()).dropDuplicates([name])
-    return joined_back(distinct, F.col(name), later, "left_anti").drop(name)
+    grouped = _grouped_documents(docs, n, percent, False, ROWS_PER_STRIP)
+    later, name = grouped.where("document != first").select("document"), unused_name()
+    # With equal key types, the join reuses the shuffle that finds the repeated rows.
+    distinct = docs.withColumn(name, identity().cast(later.schema[0].dataType)).dropDuplicates([name])
+    return distinct.join(later.toDF(name), name, "left_anti").drop(name)

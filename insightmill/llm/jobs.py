@@ -78,10 +78,18 @@ def corpus_languages(spark: SparkSession, data: str) -> DataFrame:
 
 
 def corpus_near_duplicates(
-    spark: SparkSession, data: str, *, words: int = jaccard.SHINGLE_WORDS, percent: int = jaccard.THRESHOLD_PERCENT
+    spark: SparkSession,
+    data: str,
+    *,
+    words: int = jaccard.SHINGLE_WORDS,
+    percent: int = jaccard.THRESHOLD_PERCENT,
+    count_links: bool = False,
 ) -> DataFrame:
-    """Group the documents that are linked by a high Jaccard similarity of their word shingles."""
-    return jaccard.jaccard_join(read_documents(spark, data), words, percent)
+    """Group the documents that are linked by a high Jaccard similarity of their word shingles.
+
+    ``count_links`` adds each document's number of links, which takes quadratic time in a group of near copies.
+    """
+    return jaccard.jaccard_join(read_documents(spark, data), words, percent, count_links)
 
 
 def corpus_contamination(spark: SparkSession, data: str) -> DataFrame:

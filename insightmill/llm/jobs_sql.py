@@ -18,7 +18,7 @@ links AS (
     WHERE 100 * shared.n >= 75 * (x.n + y.n - shared.n)),
 reached(doc_id, other) AS (
     SELECT doc_id, doc_id FROM documents UNION SELECT doc_id, b FROM reached JOIN links ON other = a)
-SELECT doc_id, n AS n_shingles, min(other) AS component_id, (SELECT count(*) FROM links WHERE a = doc_id) AS n_links
+SELECT doc_id, n AS n_shingles, min(other) AS component_id
 FROM sizes JOIN reached USING (doc_id) GROUP BY doc_id, n
 """
 

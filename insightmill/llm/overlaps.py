@@ -44,10 +44,11 @@ def _lowest_connected(count: int, ones: np.ndarray, others: np.ndarray) -> np.nd
     return roots
 
 
-def link_tile(tile: pa.Table, percent: int) -> pa.Table:
+def link_tile(tile: pa.Table, percent: int, count: bool) -> pa.Table:
     """Multiply the strips ``low`` and ``high`` of an anchor's rows; they may be the same strip.
 
-    Returns ``key``, ``root`` and ``linked`` for the rows with a link. Rows can meet at several anchors, and their link
+    Returns the key of each row with a link as ``src``, with the lowest key that it is connected to here as ``dst`` and,
+    if asked to ``count``, the documents that it is ``linked`` to. Rows can meet at several anchors, and their link
     counts only at the lowest of these.
     """
     tile = tile.sort_by("key")
@@ -64,6 +65,7 @@ def link_tile(tile: pa.Table, percent: int) -> pa.Table:
         left, right = tile.take(lefts), tile.take(rights)
         overlaps = sparse_product(_entries(left, "columns", "weights"), _entries(right, "columns"), similar.shape)
         similar &= 100 * overlaps >= percent * (left_sizes + right_sizes - overlaps)
+    if count and similar.any():
         rows, anchors, _ = _entries(left, "anchors")
         met_before = sparse_product((rows, anchors, anchors < anchor), _entries(right, "anchors"), similar.shape)
         counted = similar & (met_before == 0)
@@ -73,4 +75,4 @@ def link_tile(tile: pa.Table, percent: int) -> pa.Table:
     ones, others = np.nonzero(similar)
     roots = _lowest_connected(len(keys), lefts[ones], rights[others])
     has_link = np.bincount(roots, minlength=len(keys))[roots] > 1
-    return pa.table({"key": keys[has_link], "root": keys[roots[has_link]], "linked": linked[has_link]})
+    return pa.table({"src": keys[has_link], "dst": keys[roots[has_link]], "linked": linked[has_link]})

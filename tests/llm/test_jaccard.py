@@ -4,6 +4,8 @@ import random
 from collections import Counter
 from itertools import combinations
 
+import pytest
+
 from insightmill.llm import jaccard
 from insightmill.llm.groups import connected_groups
 from tests.llm.corpus import components, edited, frame, odd_rows, prose, words
@@ -35,9 +37,11 @@ def tangled_corpus():
     return [*zip(draw.sample(range(5000), len(texts)), texts), *odd_rows(), (None, popular)]
 
 
-def test_the_join_equals_all_pairs_with_crowds_chains_and_odd_rows(spark, as_if_large):
+@pytest.mark.parametrize(("count_links", "rows_per_strip"), [(True, 16), (False, 4)])
+def test_the_join_equals_all_pairs_with_crowds_chains_and_odd_rows(spark, as_if_large, count_links, rows_per_strip):
     rows = tangled_corpus()
-    assert Counter(tuples(jaccard.jaccard_join(frame(spark, rows), rows_per_strip=16))) == Counter(all_pairs_join(rows))
+    joined = jaccard.jaccard_join(frame(spark, rows), count_links=count_links, rows_per_strip=rows_per_strip)
+    assert Counter(tuples(joined)) == Counter(row[: 3 + count_links] for row in all_pairs_join(rows))
 
 
 def test_one_row_of_each_group_stays_with_all_its_columns(spark):
