@@ -63,7 +63,9 @@ def test_each_stage_drops_what_it_should_and_nothing_else(spark, planted):
     assert ids[0] - ids[1] == Counter([100, 9001, 9002, 9003, 9004, None])
     assert ids[1] - ids[2] == Counter([101, 102, 9005])
     assert ids[2] - ids[3] == Counter([103, 104])
-    assert [ids[4][at] for at in range(41)] == [3] * 41 and ids[5] == ids[4]
+    # Of 25,142 words the narrow source may take 3,000; two fifths of the rest are 89 documents of the wide one.
+    assert [ids[4][at] for at in range(0, 40, 4)] == [3] * 10 and sum(ids[4][at] for at in range(41)) == 30 + 89
+    assert ids[5] == ids[4]
 
 
 def test_the_pipeline_publishes_a_mix_as_large_as_the_clean_corpus(spark, planted, tmp_path):
