@@ -81,7 +81,8 @@ class Wrapper:
             if own is None:
                 children.append(Slot(child.label))
             else:
-                children, done = children + slot.children[done : own + 1], own + 1
+                children += slot.children[done : own + 1]
+                done = own + 1
             self._absorb(children[-1], child, below, is_new)
         slot.children = children + slot.children[done:]
 
