@@ -6,9 +6,8 @@ mean over its words.
 """
 
 import math
-from collections import defaultdict
 from collections.abc import Iterator
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 
 import numpy as np
 import pyarrow as pa
@@ -17,7 +16,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from insightmill.functions.matrices import expand_ranges, sum_rows_by
-from insightmill.llm.rows import whole_text, with_fields
+from insightmill.llm.rows import joined_back, unused_name, whole_text, with_fields
 from insightmill.llm.spans import Words, find, letter_words, slabs, span_hashes
 from insightmill.session import small_table
 from insightmill.storage.scratch import materialize, release
@@ -65,30 +64,65 @@ class _Features:
     gains: np.ndarray
 
 
+def _by_kind(entries: pa.Table, kinds: int) -> list[_Features]:
+    """Rows of ``kind``, ``hash``, ``language`` and ``gain``, arranged for looking them up."""
+    features = []
+    for kind in range(kinds):
+        _, hashes, numbers, gains = (column.to_numpy() for column in entries.filter(pc.field("kind") == kind).columns)
+        order = np.argsort(hashes.view(np.uint64))
+        features.append(_Features(hashes.view(np.uint64)[order], numbers[order], gains[order]))
+    return features
+
+
 @dataclass(frozen=True)
 class LanguageModel:
-    """The learned ``languages``, in alphabetical order, and their words and n-grams by kind."""
+    """The learned ``languages``, in alphabetical order, and their words and n-grams.
+
+    The frequent ones are in ``features``, by kind. Any others are in the stored table ``rare``, as ``kind``, ``hash``
+    and ``uses``. A word or n-gram is in one of the two with all the languages that have it.
+    """
 
     languages: list[str]
     features: list[_Features]
+    rare: DataFrame | None = None
 
-    def _gains(self, kind: int, hashes: np.ndarray) -> np.ndarray:
-        features = self.features[kind]
-        found, entries = find(features.hashes, hashes)
+    def _gains(self, kind: int, hashes: np.ndarray, fetched: list[_Features] | None) -> np.ndarray:
         gains = np.zeros((len(hashes), len(self.languages)), np.float32)
-        gains[found, features.languages[entries]] = features.gains[entries]
+        for features in (source[kind] for source in (self.features, fetched) if source):
+            found, entries = find(features.hashes, hashes)
+            gains[found, features.languages[entries]] = features.gains[entries]
         return gains
 
-    def mean_gains(self, texts: pa.Array) -> np.ndarray:
-        """For each text and language, the mean over the words of their log frequency above that of unseen ones."""
+    def _lacks(self, kind: int, hashes: np.ndarray) -> np.ndarray:
+        distinct, numbers = np.unique(hashes, return_inverse=True)
+        lacking = np.ones(len(distinct), bool)
+        lacking[find(self.features[kind].hashes, distinct)[0]] = False
+        return lacking[numbers]
+
+    def missing(self, texts: pa.Array) -> Iterator[tuple[int, np.ndarray, np.ndarray]]:
+        """Per kind, the text and the hash of all that scoring may ask for and ``features`` does not have."""
+        words = letter_words(texts)
+        unknown = np.flatnonzero(self._lacks(_WHOLE_WORD, words.hashes))
+        owners = words.owners[unknown]
+        yield _WHOLE_WORD, owners, words.hashes[unknown]
+        for n in range(1, len(self.features)):
+            places, grams = _character_grams(words, unknown, n)
+            lacking = self._lacks(n, grams)
+            yield n, owners[places[lacking]], grams[lacking]
+
+    def mean_gains(self, texts: pa.Array, fetched: list[_Features] | None = None) -> np.ndarray:
+        """For each text and language, the mean over the words of their log frequency above that of unseen ones.
+
+        ``fetched`` has the entries of ``rare`` that the texts need.
+        """
         words = letter_words(texts)
         occurrences, numbers = _distinct(words)
-        gains = self._gains(_WHOLE_WORD, words.hashes[occurrences])
+        gains = self._gains(_WHOLE_WORD, words.hashes[occurrences], fetched)
         for n in range(len(self.features) - 1, 0, -1):
             unseen = np.flatnonzero(~gains.any(axis=1))
             owners, grams = _character_grams(words, occurrences[unseen], n)
             grams, gram_numbers = np.unique(grams, return_inverse=True)
-            found = self._gains(n, grams)[gram_numbers]
+            found = self._gains(n, grams, fetched)[gram_numbers]
             known = np.bincount(owners, found.any(axis=1), len(unseen))
             gains[unseen] = sum_rows_by(owners, found, len(unseen)) / np.maximum(known, 1)[:, None]
         owners = words.owners
@@ -115,42 +149,41 @@ def _count_features(batches: Iterator[pa.RecordBatch], longest_gram: int) -> Ite
                     yield pa.record_batch(columns, ["lang", "kind", "hash", "count"])
 
 
+def _frequent_and_rare(entries: DataFrame, max_entries: int) -> tuple[DataFrame, DataFrame]:
+    """At most ``max_entries`` entries of the most frequent features, and the other features with their ``uses``."""
+    # Features are ranked in narrow bands of frequency, split by hash, so that a cut can also fall between equal counts.
+    band = F.floor(F.log2(F.sum("count")) * 8) * 16 + F.pmod("hash", F.lit(16))
+    uses = F.collect_list(F.struct("language", "gain"))
+    features = materialize(entries.groupBy("kind", "hash").agg(uses.alias("uses"), band.alias("band")))
+    bands, sizes = np.array(sorted(features.groupBy("band").agg(F.sum(F.size("uses"))).collect(), reverse=True)).T
+    fits = F.col("band") > int(bands[np.cumsum(sizes) > max_entries].max())
+    return features.where(fits).select("kind", "hash", F.inline("uses")), features.where(~fits).drop("band")
+
+
 def train_language_model(
     docs: DataFrame, longest_gram: int = LONGEST_GRAM, max_entries: int = MODEL_ENTRIES
 ) -> LanguageModel:
     """Count the words and character n-grams of every whole ``text`` whose ``lang`` is not null.
 
-    The model has at most ``max_entries`` entries of 16 bytes, shared evenly among the languages and kinds of feature,
-    each of which keeps its most frequent ones. Rarer words are scored by their n-grams, like unseen ones.
+    The model keeps them all. At most ``max_entries`` entries of 16 bytes, those of the most frequent features, are
+    held in memory and broadcast. The others are stored and reach the texts by a join, so no score depends on the limit.
     """
     labelled = docs.where(F.col("lang").isNotNull()).select("lang", whole_text().alias("text"))
     partial = labelled.mapInArrow(
         lambda batches: _count_features(batches, longest_gram), "lang string, kind int, hash bigint, count bigint"
     )
-    # Features are ranked in narrow bands of frequency, split by hash, so that a cut can also fall between equal counts.
-    band = F.floor(F.log2("count") * 8) * 16 + F.pmod("hash", F.lit(16))
     counts = materialize(partial.groupBy("lang", "kind", "hash").agg(F.sum("count").alias("count")))
-    bands = defaultdict(list)
-    for row in counts.groupBy("lang", "kind", band).agg(F.count("*"), F.sum("count")).collect():
-        bands[row[:2]].append(row[2:])
-
-    languages, cuts = sorted({lang for lang, _ in bands}), []
-    for (lang, kind), rows in bands.items():
-        levels, entries, totals = np.array(sorted(rows, reverse=True)).T
-        too_many = levels[np.cumsum(entries) > max_entries // len(bands)]
-        cuts.append((lang, kind, languages.index(lang), int(too_many.max(initial=-1)), int(totals.sum())))
-    limits = small_table(docs.sparkSession, cuts, "lang string, kind int, language int, cut bigint, total bigint")
+    sums = counts.groupBy("lang", "kind").agg(F.sum("count").alias("total"), F.count("*").alias("entries")).collect()
+    languages = sorted({row.lang for row in sums})
+    totals = [(row.lang, row.kind, languages.index(row.lang), row.total) for row in sums]
+    totals = small_table(docs.sparkSession, totals, "lang string, kind int, language int, total bigint")
     gain = F.greatest(F.log(F.col("count") / F.col("total")) - math.log(_UNSEEN), F.lit(1.0)).cast("float")
-    kept = counts.join(F.broadcast(limits), ["lang", "kind"]).where(band > F.col("cut"))
-    table = kept.select("kind", "hash", "language", gain.alias("gain")).toArrow()
+    entries, rare = counts.join(F.broadcast(totals), ["lang", "kind"]).withColumn("gain", gain), None
+    if sum(row.entries for row in sums) > max_entries:
+        entries, rare = _frequent_and_rare(entries, max_entries)
+    table = entries.select("kind", "hash", "language", "gain").toArrow()
     release(counts)
-
-    features = []
-    for kind in range(longest_gram + 1):
-        _, hashes, numbers, gains = (column.to_numpy() for column in table.filter(pc.field("kind") == kind).columns)
-        order = np.argsort(hashes.view(np.uint64))
-        features.append(_Features(hashes.view(np.uint64)[order], numbers[order], gains[order]))
-    return LanguageModel(languages, features)
+    return LanguageModel(languages, _by_kind(table, longest_gram + 1), rare)
 
 
 def identify_languages(docs: DataFrame, model: LanguageModel) -> DataFrame:
@@ -161,23 +194,54 @@ def identify_languages(docs: DataFrame, model: LanguageModel) -> DataFrame:
     """
     if not model.languages:
         return docs.withColumns({"lang_pred": F.lit(UNDETERMINED), "score": F.lit(0.0)})
-    return with_fields(docs, _prediction(docs, model))
+    supplied, added = _with_rare_entries(docs, model)
+    return with_fields(supplied, _prediction(docs, model, added)).drop(*added)
 
 
 def keep_identified(docs: DataFrame, model: LanguageModel, min_score: float = 0.6) -> DataFrame:
     """The rows whose language ``identify_languages`` finds with at least ``min_score``, which must be positive."""
-    return docs.where(_prediction(docs, model)["score"] >= min_score) if model.languages else docs.limit(0)
+    if not model.languages:
+        return docs.limit(0)
+    supplied, added = _with_rare_entries(docs, model)
+    return supplied.where(_prediction(docs, model, added)["score"] >= min_score).drop(*added)
 
 
-def _prediction(docs: DataFrame, model: LanguageModel) -> Column:
-    shared = docs.sparkSession.sparkContext.broadcast(model)
+def _with_rare_entries(docs: DataFrame, model: LanguageModel) -> tuple[DataFrame, list[str]]:
+    """The rows with the stored entries that their texts need, and the name of that column if the model has any."""
+    if model.rare is None:
+        return docs, []
+    shared = docs.sparkSession.sparkContext.broadcast(replace(model, rare=None))
+
+    def ask(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for slab in slabs(batch["text"], _SCORING_BYTES):
+                for kind, owners, hashes in shared.value.missing(batch["text"][slab]):
+                    columns = [batch["key"][slab].take(owners), np.full(len(hashes), kind, np.int32)]
+                    yield pa.record_batch([*columns, hashes.view(np.int64)], ["key", "kind", "hash"])
+
+    # Rows with equal keys share their entries, which does no harm: a text looks up only its own.
+    key, name = F.xxhash64(*(column for column in ("doc_id", "text") if column in docs.columns)), unused_name()
+    texts = docs.select(key.alias("key"), whole_text().alias("text"))
+    asked = texts.mapInArrow(ask, "key bigint, kind int, hash bigint")
+    found = asked.join(model.rare, ["kind", "hash"]).select("key", "kind", "hash", F.inline("uses"))
+    entries = found.groupBy("key").agg(F.collect_set(F.struct("kind", "hash", "language", "gain")).alias(name))
+    return joined_back(docs, key, materialize(entries)), [name]
+
+
+def _prediction(docs: DataFrame, model: LanguageModel, added: list[str]) -> Column:
+    shared = docs.sparkSession.sparkContext.broadcast(replace(model, rare=None))
 
     @F.arrow_udf("lang_pred string, score double")
-    def predict(texts: pa.Array) -> pa.Array:
+    def predict(texts: pa.Array, *entries: pa.Array) -> pa.Array:
+        def mean_gains(slab: slice) -> np.ndarray:
+            tables = (pa.Table.from_struct_array(lists[slab].flatten()) for lists in entries)
+            fetched = (_by_kind(table, len(shared.value.features)) for table in tables)
+            return shared.value.mean_gains(filled[slab], *fetched)
+
         filled, undetermined = texts.fill_null(""), np.asarray(texts.is_null())
-        gains = np.concatenate([shared.value.mean_gains(filled[slab]) for slab in slabs(filled, _SCORING_BYTES)])
+        gains = np.concatenate([mean_gains(slab) for slab in slabs(filled, _SCORING_BYTES)])
         scores = 1 / np.exp(gains - gains.max(axis=1, keepdims=True)).sum(axis=1)
         names = pc.if_else(undetermined, UNDETERMINED, pa.array(shared.value.languages).take(gains.argmax(axis=1)))
         return pa.StructArray.from_arrays([names, np.where(undetermined, 0.0, scores)], ["lang_pred", "score"])
 
-    return predict(F.when(F.col("text").rlike(r"\p{L}"), whole_text()))
+    return predict(F.when(F.col("text").rlike(r"\p{L}"), whole_text()), *added)

@@ -25,6 +25,22 @@ def test_the_model_keeps_to_its_size(model):
     assert model.languages == ["aa", "bb", "cc"] and sum(len(kind.hashes) for kind in model.features) <= 6000
 
 
+def test_scores_do_not_depend_on_how_much_of_the_model_is_broadcast(spark):
+    draw = random.Random(3)
+    rows = [(at, prose(draw, 60, lang), lang) for at, lang in enumerate(SYLLABLES)]
+    rows += [(3, "shared " * 9, "aa"), (4, "shared", "bb")]
+    texts = [None, "", "shared", "sharp", *rows[0][1].split()[:9], *(prose(draw, 2, lang) for lang in SYLLABLES)]
+    docs = frame(spark, list(enumerate(texts)))
+    small, whole = (language.train_language_model(frame(spark, rows, LABELLED), max_entries=n) for n in (150, 10**6))
+    found, expected = (
+        sorted(tuples(language.identify_languages(docs, model).select("doc_id", "lang_pred", "score")))
+        for model in (small, whole)
+    )
+    assert found == [(doc_id, lang, pytest.approx(score, abs=1e-9)) for doc_id, lang, score in expected]
+    kept = language.keep_identified(docs, small, 0.95)
+    assert kept.columns == docs.columns and kept.count() == sum(score >= 0.95 for _, _, score in expected)
+
+
 def test_short_texts_of_unseen_words_are_identified(spark, model):
     draw = random.Random(1)
     rows = [(at, prose(draw, 2, lang).title(), lang) for at, lang in enumerate(list(SYLLABLES) * 50)]
