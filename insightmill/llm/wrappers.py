@@ -5,13 +5,20 @@ a match become new slots (Zhai and Liu, 2005). Text that a slot has on most page
 is the part of the page in whose slots the varying text gathers.
 """
 
-from collections import Counter
+from collections import Counter, defaultdict
+from collections.abc import Callable, Iterator
 from dataclasses import dataclass, field
+from functools import lru_cache
+from itertools import chain, pairwise
+
+import numpy as np
 
 from insightmill.llm.page_trees import HEADINGS, LAYOUT_TAGS, Node
 
-# Longer lists of children, such as the rows of large tables, are matched by position.
+# Longer lists of children, such as the rows of large tables, are matched without a table of all their pairs.
 _MAX_MATCH_CELLS = 10_000
+# For such lists, about this many intermediate numbers are kept at a time; others are computed again.
+_KEPT_CELLS = 2_000_000
 # A title with paragraphs of this many characters is an article, even if the comments beside it are far longer.
 _SHORT_ARTICLE = 300
 
@@ -37,8 +44,7 @@ def match_trees(slot: Slot, node: Node) -> tuple[int, Matches]:
         return 0, {}
     slots, nodes = slot.children, node.children
     if len(slots) * len(nodes) > _MAX_MATCH_CELLS:
-        found = list(map(match_trees, slots, nodes))
-        return 1 + sum(size for size, _ in found), {at: (at, below) for at, (size, below) in enumerate(found) if size}
+        return _match_long_lists(slots, nodes)
     pairs = [[match_trees(one, other) for other in nodes] for one in slots]
     best = [[0] * (len(nodes) + 1) for _ in range(len(slots) + 1)]
     for i in reversed(range(len(slots))):
@@ -57,6 +63,75 @@ def match_trees(slot: Slot, node: Node) -> tuple[int, Matches]:
     return 1 + best[0][0], matches
 
 
+def _shape(tree: Slot | Node, known: dict[tuple, int]) -> int:
+    """A number that exactly the trees with the same labels in the same arrangement share."""
+    return known.setdefault((tree.label, *(_shape(child, known) for child in tree.children)), len(known))
+
+
+def _best_rows(sizes: Callable[[int], np.ndarray], start: int, stop: int, last: np.ndarray) -> Iterator[np.ndarray]:
+    """Rows ``start`` to ``stop - 1`` of the table of best totals, given row ``stop`` as ``last``.
+
+    Each row follows from the one after it, so a long stretch is halved, and only its middle row is kept meanwhile.
+    """
+
+    def before(row: np.ndarray, i: int) -> np.ndarray:
+        best = row.copy()
+        np.maximum(row[:-1], row[1:] + sizes(i), out=best[:-1])
+        return np.maximum.accumulate(best[::-1])[::-1]
+
+    if (stop - start - 1) * len(last) <= _KEPT_CELLS:
+        rows = [last]
+        for i in reversed(range(start, stop)):
+            rows.append(before(rows[-1], i))
+        yield from rows[:0:-1]
+        return
+    middle, row = (start + stop) // 2, last
+    for i in reversed(range(middle, stop)):
+        row = before(row, i)
+    yield from _best_rows(sizes, start, middle, row)
+    yield from _best_rows(sizes, middle, stop, last)
+
+
+def _match_long_lists(slots: list[Slot], nodes: list[Node]) -> tuple[int, Matches]:
+    """What ``match_trees`` gives for the parents of these children, in little memory and comparing shapes only."""
+    known, by_label = {}, defaultdict(list)
+    slot_shapes, node_shapes = ([_shape(tree, known) for tree in trees] for trees in (slots, nodes))
+    slot_of, node_of, columns = dict(zip(slot_shapes, slots)), dict(zip(node_shapes, nodes)), np.array(node_shapes)
+    for shape, node in node_of.items():
+        by_label[node.label].append(shape)
+
+    @lru_cache(_MAX_MATCH_CELLS)
+    def pair(one: int, other: int) -> tuple[int, Matches]:
+        return match_trees(slot_of[one], node_of[other])
+
+    @lru_cache(_KEPT_CELLS // len(nodes) + 1)
+    def sizes(one: int) -> np.ndarray:
+        by_shape = np.zeros(len(known), np.int32)
+        for other in by_label[slot_of[one].label]:
+            by_shape[other] = pair(one, other)[0]
+        return by_shape[columns]
+
+    # Leading children of equal shape can have no better partners than each other.
+    j, total, matches = 0, 1, {}
+    while j < min(len(slots), len(nodes)) and slot_shapes[j] == node_shapes[j]:
+        size, below = pair(slot_shapes[j], node_shapes[j])
+        matches[j] = j, below
+        j, total = j + 1, total + size
+    nothing = np.zeros(len(nodes) + 1, np.int32)
+    rows = _best_rows(lambda i: sizes(slot_shapes[i]), j, len(slots), nothing)
+    for i, (best, after) in enumerate(pairwise(chain(rows, [nothing])), j):
+        while best[j]:
+            size, below = pair(slot_shapes[i], node_shapes[j])
+            if size and best[j] == after[j + 1] + size:
+                matches[j] = i, below
+                j, total = j + 1, total + size
+                break
+            if best[j] == after[j]:
+                break
+            j += 1
+    return total, matches
+
+
 class Wrapper:
     """What some pages of one site have in common. Pages with the same visible text count once."""
 

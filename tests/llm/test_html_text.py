@@ -7,7 +7,7 @@ import pytest
 
 from insightmill.llm.html_text import extract_main_text
 from insightmill.llm.page_trees import parse_page
-from insightmill.llm.wrappers import Wrapper
+from insightmill.llm.wrappers import Wrapper, match_trees
 from tests.llm.corpus import frame, prose
 from tests.support import tuples
 
@@ -53,6 +53,26 @@ def test_the_wrapper_finds_exactly_the_articles(layout):
     assert main_texts(*htmls) == list(articles)
 
 
+def test_a_template_is_recognised_after_long_articles_of_different_lengths():
+    draw = random.Random(3)
+    articles = [[prose(draw, 6) for _ in range(2 * sections)] for sections in range(60, 68)]
+    bodies = ("".join(f"<h2>{a}</h2><p>{b}</p>" for a, b in zip(lines[::2], lines[1::2])) for lines in articles)
+    htmls = (f"<article>{body}<div class=q4>Print this page</div></article>" for body in bodies)
+    assert main_texts(*htmls) == ["\n".join(lines) for lines in articles]
+
+
+@pytest.mark.parametrize("kept_cells", [1, 200, 10**6])
+def test_long_lists_are_matched_exactly_like_short_ones(monkeypatch, kept_cells):
+    draw = random.Random(4)
+    blocks = ["<h2>a</h2>", "<p>b</p>", "<div><p>c</div>", "<div><h2>d</h2><p>e</div>", "<div><p>f<h3>g</h3></div>"]
+    pages = [parse_page("".join(draw.choices(blocks, k=draw.randint(1, 30)))) for _ in range(60)]
+    pairs = [*zip(pages, pages[1:]), (pages[0], pages[0])]
+    expected = [match_trees(*pair) for pair in pairs]
+    monkeypatch.setattr("insightmill.llm.wrappers._MAX_MATCH_CELLS", 1)
+    monkeypatch.setattr("insightmill.llm.wrappers._KEPT_CELLS", kept_cells)
+    assert [match_trees(*pair) for pair in pairs] == expected
+
+
 def test_an_unmarked_template_shows_only_by_comparison():
     (text,) = main_texts(made_up_page(random.Random(0), "unmarked")[0])
     assert "Thank you for reading." in text
