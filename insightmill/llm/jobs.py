@@ -7,12 +7,25 @@ from pathlib import Path
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from insightmill.llm import decontamination, jaccard, language, line_dedup, mixing, quality, secret_scan, token_files
+from insightmill.llm import (
+    collocations,
+    conversations,
+    decontamination,
+    jaccard,
+    language,
+    line_dedup,
+    mixing,
+    quality,
+    secret_scan,
+    substring_dedup,
+    token_files,
+)
 from insightmill.llm.fingerprints import SKETCH_SIZE, distinct_count, sketch, to_hex
 from insightmill.llm.html_text import extract_main_text
 from insightmill.llm.secret_samples import labelled_samples
-from insightmill.llm.tables import read_benchmark, read_documents, read_labels, read_pages
+from insightmill.llm.tables import read_benchmark, read_conversations, read_documents, read_labels, read_pages
 from insightmill.storage.runs import job_run
+from insightmill.storage.scratch import materialize
 
 TOKENIZER_FILE = "word_bpe_49k.json"
 END_ID = 2
@@ -70,6 +83,49 @@ def corpus_distinct_lines(spark: SparkSession, data: str) -> DataFrame:
     return line_dedup.drop_repeated_lines(read_documents(spark, data)).select("doc_id", "text", "removed_lines")
 
 
+def corpus_distinct_passages(spark: SparkSession, data: str, *, window: int = substring_dedup.WINDOW) -> DataFrame:
+    """Remove from every document each stretch of ``window`` bytes or more that the corpus has had before.
+
+    What is left of a character that a cut goes through becomes a replacement character.
+    """
+    cut = substring_dedup.drop_repeated_substrings(read_documents(spark, data), window)
+    return cut.select("doc_id", F.make_valid_utf8(F.col("kept").cast("string")).alias("text"), "removed_spans")
+
+
+def corpus_repeated_bytes(spark: SparkSession, data: str, *, window: int = substring_dedup.WINDOW) -> DataFrame:
+    """Tell how much of every document ``corpus_distinct_passages`` removes, with a checksum of the bytes it keeps."""
+    return substring_dedup.drop_repeated_substrings(read_documents(spark, data), window).selectExpr(
+        "doc_id",
+        "length(kept) + aggregate(removed_spans, 0L, (total, span) -> total + span.stop - span.start) AS n_bytes",
+        "n_bytes - length(kept) AS n_removed",
+        "bigint(size(removed_spans)) AS n_spans",
+        "sha2(kept, 256) AS kept_sha256",
+    )
+
+
+def corpus_collocations(
+    spark: SparkSession,
+    data: str,
+    *,
+    top: int = collocations.TOP_PHRASES,
+    longest: int = collocations.LONGEST_PHRASE,
+    min_count: int = collocations.MIN_COUNT,
+) -> DataFrame:
+    """List for every language the frequent phrases whose parts are least often found apart."""
+    return collocations.collocations(read_documents(spark, data), top, longest, min_count)
+
+
+def corpus_conversations(spark: SparkSession, data: str, output: str | None = None) -> DataFrame:
+    """Repair every conversation at least cost, so that user and assistant take turns, and report what was done.
+
+    Writes the repaired ``turns``.
+    """
+    repairs = materialize(conversations.repair_conversations(read_conversations(spark, data)))
+    with job_run(spark, output) as run:
+        run.write_table("turns", conversations.repaired_turns(repairs), turns=F.count("*"))
+    return conversations.repair_report(repairs)
+
+
 def corpus_languages(spark: SparkSession, data: str) -> DataFrame:
     """Predict every document's language, with a model learned from the documents that are not held out."""
     docs = read_documents(spark, data)

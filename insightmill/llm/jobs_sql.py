@@ -32,3 +32,36 @@ FROM (
         '(?i)(password|passwd|secret|token|api_?key)["'']? *[:=] *["'']?([A-Za-z0-9+/_.=-]+)' AS assignment
     FROM documents)
 """
+
+COLLOCATIONS = r"""
+WITH tokens AS (
+    SELECT coalesce(lang, 'und') AS lang, document, unnest(found) AS token, generate_subscripts(found, 1) AS place
+    FROM (
+        SELECT lang, row_number() OVER () AS document, regexp_extract_all(
+            translate(coalesce(text, ''), 'ABCDEFGHIJKLMNOPQRSTUVWXYZ', 'abcdefghijklmnopqrstuvwxyz'),
+            '[.,;:!?\x0A-\x0D]|[^.,;:!?\x20\x09-\x0D]+'
+        ) AS found
+        FROM documents)),
+runs AS (
+    SELECT lang, [word, lead(word) OVER onward, lead(word, 2) OVER onward, lead(word, 3) OVER onward] AS run
+    FROM (SELECT *, if(regexp_matches(token, '[.,;:!?\x0A-\x0D]'), NULL, token) AS word FROM tokens)
+    WINDOW onward AS (PARTITION BY document ORDER BY place)),
+grams AS (SELECT lang, run[1:k] AS w FROM runs, range(1, 5) AS lengths(k) WHERE list_count(run[1:k]) = k),
+sizes AS (SELECT lang, count(run[1]) AS n FROM runs GROUP BY lang),
+frequent AS (SELECT lang, w, count(*) AS f FROM grams GROUP BY ALL HAVING f >= 30),
+cuts AS (
+    SELECT x.lang, x.w, x.f AS a, k, one.f AS l, other.f AS r, 2000000 * x.f // (one.f + other.f) AS score
+    FROM frequent x JOIN range(1, 4) AS cut(k) ON k < len(x.w)
+    JOIN frequent one ON one.lang = x.lang AND one.w = x.w[1:k]
+    JOIN frequent other ON other.lang = x.lang AND other.w = x.w[k + 1:]
+    QUALIFY row_number() OVER (PARTITION BY x.lang, x.w ORDER BY score, k) = 1),
+inside AS (
+    SELECT lang, w[i:j] AS w, f FROM frequent, range(1, 4) AS low(i), range(2, 5) AS high(j)
+    WHERE i < j AND j <= len(w) AND j - i + 1 < len(w)),
+kept AS (
+    SELECT lang, array_to_string(w, ' ') AS phrase, a, l, r, score FROM cuts
+    WHERE NOT EXISTS (FROM inside WHERE inside.lang = cuts.lang AND inside.w = cuts.w AND 100 * f >= 80 * a))
+SELECT lang, row_number() OVER (PARTITION BY lang ORDER BY score DESC, a DESC, phrase) AS rank,
+    phrase, a, l, r, n, score
+FROM kept JOIN sizes USING (lang) QUALIFY rank <= 2000
+"""

@@ -9,6 +9,7 @@ DOCUMENTS = "doc_id bigint, text string, lang string, source string, n_chars big
 LABELS = "doc_id bigint, quality int"
 BENCHMARK = "item_id bigint, text string"
 PAGES = "page_id bigint, url string, html string"
+CONVERSATIONS = "conv_id bigint, turn bigint, role string, text string"
 
 # A lone file of up to this size is usually one row group, which only one task can read.
 _ROW_GROUP_BYTES = 128 << 20
@@ -36,6 +37,11 @@ def read_pages(spark: SparkSession, data: str) -> DataFrame:
     return _read_spread(spark, data, "pages", PAGES)
 
 
+def read_conversations(spark: SparkSession, data: str) -> DataFrame:
+    """Chat transcripts, one row per turn."""
+    return _read(spark, data, "conversations", CONVERSATIONS)
+
+
 def read_labels(spark: SparkSession, data: str) -> DataFrame:
     """Verdicts on some of the documents: ``quality`` is 1 for good and 0 for bad."""
     return _read(spark, data, "labels", LABELS)

@@ -19,8 +19,12 @@ from tests.support import assert_same_table, query, tuples
 
 @pytest.mark.parametrize(
     ("job", "statement"),
-    [(jobs.corpus_near_duplicates, jobs_sql.NEAR_DUPLICATE_GROUPS), (jobs.corpus_secrets, jobs_sql.SECRET_COUNTS)],
-    ids=["near duplicates", "secrets"],
+    [
+        (jobs.corpus_near_duplicates, jobs_sql.NEAR_DUPLICATE_GROUPS),
+        (jobs.corpus_secrets, jobs_sql.SECRET_COUNTS),
+        (jobs.corpus_collocations, jobs_sql.COLLOCATIONS),
+    ],
+    ids=["near duplicates", "secrets", "collocations"],
 )
 def test_jobs_equal_their_sql(spark, sample, job, statement):
     expected = query(sample, statement)
@@ -35,7 +39,7 @@ def test_held_out_accuracy_of_quality_and_language(spark, sample):
 
 
 def test_the_command_line_offers_every_job():
-    assert len(JOBS) == 10 and JOBS["corpus_token_files"] is jobs.corpus_token_files
+    assert len(JOBS) == 14 and JOBS["corpus_token_files"] is jobs.corpus_token_files
 
 
 @pytest.fixture(scope="module")
