@@ -35,7 +35,7 @@ FROM (
 
 COLLOCATIONS = r"""
 WITH tokens AS (
-    SELECT coalesce(lang, 'und') AS lang, document, unnest(found) AS token, generate_subscripts(found, 1) AS place
+    SELECT coalesce(lang, 'und') AS lang, document, unnest(found) AS token, unnest(range(len(found))) AS place
     FROM (
         SELECT lang, row_number() OVER () AS document, regexp_extract_all(
             translate(coalesce(text, ''), 'ABCDEFGHIJKLMNOPQRSTUVWXYZ', 'abcdefghijklmnopqrstuvwxyz'),
@@ -49,11 +49,13 @@ runs AS (
 grams AS (SELECT lang, run[1:k] AS w FROM runs, range(1, 5) AS lengths(k) WHERE list_count(run[1:k]) = k),
 sizes AS (SELECT lang, count(run[1]) AS n FROM runs GROUP BY lang),
 frequent AS (SELECT lang, w, count(*) AS f FROM grams GROUP BY ALL HAVING f >= 30),
+parts AS MATERIALIZED (
+    SELECT lang, w, f AS a, k, w[1:k] AS head, w[k + 1:] AS rest FROM frequent, range(1, 4) AS cut(k) WHERE k < len(w)),
 cuts AS (
-    SELECT x.lang, x.w, x.f AS a, k, one.f AS l, other.f AS r, 2000000 * x.f // (one.f + other.f) AS score
-    FROM frequent x JOIN range(1, 4) AS cut(k) ON k < len(x.w)
-    JOIN frequent one ON one.lang = x.lang AND one.w = x.w[1:k]
-    JOIN frequent other ON other.lang = x.lang AND other.w = x.w[k + 1:]
+    SELECT x.lang, x.w, a, k, one.f AS l, other.f AS r, 2000000 * a // (one.f + other.f) AS score
+    FROM parts x
+    LEFT JOIN frequent one ON one.lang = x.lang AND one.w = head
+    LEFT JOIN frequent other ON other.lang = x.lang AND other.w = rest
     QUALIFY row_number() OVER (PARTITION BY x.lang, x.w ORDER BY score, k) = 1),
 inside AS (
     SELECT lang, w[i:j] AS w, f FROM frequent, range(1, 4) AS low(i), range(2, 5) AS high(j)
