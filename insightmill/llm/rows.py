@@ -1,10 +1,15 @@
 """Conventions on document rows that the operators share."""
 
 import uuid
+from contextlib import AbstractContextManager
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from insightmill.session import setting
+
+BATCH_BYTES = 6 << 20
+
 # A word is a run of anything but ASCII white space.
 WORD = r"[^\x20\x09-\x0D]+"
 
@@ -23,6 +28,11 @@ def identity(digest: Column | None = None) -> Column:
     return F.struct(F.col("doc_id").isNull().alias("unnamed"), "doc_id", digest.alias("digest"))
 
 
+def small_batches(spark: SparkSession) -> AbstractContextManager[None]:
+    """Within the block, texts reach Python a few megabytes at a time, however long they are."""
+    return setting(spark, "spark.sql.execution.arrow.maxBytesPerBatch", BATCH_BYTES)
+
+
 def unused_name() -> str:
     """A name for a working column that cannot clash with a caller's."""
     return f"_{uuid.uuid4().hex}"

@@ -21,7 +21,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from insightmill.llm import direct_codes
-from insightmill.llm.rows import whole_text
+from insightmill.llm.rows import small_batches, whole_text
 from insightmill.llm.spans import slabs, slices_by_size
 from insightmill.llm.tokenizing import TextEncoder
 from insightmill.operators.ordering import running_totals
@@ -30,11 +30,11 @@ from insightmill.storage import files
 from insightmill.storage.scratch import materialize
 
 MAGIC = b"DACTOK01"
-TOKENS_PER_FILE = 4_000_000
+TOKENS_PER_FILE = 1_000_000
 TEXT_BYTES_PER_TASK = 80 << 20
 
 _HEADER_WORDS = 3
-_ENCODING_BYTES = 6 << 20
+_ENCODING_BYTES = 2 << 20
 _READING_TOKENS = 1 << 17
 _LOOKUP_BUCKET = 1 << 22
 _LOOKUPS_PER_TASK = 1_000_000
@@ -104,10 +104,13 @@ def write_token_files(
     ``tokens_per_file`` by at most one document. No rows give no tokens and an empty index.
     """
     spark = docs.sparkSession
-    definition = spark.sparkContext.broadcast(tokenizer)
+    shared = spark.sparkContext.broadcast({"definition": tokenizer})
 
     def build_files(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for content in _file_contents(batches, TextEncoder(definition.value), end_id, tokens_per_file):
+        # A worker keeps a broadcast between its tasks, so they share one tokenizer and its memo.
+        if "encoder" not in shared.value:
+            shared.value["encoder"] = TextEncoder(shared.value["definition"])
+        for content in _file_contents(batches, shared.value["encoder"], end_id, tokens_per_file):
             yield pa.record_batch({"content": pa.array([content], pa.binary())})
 
     texts = docs.select(F.col("doc_id").cast("long"), whole_text().alias("text"))
@@ -116,7 +119,9 @@ def write_token_files(
     order = [F.asc_nulls_last("doc_id"), F.xxhash64("text")]
     ordered = texts.repartitionByRange(waves * core_count(spark), *order).sortWithinPartitions(*order)
     contents = ordered.mapInArrow(build_files, "content binary").select(F.col("content").cast("string"))
-    contents.write.option("maxRecordsPerFile", 1).text(f"{folder}/segments", compression="none", lineSep="\n")
+    with small_batches(spark):
+        contents.write.option("maxRecordsPerFile", 1).text(f"{folder}/segments", compression="none", lineSep="\n")
+    shared.unpersist()
     _write_index(spark, folder)
 
 

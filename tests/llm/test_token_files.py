@@ -56,6 +56,14 @@ def test_the_encoder_equals_the_tokenizer_also_after_its_memo_was_full(name, mon
     assert found == [encoding.ids for encoding in expected]
 
 
+def test_words_are_told_apart_by_their_lengths_also_where_normalising_changes_them():
+    draw, encoder = random.Random(2), tokenizing.TextEncoder(definition())
+    pieces = [*"aZ7.'\u0301Σİ\u212a\U0001f600", "'s", "the", "<|endoftext|>", "</w>"]
+    texts = ["".join(draw.choices(pieces, k=draw.randint(1, 6))) for _ in range(2000)]
+    expected = Tokenizer.from_str(definition()).encode_batch(texts, add_special_tokens=False)
+    assert encoder.encode(pa.array(texts)).to_pylist() == [encoding.ids for encoding in expected]
+
+
 def test_files_hold_all_documents_in_order_and_serve_any_token(spark, tmp_path):
     draw, tokenizer, folder = random.Random(1), Tokenizer.from_str(definition()), f"{tmp_path}/tokens"
     rows = [(doc_id, prose(draw, 20)) for doc_id in draw.sample(range(-50, 500), 60)] + odd_rows()
