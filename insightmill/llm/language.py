@@ -3,6 +3,9 @@
 A word that any language knows is scored by its log frequency in each language. Any other word is scored by its
 character n-grams, taking the longest kind of which any language knows one. A text goes to the language with the best
 mean over its words.
+
+Texts are scored where they lie, with the frequent part of the model, which is broadcast. Only their other words move:
+each distinct one is scored once, with the rest of the model joined to it, and added to the texts that use it.
 """
 
 import math
@@ -12,11 +15,13 @@ from dataclasses import dataclass, replace
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
+from pyspark import Broadcast
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from insightmill.functions.matrices import expand_ranges, sum_rows_by
-from insightmill.llm.rows import joined_back, unused_name, whole_text, with_fields
+from insightmill.functions.matrices import expand_ranges, sum_rows_by, to_lists
+from insightmill.functions.vectors import vector_sum
+from insightmill.llm.rows import identity, joined_back, small_batches, whole_text
 from insightmill.llm.spans import Words, find, letter_words, slabs, span_hashes
 from insightmill.session import small_table
 from insightmill.storage.scratch import materialize, release
@@ -30,7 +35,8 @@ _UNSEEN = 1e-8
 # The kind of feature is the number of characters of an n-gram, or this for a whole word.
 _WHOLE_WORD = 0
 _COUNTING_BYTES = 8 << 20
-_SCORING_BYTES = 4 << 20
+_SCORING_BYTES = 2 << 20
+_FIRST_LOOK = "words bigint, gains array<double>, others array<struct<word: string, count: bigint>>"
 
 
 def _distinct(words: Words) -> tuple[np.ndarray, np.ndarray]:
@@ -110,6 +116,21 @@ class LanguageModel:
             lacking = self._lacks(n, grams)
             yield n, owners[places[lacking]], grams[lacking]
 
+    def first_look(self, texts: pa.Array) -> list[pa.Array]:
+        """Per text: its number of words, the summed gains of those in ``features``, and the others, counted."""
+        words = letter_words(texts)
+        (occurrences, numbers), owners = _distinct(words), words.owners
+        gains = self._gains(_WHOLE_WORD, words.hashes[occurrences], None)
+        sums = np.column_stack([np.bincount(owners, column[numbers], len(texts)) for column in gains.T]).astype(float)
+        is_open = ~gains.any(axis=1)[numbers]
+        pairs, counts = np.unique(owners[is_open] << 32 | occurrences[numbers[is_open]], return_counts=True)
+        starts, stops = words.starts[pairs & 0xFFFFFFFF], words.stops[pairs & 0xFFFFFFFF]
+        buffers = np.append(0, np.cumsum(stops - starts)).astype(np.int32), words.data[expand_ranges(starts, stops)[1]]
+        spelled = pa.Array.from_buffers(pa.string(), len(pairs), [None, *map(pa.py_buffer, buffers)])
+        bounds = (pairs >> 32).searchsorted(np.arange(len(texts) + 1)).astype(np.int32)
+        others = pa.ListArray.from_arrays(bounds, pa.StructArray.from_arrays([spelled, counts], ["word", "count"]))
+        return [pa.array(words.counts), to_lists(sums), others]
+
     def mean_gains(self, texts: pa.Array, fetched: list[_Features] | None = None) -> np.ndarray:
         """For each text and language, the mean over the words of their log frequency above that of unseen ones.
 
@@ -155,8 +176,9 @@ def _frequent_and_rare(entries: DataFrame, max_entries: int) -> tuple[DataFrame,
     band = F.floor(F.log2(F.sum("count")) * 8) * 16 + F.pmod("hash", F.lit(16))
     uses = F.collect_list(F.struct("language", "gain"))
     features = materialize(entries.groupBy("kind", "hash").agg(uses.alias("uses"), band.alias("band")))
-    bands, sizes = np.array(sorted(features.groupBy("band").agg(F.sum(F.size("uses"))).collect(), reverse=True)).T
-    fits = F.col("band") > int(bands[np.cumsum(sizes) > max_entries].max())
+    by_band = features.groupBy("band").agg(F.sum(F.size("uses"))).collect()
+    bands, sizes = np.array(sorted(by_band, reverse=True), np.int64).reshape(-1, 2).T
+    fits = F.col("band") > int(bands[np.cumsum(sizes) > max_entries].max(initial=-1))
     return features.where(fits).select("kind", "hash", F.inline("uses")), features.where(~fits).drop("band")
 
 
@@ -178,9 +200,8 @@ def train_language_model(
     totals = [(row.lang, row.kind, languages.index(row.lang), row.total) for row in sums]
     totals = small_table(docs.sparkSession, totals, "lang string, kind int, language int, total bigint")
     gain = F.greatest(F.log(F.col("count") / F.col("total")) - math.log(_UNSEEN), F.lit(1.0)).cast("float")
-    entries, rare = counts.join(F.broadcast(totals), ["lang", "kind"]).withColumn("gain", gain), None
-    if sum(row.entries for row in sums) > max_entries:
-        entries, rare = _frequent_and_rare(entries, max_entries)
+    entries = counts.join(F.broadcast(totals), ["lang", "kind"]).withColumn("gain", gain)
+    entries, rare = _frequent_and_rare(entries, max_entries)
     table = entries.select("kind", "hash", "language", "gain").toArrow()
     release(counts)
     return LanguageModel(languages, _by_kind(table, longest_gram + 1), rare)
@@ -190,58 +211,79 @@ def identify_languages(docs: DataFrame, model: LanguageModel) -> DataFrame:
     """Add ``lang_pred`` and its ``score``, the language's probability given a typical word of the whole text.
 
     A text that is null or has no letter, and any text if the model knows no language, gets ``und`` and score 0. Ties,
-    as for an unknown script, go to the alphabetically first language, with an even share as score.
+    as for an unknown script, go to the alphabetically first language, with an even share as score. The two results
+    replace columns of the same names.
     """
+    unknown = {"lang_pred": UNDETERMINED, "score": 0.0}
     if not model.languages:
-        return docs.withColumns({"lang_pred": F.lit(UNDETERMINED), "score": F.lit(0.0)})
-    supplied, added = _with_rare_entries(docs, model)
-    return with_fields(supplied, _prediction(docs, model, added)).drop(*added)
+        return docs.withColumns({name: F.lit(value) for name, value in unknown.items()})
+    return joined_back(docs, identity(), _predictions(docs, model)).fillna(unknown)
 
 
 def keep_identified(docs: DataFrame, model: LanguageModel, min_score: float = 0.6) -> DataFrame:
-    """The rows whose language ``identify_languages`` finds with at least ``min_score``, which must be positive."""
+    """The rows that have a letter, less those whose language ``identify_languages`` finds with under ``min_score``.
+
+    A model that knows no language has no grounds to reject a text, so it keeps all that have a letter.
+    """
+    lettered = docs.where(_has_letter())
     if not model.languages:
-        return docs.limit(0)
-    supplied, added = _with_rare_entries(docs, model)
-    return supplied.where(_prediction(docs, model, added)["score"] >= min_score).drop(*added)
+        return lettered
+    doubtful = materialize(_predictions(docs, model).where(F.col("score") < min_score).select("document"))
+    return joined_back(lettered, identity(), doubtful, "left_anti")
+
+
+def _has_letter() -> Column:
+    return F.col("text").rlike(r"\p{L}")
 
 
-def _with_rare_entries(docs: DataFrame, model: LanguageModel) -> tuple[DataFrame, list[str]]:
-    """The rows with the stored entries that their texts need, and the name of that column if the model has any."""
-    if model.rare is None:
-        return docs, []
-    shared = docs.sparkSession.sparkContext.broadcast(replace(model, rare=None))
+def _word_gains(words: DataFrame, rare: DataFrame, shared: Broadcast) -> DataFrame:
+    """The ``gains`` of each distinct ``word``, by the whole model: each asks ``rare`` for itself and its n-grams."""
 
     def ask(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for kind, owners, hashes in shared.value.missing(batch["word"]):
+                columns = [batch["key"].take(owners), np.full(len(hashes), kind, np.int32), hashes.view(np.int64)]
+                yield pa.record_batch(columns, ["key", "kind", "hash"])
+
+    @F.arrow_udf("array<double>")
+    def gains(spelled: pa.Array, entries: pa.Array) -> pa.Array:
+        fetched = _by_kind(pa.Table.from_struct_array(entries.flatten()), len(shared.value.features))
+        return to_lists(shared.value.mean_gains(spelled, fetched))
+
+    # Words with equal keys share their entries, which does no harm: a word looks up only its own.
+    keyed = materialize(words.distinct()).withColumn("key", F.xxhash64("word"))
+    asked = keyed.mapInArrow(ask, "key bigint, kind int, hash bigint")
+    found = asked.join(rare, ["kind", "hash"]).select("key", "kind", "hash", F.inline("uses"))
+    entries = found.groupBy("key").agg(F.collect_set(F.struct("kind", "hash", "language", "gain")).alias("entries"))
+    return materialize(keyed.join(entries, "key", "left").select("word", gains("word", "entries").alias("gains")))
+
+
+def _predictions(docs: DataFrame, model: LanguageModel) -> DataFrame:
+    """A stored table with ``document``, ``lang_pred`` and ``score`` of the texts that have a letter."""
+    spark, width = docs.sparkSession, len(model.languages)
+    shared = spark.sparkContext.broadcast(replace(model, rare=None))
+
+    def look(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for slab in slabs(batch["text"], _SCORING_BYTES):
-                for kind, owners, hashes in shared.value.missing(batch["text"][slab]):
-                    columns = [batch["key"][slab].take(owners), np.full(len(hashes), kind, np.int32)]
-                    yield pa.record_batch([*columns, hashes.view(np.int64)], ["key", "kind", "hash"])
-
-    # Rows with equal keys share their entries, which does no harm: a text looks up only its own.
-    key, name = F.xxhash64(*(column for column in ("doc_id", "text") if column in docs.columns)), unused_name()
-    texts = docs.select(key.alias("key"), whole_text().alias("text"))
-    asked = texts.mapInArrow(ask, "key bigint, kind int, hash bigint")
-    found = asked.join(model.rare, ["kind", "hash"]).select("key", "kind", "hash", F.inline("uses"))
-    entries = found.groupBy("key").agg(F.collect_set(F.struct("kind", "hash", "language", "gain")).alias(name))
-    return joined_back(docs, key, materialize(entries)), [name]
-
-
-def _prediction(docs: DataFrame, model: LanguageModel, added: list[str]) -> Column:
-    shared = docs.sparkSession.sparkContext.broadcast(replace(model, rare=None))
-
-    @F.arrow_udf("lang_pred string, score double")
-    def predict(texts: pa.Array, *entries: pa.Array) -> pa.Array:
-        def mean_gains(slab: slice) -> np.ndarray:
-            tables = (pa.Table.from_struct_array(lists[slab].flatten()) for lists in entries)
-            fetched = (_by_kind(table, len(shared.value.features)) for table in tables)
-            return shared.value.mean_gains(filled[slab], *fetched)
-
-        filled, undetermined = texts.fill_null(""), np.asarray(texts.is_null())
-        gains = np.concatenate([mean_gains(slab) for slab in slabs(filled, _SCORING_BYTES)])
-        scores = 1 / np.exp(gains - gains.max(axis=1, keepdims=True)).sum(axis=1)
-        names = pc.if_else(undetermined, UNDETERMINED, pa.array(shared.value.languages).take(gains.argmax(axis=1)))
-        return pa.StructArray.from_arrays([names, np.where(undetermined, 0.0, scores)], ["lang_pred", "score"])
-
-    return predict(F.when(F.col("text").rlike(r"\p{L}"), whole_text()), *added)
+                columns = [batch["doc_id"][slab], batch["digest"][slab], *shared.value.first_look(batch["text"][slab])]
+                yield pa.record_batch(columns, ["doc_id", "digest", "words", "gains", "others"])
+
+    texts = docs.where(_has_letter()).select("doc_id", F.xxhash64("text").alias("digest"), whole_text().alias("text"))
+    schema = f"doc_id {dict(texts.dtypes)['doc_id']}, digest bigint, {_FIRST_LOOK}"
+    with small_batches(spark):
+        looked = materialize(texts.mapInArrow(look, schema))
+        others = looked.select("doc_id", "digest", F.inline("others"))
+        word_gains = _word_gains(others.select("word"), model.rare, shared)
+    shared.unpersist()
+    added = others.join(word_gains, "word").withColumn("gains", F.expr("transform(gains, gain -> gain * count)"))
+    sums = looked.drop("others").unionByName(added.drop("word", "count"), allowMissingColumns=True)
+    totals = F.sum("words").alias("words"), vector_sum("gains", width).alias("gains")
+    sums = sums.groupBy("doc_id", "digest").agg(*totals)
+    best = F.array_max("gains")
+    odds = F.aggregate("gains", F.lit(0.0), lambda total, gain: total + F.exp((gain - best) / F.col("words")))
+    winner = F.element_at(F.lit(model.languages), F.array_position("gains", best).cast("int"))
+    columns = identity(F.col("digest")).alias("document"), winner.alias("lang_pred"), (1 / odds).alias("score")
+    predictions = materialize(sums.select(*columns))
+    release(looked, word_gains)
+    return predictions

@@ -2,13 +2,16 @@
 
 import math
 import random
+from collections import Counter
+from itertools import product
 
+import numpy as np
 import pyarrow as pa
 import pytest
 
 from insightmill.llm import language
 from tests.llm.corpus import SYLLABLES, frame, odd_rows, prose
-from tests.support import tuples
+from tests.support import assert_same_rows, tuples
 
 LABELLED = "doc_id bigint, text string, lang string"
 
@@ -41,6 +44,48 @@ def test_scores_do_not_depend_on_how_much_of_the_model_is_broadcast(spark):
     assert kept.columns == docs.columns and kept.count() == sum(score >= 0.95 for _, _, score in expected)
 
 
+def plain_scores(training, texts):
+    """The winning language and its score for each text, by the definition."""
+
+    def features(word, n):
+        spaced = f" {word} " if n > 1 else word
+        return [spaced[at : at + n] for at in range(len(spaced) - n + 1)] if n else [word]
+
+    names = sorted({lang for _, _, lang in training})
+    counts = {(lang, n): Counter() for lang in names for n in range(5)}
+    for (_, text, lang), n in product(training, range(5)):
+        counts[lang, n].update(feature for word in text.split() for feature in features(word, n))
+
+    def gain(lang, n, feature):
+        share = counts[lang, n][feature] / counts[lang, n].total()
+        return share and max(math.log(share / 1e-8), 1)
+
+    def word_gains(word):
+        for n in (0, 4, 3, 2, 1):
+            if known := [part for part in features(word, n) if any(part in counts[lang, n] for lang in names)]:
+                return [np.mean([gain(lang, n, part) for part in known]) for lang in names]
+        return [0] * len(names)
+
+    for text in texts:
+        means = np.mean([word_gains(word) for word in text.split()], axis=0)
+        yield names[means.argmax()], 1 / np.exp(means - means.max()).sum()
+
+
+@pytest.mark.parametrize("max_entries", [100, 10**6])
+def test_scores_equal_a_plain_version_on_both_sides_of_the_broadcast_limit(spark, max_entries):
+    draw = random.Random(4)
+
+    def text(letters, count):
+        return " ".join("".join(draw.choices(letters, k=draw.randint(1, 6))) for _ in range(count))
+
+    training = [(at, text(letters, 300), letters) for at, letters in enumerate(["abcd", "bcdé", "aabé"])]
+    texts = [text("abcdéz", draw.randint(1, 9)) for _ in range(150)]
+    model = language.train_language_model(frame(spark, training, LABELLED), max_entries=max_entries)
+    found = language.identify_languages(frame(spark, list(enumerate(texts))), model)
+    expected = [(at, *result) for at, result in enumerate(plain_scores(training, texts))]
+    assert_same_rows(found.select("doc_id", "lang_pred", "score"), expected, 1e-5)
+
+
 def test_short_texts_of_unseen_words_are_identified(spark, model):
     draw = random.Random(1)
     rows = [(at, prose(draw, 2, lang).title(), lang) for at, lang in enumerate(list(SYLLABLES) * 50)]
@@ -82,3 +127,4 @@ def test_without_training_texts_every_language_is_undetermined(spark, model):
     blank = language.train_language_model(frame(spark, [], LABELLED))
     assert tuples(language.identify_languages(frame(spark, [(1, "text")]), blank).select("lang_pred")) == [("und",)]
     assert tuples(language.identify_languages(frame(spark, []), model)) == []
+    assert tuples(language.keep_identified(frame(spark, [(1, "text"), (2, "42")]), blank).select("doc_id")) == [(1,)]
