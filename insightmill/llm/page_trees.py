@@ -1,12 +1,14 @@
-"""A web page as a tree of its visible blocks, without the parts that its markup declares to be furniture."""
+"""A web page as a tree of its visible blocks, each with what its markup hints about its being furniture."""
 
 import re
+from collections import Counter
 from collections.abc import Iterator
 from dataclasses import dataclass, field
 from html.parser import HTMLParser
 
 HEADINGS = {"h1", "h2", "h3", "h4", "h5", "h6"}
 LAYOUT_TAGS = {"article", "center", "div", "form", "main", "section", "table", "tbody", "td", "tr"}
+NO_HINT, SLIGHT_HINT, CLEAR_HINT = range(3)
 
 _FURNITURE_TAGS = {"aside", "dialog", "footer", "form", "header", "menu", "nav"}
 _TEXT_TAGS = set(
@@ -33,7 +35,13 @@ _FURNITURE_WORDS = set(
     "newsletter notice pagination popup promo related replies reply responses share sharing sidebar signup social "
     "sponsor sponsored subscribe widget".split()
 )
-# Browsers also stop nesting at some depth; deeper elements only end the current block.
+# Words that say where or what shape a thing is, and so do not change the meaning of those above.
+_PLACE_WORDS = set(
+    "area article articles bar block bottom box btn button buttons container content entry form global icons inner "
+    "item items left link links list main page panel post posts primary reader right section side site slot text top "
+    "unit user wrap wrapper".split()
+)
+# Browsers also stop nesting at some depth. Deeper blocks lie side by side, but for the outermost hinted ones.
 _MAX_DEPTH = 120
 
 
@@ -43,15 +51,15 @@ class Node:
 
     tag: str
     style: str = ""
-    is_furniture: bool = False
+    hint: int = NO_HINT
     children: list["Node"] = field(default_factory=list)
     blocks: list[str] = field(default_factory=list)
     link_characters: int = 0
 
     @property
-    def label(self) -> tuple[str, str, bool]:
+    def label(self) -> tuple[str, int, str, bool]:
         """What two nodes must have in common to be matched."""
-        return self.tag, self.style, bool(self.blocks)
+        return self.tag, self.hint, self.style, bool(self.blocks)
 
     def walk(self) -> Iterator["Node"]:
         """This node and all below it, in page order."""
@@ -60,13 +68,14 @@ class Node:
             yield from child.walk()
 
 
-def _names_furniture(names: str) -> bool:
-    """Whether a class says what the element is; one like ``has-sidebar`` only says what is near it."""
+def _hint_of(names: str) -> int:
+    """``comment-list`` clearly names furniture, ``market-share`` might, and ``has-sidebar`` only says what is near."""
+    hint = NO_HINT
     for name in names.split():
-        words = [word.lower() for word in re.findall("[A-Z]?[a-z]+|[A-Z]+", name)]
-        if _FURNITURE_WORDS.intersection(words) and not {"has", "with", "no", "tag", "category"}.intersection(words):
-            return True
-    return False
+        words = {word.lower() for word in re.findall("[A-Z]?[a-z]+|[A-Z]+", name)}
+        if words & _FURNITURE_WORDS and not words & {"has", "with", "no", "tag", "category"}:
+            hint = max(hint, SLIGHT_HINT if words - _FURNITURE_WORDS - _PLACE_WORDS else CLEAR_HINT)
+    return hint
 
 
 class _TreeBuilder(HTMLParser):
@@ -74,7 +83,7 @@ class _TreeBuilder(HTMLParser):
         super().__init__()
         self.root = Node("")
         # Per open element: its tag, the innermost block, whether text is hidden there, and whether it is a link.
-        self._open = [("", self.root, False, False)]
+        self._open, self._open_tags = [("", self.root, False, False)], Counter()
         self._pieces, self._link_characters = [], 0
 
     def end_block(self) -> None:
@@ -90,29 +99,34 @@ class _TreeBuilder(HTMLParser):
             self.end_block()
             while (inner := self._open[-1][1].tag) == "p" or inner in _IMPLIED_ENDS.get(tag, ()):
                 self.handle_endtag(inner)
-        if tag in _UNSTACKED_TAGS or len(self._open) > _MAX_DEPTH * (1 + (tag in _INVISIBLE_TAGS)):
+        if tag in _UNSTACKED_TAGS:
             return
         _, block, hidden, in_link = self._open[-1]
         values = {name: value or "" for name, value in attrs}
         names = " ".join(values[name] for name in ("class", "id", "role") if name in values)
         hidden |= tag in _INVISIBLE_TAGS or tag == "button" or "hidden" in values
         hidden |= "display:none" in values.get("style", "").replace(" ", "")
-        if tag in _BLOCK_TAGS:
+        hint = CLEAR_HINT if tag in _FURNITURE_TAGS else _hint_of(names)
+        if tag not in _BLOCK_TAGS:
+            hidden |= hint == CLEAR_HINT
+        elif len(self._open) <= _MAX_DEPTH or hint > block.hint:
             style = "" if tag in ("article", "main") else re.sub(r"\d{3,}|\s.*", "", names.strip())
-            block.children.append(Node(tag, style, tag in _FURNITURE_TAGS or _names_furniture(names)))
+            block.children.append(Node(tag, style, hint))
             block = block.children[-1]
-        else:
-            hidden |= _names_furniture(names)
         self._open.append((tag, block, hidden, in_link or tag == "a" and "href" in values))
+        self._open_tags[tag] += 1
 
     def handle_endtag(self, tag: str) -> None:
         ends_blocks = tag in _BLOCK_TAGS or tag in _INVISIBLE_TAGS
         if tag in _BLOCK_TAGS:
             self.end_block()
+        if not any(map(self._open_tags.get, HEADINGS if tag in HEADINGS else [tag])):
+            return
         for depth in range(len(self._open) - 1, 0, -1):
             opened = self._open[depth][0]
             if opened == tag or tag in HEADINGS and opened in HEADINGS:
-                del self._open[depth:]
+                while len(self._open) > depth:
+                    self._open_tags[self._open.pop()[0]] -= 1
                 return
             if opened in _BLOCK_TAGS and not ends_blocks:
                 return
@@ -128,23 +142,11 @@ class _TreeBuilder(HTMLParser):
         return self.parse_bogus_comment(i, report)
 
 
-def _characters(node: Node) -> int:
-    return sum(len(block) for part in node.walk() for block in part.blocks)
-
-
-def _wraps_article(node: Node, page_characters: int) -> bool:
-    """Whether an element that looks like furniture is a frame around the main text, as on pages that are one form."""
-    tags = {part.tag for part in node.walk()}
-    return "main" in tags or "h1" in tags and 2 * _characters(node) > page_characters
-
-
-def _condense(node: Node, page_characters: int, in_article: bool) -> None:
-    """Drop furniture and empty elements, turn elements with only text into leaves, and join runs of like leaves."""
-    in_article, kept = in_article or node.tag in ("article", "main"), []
+def _condense(node: Node) -> None:
+    """Drop empty elements, turn elements with only text into leaves, and join runs of like leaves."""
+    kept = []
     for child in node.children:
-        if child.is_furniture and not (in_article and child.tag == "header" or _wraps_article(child, page_characters)):
-            continue
-        _condense(child, page_characters, in_article)
+        _condense(child)
         if child.blocks and kept and kept[-1].label == child.label:
             kept[-1].blocks += child.blocks
             kept[-1].link_characters += child.link_characters
@@ -162,5 +164,5 @@ def parse_page(html: str) -> Node:
     builder.feed(re.sub(r"&#\d{100,};?", "�", html))
     builder.close()
     builder.end_block()
-    _condense(builder.root, _characters(builder.root), in_article=False)
+    _condense(builder.root)
     return builder.root

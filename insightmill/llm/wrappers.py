@@ -3,6 +3,8 @@
 The pages' trees are aligned one by one with a growing wrapper by simple tree matching (Yang, 1991), and nodes without
 a match become new slots (Zhai and Liu, 2005). Text that a slot has on most pages is the site's template. The article
 is the part of the page in whose slots the varying text gathers.
+
+Whole pages are aligned. Tags and class names only cast suspicion on a slot, and what it holds can clear it.
 """
 
 from collections import Counter, defaultdict
@@ -13,7 +15,7 @@ from itertools import chain, pairwise
 
 import numpy as np
 
-from insightmill.llm.page_trees import HEADINGS, LAYOUT_TAGS, Node
+from insightmill.llm.page_trees import CLEAR_HINT, HEADINGS, LAYOUT_TAGS, Node
 
 # Longer lists of children, such as the rows of large tables, are matched without a table of all their pairs.
 _MAX_MATCH_CELLS = 10_000
@@ -37,6 +39,12 @@ class Slot:
     characters: int = 0
     link_characters: int = 0
 
+    def walk(self) -> Iterator["Slot"]:
+        """This slot and all below it."""
+        yield self
+        for child in self.children:
+            yield from child.walk()
+
 
 def match_trees(slot: Slot, node: Node) -> tuple[int, Matches]:
     """Simple tree matching: the largest set of node pairs with equal labels that keeps parents and order."""
@@ -132,16 +140,29 @@ def _match_long_lists(slots: list[Slot], nodes: list[Node]) -> tuple[int, Matche
     return total, matches
 
 
+def _unsuspected_text(node: Node) -> Iterator[str]:
+    yield from node.blocks
+    for child in node.children:
+        if child.hint != CLEAR_HINT:
+            yield from _unsuspected_text(child)
+
+
 class Wrapper:
-    """What some pages of one site have in common. Pages with the same visible text count once."""
+    """What some pages of one site have in common. Pages that differ only in their furniture count once.
+
+    The pages' trees lose their furniture here.
+    """
 
     def __init__(self, pages: list[Node]) -> None:
         self._root, self._slots, self._varying, seen = Slot(Node("").label), {}, {}, set()
         for page in pages:
-            text = tuple(block for node in page.walk() for block in node.blocks)
+            text = tuple(_unsuspected_text(page)) or tuple(block for node in page.walk() for block in node.blocks)
             self._absorb(self._root, page, match_trees(self._root, page)[1], text not in seen)
             seen.add(text)
+        self._drop_furniture(self._root, self._plain_characters(self._root), in_article=False)
         self._weigh(self._root)
+        for node in self._slots:
+            node.children = [child for child in node.children if self._slots[child] in self._varying]
 
     def _absorb(self, slot: Slot, node: Node, matches: Matches, is_new: bool) -> None:
         self._slots[node] = slot
@@ -173,11 +194,35 @@ class Wrapper:
     def _is_menu(slot: Slot) -> bool:
         return slot.label[0] not in (*HEADINGS, "p") and slot.link_characters > 0.8 * slot.characters
 
+    @staticmethod
+    def _plain_characters(slot: Slot) -> int:
+        return sum(part.characters - part.link_characters for part in slot.walk())
+
+    def _varying_characters(self, slot: Slot) -> int:
+        texts = () if self._is_menu(slot) else slot.texts.items()
+        return sum(len(text) * pages for text, pages in texts if not self._is_constant(slot, text))
+
+    def _is_cleared(self, slot: Slot, site_characters: int) -> bool:
+        """Whether a suspect frames the article, as a form may, or is a slight one and holds varying prose."""
+        parts = list(slot.walk())
+        tags, holds_most = {part.label[0] for part in parts}, 2 * self._plain_characters(slot) > site_characters
+        if "main" in tags or "h1" in tags and holds_most:
+            return True
+        varies = 2 * sum(map(self._varying_characters, parts)) > sum(part.characters for part in parts)
+        return slot.label[1] != CLEAR_HINT and not tags.isdisjoint({*HEADINGS, "p"}) and (varies or holds_most)
+
+    def _drop_furniture(self, slot: Slot, site_characters: int, in_article: bool) -> None:
+        in_article, kept = in_article or slot.label[0] in ("article", "main"), []
+        for child in slot.children:
+            tag, hint, *_ = child.label
+            if not hint or in_article and tag == "header" or self._is_cleared(child, site_characters):
+                self._drop_furniture(child, site_characters, in_article)
+                kept.append(child)
+        slot.children = kept
+
     def _weigh(self, slot: Slot) -> int:
         """Note the varying characters that a slot and those below it have on an average page, and return their sum."""
-        texts = () if self._is_menu(slot) else slot.texts.items()
-        total = sum(len(text) * pages for text, pages in texts if not self._is_constant(slot, text))
-        total += sum(map(self._weigh, slot.children))
+        total = self._varying_characters(slot) + sum(map(self._weigh, slot.children))
         self._varying[slot] = total / max(slot.pages, 1)
         return total
 
@@ -213,12 +258,13 @@ class Wrapper:
 
     def main_text(self, page: Node) -> str:
         """The article of one of the pages: its blocks in page order, one per line."""
-        region, titles = page, []
+        region, titles, in_article = page, [], False
         while inner := self._inner_region(region):
             titles += self._titles(region.children[: region.children.index(inner)])
-            region = inner
+            region, in_article = inner, inner.tag == "article"
         slots = ((self._slots[leaf], leaf) for leaf in region.walk())
-        blocks = [(slot, text) for slot, leaf in slots if not self._is_menu(slot) for text in leaf.blocks]
+        # Inside an element that says it is the article, a list of links is the author's unless it is template.
+        blocks = [(slot, text) for slot, leaf in slots if in_article or not self._is_menu(slot) for text in leaf.blocks]
         content = [text for slot, text in blocks if not self._is_template(slot, text)]
         # If hardly anything varies, the pages are copies of one article and not fillings of one template.
         if 5 * sum(map(len, content)) < sum(len(text) for _, text in blocks):

@@ -1,7 +1,8 @@
 """Main-text extraction on made-up sites whose articles are known."""
 
 import random
-from collections import Counter
+import re
+from collections import Counter, defaultdict
 
 import pytest
 
@@ -9,7 +10,7 @@ from insightmill.llm.html_text import extract_main_text
 from insightmill.llm.page_trees import parse_page
 from insightmill.llm.wrappers import Wrapper, match_trees
 from tests.llm.corpus import frame, prose
-from tests.support import tuples
+from tests.support import stored, tuples
 
 PAGES = "page_id bigint, url string, html string"
 NOTICE = "This site stores small files on your computer, and by reading on you agree to that. " * 12
@@ -96,6 +97,30 @@ def test_single_pages(html, text):
     assert main_texts(html) == [text]
 
 
+@pytest.mark.parametrize(
+    "html",
+    [
+        '<article><p>one<h2 id="related-work">two</h2><p>three</p><div class=share-this>no</div></article>',
+        '<article><p>one<section id="market-share"><h2>two</h2><p>three</section></article>',
+        "<nav><a href=/>no</a></nav><article><p>one<ul><li><a href=/a>two</a><li><a href=/b>three</a></ul></article>",
+        '<h1>one</h1><div class="post comments-open"><p>two<p>three</div><div class=comment-list><p>no</div>',
+        "<div>" * 300 + "<nav>no</nav><p>one<p>two<p>three</p><footer><div><p>no</div></footer>",
+    ],
+    ids=["heading", "section", "sources", "body", "deep furniture"],
+)
+def test_names_alone_do_not_take_prose_from_an_article(html):
+    assert main_texts(html) == ["one\ntwo\nthree"]
+
+
+def test_the_sample_pages_need_no_telling_tags_or_classes_on_their_furniture(sample):
+    by_host = defaultdict(list)
+    for _, url, html in stored(sample, "pages"):
+        by_host[url.split("/")[2]].append(html)
+    for htmls in by_host.values():
+        neutral = (re.sub(' class="[^"]*"', "", re.sub("(</?)(nav|footer)", r"\1div", html)) for html in htmls)
+        assert main_texts(*neutral) == main_texts(*htmls)
+
+
 def test_copies_and_shared_lines_stay_in_the_article():
     draw = random.Random(1)
     body = [prose(draw, 30) for _ in range(4)]
