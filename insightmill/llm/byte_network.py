@@ -20,6 +20,10 @@ EMBEDDING_SIZE = 6
 FILTERS = 32
 HIDDEN_UNITS = 16
 
+# A training step takes this many views of texts, with this many chunks each.
+BATCH = 48
+DRAWS = 8
+
 # Neighbouring chunks overlap so that every run of FILTER_BYTES bytes lies in one of them.
 _STRIDE = CHUNK_BYTES - FILTER_BYTES + 1
 # This byte never occurs in UTF-8.
@@ -44,10 +48,10 @@ class Chunks:
         places = self._starts[chosen, None] + np.arange(CHUNK_BYTES)
         return np.where(places < self._stops[chosen, None], self._data.take(places, mode="clip"), _PADDING)
 
-    def spread(self, count: int) -> np.ndarray:
-        """For each text, the bytes of ``count`` chunks spread evenly from its beginning to its end."""
-        numbers = ((np.arange(count) + 0.5) / count * self.counts[:, None]).astype(np.int64)
-        return self.take(((np.cumsum(self.counts) - self.counts)[:, None] + numbers).ravel()).reshape(len(numbers), -1)
+    def draw(self, text: int, views: int, generator: np.random.Generator) -> np.ndarray:
+        """So many views of a text. A view has one random chunk from each of ``DRAWS`` equal parts of the whole."""
+        shares = (np.arange(DRAWS) + generator.random((views, DRAWS))) / DRAWS
+        return self.take(self.owners.searchsorted(text) + (shares.ravel() * self.counts[text]).astype(np.int64))
 
 
 def _sigmoid(logits: np.ndarray) -> np.ndarray:
@@ -113,16 +117,15 @@ class ByteNetwork(NamedTuple):
         return float(np.mean(np.logaddexp(0, logits) - labels * logits)), ByteNetwork(*layers)
 
 
-def fit(texts: np.ndarray, labels: np.ndarray, steps: int, seed: int, batch: int = 48, draws: int = 8) -> ByteNetwork:
-    """Train with Adam. Each step takes ``batch`` texts, and of each ``draws`` random chunks from all its parts."""
+def fit(views: np.ndarray, labels: np.ndarray, steps: int, seed: int) -> ByteNetwork:
+    """Train with Adam, on labelled views of texts in a random order."""
     generator = np.random.default_rng(seed)
     network = ByteNetwork.untrained(generator)
     means, squares = ([np.zeros_like(layer) for layer in network] for _ in range(2))
-    for step in range(1, steps + 1 if len(texts) else 0):
-        rows = generator.integers(len(texts), size=batch)
-        chunks = ((np.arange(draws) + generator.random((batch, draws))) / draws * texts.shape[1]).astype(int)
+    batches = np.resize(generator.permutation(len(views)), (steps if len(views) else 0, BATCH))
+    for step, rows in enumerate(batches, 1):
         rate = 0.02 * (1 - step / (steps + 1)) * (1 - 0.99**step) ** 0.5 / (1 - 0.9**step)
-        _, gradient = network.gradient(texts[rows[:, None], chunks], labels[rows])
+        _, gradient = network.gradient(views[rows], labels[rows])
         for layer, slope, mean, square in zip(network, gradient, means, squares):
             mean += 0.1 * (slope - mean)
             square += 0.01 * (slope**2 - square)

@@ -1,17 +1,19 @@
 """A quality classifier: a byte-level convolutional network, learned from labelled documents and applied to all."""
 
+import math
+
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from insightmill.functions.numbers import seeded_hash
-from insightmill.llm.byte_network import CHUNK_BYTES, ByteNetwork, Chunks, fit
+from insightmill.llm.byte_network import BATCH, CHUNK_BYTES, DRAWS, ByteNetwork, Chunks, fit
 from insightmill.llm.rows import whole_text
 from insightmill.llm.spans import slabs
+from insightmill.storage.scratch import materialize_counted
 
 SAMPLE_ROWS = 8000
-SAMPLE_CHUNKS = 32
 TRAINING_STEPS = 300
 THRESHOLD = 0.7
 
@@ -21,29 +23,35 @@ def train_quality_model(
 ) -> ByteNetwork:
     """Fit the network to ``labels`` (``doc_id``, and ``quality`` 0 or 1), from the texts alone.
 
-    It learns from a random sample of at most ``sample_rows`` labelled documents, each given by ``SAMPLE_CHUNKS`` chunks
-    from all over its text, so training takes 2 KB per row whatever the corpus. Rows with a null id or label are
-    ignored, and several labels of one document count as their mean. Without labels every score is 0.5.
+    It learns from a random sample of at most ``sample_rows`` labelled documents. Each time a step takes one, it sees
+    chunks that were drawn afresh from the whole text. The tasks draw them all beforehand, so what is collected depends
+    on the number of steps and not on the texts' lengths. Rows with a null id or label are ignored, and several labels
+    of one document count as their mean. Without labels every score is 0.5.
     """
+    verdicts = labels.where(F.col("quality").isNotNull()).groupBy("doc_id").agg(F.avg("quality").alias("quality"))
+    known = verdicts.join(docs.select("doc_id"), "doc_id", "left_semi").withColumn("luck", seeded_hash(seed, "doc_id"))
+    chosen, count = materialize_counted(known.orderBy("luck", "doc_id").limit(sample_rows))
+    visits = math.ceil(steps * BATCH / max(count, 1))
 
     @F.arrow_udf("binary")
-    def spread_chunks(texts: pa.Array) -> pa.Array:
-        spread = (row for slab in slabs(texts) for row in Chunks(texts[slab]).spread(SAMPLE_CHUNKS))
-        return pa.array([row.tobytes() for row in spread], pa.binary())
+    def views_of(texts: pa.Array, lucks: pa.Array) -> pa.Array:
+        views = []
+        for slab in slabs(texts):
+            chunks, generators = Chunks(texts[slab]), map(np.random.default_rng, lucks[slab].to_numpy().view(np.uint64))
+            views += [chunks.draw(text, visits, generator).tobytes() for text, generator in enumerate(generators)]
+        return pa.array(views, pa.binary())
 
-    verdicts = labels.where(F.col("quality").isNotNull()).groupBy("doc_id").agg(F.avg("quality").alias("quality"))
-    at_random = [seeded_hash(seed, "doc_id"), "doc_id"]
-    chosen = verdicts.join(docs.select("doc_id"), "doc_id", "left_semi").orderBy(*at_random).limit(sample_rows)
     sample = (
         docs.select("doc_id", "text")
         .join(F.broadcast(chosen), "doc_id")
-        .groupBy("doc_id", "quality")
-        .agg(F.min(spread_chunks(whole_text())).alias("chunks"))
+        .groupBy("doc_id", "quality", "luck")
+        .agg(F.min(whole_text()).alias("text"))
+        .select("doc_id", "quality", views_of("text", "luck").alias("views"))
         .toArrow()
         .sort_by("doc_id")
     )
-    texts = np.frombuffer(b"".join(sample["chunks"].to_pylist()), np.uint8).reshape(-1, SAMPLE_CHUNKS, CHUNK_BYTES)
-    return fit(texts, sample["quality"].to_numpy(), steps, seed)
+    views = np.frombuffer(b"".join(sample["views"].to_pylist()), np.uint8).reshape(-1, DRAWS, CHUNK_BYTES)
+    return fit(views, np.repeat(sample["quality"].to_numpy(), visits), steps, seed)
 
 
 def score_quality(docs: DataFrame, network: ByteNetwork, threshold: float = THRESHOLD) -> DataFrame:

@@ -39,6 +39,30 @@ def test_chunks_cover_every_window_of_their_own_text_only(length):
     assert not any(b"X" in chunk for chunk in own)
 
 
+def test_every_byte_of_a_long_training_text_can_be_drawn():
+    chunks = Chunks(pa.array(["XXXX", prose(random.Random(0), 2000), "XXXX"]))
+    drawn = {chunk.tobytes() for chunk in chunks.draw(1, 600, np.random.default_rng(0))}
+    assert drawn == {chunk.tobytes() for chunk in chunks.take(chunks.owners == 1)}
+
+
+def test_scores_equal_a_plain_loop_over_chunks_and_windows():
+    draw = np.random.default_rng(1)
+    network = ByteNetwork(*(draw.normal(0, 0.3, layer.shape) for layer in ByteNetwork.untrained(draw)))
+
+    def vote(chunk):
+        windows = [network.embedding[list(chunk[at : at + 8])].ravel() for at in range(57)]
+        pooled = np.max([window @ network.filters for window in windows], axis=0)
+        return np.tanh(pooled @ network.dense + network.dense_bias) @ network.output + network.output_bias
+
+    def score(text):
+        data = text.encode().ljust(64, b"\xff")
+        starts = [*range(0, len(data) - 64, 57), len(data) - 64]
+        return 1 / (1 + np.exp(-np.mean([vote(data[start : start + 64]) for start in starts])))
+
+    texts = ["", "é", "x" * 64, *(prose(random.Random(count), count, "bb") for count in (7, 20, 1500))]
+    assert network.probabilities(pa.array(texts)) == pytest.approx(list(map(score, texts)))
+
+
 def test_held_out_accuracy_whole_texts_and_odd_rows(spark):
     draw = random.Random(1)
     rows = [(at, (prose if at % 2 else junk)(draw, draw.randint(10, 80))) for at in range(300)]
