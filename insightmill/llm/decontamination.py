@@ -1,7 +1,8 @@
 """Finding test items in training documents by seed and extend, also where they were reworded or edited.
 
-Seeds are the items' rare word n-grams. Every passage of a document that has a seed is aligned with the seed's item by
-the Smith-Waterman algorithm, word by word. Words are runs of letters and digits in lower case, so changes of case,
+Seeds are the items' rare word n-grams, also with words left out between theirs, so that a copy is seeded even if no
+``n`` words in a row have survived. Every passage of a document that has a seed is aligned with the seed's item by the
+Smith-Waterman algorithm, word by word. Words are runs of letters and digits in lower case, so changes of case,
 punctuation and layout cost nothing.
 """
 
@@ -14,8 +15,9 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from insightmill.functions.matrices import expand_ranges
 from insightmill.llm.rows import identity, joined_back, whole_text
-from insightmill.llm.spans import Words, find, letter_words, run_starts, slabs
+from insightmill.llm.spans import Words, find, letter_words, run_starts, scramble, slabs
 from insightmill.operators.ordering import running_totals
 from insightmill.storage.scratch import combined, materialize
 
@@ -70,31 +72,48 @@ def local_alignment(item: np.ndarray, passage: np.ndarray) -> tuple[int, int, in
     return best
 
 
+def _shapes(n: int) -> list[tuple[int, ...]]:
+    """Where a seed's words lie: side by side, with a word left out before the last, or at every other place."""
+    return sorted({tuple(range(n)), (*range(n - 1), n * (n > 1)), tuple(range(0, 2 * n, 2))})
+
+
+def _spaced_grams(words: Words, shape: tuple[int, ...]) -> tuple[np.ndarray, np.ndarray]:
+    """First word and hash of every n-gram of a shape. The hash depends on the words alone, so all shapes can meet."""
+    count = max(len(words.hashes) - shape[-1], 0)
+    grams, inside = words.hashes[:count], np.ones(len(words.hashes), bool)
+    for step in shape[1:]:
+        grams = scramble(grams) + words.hashes[step : step + count]
+    inside[expand_ranges(np.maximum(words.bounds[1:] - shape[-1], 0), words.bounds[1:])[1]] = False
+    return np.flatnonzero(inside), grams[inside[:count]]
+
+
 class _SeedIndex:
     """The words of some items, and their seeds."""
 
     def __init__(self, item_ids: list, words: Words, frequencies: np.ndarray, n: int) -> None:
         """``frequencies`` tells how common each word is. An item loses at most a quarter of its n-grams as common."""
-        self.item_ids, self._words, self._bounds, self._n = item_ids, words.hashes, words.bounds, n
-        firsts, grams = words.grams(n)
-        items = words.owners[firsts]
-        whole = words.counts[items] >= n
-        firsts, grams, items = firsts[whole], grams[whole], items[whole]
-        chance = np.prod([frequencies[firsts + step] for step in range(n)], axis=0)
-        places = np.empty(len(items), np.int64)
-        places[np.lexsort((-chance, items))] = firsts - words.bounds[items]
-        rare = np.flatnonzero((chance <= _COMMON) | (places >= (words.counts[items] - n + 1) // 4))
+        self.item_ids, self._words, self._bounds, self._shapes = item_ids, words.hashes, words.bounds, _shapes(n)
+        by_shape = []
+        for shape in self._shapes:
+            firsts, grams = _spaced_grams(words, shape)
+            by_shape.append((words.owners[firsts], grams, frequencies[firsts[:, None] + shape].prod(axis=1)))
+        items, grams, chance = map(np.concatenate, zip(*by_shape))
+        order, sizes = np.lexsort((-chance, items)), np.bincount(items)
+        places = np.argsort(order) - (np.cumsum(sizes) - sizes)[items]
+        rare = np.flatnonzero((chance <= _COMMON) | (places >= sizes[items] // 4))
         rare = rare[np.lexsort((items[rare], grams[rare]))]
         rare = rare[run_starts(grams[rare], items[rare])]
         self._seeds, self._seed_items = _HashSet(grams[rare]), items[rare]
 
     def _passages(self, words: Words) -> Iterator[tuple[int, int, int, int]]:
         """Text, item and range of words of each stretch in which an item's seeds lie close together."""
-        firsts, grams = words.grams(self._n)
-        likely = self._seeds.likely(grams)
-        hits, seeds = find(self._seeds.hashes, grams[likely])
-        order = np.argsort(self._seed_items[seeds], kind="stable")
-        items, places = self._seed_items[seeds[order]], firsts[likely[hits[order]]]
+        by_shape = []
+        for shape in self._shapes:
+            firsts, grams = _spaced_grams(words, shape)
+            likely = self._seeds.likely(grams)
+            hits, seeds = find(self._seeds.hashes, grams[likely])
+            by_shape.append(self._seed_items[seeds] * len(words.hashes) + firsts[likely[hits]])
+        items, places = np.divmod(np.sort(np.concatenate(by_shape)), len(words.hashes))
         texts = np.searchsorted(words.bounds, places, "right") - 1
         # Gaps eat up any score before an alignment grows longer than this.
         reach = (1 - MATCH // GAP) * np.diff(self._bounds)[items]

@@ -62,6 +62,28 @@ def test_exact_and_edited_copies_are_found_and_clean_texts_are_not(spark, shard_
     assert kept.columns == docs.columns and kept.count() == len(clean) + len(odd_rows())
 
 
+def test_the_seeds_find_what_aligning_all_texts_with_all_items_finds(spark):
+    draw = random.Random(2)
+    items = [prose(draw, draw.randint(25, 70)).split() for _ in range(12)]
+
+    def every(period, change, item):
+        return " ".join(change(word) if at % period == period - 1 else word for at, word in enumerate(item))
+
+    changes = [lambda word: "ung", lambda word: "", lambda word: f"{word} ung"]
+    passages = [every(period, change, item) for item in items for period in (2, 3, 4) for change in changes]
+    passages += [edited(draw, " ".join(item), len(item) * tenths // 10) for item in items for tenths in range(1, 8)]
+    texts = [f"{prose(draw, 20)} {passage} {prose(draw, 20)}" for passage in passages]
+    expected = {
+        (doc_id, item_id)
+        for doc_id, text in enumerate(texts)
+        for item_id, item in enumerate(items)
+        if decontamination.local_alignment(np.array(item), np.array(text.split()))[0] >= min(len(item), 26)
+    }
+    benchmark = frame(spark, [(item_id, " ".join(item)) for item_id, item in enumerate(items)], ITEMS)
+    matches = decontamination.benchmark_matches(frame(spark, list(enumerate(texts))), benchmark)
+    assert set(tuples(matches.select("document.doc_id", "item_id"))) == expected and 140 < len(expected) < len(texts)
+
+
 def test_an_empty_corpus_or_benchmark_matches_nothing(spark):
     rows = [(1, "the same eight words stand on both sides")]
     assert tuples(decontamination.benchmark_matches(frame(spark, []), frame(spark, rows, ITEMS))) == []
