@@ -1,6 +1,7 @@
 """From raw documents to token files: keep known languages, drop duplicates and leaked test items, mix and tokenise.
 
-Every stage takes the session, the documents that the stage before it kept, and the data folder.
+Every stage takes the session, the documents that the stage before it kept, and the data folder. All but the last
+keep every column as it is, whatever its name, and an empty table passes through each of them.
 """
 
 from pyspark.sql import DataFrame, SparkSession
@@ -11,28 +12,43 @@ from insightmill.storage.scratch import materialize, release
 
 
 def keep_known_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop the documents that have no letter or are not clearly in one of the corpus's labelled languages."""
+    """Drop the documents that have no letter or are not clearly in one of the corpus's labelled languages.
+
+    Null and empty texts go, and repeated rows stay or go together. If no row has a ``lang``, all with a letter stay.
+    """
     return language.keep_identified(docs, language.train_language_model(docs))
 
 
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Keep the document with the lowest id of each group of exact and near copies."""
+    """Keep the document with the lowest id of each group of exact and near copies.
+
+    Null ids come last, a text without words is like no other, and of rows equal in id and text one stays.
+    """
     return jaccard.drop_near_duplicates(docs)
 
 
 def drop_benchmark_leaks(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop the documents that hold an exact or edited copy of a benchmark item."""
+    """Drop the documents that hold an exact or edited copy of a benchmark item.
+
+    Null and empty texts stay, and repeated rows stay or go together.
+    """
     matches = decontamination.benchmark_matches(docs, read_benchmark(spark, sf_dir))
     return decontamination.drop_contaminated(docs, matches)
 
 
 def mix_sources(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Take each document up to three times, under its own id, so that every source meets its target."""
+    """Take each document up to three times, under its own id, so that every source meets its target.
+
+    A null source is a source of its own, a null text has no words, and repeated rows are taken equally often.
+    """
     return mixing.mix(docs, jobs.cycled_mixture(docs))
 
 
 def write_tokens(spark: SparkSession, docs: DataFrame, sf_dir: str, output: str | None = None) -> DataFrame:
-    """Write the token files, and return the id, place, length and checksum of every document in them."""
+    """Write the token files, and return the id, place, length and checksum of every document in them.
+
+    Every row is a document, repeated or not; one without text is just the end id, and null ids come last.
+    """
     return jobs.export_tokens(docs, output)
 
 
