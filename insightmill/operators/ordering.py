@@ -52,7 +52,7 @@ def numbered(rows: DataFrame, name: str, order: Order, within: Sequence[str] = (
 def running_totals(rows: DataFrame, totals: dict[str, str], order: Order, within: Sequence[str] = ()) -> DataFrame:
     """Add running sums, this row included, anew ``within`` each group.
 
-    ``totals`` maps each new column to the column that it adds up, which must hold counts: whole and not negative.
+    ``totals`` maps each new column to the column that it adds up, which must be whole, and in groups not negative.
     """
     slices = _sorted_slices(rows, [*within, *order])
     starts = _slice_starts(slices, [F.col(amount) for amount in totals.values()])
@@ -69,6 +69,22 @@ def running_totals(rows: DataFrame, totals: dict[str, str], order: Order, within
     )
 
 
+def running_maximum(
+    rows: DataFrame, name: str, value: Column, order: Order, start: int | None = None
+) -> tuple[DataFrame, int | None]:
+    """Add as ``name`` the highest whole ``value`` so far, this row and ``start`` included; also give the last."""
+    slices = _sorted_slices(rows.withColumn(name, value), order)
+    tops = dict(slices.groupBy("_slice").agg(F.max(name)).collect())
+
+    def higher(one: int | None, other: int | None) -> int | None:
+        return max({one, other} - {None}, default=None)
+
+    starts = list(accumulate([start, *map(tops.get, range(max(tops, default=0) + 1))], higher))
+    earlier = F.expr(f"array({', '.join('NULL' if top is None else f'{top}L' for top in starts)})[_slice]")
+    so_far = Window.partitionBy("_slice").orderBy("_row").rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    return slices.select(*rows.columns, F.greatest(earlier, F.max(name).over(so_far)).alias(name)), starts[-1]
+
+
 def top_per_group(rows: DataFrame, k: int, order: Order, within: Sequence[str], name: str = "place") -> DataFrame:
     """The first ``k`` rows of every group, with their place from 1 in the int column ``name``.
 

@@ -16,7 +16,7 @@ from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 from insightmill.session import setting
-from insightmill.storage.files import literal, resolve
+from insightmill.storage.files import base_name, literal, resolve
 
 _OWN_FOLDER = f"insightmill-{uuid.uuid4().hex}"
 _table_folders: WeakKeyDictionary[DataFrame, str] = WeakKeyDictionary()
@@ -50,13 +50,17 @@ def write_measured(
     return table.select(*rows.columns) if partition_by else table, observation.get if measures else {}
 
 
+def _tracked(table: DataFrame, folder: str) -> DataFrame:
+    _table_folders[table] = folder
+    _scope.get([]).append(table)
+    return table
+
+
 def materialize_measured(rows: DataFrame, /, **measures: Column) -> tuple[DataFrame, dict[str, Any]]:
     """Compute ``rows`` once into a scratch table, and take the named aggregates in the same pass."""
     folder = new_folder(rows.sparkSession)
     table, figures = write_measured(rows, folder, measures)
-    _table_folders[table] = folder
-    _scope.get([]).append(table)
-    return table, figures
+    return _tracked(table, folder), figures
 
 
 def materialize_counted(rows: DataFrame) -> tuple[DataFrame, int]:
@@ -70,6 +74,20 @@ def materialize(rows: DataFrame) -> DataFrame:
     return materialize_measured(rows)[0]
 
 
+def materialize_bucketed(rows: DataFrame, keys: Sequence[str], buckets: int) -> DataFrame:
+    """A scratch table that any number of joins and cogroups on ``keys`` read without shuffling it.
+
+    Spark learns of buckets only from its catalog. The DataFrame remembers them, so the entry is dropped at once.
+    """
+    spark, folder = rows.sparkSession, new_folder(rows.sparkSession)
+    name = f"insightmill_{base_name(folder)}"
+    writer = rows.repartition(buckets, *keys).write.bucketBy(buckets, *keys).sortBy(*keys)
+    writer.saveAsTable(name, "parquet", path=folder)
+    table = spark.table(name)
+    spark.sql(f"DROP TABLE {name}")
+    return _tracked(table, folder)
+
+
 def combined(tables: Sequence[DataFrame]) -> DataFrame:
     """The rows of scratch tables with equal columns as one scan, which keeps the plan small however many they are."""
     folders = (literal(_table_folders[table]) for table in tables)

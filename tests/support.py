@@ -1,6 +1,7 @@
 """Writing test tables, reading them without Spark, and comparing results."""
 
 import math
+from itertools import takewhile
 from pathlib import Path
 
 import duckdb
@@ -100,3 +101,18 @@ def assert_same_table(actual, expected):
     """Compare column names and rows."""
     assert actual.column_names == expected.column_names
     assert_same_rows(actual, expected)
+
+
+def shuffled_scans(frame):
+    """For the ``plain`` and the ``bucketed`` scans of a plan: whether any is shuffled on its way to its join."""
+    lines, shuffled = frame._jdf.queryExecution().executedPlan().toString().splitlines(), {}
+    for at, scan in enumerate(lines):
+        if "FileScan" in scan:
+            above, depth = [], len(scan) - len(scan.lstrip(" :+-"))
+            for line in reversed(lines[:at]):
+                if len(line) - len(operator := line.lstrip(" :+-")) < depth:
+                    above, depth = [*above, operator.split()[0]], len(line) - len(operator)
+            before_join = takewhile(lambda name: "Join" not in name and "CoGroup" not in name, above)
+            kind = "bucketed" if "Bucketed: true" in scan else "plain"
+            shuffled[kind] = shuffled.get(kind, False) or "Exchange" in before_join
+    return shuffled
