@@ -32,6 +32,20 @@ WIDENING = 4
 
 _MATCH = ("kind", "id", "place", "item", "score")
 
+TileFunction = Callable[[pa.Table, pa.Table], pa.Table]
+
+
+def by_kind(function: TileFunction, schema: str) -> TileFunction:
+    """Apply ``function`` to the probes and items of each ``kind`` that a tile has on both sides."""
+    output = arrow_schema(schema)
+
+    def applied(left: pa.Table, right: pa.Table) -> pa.Table:
+        kinds = set(left["kind"].unique().to_pylist()) & set(right["kind"].unique().to_pylist())
+        parts = [function(*(side.filter(pc.equal(side["kind"], kind)) for side in (left, right))) for kind in kinds]
+        return pa.concat_tables([output.empty_table(), *(part.cast(output) for part in parts)])
+
+    return applied
+
 
 @dataclass(frozen=True)
 class Tiling:
@@ -63,7 +77,7 @@ class Tiling:
         self,
         probes: DataFrame,
         items: DataFrame,
-        function: Callable[[pa.Table, pa.Table], pa.Table],
+        function: TileFunction,
         schema: str,
         pairs: DataFrame | None = None,
     ) -> DataFrame:
@@ -72,19 +86,12 @@ class Tiling:
         Rows of ``pairs`` (``kind``, ``id``, ``item``) are added, with an empty ``vector``, to the probes of the one
         tile that holds both ends.
         """
-        output = arrow_schema(schema)
-
-        def by_kind(left: pa.Table, right: pa.Table) -> pa.Table:
-            kinds = set(left["kind"].unique().to_pylist()) & set(right["kind"].unique().to_pylist())
-            parts = [function(*(side.filter(pc.equal(side["kind"], kind)) for side in (left, right))) for kind in kinds]
-            return pa.concat_tables([output.empty_table(), *(part.cast(output) for part in parts)])
-
         left = probes.withColumn("block", F.explode(self.tile("id", None)))
         if pairs is not None:
             routed = pairs.withColumns({"block": self.tile("id", "item"), "vector": F.array()})
             left = left.unionByName(routed, allowMissingColumns=True)
         right = items.withColumn("block", F.explode(self.tile(None, "item")))
-        return map_block_pairs(left, right, self.probe_blocks * self.item_blocks, by_kind, schema)
+        return map_block_pairs(left, right, self.probe_blocks * self.item_blocks, by_kind(function, schema), schema)
 
 
 def _leading_cells(scores: np.ndarray, floor: np.ndarray, k: np.ndarray, tie_order: np.ndarray) -> list[np.ndarray]:

@@ -4,9 +4,10 @@ A window's estimate is the mean of the changes that followed the past windows of
 ``exp(sharpness * correlation)``. All functions take tables from ``windows.shapes``.
 """
 
+import math
 from collections import Counter
 from collections.abc import Callable, Iterator
-from functools import reduce
+from functools import partial, reduce
 
 import numpy as np
 import pyarrow as pa
@@ -16,15 +17,20 @@ from pyspark.sql import functions as F
 
 from insightmill.functions.matrices import sum_rows_by, to_lists, to_matrix
 from insightmill.functions.numbers import is_finite, seeded_hash
-from insightmill.operators.matching import SCORES_AT_ONCE, Tiling, top_matches
+from insightmill.operators.cone_search import ConeIndex, Effort
+from insightmill.operators.matching import NUMBERS_PER_BLOCK, SCORES_AT_ONCE, Tiling, by_kind
 from insightmill.operators.ordering import top_per_group
+from insightmill.session import core_count, side_by_side
 from insightmill.sources.prices import SPANS
+from insightmill.storage.scratch import combined, materialize, materialize_bucketed, materialize_counted, release
 
 SHARPNESS = 2.0
 PROTOTYPES = 512
 WINDOW = ["dataset", "sample_id", "span"]
 
 _WINDOW_FIELDS = "dataset string, sample_id bigint, span int"
+_SUMS = f"{_WINDOW_FIELDS}, past_windows bigint, weighted double, weights double"
+_ROWS_WORTH_A_BLOCK = 1000
 
 
 def _as_probes(windows: DataFrame) -> DataFrame:
@@ -52,24 +58,16 @@ def _span_by_span(
     return reduce(DataFrame.unionByName, parts)
 
 
-def kernel_estimates(
-    windows: DataFrame, history: DataFrame, sharpness: float = SHARPNESS, tiling: Tiling | None = None
-) -> DataFrame:
-    """Each window with its exact ``estimate`` and the number of labelled ``past_windows`` behind it."""
+def _partial_sums(sharpness: float, probes: pa.Table, items: pa.Table) -> pa.Table:
+    past = to_matrix(items["vector"]).T * sharpness
+    labels = np.column_stack([items["change"].to_numpy(), np.ones(len(items))])
+    parts = np.array_split(to_matrix(probes["vector"]), len(probes) * len(items) // SCORES_AT_ONCE + 1)
+    weighted, weights = np.vstack([np.exp(part @ past) @ labels for part in parts]).T
+    columns = [*probes.select(WINDOW).columns, np.full(len(probes), len(items)), weighted, weights]
+    return pa.table(columns, [*WINDOW, "past_windows", "weighted", "weights"])
 
-    def partial_sums(probes: pa.Table, items: pa.Table) -> pa.Table:
-        past = to_matrix(items["vector"]).T * sharpness
-        labels = np.column_stack([items["change"].to_numpy(), np.ones(len(items))])
-        parts = np.array_split(to_matrix(probes["vector"]), len(probes) * len(items) // SCORES_AT_ONCE + 1)
-        weighted, weights = np.vstack([np.exp(part @ past) @ labels for part in parts]).T
-        columns = [*probes.select(WINDOW).columns, np.full(len(probes), len(items)), weighted, weights]
-        return pa.table(columns, [*WINDOW, "past_windows", "weighted", "weights"])
-
-    labelled = history.where(is_finite("next_change"))
-    schema = f"{_WINDOW_FIELDS}, past_windows bigint, weighted double, weights double"
-    parts = _span_by_span(
-        windows, labelled, tiling, lambda probes, items, tiles: tiles.apply(probes, items, partial_sums, schema)
-    )
+
+def _estimates(windows: DataFrame, parts: DataFrame) -> DataFrame:
     unmatched = windows.selectExpr(*WINDOW, "next_change", "0L AS past_windows")
     return (
         parts.unionByName(unmatched, allowMissingColumns=True)
@@ -82,6 +80,42 @@ def kernel_estimates(
     )
 
 
+def kernel_estimates(
+    windows: DataFrame, history: DataFrame, sharpness: float = SHARPNESS, tiling: Tiling | None = None
+) -> DataFrame:
+    """Each window with its exact ``estimate`` and the number of labelled ``past_windows`` behind it."""
+
+    def sums(probes: DataFrame, items: DataFrame, tiles: Tiling) -> DataFrame:
+        return tiles.apply(probes, items, partial(_partial_sums, sharpness), _SUMS)
+
+    return _estimates(windows, _span_by_span(windows, history.where(is_finite("next_change")), tiling, sums))
+
+
+class BlockedHistory:
+    """A history that is cut into blocks and bucketed once, so that any number of batches can be scored against it."""
+
+    def __init__(self, history: DataFrame, rows_per_block: int = NUMBERS_PER_BLOCK // max(SPANS)) -> None:
+        items, count = materialize_counted(_as_items(history.where(is_finite("next_change"))))
+        busy_cores = min(core_count(history.sparkSession), count // _ROWS_WORTH_A_BLOCK)
+        self._rows_per_block, self._blocks = rows_per_block, max(math.ceil(count / rows_per_block), busy_cores, 1)
+        block = F.pmod(F.xxhash64("item"), self._blocks).cast("int")
+        self._items = materialize_bucketed(items.withColumn("block", block), ["block"], 2 * self._blocks)
+        release(items)
+
+    def partial_sums(self, windows: DataFrame, sharpness: float = SHARPNESS) -> DataFrame:
+        """The sums over each block for at most a block's worth of windows, which travel to the history."""
+        probes = _as_probes(windows).withColumn("block", F.explode(F.sequence(F.lit(0), F.lit(self._blocks - 1))))
+        tiles = probes.groupBy("block").cogroup(self._items.groupBy("block"))
+        return tiles.applyInArrow(by_kind(partial(_partial_sums, sharpness), _SUMS), _SUMS)
+
+    def estimates(self, windows: DataFrame, sharpness: float = SHARPNESS) -> DataFrame:
+        """The same as ``kernel_estimates``. Many windows are taken in several waves."""
+        windows, count = materialize_counted(windows)
+        waves = max(math.ceil(count / self._rows_per_block), 1)
+        parts = (windows.where(F.pmod(F.xxhash64("sample_id"), waves) == wave) for wave in range(waves))
+        return _estimates(windows, combined([materialize(self.partial_sums(part, sharpness)) for part in parts]))
+
+
 def _by_span(rows: pa.Table | pa.RecordBatch) -> dict:
     return {span: rows.filter(pc.equal(rows["span"], span)) for span in rows["span"].unique().to_pylist()}
 
@@ -143,13 +177,19 @@ def approximate_estimates(
     return windows.mapInArrow(estimate, f"{_WINDOW_FIELDS}, estimate double")
 
 
-def nearest_windows(windows: DataFrame, history: DataFrame, k: int, tiling: Tiling | None = None) -> DataFrame:
+def nearest_windows(
+    windows: DataFrame, history: DataFrame, k: int, rows_per_block: int | None = None
+) -> tuple[DataFrame, Effort]:
     """For each window of one data set, the ``k`` most correlated past windows of its span and what followed them."""
 
-    def search(probes: DataFrame, items: DataFrame, tiles: Tiling) -> DataFrame:
-        return top_matches(probes.withColumn("k", F.lit(k)), items, tiles, decimals=9)
+    def search(span: int) -> tuple[DataFrame, Effort]:
+        index = ConeIndex(_as_items(history.where(F.col("span") == span)), span, rows_per_block)
+        found, effort = index.nearest(_as_probes(windows.where(F.col("span") == span)), k)
+        return found.withColumn("kind", F.lit(span)), effort
 
-    matches = _span_by_span(windows, history, tiling, search)
-    return matches.join(_as_items(history).drop("vector"), ["kind", "item"]).selectExpr(
+    parts, efforts = zip(*side_by_side(windows.sparkSession, *(partial(search, span) for span in SPANS)))
+    matches = reduce(DataFrame.unionByName, parts).join(_as_items(history).drop("vector"), ["kind", "item"])
+    named = matches.selectExpr(
         "id AS sample_id", "kind AS span", "place", "item AS match_id", "score AS similarity", "change AS match_change"
     )
+    return named, sum(efforts, Effort())

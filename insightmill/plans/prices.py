@@ -52,9 +52,15 @@ def price_kernel_estimates_approx(
     return kernel.approximate_estimates(*_windows_and_history(read_windows(spark, data)), sharpness, prototypes)
 
 
-def price_nearest_windows(spark: SparkSession, data: str, *, k: int = 5) -> DataFrame:
-    """Explain each test window by the ``k`` past windows closest to it in shape and the changes that followed them."""
-    return kernel.nearest_windows(*_windows_and_history(read_windows(spark, data), ("test",)), k)
+def price_nearest_windows(spark: SparkSession, data: str, output: str | None = None, *, k: int = 5) -> DataFrame:
+    """Explain each test window by the ``k`` past windows closest to it in shape and the changes that followed them.
+
+    Reports the share of all pairs of windows that the search could skip.
+    """
+    matches, effort = kernel.nearest_windows(*_windows_and_history(read_windows(spark, data), ("test",)), k)
+    with job_run(spark, output) as run:
+        run.note(**effort.figures())
+    return matches
 
 
 def price_blend_weights(spark: SparkSession, data: str, *, sharpness: float = kernel.SHARPNESS) -> DataFrame:
