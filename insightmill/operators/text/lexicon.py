@@ -22,11 +22,29 @@ def sentiment_words(posts: DataFrame, words: DataFrame, how: str = "inner") -> D
     return pieces.join(words, "word", how)
 
 
+def labelled_pieces(posts: DataFrame, words: DataFrame, *kept: str) -> DataFrame:
+    """Every piece of a body as ``word``, with its ``sentiment`` if it has one. One row of each post ``opens`` it."""
+    pieces = posts.select(*kept, F.posexplode_outer(F.split("body", " ")).alias("place", "word"))
+    return pieces.join(words, "word", "left").withColumn("opens", F.expr("place = 0 OR place IS NULL"))
+
+
+def with_stop_words(words: DataFrame, stop_words: DataFrame) -> DataFrame:
+    """The lexicon, and the stop words that are not in it with the sentiment ``neutral``."""
+    return words.join(stop_words, "word", "full").fillna("neutral", ["sentiment"])
+
+
+def topic_scores(posts: DataFrame, words: DataFrame) -> DataFrame:
+    """Per post: its ``score``, positive less negative pieces, and as ``topics`` its pieces outside ``words``."""
+    positive, negative = (F.count_if(F.col("sentiment") == sentiment) for sentiment in SENTIMENTS)
+    topics = F.collect_set(F.when(F.col("sentiment").isNull() & (F.col("word") != ""), F.col("word")))
+    pieces = labelled_pieces(posts, words, "post_id")
+    return pieces.groupBy("post_id").agg((positive - negative).alias("score"), topics.alias("topics"))
+
+
 def overall_counts(posts: DataFrame, words: DataFrame) -> DataFrame:
     """One row with the ``post_count`` and the numbers of ``positive`` and ``negative`` words."""
-    pieces = posts.select(F.posexplode_outer(F.split("body", " ")).alias("place", "word")).join(words, "word", "left")
     counts = (F.count_if(F.col("sentiment") == sentiment).alias(sentiment) for sentiment in SENTIMENTS)
-    return pieces.agg(F.expr("count_if(place = 0 OR place IS NULL) AS post_count"), *counts)
+    return labelled_pieces(posts, words).agg(F.count_if("opens").alias("post_count"), *counts)
 
 
 def _window_start(seconds: int) -> Column:

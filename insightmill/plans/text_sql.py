@@ -134,3 +134,30 @@ SELECT window_start, row_number() OVER so_far - 1 AS time_step,
 FROM (SELECT DISTINCT window_start FROM timed WHERE window_start IS NOT NULL) LEFT JOIN found USING (window_start)
 GROUP BY window_start WINDOW so_far AS (ORDER BY window_start)
 """
+
+CLOSED_WINDOWS = f"""
+WITH {_SENTIMENT_WORDS},
+judged AS (
+    SELECT post_id, window_start,
+           max(epoch_us(posted_at)) OVER (ORDER BY post_id) >= epoch_us(window_start) + 70000000 AS late
+    FROM timed WHERE posted_at IS NOT NULL)
+SELECT window_start, count(DISTINCT post_id) FILTER (NOT late) AS post_count,
+       count(*) FILTER (NOT late AND sentiment = 'positive') AS positive_words,
+       count(*) FILTER (NOT late AND sentiment = 'negative') AS negative_words,
+       count(DISTINCT post_id) FILTER (late) AS late_posts
+FROM judged LEFT JOIN found USING (post_id, window_start) GROUP BY window_start
+"""
+
+TOPIC_MOODS = f"""
+WITH {_SENTIMENT_WORDS},
+scores AS (SELECT post_id, sum(if(sentiment = 'positive', 1, -1)) AS score FROM found GROUP BY post_id),
+listed AS (SELECT {stripped("word")} AS topic FROM word_lists WHERE list_name IN ('positive', 'negative', 'stop')),
+mentions AS (
+    SELECT topic, post_id, coalesce(score, 0) AS score, count(*) OVER (PARTITION BY topic) AS posts,
+           row_number() OVER (PARTITION BY topic ORDER BY post_id DESC) AS age
+    FROM (SELECT DISTINCT post_id, unnest(string_split(body, ' ')) AS topic FROM posts)
+    ANTI JOIN listed USING (topic) LEFT JOIN scores USING (post_id) WHERE topic <> '')
+SELECT topic, count(*) AS post_count, max(post_id) AS last_post_id,
+       sum(score * pow(0.75, age - 1) * if(age = posts, 1, 0.25)) AS mood
+FROM mentions GROUP BY topic
+"""

@@ -4,6 +4,8 @@ import time
 from collections.abc import Callable, Iterator
 from contextlib import ExitStack, contextmanager
 from dataclasses import dataclass
+from functools import reduce
+from operator import or_
 from urllib.parse import urlsplit
 
 from pyspark.sql import DataFrame, SparkSession
@@ -86,8 +88,11 @@ class Feed:
             self._staged = self._stage(kind, data, batches)
             files.make_folder(spark, self._inbox)
         limit = {"maxBytesPerTrigger": live.batch_bytes} if live else {}
-        reader = self._session.readStream.schema(kind.schema).options(recursiveFileLookup=True, **limit)
-        self.rows = reader.parquet(live.source if live else self._inbox)
+        self.rows = self.follow(live.source if live else self._inbox, kind.schema, **limit)
+
+    def follow(self, folder: str, schema: str, **options: object) -> DataFrame:
+        """The stream of the Parquet files that arrive anywhere below a folder."""
+        return self._session.readStream.schema(schema).options(recursiveFileLookup=True, **options).parquet(folder)
 
     def _stage(self, kind: Input, data: str, batches: int) -> str:
         """Cut the stored table into one folder per batch, unless an earlier start has done so."""
@@ -112,21 +117,25 @@ class Feed:
                 stack.callback(queries[-1].stop)
             yield queries
 
-    def _drain(self, sinks: dict[str, DataStreamWriter]) -> None:
-        with self._started(sinks, availableNow=True) as queries:
-            for query in queries:
-                query.awaitTermination()
+    def drain(self, *stages: dict[str, DataStreamWriter]) -> None:
+        """Let the sinks of one stage after the other work through what has arrived for them."""
+        for sinks in stages:
+            with self._started(sinks, availableNow=True) as queries:
+                for query in queries:
+                    query.awaitTermination()
 
-    def _run_for_a_time(self, sinks: dict[str, DataStreamWriter]) -> None:
+    def _run_for_a_time(self, first: dict[str, DataStreamWriter], *later: dict[str, DataStreamWriter]) -> None:
         deadline = time.monotonic() + self.live.run_time
-        with self._started(sinks, processingTime=f"{self.live.interval} seconds") as queries:
+        with self._started(reduce(or_, later, first), processingTime=f"{self.live.interval} seconds") as queries:
             while time.monotonic() < deadline and not any(query.awaitTermination(_POLL_SECONDS) for query in queries):
                 pass
-            for query in queries:
+            for query in queries[: len(first)]:
                 before = query.lastProgress
                 while query.status["isTriggerActive"] and str(query.lastProgress) == str(before):
                     query.awaitTermination(_POLL_SECONDS)
                 query.stop()
+            for query in queries[len(first) :]:
+                query.processAllAvailable()
 
     def run(self, **sinks: DataStreamWriter) -> None:
         """Run the named sinks, each from its own checkpoint, and let a batch under way finish before stopping.
@@ -134,14 +143,18 @@ class Feed:
         A replay hands over one batch at a time and restarts the queries for each, so batches stay whole and in order
         on any file system.
         """
+        self.run_in_stages(sinks)
+
+    def run_in_stages(self, *stages: dict[str, DataStreamWriter]) -> None:
+        """Like ``run``, where each stage reads what the one before it hands over, and catches up at the end."""
         if self.live:
-            (self._run_for_a_time if self.live.run_time else self._drain)(sinks)
+            (self._run_for_a_time if self.live.run_time else self.drain)(*stages)
             return
         # Streaming state has a fixed number of partitions, so a replay sizes it by the table that it is about to read.
         tasks = task_count(self.spark, files.total_bytes(self.spark, f"{self.folder}/replay"), REPLAY_BYTES_PER_TASK)
         self._session.conf.set("spark.sql.shuffle.partitions", tasks)
         if files.matching(self.spark, self._inbox, "*"):
-            self._drain(sinks)
+            self.drain(*stages)
         for batch in files.matching(self.spark, self._staged, "batch=*"):
             files.move(self.spark, batch, f"{self._inbox}/{files.base_name(batch)}")
-            self._drain(sinks)
+            self.drain(*stages)

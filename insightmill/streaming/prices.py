@@ -1,19 +1,27 @@
 """Scoring price windows while they arrive."""
 
-from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
+from collections.abc import Iterator
 
-from insightmill.operators.prices.blend import ESTIMATES, estimates_by_span, is_complete
-from insightmill.operators.prices.kernel import kernel_estimates
+from pyspark.sql import DataFrame, Row, SparkSession
+
+from insightmill.operators.prices.blend import ESTIMATES
+from insightmill.operators.prices.kernel import BlockedHistory
 from insightmill.operators.prices.windows import shapes
-from insightmill.sources.prices import WINDOWS, read_windows
-from insightmill.storage.scratch import materialize, scratch_scope
+from insightmill.sources.prices import SPANS, WINDOWS, read_windows
 from insightmill.streaming.feeds import Feed, Input, Live
-from insightmill.streaming.tables import BatchTable
+from insightmill.streaming.keyed_state import UpdateRule, update_by_key
 
 TEST_WINDOWS = Input(WINDOWS, lambda spark, data: read_windows(spark, data).where("dataset = 'test'"))
 
-_SAMPLES = ", ".join(["sample_id bigint", *(f"{name} double" for name in ESTIMATES)])
+
+def _fill_in(arrived: Iterator[dict], sample: Row | None) -> tuple:
+    known = dict(zip(SPANS, sample or ())) | {window["span"]: window["estimate"] for window in arrived}
+    return tuple(map(known.get, SPANS))
+
+
+ALL_SPANS = UpdateRule(
+    ", ".join(f"{name} double" for name in ESTIMATES), _fill_in, is_final=lambda sample: None not in tuple(sample)
+)
 
 
 def stream_price_estimates(
@@ -21,19 +29,13 @@ def stream_price_estimates(
 ) -> DataFrame:
     """Score arriving test windows against the stored history, and append a sample to ``samples`` once it is complete.
 
-    Samples that still lack a span wait in ``pending``, which every batch hands on to the next.
+    A sample that still lacks a span waits in the state store, and is cleared from it when its last span comes.
     """
-    history = materialize(shapes(read_windows(spark, data).where("dataset = 'train1'")))
-    feed = Feed(spark, TEST_WINDOWS, data, output, live)
-    pending, complete = (BatchTable(spark, f"{feed.folder}/{name}", _SAMPLES) for name in ("pending", "samples"))
-
-    @scratch_scope()
-    def score(windows: DataFrame, batch_id: int) -> None:
-        arrived = kernel_estimates(shapes(windows), history).groupBy("sample_id").agg(*estimates_by_span())
-        known = arrived.unionByName(pending.last_batch(before=batch_id))
-        merged = materialize(known.groupBy("sample_id").agg(*(F.max(name).alias(name) for name in ESTIMATES)))
-        complete.append(merged.where(is_complete()), batch_id)
-        pending.append(merged.where(~is_complete()), batch_id)
-
-    feed.run(samples=feed.rows.where("dataset = 'test'").writeStream.foreachBatch(score))
-    return complete.read()
+    history = BlockedHistory(shapes(read_windows(spark, data).where("dataset = 'train1'")))
+
+    def scored(windows: DataFrame) -> DataFrame:
+        estimates = history.estimates(shapes(windows.where("dataset = 'test'"))).where("estimate IS NOT NULL")
+        return estimates.selectExpr("sample_id AS key", "struct(span, estimate) AS value", "span AS position")
+
+    feed, types = Feed(spark, TEST_WINDOWS, data, output, live), "key bigint, value struct<span int, estimate double>"
+    return update_by_key(feed, scored, types, ALL_SPANS, "samples").withColumnRenamed("key", "sample_id")

@@ -7,21 +7,28 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from insightmill.operators.ordering import numbered
 from insightmill.operators.text.documents import has_tokens, tokens
 from insightmill.operators.text.lexicon import (
     SENTIMENTS,
     WINDOW_SECONDS,
+    labelled_pieces,
     overall_counts,
     sentiment_words,
+    topic_scores,
     window_counts,
+    with_stop_words,
 )
 from insightmill.operators.text.models import TIE_MARGIN, WordModel, fit_bernoulli_bayes, verdict
 from insightmill.plans.text import read_lexicon, select_words
 from insightmill.session import small_table
-from insightmill.sources.text import POSTS, read_posts
+from insightmill.sources.text import POSTS, read_posts, read_word_list
 from insightmill.storage.runs import current_run, job_run
 from insightmill.storage.scratch import materialize
-from insightmill.streaming.feeds import Feed, Input, Live
+from insightmill.streaming.closing import Windowing, count_in_closing_windows
+from insightmill.streaming.feeds import REPLAY_BATCHES, Feed, Input, Live
+from insightmill.streaming.keyed_state import UpdateRule, update_by_key
+from insightmill.streaming.moods import SMOOTHING, smoothed_mood
 from insightmill.streaming.tables import BatchTable, KeyedTable
 
 STEPS = "time_step int, sentiment string, post_count bigint, words bigint, running_total bigint"
@@ -40,6 +47,7 @@ def text_messages(messages: DataFrame, schema: str) -> DataFrame:
 
 
 POST_FEED = Input(POSTS, read_posts, text_messages)
+ORDERED_POST_FEED = replace(POST_FEED, order_by="post_id")
 
 
 def _count_by_batch(feed: Feed, lexicon: DataFrame) -> BatchTable:
@@ -81,7 +89,7 @@ def stream_sentiment_batches(
 
     A replay follows the posts' order. If the feed ends before ``batches`` steps, the series is filled up with zeros.
     """
-    feed = Feed(spark, replace(POST_FEED, order_by="post_id"), data, output, live, batches)
+    feed = Feed(spark, ORDERED_POST_FEED, data, output, live, batches)
     steps = _count_by_batch(feed, materialize(read_lexicon(spark, data)))
     idle = _final_totals(steps).withColumn("step", F.explode(F.sequence(F.lit(0), F.lit(batches - 1))))
     idle = idle.where("step > time_step").selectExpr("step", "sentiment", "0L", "0L", "running_total")
@@ -107,6 +115,62 @@ def stream_sentiment_windows(
     return windows.read()
 
 
+def stream_sentiment_closed_windows(
+    spark: SparkSession,
+    data: str,
+    output: str | None = None,
+    *,
+    seconds: int = WINDOW_SECONDS,
+    delay: int = 60,
+    batches: int = REPLAY_BATCHES,
+    live: Live | None = None,
+    last_run: bool = False,
+) -> DataFrame:
+    """Append each window's posts and sentiment words to ``windows`` once, when a post comes ``delay`` seconds past it.
+
+    Published windows leave the state, so the job can follow a feed for ever; posts that come too late for theirs go to
+    ``late_rows``. The end of a replay closes all windows, and so does the ``last_run`` on a live feed.
+    """
+    feed = Feed(spark, ORDERED_POST_FEED, data, output, live, batches)
+    lexicon = materialize(read_lexicon(spark, data))
+    windows, late = count_in_closing_windows(
+        feed,
+        Windowing("posted_at", "post_id", seconds, delay),
+        {"post_count": F.col("opens")} | {f"{name}_words": F.col("sentiment") == name for name in SENTIMENTS},
+        lambda posts: labelled_pieces(posts, lexicon, "posted_at"),
+        ends=last_run or not live,
+    )
+    missed = late.groupBy("window_start").agg(F.count("*").alias("late_posts"))
+    return windows.join(missed, "window_start", "full").fillna(0)
+
+
+def stream_topic_moods(
+    spark: SparkSession,
+    data: str,
+    output: str | None = None,
+    rule: UpdateRule | None = None,
+    *,
+    smoothing: float = SMOOTHING,
+    batches: int = REPLAY_BATCHES,
+    live: Live | None = None,
+) -> DataFrame:
+    """Keep a state for every topic word, and add those that a batch has changed to the table ``topics``.
+
+    A post's topics are its pieces that are in no word list, and its score is its positive less its negative pieces.
+    Any ``rule`` can take a topic's posts (``post_id``, ``score``) in order; by default they make a smoothed mood.
+    """
+    feed = Feed(spark, ORDERED_POST_FEED, data, output, live, batches)
+    listed = materialize(with_stop_words(read_lexicon(spark, data), read_word_list(spark, data, "stop")))
+
+    def mentions(posts: DataFrame) -> DataFrame:
+        scored = numbered(materialize(topic_scores(posts, listed)), "position", ["post_id"])
+        return scored.selectExpr("explode(topics) AS key", "struct(post_id, score) AS value", "position")
+
+    types = "key string, value struct<post_id bigint, score bigint>"
+    states = update_by_key(feed, mentions, types, rule or smoothed_mood(smoothing), "topics")
+    return states.withColumnRenamed("key", "topic")
+
+
 def stream_sentiment_words(
     spark: SparkSession, data: str, output: str | None = None, *, live: Live | None = None
 ) -> DataFrame:

@@ -45,6 +45,8 @@ def crash_and_resume(job, spark, data, folder, monkeypatch):
         (sentiment.stream_sentiment_totals, text_sql.SENTIMENT_TOTALS),
         (sentiment.stream_sentiment_windows, text_sql.SENTIMENT_WINDOWS),
         (sentiment.stream_sentiment_words, text_sql.SENTIMENT_WORD_COUNTS),
+        (sentiment.stream_sentiment_closed_windows, text_sql.CLOSED_WINDOWS),
+        (sentiment.stream_topic_moods, text_sql.TOPIC_MOODS),
         (sentiment.stream_post_classification, text_sql.UNLABELLED_PREDICTIONS),
     ],
     ids=lambda value: getattr(value, "__name__", ""),
