@@ -8,10 +8,10 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from insightmill.operators.graph.biconnected import labelled_forest
 from insightmill.operators.graph.blocks import ARCS_PER_TASK, Adjacency, split_components
-from insightmill.operators.graph.components import REMAINDER_ARCS, component_labels
-from insightmill.operators.graph.structure import Graph, simple_graph, with_end_values
-from insightmill.operators.graph.trees import rooted_forest, spanning_forest, subtree_extremes
+from insightmill.operators.graph.components import REMAINDER_ARCS
+from insightmill.operators.graph.structure import Graph
 from insightmill.operators.joins import map_blocks
 from insightmill.storage.scratch import materialize
 
@@ -42,23 +42,9 @@ def _cut_vertices_in_block(arcs: pa.Table) -> pa.Table:
 
 
 def _cut_vertices_by_joins(arcs: DataFrame, roots: DataFrame, remainder_arcs: int) -> DataFrame:
-    """Group the edges of a spanning tree, each named after its lower end, into biconnected blocks."""
-    tree = rooted_forest(spanning_forest(arcs, remainder_arcs), roots)
-    ends = with_end_values(arcs, tree, "parent", "enter", "leave")
-    chords = materialize(ends.where("NOT (src_parent <=> dst OR dst_parent <=> src)"))
-    reach = subtree_extremes(tree, chords.selectExpr("src_enter AS enter", "dst_enter AS value"))
-
-    # Two tree edges lie on a common cycle if a chord joins their separate subtrees, or if one is directly below the
-    # other and a chord leads from its subtree out of the other's.
-    across = chords.where("src_leave < dst_enter").select("src", "dst")
-    parents = tree.where("parent IS NOT NULL").selectExpr("id AS parent", "enter", "leave")
-    upwards = tree.select("id", "parent").join(reach, "id").join(parents, "parent").where("low < enter OR high > leave")
-    tree_edges = tree.where("parent IS NOT NULL").select("id", "parent")
-    cycles = simple_graph(across.unionByName(upwards.selectExpr("id AS src", "parent AS dst")), tree_edges)
-
-    touching = tree_edges.join(component_labels(cycles), "id").select(
-        F.explode(F.array("id", "parent")).alias("id"), "label"
-    )
+    """The vertices whose tree edges lie in more than one block."""
+    tree_edges = labelled_forest(arcs, roots, remainder_arcs).where("parent IS NOT NULL")
+    touching = tree_edges.select(F.explode(F.array("id", "parent")).alias("id"), "label")
     return touching.groupBy("id").agg((F.min("label") != F.max("label")).alias("cut")).where("cut").select("id")
 
 

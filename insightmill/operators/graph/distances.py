@@ -1,4 +1,4 @@
-"""Hop distances from many sources at once, and closeness centrality.
+"""Hop distances from many sources at once, and estimates of closeness centrality.
 
 The search is a bit-parallel breadth-first search (Then and others, 2014): one 64-bit word per vertex records which of
 64 sources have arrived. Components that fit a task are searched there, their sources shared out over several tasks.
@@ -16,12 +16,13 @@ from pyspark.sql import functions as F
 from insightmill.functions.matrices import expand_ranges
 from insightmill.functions.numbers import seeded_hash
 from insightmill.operators.graph import frontiers
+from insightmill.operators.graph.arc_table import ArcTable
 from insightmill.operators.graph.blocks import ARCS_PER_TASK, Adjacency, ComponentSplit, split_components
 from insightmill.operators.graph.structure import Graph, simple_graph
 from insightmill.operators.joins import lookup, map_block_pairs
 from insightmill.operators.ordering import numbered, top_per_group
 from insightmill.session import core_count
-from insightmill.storage.scratch import combined, materialize, materialize_counted, materialize_measured, release
+from insightmill.storage.scratch import combined, materialize, materialize_measured, release
 
 SOURCES_PER_TASK = 1024
 WORDS_PER_WAVE = 16
@@ -94,17 +95,18 @@ def _add_up(*parts: DataFrame) -> DataFrame:
 
 def _search_by_joins(arcs: DataFrame, sources: DataFrame, vertices: DataFrame, directed: bool) -> list[DataFrame]:
     """Search in waves of as many sources as the cluster has room for, so that more cores mean fewer waves."""
-    arcs, arc_count = materialize_counted(arcs.join(vertices.selectExpr("id AS src"), "src", "left_semi"))
+    table = ArcTable(arcs.join(vertices.selectExpr("id AS src"), "src", "left_semi"))
     starts = numbered(sources.join(vertices.select("id", "component"), "id"), "slot", ["id"], ["tag", "component"])
     starts = starts.selectExpr("tag", "slot div 64 AS word", "id", "shiftleft(1L, int(slot % 64)) AS bits")
     starts, size = materialize_measured(starts, words=F.max("word") + 1)
-    totals, words = [], max(WORDS_PER_WAVE, core_count(arcs.sparkSession) * WAVE_ROWS_PER_CORE // max(arc_count, 1))
+    totals, words = [], max(WORDS_PER_WAVE, core_count(arcs.sparkSession) * WAVE_ROWS_PER_CORE // max(table.size, 1))
     for first in range(0, size["words"] or 0, words):
-        wave = frontiers.search(arcs, starts.where(F.col("word").between(first, first + words - 1)), directed)
+        wave = frontiers.search(table, starts.where(F.col("word").between(first, first + words - 1)), directed)
         arrivals = combined(wave).withColumn("sources", F.bit_count("bits").cast("bigint"))
         arrivals = arrivals.selectExpr("tag", "id", "sources", "sources * distance AS distance_sum")
         previous, totals = totals, [materialize(_add_up(arrivals, *totals))]
         release(*wave, *previous)
+    table.release()
     return totals
 
 
@@ -125,22 +127,6 @@ def landmark_distances(edges: DataFrame, landmarks: DataFrame, arcs_per_task: in
     return totals.selectExpr("tag AS landmark", "id", "int(distance_sum) AS distance")
 
 
-def _all_vertices(split: ComponentSplit) -> DataFrame:
-    return split.small if split.large is None else split.small.unionByName(split.large)
-
-
-def closeness(graph: Graph, arcs_per_task: int = ARCS_PER_TASK) -> DataFrame:
-    """Exact ``closeness`` = 1 / ``distance_sum`` of every vertex over the others that are ``reachable``.
-
-    The work is a component's vertices times its edges, over 64; beyond what that allows, use ``estimated_closeness``.
-    """
-    split = split_components(graph, arcs_per_task)
-    totals = distance_totals(graph.arcs, _all_vertices(split).selectExpr("0 AS tag", "id"), split)
-    return totals.selectExpr(
-        "id", "sources - 1 AS reachable", "distance_sum", "try_divide(1D, distance_sum) AS closeness"
-    )
-
-
 def estimated_closeness(
     graph: Graph, pivots: int = PIVOTS, seed: int = 0, arcs_per_task: int = ARCS_PER_TASK
 ) -> DataFrame:
@@ -151,7 +137,7 @@ def estimated_closeness(
     shared error is measured on them and taken out. Components no larger than ``pivots`` come out exact.
     """
     split = split_components(graph, arcs_per_task)
-    vertices = _all_vertices(split)
+    vertices = split.vertices
     chosen = top_per_group(vertices, pivots, [seeded_hash(seed, "id"), "id"], ["component"])
     chosen = materialize(chosen.selectExpr("0 AS tag", "id"))
     totals = distance_totals(graph.arcs, chosen, split).drop("tag").join(vertices, "id")

@@ -8,6 +8,7 @@ graph has long thin parts, and the search goes on over shortcuts whose length do
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from insightmill.operators.graph.arc_table import ArcTable
 from insightmill.storage.scratch import combined, materialize, materialize_counted, materialize_measured, release
 
 PLAIN_HOPS = 20
@@ -18,8 +19,9 @@ SHORTCUTS_PER_VERTEX = 8
 _CELL = ["tag", "word", "id"]
 
 
-def _next_frontier(arcs: DataFrame, frontier: DataFrame, known: DataFrame) -> DataFrame:
-    sent = arcs.join(frontier.withColumnRenamed("id", "src"), "src")
+def next_frontier(arcs: ArcTable, frontier: DataFrame, known: DataFrame) -> DataFrame:
+    """One hop: where the frontier's sources arrive that are not ``known`` there. Only the frontier is shuffled."""
+    sent = arcs.follow(frontier)
     return (
         sent.selectExpr("tag", "word", "dst AS id", "bits AS sent", "0L AS seen", "distance + 1 AS distance")
         .unionByName(known.selectExpr(*_CELL, "0L AS sent", "bits AS seen", "distance"))
@@ -64,7 +66,7 @@ def _finish_over_shortcuts(arcs: DataFrame, frontiers: list[DataFrame]) -> DataF
     return state
 
 
-def search(arcs: DataFrame, starts: DataFrame, directed: bool) -> list[DataFrame]:
+def search(arcs: ArcTable, starts: DataFrame, directed: bool) -> list[DataFrame]:
     """Scratch tables that together hold all rows, from ``starts`` (``tag``, ``word``, ``id``, ``bits``).
 
     In an undirected graph a source can only fall back on its last two frontiers, so the older ones are not read.
@@ -74,7 +76,7 @@ def search(arcs: DataFrame, starts: DataFrame, directed: bool) -> list[DataFrame
     while size:
         frontiers.append(frontier)
         if len(frontiers) > PLAIN_HOPS:
-            return [_finish_over_shortcuts(arcs, frontiers)]
+            return [_finish_over_shortcuts(arcs.arcs, frontiers)]
         known = combined(frontiers if directed else frontiers[-2:])
-        frontier, size = materialize_counted(_next_frontier(arcs, frontier, known))
+        frontier, size = materialize_counted(next_frontier(arcs, frontier, known))
     return frontiers

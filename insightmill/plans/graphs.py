@@ -13,18 +13,21 @@ from pyspark.sql import functions as F
 
 from insightmill.operators.graph import distances, structure
 from insightmill.operators.graph.articulation import articulation_points
+from insightmill.operators.graph.closeness import closeness
 from insightmill.operators.graph.components import connected_components
+from insightmill.operators.graph.labels import DistanceLabels
 from insightmill.operators.graph.power_law import fit_power_laws
 from insightmill.operators.graph.random_graphs import RandomGraph, degree_histograms, draw_all, pair_count
 from insightmill.operators.graph.removal import removal_damage
 from insightmill.operators.graph.structure import degree_distribution, simple_graph
 from insightmill.operators.graph.walks import WalkSampler
 from insightmill.operators.joins import lookup
+from insightmill.operators.ordering import numbered
 from insightmill.session import side_by_side
 from insightmill.sources.graphs import read_adjacency_lines, read_contacts, read_edges, write_adjacency_lines
 from insightmill.sources.members import read_members
 from insightmill.storage.files import base_name, literal
-from insightmill.storage.runs import job_run
+from insightmill.storage.runs import current_run, job_run
 from insightmill.storage.scratch import materialize
 
 # The baselines whose size does not depend on the observed network.
@@ -210,6 +213,35 @@ def graph_landmark_distances(
     return distances.landmark_distances(edges, materialize(chosen))
 
 
+def _district_rings(members: DataFrame) -> DataFrame:
+    """Each member with the next one of their district, and the last with the first. No district is one too."""
+    members = members.selectExpr("member_id AS id", "struct(district_id) AS district")
+    placed = numbered(members, "place", ["district", "id"])
+    following = placed.selectExpr("district", "place - 1 AS place", "id AS next")
+    firsts = members.groupBy("district").agg(F.min("id").alias("first"))
+    ringed = lookup(placed.join(following, ["district", "place"], "left"), firsts, "district")
+    return ringed.selectExpr("id", "coalesce(next, first) AS other_id")
+
+
+def graph_pair_distances(
+    spark: SparkSession, data: str, output: str | None = None, *, pairs: str | None = None, labels: str | None = None
+) -> DataFrame:
+    """Give the exact number of hops between the two vertices of every pair; null if no path joins them.
+
+    ``pairs`` is a Parquet table with ``id`` and ``other_id``; by default every member is paired with the next one of
+    their district. Writes the distance ``labels`` and reports their sizes, unless ``labels`` names the output of an
+    earlier run, in which case the graph is not read at all.
+    """
+    asked = spark.read.parquet(literal(pairs)) if pairs else _district_rings(read_members(spark, data))
+    if labels:
+        return DistanceLabels(current_run(spark, labels).read_table("labels")).distances(asked)
+    built = DistanceLabels.of(simple_graph(read_edges(spark, data)))
+    with job_run(spark, output) as run:
+        saved = DistanceLabels(run.write_table("labels", built.entries))
+        run.note(passes=built.passes, **saved.sizes())
+    return saved.distances(asked)
+
+
 def graph_closeness(
     spark: SparkSession,
     data: str,
@@ -219,7 +251,7 @@ def graph_closeness(
     id_type: str = "bigint",
 ) -> DataFrame:
     """Compute every vertex's exact closeness and write them, most central first, to ``closeness.csv``."""
-    scores = materialize(distances.closeness(simple_graph(read_edges(spark, data, edge_format, id_type))))
+    scores = materialize(closeness(simple_graph(read_edges(spark, data, edge_format, id_type))))
     with job_run(spark, output) as run:
         run.write_csv("closeness.csv", scores.select("id", "closeness").orderBy(F.desc("closeness"), "id"))
         return scores
@@ -234,7 +266,7 @@ def graph_named_vertices(
     ``articulation_points.csv`` and, most central first, ``closeness.csv``.
     """
     graph = simple_graph(read_contacts(spark, data, edge_list))
-    flags, scores = side_by_side(spark, partial(articulation_points, graph), partial(distances.closeness, graph))
+    flags, scores = side_by_side(spark, partial(articulation_points, graph), partial(closeness, graph))
     people = materialize(flags.join(scores, "id").withColumnRenamed("id", "name"))
     with job_run(spark, output) as run:
         run.write_csv("articulation_points.csv", people.where("articulation = 1").select("name").orderBy("name"))
@@ -271,6 +303,28 @@ def graph_restart_walks(
     return WalkSampler(graph, length, restart, seed).walks(range(walks))
 
 
+def graph_stitched_walks(
+    spark: SparkSession,
+    data: str,
+    output: str | None = None,
+    *,
+    walks: int = 10,
+    length: int = 40,
+    restart: float = 0.15,
+    seed: int = 0,
+    segment_length: int | None = None,
+) -> DataFrame:
+    """Draw walks like ``graph_restart_walks`` without ever sending the graph to a task, as a very large graph needs.
+
+    Writes the ``walks`` and reports how many joins in a row they took.
+    """
+    sampler = WalkSampler(simple_graph(read_edges(spark, data)), length, restart, seed, 0, segment_length)
+    with job_run(spark, output) as run:
+        paths = run.write_table("walks", sampler.walks(range(walks)), walks=F.count("*"))
+        run.note(joins=sampler.joins)
+        return paths
+
+
 def _baselines(spark: SparkSession, data: str) -> list[RandomGraph]:
     size = structure.size_report(read_edges(spark, data)).first()
     n, m = size.vertices - size.lone_vertices, size.undirected_edges

@@ -90,3 +90,11 @@ paths(landmark, id, distance) USING KEY (landmark, id) AS (
     ANTI JOIN recurring.paths known ON known.landmark = p.landmark AND known.id = src)
 SELECT * FROM paths
 """
+
+PAIR_DISTANCES = f"""
+WITH RECURSIVE {_REACH},
+pairs AS (
+    SELECT member_id AS id, coalesce(lead(member_id) OVER ring, first(member_id) OVER ring) AS other
+    FROM member_traits WINDOW ring AS (PARTITION BY district_id ORDER BY member_id))
+SELECT id, other AS other_id, distance FROM pairs LEFT JOIN reach USING (id, other)
+"""

@@ -10,6 +10,7 @@ import pytest
 
 from insightmill.operators.graph import distances, frontiers, structure
 from insightmill.operators.graph.articulation import articulation_points
+from insightmill.operators.graph.closeness import closeness
 from insightmill.operators.graph.components import connected_components
 from insightmill.operators.graph.random_graphs import edges_by_count, edges_by_probability
 from insightmill.operators.graph.structure import simple_graph
@@ -97,14 +98,14 @@ def test_closeness_of_the_kite(spark, tmp_path):
 
 def test_closeness_of_a_component_with_more_sources_than_one_task_takes(spark):
     edges = sparse_edges(range(1500), 3000, 1) + list(itertools.pairwise(range(1499, 1700)))
-    assert_same_rows(distances.closeness(graph_of(spark, edges)), expected_closeness(edges))
+    assert_same_rows(closeness(graph_of(spark, edges)), expected_closeness(edges))
 
 
 def test_closeness_of_components_too_large_for_a_task(spark, monkeypatch):
     monkeypatch.setattr(distances, "WORDS_PER_WAVE", 2)
     monkeypatch.setattr(distances, "WAVE_ROWS_PER_CORE", 0)
     edges = sparse_edges(range(150), 900, 2) + sparse_edges(range(200, 220), 60, 3) + [(300, 301), (302, 302)]
-    assert_same_rows(distances.closeness(graph_of(spark, edges), arcs_per_task=10), expected_closeness(edges))
+    assert_same_rows(closeness(graph_of(spark, edges), arcs_per_task=10), expected_closeness(edges))
 
 
 def test_landmark_distances_in_components_too_large_for_a_task(spark):
@@ -123,7 +124,7 @@ def test_long_chains_in_large_components_are_crossed_over_shortcuts(spark, monke
     found = distances.landmark_distances(spark.createDataFrame(edges, EDGES), chosen, arcs_per_task=10)
     assert_same_rows(found, [(mark, *pair) for mark in (3, 450) for pair in hops(backwards, mark).items()])
     lasso = edges[:200] + [(30, 50)]
-    assert_same_rows(distances.closeness(graph_of(spark, lasso), arcs_per_task=10), expected_closeness(lasso))
+    assert_same_rows(closeness(graph_of(spark, lasso), arcs_per_task=10), expected_closeness(lasso))
 
 
 def test_estimated_closeness_of_a_dense_core_with_a_long_tail(spark, tmp_path):
@@ -160,7 +161,7 @@ def test_walks_leave_a_hub_evenly(spark):
 def test_walks_by_joins_equal_walks_by_broadcast_whatever_the_row_order(spark, awkward):
     edges = stored(awkward, "friend_edges")
     by_broadcast = WalkSampler(graph_of(spark, edges), 19, 0.2, seed=7)
-    by_joins = WalkSampler(graph_of(spark, edges[::-1]), 19, 0.2, seed=7, broadcast_bytes=0)
+    by_joins = WalkSampler(graph_of(spark, edges[::-1]), 19, 0.2, seed=7, broadcast_bytes=0, segment_length=19)
     assert_same_rows(by_joins.walks([0, 3]), by_broadcast.walks([0, 3]))
     assert_same_rows(by_joins.walks([1], as_text=True), by_broadcast.walks([1], as_text=True))
 
