@@ -1,12 +1,15 @@
 """Cosine k-means that gives exactly k non-empty clusters, also when k grows with the data.
 
-For a small k the centres are sent to every task and refined over all points (Lloyd's method). When there is a cluster
-for every few dozen points that would be quadratic, and the centres too many to send. Then the points are sorted so
-that similar ones lie together, cut into cells of bounded size, and each cell starts its share of the clusters. Lloyd's
-passes then run with the centres as a table: they are grouped into regions of similar ones, anew for every pass, and a
-point weighs all centres in the region of its own, until an exact search confirms that the points have settled.
+Every k is seeded alike: a few times k candidates are drawn from all points (``seeding``), each weighing as much as the
+points near it. They are sorted so that similar ones lie together, cut into cells of bounded size, and each cell makes
+its share of the clusters.
+
+Lloyd's passes over all points follow. A few centres are sent to every task. Many stay a table: they are grouped into
+regions of similar ones, anew for every pass, and a point weighs all centres in the region of its own, until an exact
+search confirms that the points have settled. If the passes run out before that, a warning says so.
 """
 
+import logging
 import math
 from collections.abc import Callable, Iterator
 
@@ -22,19 +25,24 @@ from insightmill.operators.joins import detached, lookup, map_blocks
 from insightmill.operators.matching import Tiling, top_matches
 from insightmill.operators.neighbours import with_locality_codes
 from insightmill.operators.ordering import numbered
+from insightmill.operators.seeding import oversample
 from insightmill.session import task_count
 from insightmill.storage.scratch import materialize, materialize_counted, materialize_measured, release
 
 FEW_CENTRES = 100
-MAX_SHARED_CENTRES = 20_000
 POINTS_PER_CELL = 8192
 CENTRES_PER_REGION = 8192
 POINTS_PER_TASK = 100_000
 AUDIT_POINTS = 2000
-WARM_START_POINTS = 2048
 MAX_PASSES = 100
 SETTLED_SHARE = 0.02
 
+log = logging.getLogger(__name__)
+
+
+def _report_unsettled(moving: float) -> None:
+    log.warning("k-means stopped at its limit of %d passes with %.1f%% still moving", MAX_PASSES, 100 * moving)
+
 
 def _points(rows: pa.Table | pa.RecordBatch) -> np.ndarray:
     return unit_rows(to_matrix(rows["vector"]).astype(float))
@@ -70,6 +78,8 @@ def _settle(centres: np.ndarray, tally: Callable[[np.ndarray, np.ndarray], np.nd
         if not stride or (stride == 1 and following[:, -1].sum() <= share * following[:, -2].sum()):
             break
         centres, totals = moved, following
+    else:
+        _report_unsettled(totals[:, -1].sum() / totals[:, -2].sum())
     return centres
 
 
@@ -85,7 +95,7 @@ def _cluster_in_memory(rows: pa.Table, k: int, seed: int) -> np.ndarray:
     return _settle(points[chosen], lambda centres, previous: _tally(rows, centres, previous), SETTLED_SHARE / 4)
 
 
-def _with_shared_centres(directions: DataFrame, width: int, k: int, seed: int) -> DataFrame:
+def _with_shared_centres(directions: DataFrame, seeds: DataFrame, width: int, k: int) -> DataFrame:
     def tally(centres: np.ndarray, previous: np.ndarray) -> np.ndarray:
         def per_batch(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             for batch in batches:
@@ -95,8 +105,7 @@ def _with_shared_centres(directions: DataFrame, width: int, k: int, seed: int) -
         totals = parts.groupBy("cluster").agg(vector_sum("sums", width + 2).alias("sums"))
         return to_matrix(totals.toArrow().sort_by("cluster")["sums"])
 
-    warm_start = directions.orderBy(seeded_hash(seed, "vector")).limit(max(WARM_START_POINTS, 2 * k)).toArrow()
-    final = _settle(_cluster_in_memory(warm_start, k, seed), tally, SETTLED_SHARE)
+    final = _settle(_points(seeds.toArrow().sort_by("cluster")), tally, SETTLED_SHARE)
 
     def assign(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -105,24 +114,33 @@ def _with_shared_centres(directions: DataFrame, width: int, k: int, seed: int) -
     return directions.mapInArrow(assign, "vector array<float>, cluster bigint")
 
 
-def _started_in_cells(directions: DataFrame, size: int, k: int, seed: int) -> DataFrame:
-    """A first ``cluster`` for every direction. A cluster larger than a cell starts as a stretch of the order."""
+def seed_clusters(directions: DataFrame, width: int, k: int, seed: int) -> DataFrame:
+    """A first ``cluster`` for more than ``k`` distinct directions with a ``weight``; one of each ``is_seed``."""
 
     def cluster_cell(cell: pa.Table) -> pa.Table:
         cell = cell.sort_by("place")
         own_clusters = np.unique(cell["cluster"])
-        centres = _cluster_in_memory(cell, len(own_clusters), seed)
-        clusters = own_clusters[_nearest(_points(cell), centres)]
-        return cell.select(["vector", "weight"]).append_column("cluster", [clusters])
-
-    placed = numbered(with_locality_codes(directions, [0], seed), "place", ["code", "vector"])
-    evenly_cut = placed.withColumn("cluster", F.expr(f"cast(place AS decimal(19,0)) * {k} div {size}"))
-    cells = math.ceil(size / POINTS_PER_CELL)
-    if cells >= k:
-        return evenly_cut.select("vector", "weight", "cluster")
-    blocks = evenly_cut.withColumn("block", F.expr(f"int(cast(cluster AS decimal(19,0)) * {cells} div {k})"))
+        points, centres = _points(cell), _cluster_in_memory(cell, len(own_clusters), seed)
+        nearest = _nearest(points, centres)
+        by_fit = np.argsort(-(points * centres[nearest]).sum(axis=1), kind="stable")
+        is_seed = np.isin(np.arange(len(cell)), by_fit[np.unique(nearest[by_fit], return_index=True)[1]])
+        return pa.table({"candidate": cell["candidate"], "cluster": own_clusters[nearest], "is_seed": is_seed})
+
+    exact = unit(F.col("vector").cast("array<double>"))
+    named = numbered(directions, "id", [F.xxhash64("vector"), "vector"])
+    points = oversample(named.withColumns({"given": F.col("vector"), "vector": exact}), width, k, seed)
+    own = F.expr("first(if(id = candidate, given, NULL), true) AS vector")
+    candidates, count = materialize_counted(points.groupBy("candidate").agg(F.sum("weight").alias("weight"), own))
+    cells = min(math.ceil(count / POINTS_PER_CELL), k)
+    shared_out = (
+        numbered(with_locality_codes(candidates, [0], seed), "place", ["code", "candidate"])
+        .withColumn("cluster", F.expr(f"cast(place AS decimal(19,0)) * {k} div {count}"))
+        .withColumn("block", F.expr(f"int(cast(cluster AS decimal(19,0)) * {cells} div {k})"))
+    )
     tasks = task_count(directions.sparkSession, cells, 32)
-    return map_blocks(blocks, tasks, cluster_cell, "vector array<float>, weight bigint, cluster bigint")
+    clusters = materialize(map_blocks(shared_out, tasks, cluster_cell, "candidate long, cluster long, is_seed boolean"))
+    seeded = points.join(clusters, "candidate")
+    return seeded.selectExpr("given AS vector", "weight", "cluster", "is_seed AND id = candidate AS is_seed")
 
 
 def _compare_with_centres(members: pa.Table, centres: pa.Table) -> pa.Table:
@@ -181,6 +199,8 @@ def _with_centre_table(members: DataFrame, width: int, k: int, seed: int) -> Dat
         )
         previous, members = members, materialize(moved)
         release(previous, centres, judged)
+    else:
+        _report_unsettled(figures["moving"])
     return members
 
 
@@ -198,8 +218,9 @@ def cosine_kmeans(points: DataFrame, width: int, k: int, seed: int = 0) -> DataF
     )
     if size <= k:
         clusters = numbered(directions, "cluster", ["vector"])
-    elif k <= FEW_CENTRES or k <= min(MAX_SHARED_CENTRES, 8 * size / POINTS_PER_CELL):
-        clusters = _with_shared_centres(directions, width, k, seed)
+    elif k <= FEW_CENTRES:
+        seeds = seed_clusters(directions, width, k, seed).where("is_seed")
+        clusters = _with_shared_centres(directions, seeds, width, k)
     else:
-        clusters = _with_centre_table(materialize(_started_in_cells(directions, size, k, seed)), width, k, seed)
+        clusters = _with_centre_table(materialize(seed_clusters(directions, width, k, seed)), width, k, seed)
     return lookup(keyed, clusters.selectExpr("vector AS direction", "cluster"), "direction").drop("direction")

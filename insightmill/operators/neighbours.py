@@ -4,7 +4,6 @@ Vectors are sorted by the sides of random hyperplanes that they lie on, which pu
 compared only within short runs of that order. Each further order catches neighbours that earlier ones separated.
 """
 
-import itertools
 import math
 from collections.abc import Iterator, Sequence
 
@@ -23,6 +22,7 @@ from insightmill.storage.scratch import materialize, release
 
 RUN_LENGTH = 2048
 POINTS_PER_TASK = 250_000
+MAX_ORDERS = 1024
 ORDERS_PER_PASS = 4
 MAX_RUN_LENGTH = 65_536
 AUDIT_SIZE = 500
@@ -76,16 +76,18 @@ def _distinct_neighbours(
     audit = points.orderBy(seeded_hash(seed, "id")).limit(AUDIT_SIZE)
     truth = _exact_neighbours(audit, points, Tiling.of(spark, AUDIT_SIZE, size, width), k)
     floors, best = materialize(truth.groupBy("id").agg((F.min("score") - 1e-9).alias("floor"))), None
-    for first in itertools.count(0, ORDERS_PER_PASS):
+    for first in range(0, MAX_ORDERS, ORDERS_PER_PASS):
         found = _neighbours_in_runs(points, size, k, range(first, first + ORDERS_PER_PASS), seed, run_length)
         known = found if best is None else found.unionByName(best)
         scores = known.repartition("id").groupBy("id", "item").agg(F.max("score").alias("score"))
         ranked = top_per_group(scores, k, [F.round("score", 12).desc(), "item"], ["id"])
         previous, best = best, materialize(ranked.drop("place"))
         release(previous)
-        if best.join(floors, "id").selectExpr("avg(int(score >= floor))").first()[0] >= min_recall:
+        recall = best.join(floors, "id").selectExpr("avg(int(score >= floor))").first()[0]
+        if recall >= min_recall:
             return best
         run_length = max(min(2 * run_length, MAX_RUN_LENGTH), run_length)
+    raise RuntimeError(f"after {MAX_ORDERS} orders the recall is {recall:.3f}, short of the {min_recall} asked for")
 
 
 def nearest_neighbours(

@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 
 from insightmill.functions.vectors import dot, unit, vector_sum
 from insightmill.operators.clustering import cosine_kmeans
+from insightmill.operators.cosine_join import cosine_join
 from insightmill.operators.graph.structure import with_end_values
 from insightmill.operators.joins import lookup
 from insightmill.operators.neighbours import nearest_neighbours
@@ -31,7 +32,7 @@ from insightmill.session import side_by_side
 from insightmill.sources.graphs import read_edges
 from insightmill.sources.members import read_communities, read_members, write_communities
 from insightmill.storage.runs import Run, job_run
-from insightmill.storage.scratch import materialize, materialize_measured
+from insightmill.storage.scratch import materialize, materialize_counted, materialize_measured
 
 ALPHAS = (0.0, 0.5, 1.0)
 
@@ -75,6 +76,35 @@ def member_trait_clusters(
     return members.select("member_id").join(fits, "member_id", "left")
 
 
+def member_similar_pairs(
+    spark: SparkSession, data: str, output: str | None = None, *, threshold: float = 0.8, trait_count: int = TRAIT_COUNT
+) -> DataFrame:
+    """Find all pairs of members, friends or not, whose traits have a cosine of at least ``threshold``.
+
+    Members with equal traits share a profile, named after the lowest of them, and the pairs are given and counted
+    between profiles. Writes each member's profile to ``profiles``, and reports how many comparisons were needed.
+    """
+    if not -1 <= threshold <= 1:
+        raise ValueError("a cosine threshold must lie between -1 and 1")
+    members = checked_members(read_members(spark, data), trait_count).select("id", "traits").dropna()
+    classes = members.groupBy("traits").agg(F.min("id").alias("id"), F.count("*").alias("members"))
+    classes, count = materialize_counted(classes.withColumn("vector", unit("traits")))
+    links, comparisons = cosine_join(classes, trait_count, threshold)
+    with job_run(spark, output) as run:
+        named = members.toDF("member_id", "traits").join(classes.selectExpr("traits", "id AS profile"), "traits")
+        run.write_table("profiles", named.drop("traits"))
+        run.note(profiles=count, profile_pairs=count * (count - 1) // 2, comparisons=comparisons)
+    within = classes.where("members > 1").selectExpr("id AS src", "id AS dst", "1D AS similarity")
+    return with_end_values(links.toDF(*within.columns).unionByName(within), classes, "members").selectExpr(
+        "src AS profile_a",
+        "dst AS profile_b",
+        "similarity",
+        "src_members AS members_a",
+        "dst_members AS members_b",
+        "if(src = dst, src_members * (src_members - 1) div 2, src_members * dst_members) AS member_pairs",
+    )
+
+
 def segment_profiles(spark: SparkSession, data: str, *, trait_count: int = TRAIT_COUNT) -> DataFrame:
     """Profile every district: its size, its friendships, its share of the modularity and its mean traits."""
     network = _network(spark, data, trait_count)

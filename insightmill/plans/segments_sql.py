@@ -80,3 +80,12 @@ SELECT step::INT AS step, count(id) AS newly_reached, (sum(count(id)) OVER (ORDE
        reached / (SELECT nullif(count(*), 0) FROM members) AS coverage
 FROM range(1, 17) steps(step) LEFT JOIN firsts USING (step) GROUP BY step
 """
+
+SIMILAR_PAIRS = f"""
+WITH {_NETWORK},
+classes AS (SELECT traits, min(id) AS profile, count(*) AS size FROM members WHERE traits IS NOT NULL GROUP BY traits)
+SELECT a.profile AS profile_a, b.profile AS profile_b, list_cosine_similarity(a.traits, b.traits) AS similarity,
+       a.size AS members_a, b.size AS members_b,
+       if(a.profile = b.profile, a.size * (a.size - 1) // 2, a.size * b.size) AS member_pairs
+FROM classes a JOIN classes b ON a.profile <= b.profile WHERE round(similarity, 9) >= 0.8 AND member_pairs > 0
+"""
