@@ -1,18 +1,19 @@
 """Exact decimal numbers of any length, kept as text. Spark's own decimals end at 38 digits.
 
-Equality and order are column expressions. Arithmetic runs on Python's fractions, so it is meant for distinct values
-and for results, not for every row.
+Equality, order and all sums are Spark expressions: a number is cut into *limbs* of a few digits, which are added place
+by place. Only quotients and roots need Python's fractions, and these are taken of results, not of every value.
 """
 
 import decimal
-from collections import defaultdict
-from collections.abc import Callable, Iterator, Sequence
+from collections.abc import Callable, Sequence
 from fractions import Fraction
 
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+LIMB_DIGITS = 8
+
 
 def canonical(number: Column) -> Column:
     """The one way to write a plain decimal number: no needless zeros, and no sign on zero."""
@@ -56,19 +57,76 @@ def exactly(function: Callable[..., Fraction | int | None], *numbers: Column | s
     return apply(F.struct(*(number.alias(f"_{place}") for place, number in enumerate(named))))
 
 
-def exact_sums(counts: DataFrame, by: Sequence[str]) -> DataFrame:
-    """Per group of rows with a ``value`` and its ``count``: their number ``n``, ``total`` and sum of ``squares``."""
-
-    def add_up(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            sums = defaultdict(lambda: (0, 0, 0))
-            for *group, text, count in zip(*batch.to_pydict().values()):
-                value, (n, total, squares) = _parsed(text), sums[tuple(group)]
-                sums[tuple(group)] = n + count, total + count * value, squares + count * value**2
-            rows = [(*group, n, _written(total), _written(squares)) for group, (n, total, squares) in sums.items()]
-            yield pa.record_batch(list(map(list, zip(*rows))), [*by, "n", "total", "squares"])
-
-    schema = f"{counts.select(*by).schema.toDDL()}, n bigint, total string, squares string"
-    parts = counts.where("value IS NOT NULL").select(*by, "value", "count").mapInArrow(add_up, schema)
-    lists = parts.groupBy(*by).agg(F.sum("n").alias("n"), *(F.collect_list(x).alias(x) for x in ("total", "squares")))
-    return lists.withColumns({name: exactly(sum, name) for name in ("total", "squares")})
+def _parts(number: Column) -> tuple[Column, Column]:
+    """The digits before and after the point."""
+    digits = F.ltrim(number, F.lit("-"))
+    return F.substring_index(digits, ".", 1), F.split_part(digits, F.lit("."), F.lit(2))
+
+
+def _whole_limbs(digits: Column) -> Column:
+    """The fewest digits in whole limbs that have room for so many."""
+    return (F.ceil(digits / LIMB_DIGITS) * LIMB_DIGITS).cast("int")
+
+
+def _padded(number: Column, before: Column, after: Column) -> Column:
+    """A number's digits without sign and point, filled up with zeros to so many ``before`` and ``after`` the point."""
+    whole, fraction = _parts(number)
+    return F.concat(F.lpad(whole, before, "0"), F.rpad(fraction, after, "0"))
+
+
+def _limb(digits: Column, start: Column) -> Column:
+    return F.substring(digits, start + 1, LIMB_DIGITS).cast("long")
+
+
+def added(one: Column, other: Column) -> Column:
+    """The exact sum of two numbers as canonical text, null if either is null."""
+    lengths = (F.greatest(*map(F.length, pair)) for pair in zip(_parts(one), _parts(other)))
+    before, after = (_whole_limbs(length + 1) for length in lengths)
+    terms = [
+        F.struct(_padded(term, before, after).alias("digits"), term.startswith("-").alias("minus"))
+        for term in (one, other)
+    ]
+
+    def from_the_right(pair: Column) -> Column:
+        larger, smaller = pair["larger"], pair["smaller"]
+        direction = F.when(larger["minus"] == smaller["minus"], 1).otherwise(-1)
+
+        def add_limb(done: Column, start: Column) -> Column:
+            total = _limb(larger["digits"], start) + direction * _limb(smaller["digits"], start) + done["carry"]
+            written = F.lpad(F.pmod(total, 10**LIMB_DIGITS).cast("string"), LIMB_DIGITS, "0")
+            carry = F.floor(total / 10**LIMB_DIGITS).alias("carry")
+            return F.struct(carry, F.concat(written, done["digits"]).alias("digits"))
+
+        starts = F.sequence(F.length(larger["digits"]) - LIMB_DIGITS, F.lit(0), F.lit(-LIMB_DIGITS))
+        digits = F.aggregate(starts, F.expr("struct(0L AS carry, '' AS digits)"), add_limb)["digits"]
+        return F.concat(F.when(larger["minus"], "-").otherwise(""), F.overlay(digits, F.lit("."), pair["point"], 0))
+
+    pair = F.struct(F.greatest(*terms).alias("larger"), F.least(*terms).alias("smaller"), (before + 1).alias("point"))
+    return F.transform(F.transform(F.array(pair), from_the_right), canonical)[0]
+
+
+def limb_sums(counts: DataFrame, by: Sequence[str]) -> DataFrame:
+    """Per group of rows with a ``value`` and its ``count``: their number ``n``, ``total`` and sum of ``squares``.
+
+    The last two are arrays of terms like ``123E-8``, one for each place that a limb, or the product of two, can have.
+    """
+    value, first, second = F.col("value"), F.col("first"), F.col("second")
+    before, after = (_whole_limbs(F.length(part)) for part in _parts(value))
+    signed = F.when(value.startswith("-"), -F.col("count")).otherwise(F.col("count")).cast("decimal(19)")
+    limb_pairs = (
+        counts.where(value.isNotNull())
+        .select(*by, signed.alias("signed"), before.alias("before"), _padded(value, before, after).alias("digits"))
+        .withColumn("first", F.explode(F.sequence(F.lit(0), F.length("digits") - 1, F.lit(LIMB_DIGITS))))
+        .withColumn("second", F.explode(F.sequence(F.lit(0), first, F.lit(LIMB_DIGITS))))
+    )
+    one, other = (_limb(F.col("digits"), start) for start in (first, second))
+    places = limb_pairs.groupBy(*by, (2 * (F.col("before") - LIMB_DIGITS) - first - second).alias("power")).agg(
+        F.sum(F.when(first == 0, F.abs("signed"))).alias("n"),
+        F.sum(F.when(first == second, F.col("signed") * one)).alias("total"),
+        F.sum(F.abs("signed") * (one * other * F.when(first == second, 1).otherwise(2))).alias("squares"),
+    )
+    return places.groupBy(*by).agg(
+        F.sum("n").cast("long").alias("n"),
+        F.expr("collect_list(concat(total, 'E', power div 2)) AS total"),
+        F.expr("collect_list(concat(squares, 'E', power)) AS squares"),
+    )

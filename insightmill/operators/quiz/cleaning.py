@@ -2,12 +2,11 @@
 
 import re
 from collections.abc import Sequence
-from operator import truediv
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from insightmill.functions.decimals import exact_sums, exactly
+from insightmill.functions.decimals import exactly, limb_sums
 from insightmill.operators.joins import lookup
 from insightmill.operators.quiz.values import cell, exact_number, first_per_header, seconds, tidy_cells
 from insightmill.storage.scratch import materialize
@@ -35,7 +34,7 @@ def column_statistics(parsed: DataFrame) -> DataFrame:
         .groupBy(*column, F.col("amount").alias("value"))
         .agg(F.count("*").alias("count"), F.count_if(F.col("written") & F.col("amount").isNull()).alias("corrupt"))
     )
-    means = exact_sums(counts, column).withColumn("mean", exactly(truediv, "total", "n"))
+    means = limb_sums(counts, column).withColumn("mean", exactly(lambda total, n: sum(total) / n, "total", "n"))
     return (
         counts.groupBy(*column)
         .agg(F.sum("corrupt").alias("corrupt"))

@@ -11,7 +11,7 @@ from operator import sub
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from insightmill.functions.decimals import exact_sums, exactly, order_key
+from insightmill.functions.decimals import exactly, limb_sums, order_key
 from insightmill.operators.joins import lookup
 from insightmill.operators.ordering import running_totals
 from insightmill.operators.quiz.cleaning import GRADE
@@ -52,35 +52,40 @@ def _extremes() -> list[Column]:
     return [F.min_by("value", "key").alias("lowest"), F.max_by("value", "key").alias("highest")]
 
 
-def quartiles(counts: DataFrame) -> DataFrame:
-    """Per file: ``n``, and the three quartiles, ``lowest`` and ``highest``, as exact texts."""
+def _order_statistics(counts: DataFrame) -> DataFrame:
+    """Per file: ``n``, what lies around each quartile, and the ``lowest`` and ``highest`` value."""
     sizes = counts.groupBy("file_name").agg(F.sum("count").alias("n"))
     return (
         lookup(running_totals(counts, {"through": "count"}, ["key"], ["file_name"]), sizes, "file_name")
         .groupBy("file_name", "n")
         .agg(*(_around_quartile(place).alias(name) for place, name in enumerate(QUARTILES, start=1)), *_extremes())
-        .withColumns({name: exactly(_interpolated, name) for name in QUARTILES})
     )
 
 
-def _rounded_deviation(n: Fraction, total: Fraction, squares: Fraction) -> Fraction | None:
+def quartiles(counts: DataFrame) -> DataFrame:
+    """Per file: ``n``, and the three quartiles, ``lowest`` and ``highest``, as exact texts."""
+    return _order_statistics(counts).withColumns({name: exactly(_interpolated, name) for name in QUARTILES})
+
+
+def _rounded_deviation(n: Fraction, total: list[Fraction], squares: list[Fraction]) -> Fraction | None:
     """The sample standard deviation to two decimals, half to even, decided without taking an inexact root."""
     if n == 1:
         return None
-    squared_halves = 200**2 * (squares - total**2 / n) / (n - 1)
+    squared_halves = 200**2 * (sum(squares) - sum(total) ** 2 / n) / (n - 1)
     halves = math.isqrt(math.floor(squared_halves))
     return round((halves + Fraction(halves**2 < squared_halves, 2)) / 200, 2)
 
 
 def grade_summary(counts: DataFrame) -> DataFrame:
     """Per file: ``n``, mean, sample deviation, quartiles and extremes, rounded once, to two decimals, half to even."""
-    rounded = {name: exactly(lambda value: round(value, 2), name) for name in (*QUARTILES, "lowest", "highest")}
     figures = {
-        "mean_grade": exactly(lambda total, n: round(total / n, 2), "total", "n"),
+        "mean_grade": exactly(lambda total, n: round(sum(total) / n, 2), "total", "n"),
         "std_grade": exactly(_rounded_deviation, "n", "total", "squares"),
-        **dict(zip((*QUARTILES, "min_grade", "max_grade"), rounded.values())),
+        **{name: exactly(lambda around: round(_interpolated(around), 2), name) for name in QUARTILES},
+        "min_grade": exactly(lambda value: round(value, 2), "lowest"),
+        "max_grade": exactly(lambda value: round(value, 2), "highest"),
     }
-    files = exact_sums(counts, ["file_name"]).join(quartiles(counts), ["file_name", "n"])
+    files = limb_sums(counts, ["file_name"]).join(_order_statistics(counts), ["file_name", "n"])
     return files.select("file_name", "n", *(figure.cast("double").alias(name) for name, figure in figures.items()))
 
 

@@ -1,11 +1,9 @@
 """Two quizzes side by side, student by student."""
 
-from operator import add
-
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from insightmill.functions.decimals import exactly, order_key
+from insightmill.functions.decimals import added, order_key
 from insightmill.operators.joins import many_to_many
 from insightmill.operators.quiz.inspection import pick_files
 from insightmill.operators.quiz.values import exact_number, seconds
@@ -31,10 +29,10 @@ def _best_attempts(attempts: DataFrame, side: str) -> DataFrame:
 
 
 def _sum_of_grades() -> Column:
-    """As a double. Grades that fit Spark's decimals are added as such, so that 0.1 and 0.2 make 0.3."""
-    fit = "greatest(length(grade_x), length(grade_y)) <= 18"
-    in_decimals = "double(cast(grade_x AS decimal(36,18)) + cast(grade_y AS decimal(36,18)))"
-    return F.expr(f"if({fit}, {in_decimals}, double(grade_x) + double(grade_y))")
+    """The exact sum, rounded once, to a double. Grades that fit Spark's decimals are added as such, which is faster."""
+    fit = F.expr("greatest(length(grade_x), length(grade_y)) <= 18")
+    in_decimals = F.expr("double(cast(grade_x AS decimal(36,18)) + cast(grade_y AS decimal(36,18)))")
+    return F.when(fit, in_decimals).otherwise(added(F.col("grade_x"), F.col("grade_y")).cast("double"))
 
 
 def combined_scores(x: DataFrame, y: DataFrame) -> DataFrame:
@@ -44,7 +42,7 @@ def combined_scores(x: DataFrame, y: DataFrame) -> DataFrame:
     """
     finalists = _best_attempts(x, "x").join(_best_attempts(y, "y"), "student_id")
     firsts = finalists.groupBy("grade_x", "grade_y").agg(F.min(F.struct("row_no_x", "row_no_y")).alias("first"))
-    totals = firsts.select("first.*", exactly(add, "grade_x", "grade_y").alias("total"))
+    totals = firsts.select("first.*", added(F.col("grade_x"), F.col("grade_y")).alias("total"))
     top = totals.orderBy(order_key(F.col("total")).desc(), "row_no_x", "row_no_y").first()
     is_top = F.lit(False) if top is None else (F.col("row_no_x") == top.row_no_x) & (F.col("row_no_y") == top.row_no_y)
     return many_to_many(x, y, "student_id", "row_no_x").select(
