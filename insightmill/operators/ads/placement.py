@@ -4,8 +4,8 @@ Only queries that compete for the same budgets have to be placed in order. Marke
 and queries that no solvent advertiser bids on are settled by a join. A market that is still too large for one task is
 split twice, both times exactly: into pools of keywords that share no advertiser, and each pool into periods of a
 bounded number of queries, with the budgets carried from period to period as a table. A task gets one period of one
-pool, and only the offers that could win one of its queries. Under the greedy rule a keyword's winner stays the same
-until a budget fails, so all periods up to the next failure are sold at once, by a join and running sums.
+pool, and only the offers that could win one of its queries. The greedy rule needs no periods: it is settled by joins
+(see ``greedy``), which ``allocation`` does for markets of any size.
 """
 
 from collections.abc import Sequence
@@ -14,15 +14,16 @@ from functools import partial, reduce
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from insightmill.operators.ads.auction import PRIORITIES, Auction, check_rules
 from insightmill.operators.ads.bids import ADVERTISER, KEYWORD, MONEY, arrivals, budgets, market_budgets, money, offers
+from insightmill.operators.ads.greedy import greedy_sales
 from insightmill.operators.graph.components import component_labels
 from insightmill.operators.graph.structure import simple_graph
 from insightmill.operators.joins import detached, lookup
-from insightmill.operators.ordering import numbered, running_totals, top_per_group
+from insightmill.operators.ordering import numbered, top_per_group
 from insightmill.session import side_by_side
 from insightmill.storage.scratch import combined, materialize, materialize_measured, release
 
@@ -109,23 +110,6 @@ def _contenders(supply: DataFrame, period_size: int) -> DataFrame:
     return supply.join(leaders, [*ACCOUNT, "keyword"], "left_semi")
 
 
-def _leading_offers(supply: DataFrame) -> DataFrame:
-    return materialize(top_per_group(supply, 1, [F.desc("bid"), "line_no"], KEYWORD).drop("place"))
-
-
-def _first_shortfall(demand: DataFrame, leaders: DataFrame) -> int | None:
-    """The first period in which some advertiser cannot pay for all the ``searches`` of the keywords that it leads."""
-    costs = demand.join(leaders, KEYWORD).groupBy(*ACCOUNT, "left", "period").agg(F.expr("sum(searches * bid) AS cost"))
-    spent = costs.withColumn("spent", F.sum("cost").over(Window.partitionBy(*ACCOUNT).orderBy("period")))
-    return spent.where("spent > `left`").agg(F.min("period")).first()[0]
-
-
-def _sell_to_leaders(queries: DataFrame, leaders: DataFrame) -> DataFrame:
-    sold = running_totals(queries.join(leaders, KEYWORD), {"spent": "bid"}, ["query_no"], ACCOUNT)
-    in_cents = sold.selectExpr(*ACCOUNT, "query_no", "bid AS price", "`left` - spent AS budget_left")
-    return in_cents.withColumns({name: _from_cents(name) for name in ("price", "budget_left")})
-
-
 def _sell_in_periods(
     log: DataFrame, periods: int, pooled: DataFrame, accounts: DataFrame, period_size: int, rule: str
 ) -> DataFrame:
@@ -147,31 +131,15 @@ def _sell_in_periods(
         closings[: len(merged)] = [closing]
         release(*merged)
 
-    period = 0
-    while period < periods:
-        if rule == "greedy":
-            ahead = demand.where(F.col("period") >= period)
-            leaders = _leading_offers(supply(ahead))
-            shortfall = _first_shortfall(ahead, leaders)
-            first, period = period, periods if shortfall is None else shortfall
-            if period > first:
-                record(_sell_to_leaders(log.where(F.col("period").between(first, period - 1)), leaders))
-        if period < periods:
-            offered = supply(demand.where(F.col("period") == period))
-            offered = _contenders(materialize(offered), period_size) if crowded else offered
-            record(_sell_period(log.where(F.col("period") == period), materialize(offered)))
-            period += 1
+    for period in range(periods):
+        offered = supply(demand.where(F.col("period") == period))
+        offered = _contenders(materialize(offered), period_size) if crowded else offered
+        record(_sell_period(log.where(F.col("period") == period), materialize(offered)))
     return combined(sales)
 
 
-def place_queries(
-    queries: DataFrame, all_offers: DataFrame, accounts: DataFrame, rows_per_task: int = ROWS_PER_TASK
-) -> DataFrame:
-    """One row per rule of ``accounts`` and query sold: the winner, the ``price`` and the winner's ``budget_left``."""
-    if largest_market(all_offers, queries) <= rows_per_task or accounts.isEmpty():
-        supply = solvent_offers(all_offers.withColumn("pool", F.col("market_id")), accounts)
-        return _sell_period(arrivals(queries), materialize(supply))
-    pooled, accounts = with_pools(all_offers), materialize(accounts)
+def _sell_in_pools(queries: DataFrame, all_offers: DataFrame, accounts: DataFrame, rows_per_task: int) -> DataFrame:
+    pooled = with_pools(all_offers)
     log = lookup(arrivals(queries), pooled.select(*KEYWORD, "pool").distinct(), KEYWORD)
     log = numbered(log, "place", ["query_no"], ["pool"])
     log = log.select("query_no", *KEYWORD, F.expr(f"place div {rows_per_task}").alias("period"))
@@ -181,9 +149,33 @@ def place_queries(
     return reduce(DataFrame.unionByName, side_by_side(queries.sparkSession, *by_rule))
 
 
+def _sell_by_joins(queries: DataFrame, all_offers: DataFrame, accounts: DataFrame, rows_per_task: int) -> DataFrame:
+    """The sales of greedy accounts. Markets that the joins are slow to settle are sold period by period instead."""
+    sales, unsettled = greedy_sales(arrivals(queries), materialize(solvent_offers(all_offers, accounts)))
+    sales = sales.withColumns({name: _from_cents(name) for name in ("price", "budget_left")})
+    if unsettled is None:
+        return sales
+    rest = (table.join(unsettled, "market_id", "left_semi") for table in (queries, all_offers))
+    return sales.unionByName(_sell_in_pools(*rest, accounts, rows_per_task))
+
+
+def place_queries(
+    queries: DataFrame, all_offers: DataFrame, accounts: DataFrame, rows_per_task: int = ROWS_PER_TASK
+) -> DataFrame:
+    """One row per rule of ``accounts`` and query sold: the winner, the ``price`` and the winner's ``budget_left``."""
+    if largest_market(all_offers, queries) <= rows_per_task or accounts.isEmpty():
+        supply = solvent_offers(all_offers.withColumn("pool", F.col("market_id")), accounts)
+        return _sell_period(arrivals(queries), materialize(supply))
+    accounts = materialize(accounts)
+    ways = {_sell_by_joins: accounts.where("rule = 'greedy'"), _sell_in_pools: accounts.where("rule != 'greedy'")}
+    steps = (partial(sell, queries, all_offers, own, rows_per_task) for sell, own in ways.items() if not own.isEmpty())
+    return reduce(DataFrame.unionByName, side_by_side(queries.sparkSession, *steps))
+
+
 def allocation(bids: DataFrame, queries: DataFrame, rule: str, rows_per_task: int = ROWS_PER_TASK) -> DataFrame:
     """Every query with its ``outcome`` under one rule and, if it is assigned, the winner, price and budget left."""
-    sales = place_queries(queries, offers(bids), opening_accounts(bids, [rule]), rows_per_task)
+    sell = _sell_by_joins if rule == "greedy" else place_queries
+    sales = sell(queries, offers(bids), opening_accounts(bids, [rule]), rows_per_task)
     offered = offers(bids).select(*KEYWORD, F.lit(True).alias("offered")).distinct()
     outcome = F.when(F.col("price").isNotNull(), "assigned").when(F.col("offered"), "no_budget").otherwise("no_offer")
     return (

@@ -8,9 +8,10 @@ from decimal import Decimal
 import numpy as np
 import pytest
 
-from insightmill.operators.ads import placement
+from insightmill.operators.ads import greedy, placement
 from insightmill.operators.ads.auction import RULES
-from insightmill.operators.ads.placement import allocation
+from insightmill.operators.ads.bids import offers as usable_offers
+from insightmill.operators.ads.placement import allocation, opening_accounts, place_queries
 from insightmill.operators.ads.shuffles import mean_revenue, random_order
 from insightmill.plans import ads
 from insightmill.sources.ads import read_bids, read_queries
@@ -48,15 +49,26 @@ def test_a_keyword_with_more_bidders_than_a_task_takes(spark, tmp_path, rule):
     assert_same_rows(split, expected_allocation(data, rule))
 
 
-def test_greedy_sells_a_connected_market_by_joins_until_a_budget_fails(spark, tmp_path, monkeypatch):
+@pytest.mark.parametrize(("passes", "periods"), [(greedy.MAX_PASSES, 0), (1, 2)], ids=["settles", "is cut short"])
+def test_greedy_sells_by_joins_alone_unless_a_market_is_slow_to_settle(spark, tmp_path, monkeypatch, passes, periods):
     offers = [(1, "tea", 3, 400), (1, "cups", 1, None), (2, "cups", 2, 9000), (2, "tea", 1, None)]
     bids = [(n, 1, who, word, Decimal(bid), cash and Decimal(cash)) for n, (who, word, bid, cash) in enumerate(offers)]
-    data = write_tables(tmp_path, ad_bids=bids, ad_queries=[(n, 1, ("tea", "cups")[n % 2]) for n in range(1000)])
+    queries = [(n, 1, ("tea", "cups")[n % 2]) for n in range(1000)] + [(1000, 2, "tea")]
+    data = write_tables(tmp_path, ad_bids=[*bids, (9, 2, 1, "tea", Decimal(1), Decimal(5))], ad_queries=queries)
     in_one_task, sell_period = [], placement._sell_period
     monkeypatch.setattr(placement, "_sell_period", lambda *sides: in_one_task.append(1) or sell_period(*sides))
-    split = allocation(read_bids(spark, data), read_queries(spark, data), "greedy", rows_per_task=20)
+    monkeypatch.setattr(greedy, "MAX_PASSES", passes)
+    split = allocation(read_bids(spark, data), read_queries(spark, data), "greedy", rows_per_task=500)
     assert_same_rows(split, expected_allocation(data, "greedy"))
-    assert len(in_one_task) == 1
+    assert len(in_one_task) == periods
+
+
+def test_rules_that_run_side_by_side_on_a_large_market_each_take_their_own_way(spark, awkward):
+    bids, rules = read_bids(spark, awkward), ["greedy", "msvv"]
+    sales = place_queries(read_queries(spark, awkward), usable_offers(bids), opening_accounts(bids, rules), 60)
+    expected = [(rule, row[0], *row[3:]) for rule in rules for row in expected_allocation(awkward, rule) if row[4]]
+    assert placement.largest_market(usable_offers(bids), read_queries(spark, awkward)) > 60
+    assert_same_rows(sales.select("rule", "query_no", "advertiser_id", "price", "budget_left"), expected)
 
 
 def test_revenue_report(spark, any_data, tmp_path):
