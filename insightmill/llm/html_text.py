@@ -1,34 +1,67 @@
 """The main text of web pages, by wrapper induction among the pages of each host.
 
 The pages of a host are dealt into cohorts of bounded size, so that a host of any size spreads over the cluster. Each
-cohort induces a wrapper from all its pages and applies it to them. Every page is shuffled once and parsed once.
+cohort induces a wrapper from all its pages. If a host has several, they are merged in a tree, and every page is then
+read with the one wrapper of its whole host.
 """
 
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from insightmill.llm.page_trees import parse_page
+from insightmill.llm.page_trees import Node, parse_page
 from insightmill.llm.rows import whole_text
 from insightmill.llm.wrappers import Wrapper
-from insightmill.operators.joins import lookup
+from insightmill.operators.joins import detached
+from insightmill.storage.scratch import materialize, materialize_measured, shuffles_freed
 
 COHORT_PAGES = 64
+COHORT_BYTES = 16 << 20
+FAN_IN = 64
 
 _HOST = r"^\s*(?:[A-Za-z][A-Za-z0-9+.-]*:)?//(?:[^/?#@]*@)?([^/?#:]+)"
+_SUMMARIES = "host string, cohort bigint, summary string"
 
 
-def _extract_cohort(cohort: pa.Table) -> pa.Table:
+def _parsed(cohort: pa.Table) -> tuple[pa.Table, list[Node]]:
     cohort = cohort.sort_by([("page_id", "ascending"), ("html", "ascending")])
-    pages = [parse_page(html.as_py()) for html in cohort["html"]]
-    if cohort["host"][0].as_py():
+    return cohort, [parse_page(html.as_py()) for html in cohort["html"]]
+
+
+def _summarised(rows: pa.Table, wrapper: Wrapper) -> pa.Table:
+    return rows.select(["host", "cohort"]).slice(0, 1).append_column("summary", [[wrapper.summary()]])
+
+
+def _induce(cohort: pa.Table) -> pa.Table:
+    return _summarised(cohort, Wrapper(_parsed(cohort)[1]))
+
+
+def _merge(summaries: pa.Table) -> pa.Table:
+    return _summarised(summaries, Wrapper(summaries=sorted(summaries["summary"].to_pylist())))
+
+
+def _host_wrappers(pages: DataFrame, most_cohorts: int, fan_in: int) -> DataFrame:
+    """A stored table with the ``summary`` of one wrapper per ``host``."""
+    summaries = pages.groupBy("host", "cohort").applyInArrow(_induce, _SUMMARIES)
+    while most_cohorts > 1:
+        fewer, most_cohorts = summaries.withColumn("cohort", F.expr(f"cohort div {fan_in}")), -(-most_cohorts // fan_in)
+        summaries = fewer.groupBy("host", "cohort").applyInArrow(_merge, _SUMMARIES)
+    with shuffles_freed(pages.sparkSession):
+        return materialize(summaries.drop("cohort"))
+
+
+def _extract_cohort(cohort: pa.Table, merged: pa.Table) -> pa.Table:
+    cohort, pages = _parsed(cohort)
+    if len(merged):
+        texts = map(Wrapper(summaries=merged["summary"].to_pylist()).main_text, pages)
+    elif cohort["host"][0].as_py():
         texts = map(Wrapper(pages).main_text, pages)
     else:
         texts = (Wrapper([page]).main_text(page) for page in pages)
     return cohort.select(["page_id", "url"]).append_column("text", pa.array(texts, pa.string()))
 
 
-def extract_main_text(pages: DataFrame, cohort_pages: int = COHORT_PAGES) -> DataFrame:
+def extract_main_text(pages: DataFrame, cohort_pages: int = COHORT_PAGES, fan_in: int = FAN_IN) -> DataFrame:
     """For every row with ``page_id``, ``url`` and ``html``: the first two, the article's ``text`` and its ``n_chars``.
 
     Menus, headers, footers, sidebars, notices, adverts, forms, scripts, styles and reader comments are left out, be
@@ -40,8 +73,13 @@ def extract_main_text(pages: DataFrame, cohort_pages: int = COHORT_PAGES) -> Dat
     """
     host = F.lower(F.regexp_extract(F.coalesce("url", F.lit("")), _HOST, 1))
     hosted = pages.select(F.col("page_id").cast("long"), "url", whole_text("html").alias("html"), host.alias("host"))
-    large = hosted.groupBy("host").agg(F.ceil(F.count("*") / cohort_pages).alias("cohorts")).where("cohorts > 1")
+    needed = F.greatest(F.count("*") / cohort_pages, F.sum(F.octet_length("html")) / COHORT_BYTES)
+    large = hosted.groupBy("host").agg(F.ceil(needed).alias("cohorts")).where("cohorts > 1")
+    large, most = materialize_measured(large, cohorts=F.max("cohorts"))
     cohort = F.pmod(F.xxhash64("page_id", "url", "html"), F.coalesce("cohorts", F.lit(1)))
-    cohorts = lookup(hosted, large, "host", "left").withColumn("cohort", cohort).groupBy("host", "cohort")
-    texts = cohorts.applyInArrow(lambda rows: _extract_cohort(rows), "page_id bigint, url string, text string")
+    dealt = hosted.join(large, "host", "left").withColumn("cohort", cohort)
+    wrappers = _host_wrappers(dealt.where("cohorts > 1 AND host != ''"), most["cohorts"] or 1, fan_in)
+    copies = wrappers.join(large, "host").selectExpr("host", "explode(sequence(0L, cohorts - 1)) AS cohort", "summary")
+    cohorts = detached(dealt).groupBy("host", "cohort").cogroup(detached(copies).groupBy("host", "cohort"))
+    texts = cohorts.applyInArrow(_extract_cohort, "page_id bigint, url string, text string")
     return texts.withColumn("n_chars", F.length("text").cast("long"))

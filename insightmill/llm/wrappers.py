@@ -1,14 +1,17 @@
-"""Wrapper induction for a bounded set of pages of one site, for use inside tasks.
+"""Wrapper induction for the pages of one site, for use inside tasks.
 
 The pages' trees are aligned one by one with a growing wrapper by simple tree matching (Yang, 1991), and nodes without
 a match become new slots (Zhai and Liu, 2005). Text that a slot has on most pages is the site's template. The article
 is the part of the page in whose slots the varying text gathers.
 
 Whole pages are aligned. Tags and class names only cast suspicion on a slot, and what it holds can clear it.
+The wrappers of several sets of pages merge by the same alignment, so a site of any size gets one.
 """
 
+import json
+import zlib
 from collections import Counter, defaultdict
-from collections.abc import Callable, Iterator
+from collections.abc import Callable, Iterable, Iterator
 from dataclasses import dataclass, field
 from functools import lru_cache
 from itertools import chain, pairwise
@@ -23,6 +26,11 @@ _MAX_MATCH_CELLS = 10_000
 _KEPT_CELLS = 2_000_000
 # A title with paragraphs of this many characters is an article, even if the comments beside it are far longer.
 _SHORT_ARTICLE = 300
+# A summary keeps only the size of slots and texts that are on less than this share of its pages. A template needs 25%.
+_RARE_SHARE = 0.04
+# It remembers this many pages, so that copies of a few pages count once however many summaries they are in.
+_REMEMBERED_PAGES = 256
+_ARTICLE_TAGS = ("article", "main")
 
 # The matched children of two nodes, by the place of the page's child: the place of the slot's, and their own matches.
 Matches = dict[int, tuple[int, "Matches"]]
@@ -147,40 +155,87 @@ def _unsuspected_text(node: Node) -> Iterator[str]:
             yield from _unsuspected_text(child)
 
 
+def _partners(slot: Slot, tree: Slot | Node, matches: Matches) -> list[tuple[Slot, Slot | Node, Matches]]:
+    """Each child of the tree with its slot and their matches. A child without a match gets a new slot in its place."""
+    partners, children, done = [], [], 0
+    for place, child in enumerate(tree.children):
+        own, below = matches.get(place, (None, {}))
+        if own is None:
+            children.append(Slot(child.label))
+        else:
+            children += slot.children[done : own + 1]
+            done = own + 1
+        partners.append((children[-1], child, below))
+    slot.children = children + slot.children[done:]
+    return partners
+
+
+def _merge(slot: Slot, other: Slot, matches: Matches) -> None:
+    slot.pages += other.pages
+    slot.texts.update(other.texts)
+    slot.characters += other.characters
+    slot.link_characters += other.link_characters
+    for partners in _partners(slot, other, matches):
+        _merge(*partners)
+
+
+def _packed(slot: Slot, fewest: float) -> list:
+    """A slot as plain lists. Its rare texts leave the empty one as a trace, and its rare children their size."""
+    texts = {text if pages >= fewest else "": pages if pages >= fewest else 0 for text, pages in slot.texts.items()}
+    rare = (part for child in slot.children if child.pages < fewest and not child.label[1] for part in child.walk())
+    characters = slot.characters + sum(part.characters - part.link_characters for part in rare)
+    children = [_packed(child, fewest) for child in slot.children if child.pages >= fewest]
+    return [slot.label, children, slot.pages, texts, characters, slot.link_characters]
+
+
+def _unpacked(label: list, children: list, pages: int, texts: dict, *characters: int) -> Slot:
+    return Slot(tuple(label), [_unpacked(*child) for child in children], pages, Counter(texts), *characters)
+
+
 class Wrapper:
-    """What some pages of one site have in common. Pages that differ only in their furniture count once.
+    """What some ``pages`` of one site, and those behind some ``summaries``, have in common.
 
-    The pages' trees lose their furniture here.
+    Pages that differ only in their furniture count once.
     """
 
-    def __init__(self, pages: list[Node]) -> None:
-        self._root, self._slots, self._varying, seen = Slot(Node("").label), {}, {}, set()
+    def __init__(self, pages: Iterable[Node] = (), summaries: Iterable[str] = ()) -> None:
+        self._root, self._slots, self._varying, self._seen = Slot(Node("").label), {}, {}, set()
         for page in pages:
             text = tuple(_unsuspected_text(page)) or tuple(block for node in page.walk() for block in node.blocks)
-            self._absorb(self._root, page, match_trees(self._root, page)[1], text not in seen)
-            seen.add(text)
-        self._drop_furniture(self._root, self._plain_characters(self._root), in_article=False)
-        self._weigh(self._root)
-        for node in self._slots:
-            node.children = [child for child in node.children if self._slots[child] in self._varying]
-
-    def _absorb(self, slot: Slot, node: Node, matches: Matches, is_new: bool) -> None:
+            digest = zlib.crc32(ascii(text).encode())
+            self._absorb(self._root, page, match_trees(self._root, page)[1], digest not in self._seen)
+            self._seen.add(digest)
+        for digests, packed in map(json.loads, summaries):
+            if not self._seen.issuperset(digests):
+                other = _unpacked(*packed)
+                _merge(self._root, other, match_trees(self._root, other)[1])
+                self._seen.update(digests)
+        self._site_characters = self._plain_characters(self._root)
+        self._weigh(self._root, in_article=False)
+
+    def summary(self) -> str:
+        """The wrapper as a text whose size does not grow with the number of pages."""
+        return json.dumps([sorted(self._seen)[:_REMEMBERED_PAGES], _packed(self._root, _RARE_SHARE * self._root.pages)])
+
+    def _absorb(self, slot: Slot, node: Node, matches: Matches, is_new: bool = True) -> None:
         self._slots[node] = slot
         if is_new or not slot.pages:
             slot.pages += 1
             slot.texts.update(set(node.blocks))
             slot.characters += sum(map(len, node.blocks))
             slot.link_characters += node.link_characters
-        children, done = [], 0
+        for partners in _partners(slot, node, matches):
+            self._absorb(*partners, is_new)
+
+    def _lay_over(self, slot: Slot, node: Node, matches: Matches, in_article: bool) -> None:
+        """Align a page without changing the wrapper. What has no slot there gets one of its own."""
+        self._slots[node], in_article = slot, in_article or node.tag in _ARTICLE_TAGS
         for place, child in enumerate(node.children):
-            own, below = matches.get(place, (None, {}))
-            if own is None:
-                children.append(Slot(child.label))
+            if place in matches:
+                self._lay_over(slot.children[matches[place][0]], child, matches[place][1], in_article)
             else:
-                children += slot.children[done : own + 1]
-                done = own + 1
-            self._absorb(children[-1], child, below, is_new)
-        slot.children = children + slot.children[done:]
+                self._absorb(own := Slot(child.label), child, {})
+                self._weigh(own, in_article)
 
     def _is_constant(self, slot: Slot, text: str) -> bool:
         return slot.texts[text] >= max(2, 0.6 * slot.pages, 0.25 * self._root.pages)
@@ -199,30 +254,28 @@ class Wrapper:
         return sum(part.characters - part.link_characters for part in slot.walk())
 
     def _varying_characters(self, slot: Slot) -> int:
-        texts = () if self._is_menu(slot) else slot.texts.items()
-        return sum(len(text) * pages for text, pages in texts if not self._is_constant(slot, text))
+        constant = sum(len(text) * pages for text, pages in slot.texts.items() if self._is_constant(slot, text))
+        return 0 if self._is_menu(slot) else slot.characters - constant
 
-    def _is_cleared(self, slot: Slot, site_characters: int) -> bool:
+    def _is_cleared(self, slot: Slot) -> bool:
         """Whether a suspect frames the article, as a form may, or is a slight one and holds varying prose."""
         parts = list(slot.walk())
-        tags, holds_most = {part.label[0] for part in parts}, 2 * self._plain_characters(slot) > site_characters
+        tags, holds_most = {part.label[0] for part in parts}, 2 * self._plain_characters(slot) > self._site_characters
         if "main" in tags or "h1" in tags and holds_most:
             return True
         varies = 2 * sum(map(self._varying_characters, parts)) > sum(part.characters for part in parts)
         return slot.label[1] != CLEAR_HINT and not tags.isdisjoint({*HEADINGS, "p"}) and (varies or holds_most)
 
-    def _drop_furniture(self, slot: Slot, site_characters: int, in_article: bool) -> None:
-        in_article, kept = in_article or slot.label[0] in ("article", "main"), []
-        for child in slot.children:
-            tag, hint, *_ = child.label
-            if not hint or in_article and tag == "header" or self._is_cleared(child, site_characters):
-                self._drop_furniture(child, site_characters, in_article)
-                kept.append(child)
-        slot.children = kept
-
-    def _weigh(self, slot: Slot) -> int:
-        """Note the varying characters that a slot and those below it have on an average page, and return their sum."""
-        total = self._varying_characters(slot) + sum(map(self._weigh, slot.children))
+    def _weigh(self, slot: Slot, in_article: bool) -> int:
+        """Note the varying characters that a slot and those below it have on an average page, and return their sum.
+
+        Furniture gets no note at all.
+        """
+        tag, hint, *_ = slot.label
+        if hint and not (in_article and tag == "header" or self._is_cleared(slot)):
+            return 0
+        below = (self._weigh(child, in_article or tag in _ARTICLE_TAGS) for child in slot.children)
+        total = self._varying_characters(slot) + sum(below)
         self._varying[slot] = total / max(slot.pages, 1)
         return total
 
@@ -257,7 +310,14 @@ class Wrapper:
         return [text for leaf in leaves for text in leaf.blocks if not self._is_constant(self._slots[leaf], text)]
 
     def main_text(self, page: Node) -> str:
-        """The article of one of the pages: its blocks in page order, one per line."""
+        """The article of a page of the site: its blocks in page order, one per line. The tree loses its furniture."""
+        if page not in self._slots:
+            size, matches = match_trees(self._root, page)
+            if size == 1:
+                return Wrapper([page]).main_text(page)
+            self._lay_over(self._root, page, matches, in_article=False)
+        for node in page.walk():
+            node.children = [child for child in node.children if self._slots[child] in self._varying]
         region, titles, in_article = page, [], False
         while inner := self._inner_region(region):
             titles += self._titles(region.children[: region.children.index(inner)])

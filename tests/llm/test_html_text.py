@@ -54,6 +54,17 @@ def test_the_wrapper_finds_exactly_the_articles(layout):
     assert main_texts(*htmls) == list(articles)
 
 
+@pytest.mark.parametrize("layout", LAYOUTS)
+def test_merged_wrappers_find_a_template_that_none_of_their_cohorts_could_see(layout):
+    draw = random.Random(0)
+    htmls, articles = zip(*(made_up_page(draw, layout) for _ in range(60)))
+    singles = [Wrapper([parse_page(html)]).summary() for html in htmls]
+    halves = [Wrapper(summaries=singles[start::2] + singles[:1] * 50).summary() for start in range(2)]
+    merged = Wrapper(summaries=halves)
+    assert [merged.main_text(parse_page(html)) for html in htmls] == list(articles)
+    assert not any(line in merged.summary() for article in articles for line in article.split("\n"))
+
+
 def test_a_template_is_recognised_after_long_articles_of_different_lengths():
     draw = random.Random(3)
     articles = [[prose(draw, 6) for _ in range(2 * sections)] for sections in range(60, 68)]
@@ -140,6 +151,6 @@ def test_hosts_of_all_sizes_and_odd_rows(spark, as_if_large):
     rows += [(500 + at, "http://long.example", table, "\n".join(cells)) for at in range(2)]
     rows += [rows[0], (None, None, "<p>a", "a"), (600, "no url", "<p>a", "a")]
     rows += [(601, rows[0][1], None, ""), (602, "", "", "")]
-    found = tuples(extract_main_text(frame(spark, [row[:3] for row in rows], PAGES), cohort_pages=25))
+    found = tuples(extract_main_text(frame(spark, [row[:3] for row in rows], PAGES), cohort_pages=25, fan_in=3))
     assert Counter(found) == Counter((page_id, url, text, len(text)) for page_id, url, _, text in rows)
     assert tuples(extract_main_text(frame(spark, [], PAGES))) == []
