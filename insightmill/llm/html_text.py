@@ -1,19 +1,25 @@
 """The main text of web pages, by wrapper induction among the pages of each host.
 
-The pages of a host are dealt into cohorts of bounded size, so that a host of any size spreads over the cluster. Each
-cohort induces a wrapper from all its pages. If a host has several, they are merged in a tree, and every page is then
-read with the one wrapper of its whole host.
+The pages of a host are dealt into cohorts of bounded size, so that a host of any size spreads over the cluster. A host
+with one cohort induces its wrapper there. The pages of a larger host first induce small wrappers where they lie; these
+are merged in a tree, and every cohort is read with the one wrapper of its whole host. A page is shuffled only once.
 """
 
+from collections.abc import Iterator
+from itertools import pairwise
+
+import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from insightmill.llm.page_trees import Node, parse_page
 from insightmill.llm.rows import whole_text
+from insightmill.llm.spans import run_starts
 from insightmill.llm.wrappers import Wrapper
 from insightmill.operators.joins import detached
-from insightmill.storage.scratch import materialize, materialize_measured, shuffles_freed
+from insightmill.storage.scratch import materialize, materialize_measured
 
 COHORT_PAGES = 64
 COHORT_BYTES = 16 << 20
@@ -32,8 +38,14 @@ def _summarised(rows: pa.Table, wrapper: Wrapper) -> pa.Table:
     return rows.select(["host", "cohort"]).slice(0, 1).append_column("summary", [[wrapper.summary()]])
 
 
-def _induce(cohort: pa.Table) -> pa.Table:
-    return _summarised(cohort, Wrapper(_parsed(cohort)[1]))
+def _induce(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """A summary for each bounded run of pages of one host."""
+    for batch in batches:
+        hosts, sizes = batch["host"].dictionary_encode().indices.to_numpy(), pc.binary_length(batch["html"]).to_numpy()
+        starts = run_starts(hosts, np.arange(len(batch)) // COHORT_PAGES, np.cumsum(sizes) // COHORT_BYTES)
+        for start, stop in pairwise([*starts.tolist(), len(batch)]):
+            run = pa.Table.from_batches([batch[start:stop]])
+            yield from _summarised(run, Wrapper(_parsed(run)[1])).to_batches()
 
 
 def _merge(summaries: pa.Table) -> pa.Table:
@@ -42,12 +54,11 @@ def _merge(summaries: pa.Table) -> pa.Table:
 
 def _host_wrappers(pages: DataFrame, most_cohorts: int, fan_in: int) -> DataFrame:
     """A stored table with the ``summary`` of one wrapper per ``host``."""
-    summaries = pages.groupBy("host", "cohort").applyInArrow(_induce, _SUMMARIES)
+    summaries = pages.sortWithinPartitions("host", "page_id", "url").mapInArrow(_induce, _SUMMARIES)
     while most_cohorts > 1:
         fewer, most_cohorts = summaries.withColumn("cohort", F.expr(f"cohort div {fan_in}")), -(-most_cohorts // fan_in)
         summaries = fewer.groupBy("host", "cohort").applyInArrow(_merge, _SUMMARIES)
-    with shuffles_freed(pages.sparkSession):
-        return materialize(summaries.drop("cohort"))
+    return materialize(summaries.drop("cohort"))
 
 
 def _extract_cohort(cohort: pa.Table, merged: pa.Table) -> pa.Table:

@@ -30,6 +30,7 @@ _SHORT_ARTICLE = 300
 _RARE_SHARE = 0.04
 # It remembers this many pages, so that copies of a few pages count once however many summaries they are in.
 _REMEMBERED_PAGES = 256
+_CHECKSUM_BITS = 32
 _ARTICLE_TAGS = ("article", "main")
 
 # The matched children of two nodes, by the place of the page's child: the place of the slot's, and their own matches.
@@ -38,7 +39,7 @@ Matches = dict[int, tuple[int, "Matches"]]
 
 @dataclass(eq=False, slots=True)
 class Slot:
-    """A node of the wrapper: on how many ``pages`` it occurs, and on how many it has each of its ``texts``."""
+    """A node of the wrapper: on how many ``pages`` it occurs, and on how many it has each of its ``texts``, by mark."""
 
     label: tuple
     children: list["Slot"] = field(default_factory=list)
@@ -148,6 +149,11 @@ def _match_long_lists(slots: list[Slot], nodes: list[Node]) -> tuple[int, Matche
     return total, matches
 
 
+def _mark(text: str) -> int:
+    """What a slot remembers of a text: its length, and below that its checksum."""
+    return len(text) << _CHECKSUM_BITS | zlib.crc32(text.encode(errors="replace"))
+
+
 def _unsuspected_text(node: Node) -> Iterator[str]:
     yield from node.blocks
     for child in node.children:
@@ -181,15 +187,15 @@ def _merge(slot: Slot, other: Slot, matches: Matches) -> None:
 
 def _packed(slot: Slot, fewest: float) -> list:
     """A slot as plain lists. Its rare texts leave the empty one as a trace, and its rare children their size."""
-    texts = {text if pages >= fewest else "": pages if pages >= fewest else 0 for text, pages in slot.texts.items()}
+    texts = sorted({(mark, pages) if pages >= fewest else (0, 0) for mark, pages in slot.texts.items()})
     rare = (part for child in slot.children if child.pages < fewest and not child.label[1] for part in child.walk())
     characters = slot.characters + sum(part.characters - part.link_characters for part in rare)
     children = [_packed(child, fewest) for child in slot.children if child.pages >= fewest]
     return [slot.label, children, slot.pages, texts, characters, slot.link_characters]
 
 
-def _unpacked(label: list, children: list, pages: int, texts: dict, *characters: int) -> Slot:
-    return Slot(tuple(label), [_unpacked(*child) for child in children], pages, Counter(texts), *characters)
+def _unpacked(label: list, children: list, pages: int, texts: list, *characters: int) -> Slot:
+    return Slot(tuple(label), [_unpacked(*child) for child in children], pages, Counter(dict(texts)), *characters)
 
 
 class Wrapper:
@@ -202,7 +208,7 @@ class Wrapper:
         self._root, self._slots, self._varying, self._seen = Slot(Node("").label), {}, {}, set()
         for page in pages:
             text = tuple(_unsuspected_text(page)) or tuple(block for node in page.walk() for block in node.blocks)
-            digest = zlib.crc32(ascii(text).encode())
+            digest = _mark("\n".join(text))
             self._absorb(self._root, page, match_trees(self._root, page)[1], digest not in self._seen)
             self._seen.add(digest)
         for digests, packed in map(json.loads, summaries):
@@ -221,7 +227,7 @@ class Wrapper:
         self._slots[node] = slot
         if is_new or not slot.pages:
             slot.pages += 1
-            slot.texts.update(set(node.blocks))
+            slot.texts.update(set(map(_mark, node.blocks)))
             slot.characters += sum(map(len, node.blocks))
             slot.link_characters += node.link_characters
         for partners in _partners(slot, node, matches):
@@ -237,13 +243,13 @@ class Wrapper:
                 self._absorb(own := Slot(child.label), child, {})
                 self._weigh(own, in_article)
 
-    def _is_constant(self, slot: Slot, text: str) -> bool:
-        return slot.texts[text] >= max(2, 0.6 * slot.pages, 0.25 * self._root.pages)
+    def _is_constant(self, slot: Slot, mark: int) -> bool:
+        return slot.texts[mark] >= max(2, 0.6 * slot.pages, 0.25 * self._root.pages)
 
     def _is_template(self, slot: Slot, text: str) -> bool:
         """A stricter test for text inside the article, where pages may also share a line by chance."""
         needed = 3 if len(slot.texts) == 1 else max(5, 0.9 * slot.pages)
-        return slot.texts[text] >= needed and self._is_constant(slot, text)
+        return slot.texts[mark := _mark(text)] >= needed and self._is_constant(slot, mark)
 
     @staticmethod
     def _is_menu(slot: Slot) -> bool:
@@ -254,7 +260,8 @@ class Wrapper:
         return sum(part.characters - part.link_characters for part in slot.walk())
 
     def _varying_characters(self, slot: Slot) -> int:
-        constant = sum(len(text) * pages for text, pages in slot.texts.items() if self._is_constant(slot, text))
+        marks = (mark for mark in slot.texts if self._is_constant(slot, mark))
+        constant = sum((mark >> _CHECKSUM_BITS) * slot.texts[mark] for mark in marks)
         return 0 if self._is_menu(slot) else slot.characters - constant
 
     def _is_cleared(self, slot: Slot) -> bool:
@@ -306,8 +313,8 @@ class Wrapper:
 
     def _titles(self, nodes: list[Node]) -> list[str]:
         """The varying top-level headings in and below some nodes."""
-        leaves = (leaf for node in nodes for leaf in node.walk() if leaf.tag == "h1")
-        return [text for leaf in leaves for text in leaf.blocks if not self._is_constant(self._slots[leaf], text)]
+        leaves = ((self._slots[leaf], leaf) for node in nodes for leaf in node.walk() if leaf.tag == "h1")
+        return [text for slot, leaf in leaves for text in leaf.blocks if not self._is_constant(slot, _mark(text))]
 
     def main_text(self, page: Node) -> str:
         """The article of a page of the site: its blocks in page order, one per line. The tree loses its furniture."""

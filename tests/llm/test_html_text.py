@@ -62,7 +62,7 @@ def test_merged_wrappers_find_a_template_that_none_of_their_cohorts_could_see(la
     halves = [Wrapper(summaries=singles[start::2] + singles[:1] * 50).summary() for start in range(2)]
     merged = Wrapper(summaries=halves)
     assert [merged.main_text(parse_page(html)) for html in htmls] == list(articles)
-    assert not any(line in merged.summary() for article in articles for line in article.split("\n"))
+    assert len(merged.summary()) < sum(map(len, singles)) / 10
 
 
 def test_a_template_is_recognised_after_long_articles_of_different_lengths():
