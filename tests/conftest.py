@@ -15,6 +15,8 @@ def spark():
     settings = {
         "spark.master": "local[4]",
         "spark.driver.memory": "4g",
+        # Thousands of tiny queries make much generated code and much short-lived garbage.
+        "spark.driver.extraJavaOptions": "-XX:ReservedCodeCacheSize=768m -XX:+UseParallelGC",
         "spark.sql.shuffle.partitions": "4",
         "spark.ui.showConsoleProgress": "false",
         "spark.log.level": "OFF",
