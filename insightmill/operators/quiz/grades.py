@@ -16,6 +16,7 @@ from insightmill.operators.joins import lookup
 from insightmill.operators.ordering import running_totals
 from insightmill.operators.quiz.cleaning import GRADE
 from insightmill.operators.quiz.values import exact_number, number
+from insightmill.session import side_by_side
 from insightmill.storage.scratch import materialize
 
 QUARTILES = ("q1", "median", "q3")
@@ -78,14 +79,20 @@ def _rounded_deviation(n: Fraction, total: list[Fraction], squares: list[Fractio
 
 def grade_summary(counts: DataFrame) -> DataFrame:
     """Per file: ``n``, mean, sample deviation, quartiles and extremes, rounded once, to two decimals, half to even."""
+
+    def moments() -> DataFrame:
+        mean = exactly(lambda total, n: round(sum(total) / n, 2), "total", "n").alias("mean_grade")
+        deviation = exactly(_rounded_deviation, "n", "total", "squares").alias("std_grade")
+        return materialize(limb_sums(counts, ["file_name"]).select("file_name", mean, deviation))
+
+    sums, ranks = side_by_side(counts.sparkSession, moments, lambda: _order_statistics(counts))
     figures = {
-        "mean_grade": exactly(lambda total, n: round(sum(total) / n, 2), "total", "n"),
-        "std_grade": exactly(_rounded_deviation, "n", "total", "squares"),
+        **{name: F.col(name) for name in ("mean_grade", "std_grade")},
         **{name: exactly(lambda around: round(_interpolated(around), 2), name) for name in QUARTILES},
         "min_grade": exactly(lambda value: round(value, 2), "lowest"),
         "max_grade": exactly(lambda value: round(value, 2), "highest"),
     }
-    files = limb_sums(counts, ["file_name"]).join(_order_statistics(counts), ["file_name", "n"])
+    files = ranks.join(sums, "file_name")
     return files.select("file_name", "n", *(figure.cast("double").alias(name) for name, figure in figures.items()))
 
 
