@@ -16,15 +16,19 @@ def _will_be_broadcast(table: DataFrame) -> bool:
     return int(str(table._jdf.queryExecution().optimizedPlan().stats().sizeInBytes())) <= limit
 
 
-def lookup(rows: DataFrame, summary: DataFrame, on: str | Sequence[str], how: str = "inner") -> DataFrame:
-    """Join ``rows``, which may have hot keys, to the result of an aggregation.
+def joinable(summary: DataFrame) -> DataFrame:
+    """The result of an aggregation, in a form that rows with hot keys can be joined to.
 
     Spark sizes an aggregate by its input, and does not split skewed partitions in a join that an aggregate feeds
     directly. So unless the summary is known to be small, it is stored first. If it then turns out small it is
-    broadcast and ``rows`` are not shuffled at all; if not, the hot keys of ``rows`` are split over several tasks.
+    broadcast and the rows are not shuffled at all; if not, their hot keys are split over several tasks.
     """
-    table = summary if _will_be_broadcast(summary) else materialize(summary)
-    return rows.join(table, on if isinstance(on, str) else list(on), how)
+    return summary if _will_be_broadcast(summary) else materialize(summary)
+
+
+def lookup(rows: DataFrame, summary: DataFrame, on: str | Sequence[str], how: str = "inner") -> DataFrame:
+    """Join ``rows``, which may have hot keys, to the result of an aggregation (see ``joinable``)."""
+    return rows.join(joinable(summary), on if isinstance(on, str) else list(on), how)
 
 
 def many_to_many(

@@ -1,118 +1,110 @@
-"""The moves of one block of vertices in the community search, for use inside tasks."""
-
-from collections import Counter
-
-import numpy as np
-import pyarrow as pa
-import pyarrow.compute as pc
-
-from insightmill.functions.matrices import to_matrix
-
-# On this grid, sums and dot products of unit vectors are exact in small segments, so that equal traits tie.
-GRID = 2.0**24
-
-_VERTICES_PER_PRODUCT = 32
-
-
-class Block:
-    """Some vertices, all segments that they are in or linked to, and the running totals of these.
-
-    ``vertices`` has ``id``, ``degree``, ``vector``, ``bold`` and the ``segment`` with its ``size``, ``degree_sum`` and
-    vector ``sum``. ``links`` has ``src``, ``weight`` and either a ``dst`` in this block, or a null ``dst`` and the
-    ``segment`` of friends elsewhere with its ``size``, ``degree_sum`` and ``cosines`` with the source.
-    """
-
-    def __init__(self, vertices: pa.Table, links: pa.Table, alpha: float, total_degree: int, blocks: int) -> None:
-        self.vertices = vertices = vertices.sort_by("id")
-        self._alpha, self._total = alpha, max(total_degree, 1)
-        inner, outer = (links.filter(pc.field("dst").is_null() == wanted) for wanted in (False, True))
-
-        # The segments with a member in this block come first, by label; only they have a row in ``_sums``.
-        _, firsts, homes = np.unique(vertices["segment"], return_index=True, return_inverse=True)
-        own, totals = vertices.take(firsts), ["segment", "size", "degree_sum"]
-        far = outer.take(np.unique(outer["segment"], return_index=True)[1])
-        far = far.filter(pc.invert(pc.is_in(far["segment"], own["segment"])))
-        labels, sizes, degree_sums = (np.concatenate([own[name], far[name]]).astype(np.int64) for name in totals)
-        self._labels, self._sizes, self._degree_sums = labels.tolist(), sizes.tolist(), degree_sums.astype(float)
-        self._homes, self._is_shared = homes.tolist(), sizes > np.bincount(homes, minlength=len(labels))
-        self._vectors, self._sums = to_matrix(vertices["vector"]), to_matrix(own["sum"]).copy()
-        self._pull = (1 - alpha) / sizes.astype(float) ** 2
-        self._degrees, self._bold = vertices["degree"].to_pylist(), vertices["bold"].to_pylist()
-
-        def places(ids: pa.ChunkedArray) -> list[int]:
-            return pc.index_in(ids, vertices["id"]).to_pylist()
-
-        seen = np.zeros(len(labels))
-        self._friends, self._outside = [[] for _ in homes], [{} for _ in homes]
-        for src, dst, weight in zip(places(inner["src"]), places(inner["dst"]), inner["weight"].to_pylist()):
-            self._friends[src].append((dst, weight))
-            seen[homes[dst]] += weight
-        targets = pc.index_in(outer["segment"], pa.array(labels)).to_pylist()
-        weights, cosines = outer["weight"].to_pylist(), outer["cosines"].to_pylist()
-        for src, target, weight, cosine_sum in zip(places(outer["src"]), targets, weights, cosines):
-            self._outside[src][target] = weight, cosine_sum
-            seen[target] += weight
-        # A block that holds one in n of a segment's links expects n such moves for each of its own. Otherwise a hub's
-        # segment would draw the vertices of all blocks at once.
-        self._stretch = np.clip(degree_sums / np.maximum(seen, 1), 1, blocks).tolist()
-
-    @property
-    def segments(self) -> list[int]:
-        """The label of each vertex's segment."""
-        return [self._labels[home] for home in self._homes]
-
-    def _best_segment(self, vertex: int, cosines: np.ndarray | None) -> int:
-        """The segment with the highest positive gain, or else its own. ``cosines`` is per segment of this block."""
-        home, outside = self._homes[vertex], self._outside[vertex]
-        links = Counter({home: 0} | {segment: weight for segment, (weight, _) in outside.items()})
-        for friend, weight in self._friends[vertex]:
-            links[self._homes[friend]] += weight
-        per_link = self._alpha / self._total
-        per_degree = per_link * self._degrees[vertex] / self._total
-        if cosines is not None:
-            here = len(cosines)
-            links[int((cosines * self._pull[:here] - per_degree * self._degree_sums[:here]).argmax())] += 0
-
-        def gain(segment: int) -> float:
-            by_links = per_link * links[segment] - per_degree * self._degree_sums[segment]
-            if cosines is None:
-                return by_links
-            if segment < here:
-                return by_links + self._pull[segment] * cosines[segment]
-            # The traits of a segment elsewhere that a friend has only just joined are known in the next sweep.
-            return by_links + self._pull[segment] * outside[segment][1] if segment in outside else 0
-
-        loss, _, best = min((-gain(segment), self._labels[segment], segment) for segment in links)
-        return best if loss < 0 else home
-
-    def _may_move(self, vertex: int, target: int) -> bool:
-        """Vertices of two blocks could swap places for ever, so only bold ones join a lesser segment elsewhere."""
-        home = self._homes[vertex]
-        upwards = (self._sizes[target], -self._labels[target]) > (self._sizes[home], -self._labels[home])
-        return upwards or self._bold[vertex] or not self._is_shared[target]
-
-    def _move(self, vertex: int, target: int) -> None:
-        for segment, sign in ((self._homes[vertex], -1), (target, 1)):
-            self._sizes[segment] += sign
-            self._pull[segment] = (1 - self._alpha) / max(self._sizes[segment], 1) ** 2
-            change = sign * self._degrees[vertex] * self._stretch[segment]
-            self._degree_sums[segment] = max(self._degree_sums[segment] + change, 0)
-            if segment < len(self._sums):
-                self._sums[segment] += sign * self._vectors[vertex]
-        self._homes[vertex] = target
-
-    def sweep(self) -> int:
-        """Give every vertex its turn, in id order, and return how many wanted to move."""
-        restless = 0
-        for first in range(0, len(self._homes), _VERTICES_PER_PRODUCT):
-            vectors = self._vectors[first : first + _VERTICES_PER_PRODUCT]
-            cosines = vectors @ self._sums.T if self._alpha < 1 else [None] * len(vectors)
-            for vertex, own_cosines in enumerate(cosines, first):
-                home, target = self._homes[vertex], self._best_segment(vertex, own_cosines)
-                restless += target != home
-                if target != home and self._may_move(vertex, target):
-                    self._move(vertex, target)
-                    for changed in (home, target):
-                        if self._alpha < 1 and changed < len(self._sums):
-                            cosines[:, changed] = vectors @ self._sums[changed]
-        return restless
+"""One turn of the community search, in joins and running sums.
+
+Every vertex *wishes* for its segment of highest gain. If all followed their wishes at once, neighbours would swap
+places for ever and a small segment would be overrun by all whom its smallness attracts. So the wishes queue at the two
+segments that they touch. The head of a queue decides whether its segment gives or takes vertices in this turn, and a
+wish is granted if it agrees with both heads and still pays with all those ahead of it counted in. The very first wish
+is the head of both its queues, so every turn with a wish has a move.
+
+The *state* has a row per vertex: ``id``, ``degree``, ``reach``, its number of offers, ``segment``, the ``turn`` to come,
+the turn that it last ``moved_in`` and, where traits count, its unit ``vector``.
+"""
+
+from dataclasses import dataclass
+
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+from insightmill.functions.vectors import dot, vector_sum
+from insightmill.operators.graph.arc_table import ArcTable
+
+# A vertex moves at most once in a sweep; the later turn is for those that had to wait or have been disturbed.
+TURNS_PER_SWEEP = 2
+# A segment that more vertices could wish for queues them in several lanes, each of which stands for all.
+WISHES_PER_LANE = 200_000
+
+
+@dataclass(frozen=True)
+class MoveRule:
+    """The gain and the order of moves. Along each of the ``offers``, a source shows its segment to the target."""
+
+    offers: ArcTable
+    alpha: float
+    width: int
+    total_degree: int
+    seed: int
+
+    def _gain(self, degree_sum: str = "degree_sum", cosines: str = "cosines", size: str = "size") -> str:
+        total = max(self.total_degree, 1)
+        by_links = f"(links - double(degree) * ({degree_sum}) / {total}) / {total}"
+        return f"{self.alpha}D * ({by_links}) + {1 - self.alpha}D * ({cosines}) / pow({size}, 2)"
+
+    def totals(self, state: DataFrame) -> DataFrame:
+        """Per ``segment``: its ``size``, ``degree_sum``, number of ``lanes`` and, if traits count, vector ``sum``."""
+        sums = ["count(*) AS size", "sum(degree) AS degree_sum", f"ceil(sum(reach) / {WISHES_PER_LANE}) AS lanes"]
+        traits = [vector_sum("vector", self.width).alias("sum")] if self.alpha < 1 else []
+        return state.groupBy("segment").agg(*map(F.expr, sums), *traits)
+
+    def wishes(self, state: DataFrame, totals: DataFrame) -> DataFrame:
+        """The vertices that may move and want to, with their ``precedence`` and the figures of ``home`` and ``target``.
+
+        A vertex weighs every segment that it is offered. Its cosines with a segment's members add up to one dot product
+        with the sum of their vectors. Lone vertices go first, then those that have stayed put the longest.
+        """
+        offered = self.offers.follow(state.select("id", "segment"))
+        options = offered.groupBy(F.col("dst").alias("id"), "segment").agg(F.sum("weight").alias("links"))
+        free = state.where(f"moved_in < turn - turn % {TURNS_PER_SWEEP}").withColumnRenamed("segment", "own")
+        cosines = F.coalesce(dot("sum", "vector"), F.lit(0.0)) if self.alpha < 1 else F.lit(0.0)
+        figures = "struct(segment, links, cosines, size, degree_sum, lanes)"
+        return (
+            options.join(free, "id")
+            .join(totals, "segment")
+            .withColumn("cosines", cosines)
+            .groupBy("id", "degree", "turn", "moved_in")
+            .agg(
+                F.expr(f"min(struct(-({self._gain()}) AS loss, {figures} AS target)) AS best"),
+                F.expr(f"min(if(segment = own, {figures}, NULL)) AS home"),
+            )
+            .where("best.loss < 0 AND best.target.segment != home.segment")
+            .selectExpr(
+                "id",
+                "degree",
+                "home",
+                "best.target",
+                f"struct(home.size > 1, moved_in, xxhash64({self.seed}L, id, turn), id) AS precedence",
+            )
+        )
+
+    def granted(self, wishes: DataFrame) -> DataFrame:
+        """``id`` and ``target`` of the wishes that can be met together."""
+        queue = "OVER (PARTITION BY segment, lane ORDER BY precedence ROWS UNBOUNDED PRECEDING)"
+        going = self._gain("degree_sum + degrees_ahead", size="size + ahead")
+        stayers = "greatest(size - ahead, 1)"
+        staying = self._gain("greatest(degree_sum - degrees_ahead, degree)", f"least(cosines, {stayers})", stayers)
+        return (
+            wishes.selectExpr("id", "degree", "precedence", "target.segment AS target", "inline(array(home, target))")
+            .selectExpr("*", "segment = target AS joins", "pmod(xxhash64(precedence), lanes) AS lane")
+            .selectExpr("*", f"joins = first(joins) {queue} AS agrees")
+            .where("agrees")
+            .selectExpr(
+                "*",
+                f"lanes * (count(*) {queue} - 1) AS ahead",
+                f"lanes * (sum(degree) {queue} - degree) AS degrees_ahead",
+            )
+            .groupBy("id", "target")
+            .agg(
+                F.expr(f"max(if(joins, {going}, NULL)) AS going"),
+                F.expr(f"max(if(joins, NULL, {staying})) AS staying"),
+            )
+            .where("going > 0 AND going >= staying")
+            .select("id", "target")
+        )
+
+    def next_state(self, state: DataFrame, totals: DataFrame) -> DataFrame:
+        """The state after one turn."""
+        changes = {
+            "segment": F.coalesce("target", "segment"),
+            "moved_in": F.expr("if(target IS NULL, moved_in, turn)"),
+            "turn": F.col("turn") + 1,
+        }
+        return state.join(self.granted(self.wishes(state, totals)), "id", "left").withColumns(changes).drop("target")

@@ -27,7 +27,7 @@ from insightmill.operators.segments.network import (
     move_gains,
     profiles,
 )
-from insightmill.operators.segments.search import find_segments
+from insightmill.operators.segments.search import MAX_SWEEPS, find_segments, segments_by_joins
 from insightmill.session import side_by_side
 from insightmill.sources.graphs import read_edges
 from insightmill.sources.members import read_communities, read_members, write_communities
@@ -137,6 +137,33 @@ def segment_regrouping(
     return groups.selectExpr("id AS district_id", "members", "segment AS group_id")
 
 
+def friendship_segments(
+    spark: SparkSession,
+    data: str,
+    output: str | None = None,
+    *,
+    alpha: float = 1.0,
+    sweeps: int = MAX_SWEEPS,
+    seed: int = 0,
+    trait_count: int = TRAIT_COUNT,
+) -> DataFrame:
+    """Segment the members by their friendships, in the same distributed way however large the network grows.
+
+    Below 1, ``alpha`` lets traits count as well. Writes the community files ``communities`` and the table ``profiles``,
+    and reports the number of segments and their modularity.
+    """
+    network = _network(spark, data, trait_count)
+    segments = materialize(segments_by_joins(network, alpha, sweeps, seed))
+    with job_run(spark, output) as run:
+        figures = {"segments": F.count("*"), "modularity": F.sum("modularity")}
+        side_by_side(
+            spark,
+            lambda: run.write_table("profiles", profiles(network, segments), **figures),
+            lambda: write_communities(segments.toDF("member_id", "community"), run.path("communities")),
+        )
+    return segments.toDF("member_id", "segment_id")
+
+
 def _both_phases(run: Run, network: Network, alpha: float, seed: int) -> DataFrame:
     """Every member's segment and group for one alpha. Writes the segments' files and the table of their groups."""
     percent = round(alpha * 100)
