@@ -3,6 +3,7 @@
 import random
 
 import pytest
+import xxhash
 from pyspark.sql import functions as F
 
 from insightmill.llm import fingerprints
@@ -18,6 +19,24 @@ def compared(spark, pairs):
     return [row[1:] for row in sorted(tuples(sketches.select("at", *estimates, fingerprints.distinct_count(one))))]
 
 
+def plain_sketch(text):
+    """The lowest hashes of all shingles, with Spark's ``xxhash64`` chained over their words."""
+    pieces, hashes = (text or "").lower().encode().split(), set()
+    for first in range(max(len(pieces) - 4, 1) if pieces else 0):
+        value = 42
+        for word in pieces[first : first + 5]:
+            value = xxhash.xxh64_intdigest(word, value)
+        hashes.add(value >> 1)
+    return sorted(hashes)[: fingerprints.SKETCH_SIZE]
+
+
+def test_sketches_of_texts_of_all_lengths_equal_sorting_every_shingle(spark):
+    draw = random.Random(3)
+    rows = [(count, " ".join(words(draw, count))) for count in (1, 4, 5, 6, 131, 132, 133, 5000)] + odd_rows()
+    found = tuples(frame(spark, rows).select("text", fingerprints.sketch(F.col("text"))))
+    assert len(found) == len(rows) and all(sketch == plain_sketch(text) for text, sketch in found)
+
+
 def test_small_sets_give_exact_answers(spark):
     pairs = {
         ("a b c d e f g", "A b  c d e\nf x y"): (2 / 5, 2 / 3, 3),

@@ -2,10 +2,13 @@
 
 import random
 from collections import Counter
+from itertools import groupby
 
 import numpy as np
 import pytest
+from pyspark.sql import functions as F
 
+from insightmill.functions.numbers import seeded_hash, seeded_uniform
 from insightmill.llm import mixing
 from insightmill.session import small_table
 from tests.llm.corpus import frame, odd_rows, prose
@@ -62,6 +65,44 @@ def test_every_source_comes_within_half_a_document_of_its_target(spark, configur
     assert sorted(tuples(planned(rows[::-1])), key=repr) == sorted(tuples(plan), key=repr)
 
 
+def rounded_in_a_loop(documents, due, fan_in):
+    """The copies of one source's documents, given as id, words, leaf and a draw for each level of the tree."""
+    sizes = {doc_id: size for doc_id, size, _, _ in documents}
+    extra = {doc_id: due % 1 * size for doc_id, size in sizes.items()}
+
+    def is_open(doc_id):
+        return 1e-9 < extra[doc_id] < sizes[doc_id] - 1e-9
+
+    for level in range(len(documents[0][3])):
+        entrants = [(leaf // fan_in ** (level + 1), -size, at, draws[level]) for at, size, leaf, draws in documents]
+        for _, node in groupby(sorted(entry for entry in entrants if is_open(entry[2])), lambda entry: entry[0]):
+            holder = None
+            for _, _, rival, draw in node:
+                if holder is not None:
+                    gain = min(sizes[holder] - extra[holder], extra[rival])
+                    loss = min(extra[holder], sizes[rival] - extra[rival])
+                    moved = gain if draw < loss / (gain + loss) else -loss
+                    extra[holder], extra[rival] = extra[holder] + moved, extra[rival] - moved
+                holder = next((one for one in (holder, rival) if one is not None and is_open(one)), None)
+    return {doc_id: int(due) + round(extra[doc_id] / size) for doc_id, size in sizes.items()}
+
+
+def test_the_reduction_tree_equals_a_plain_loop_over_the_same_draws(spark, as_if_large):
+    draw = random.Random(1)
+    rows = [(at, prose(draw, draw.randint(1, 60)), draw.choice("aab")) for at in range(300)]
+    sizes = mixing.measure_documents(frame(spark, rows, SOURCED))
+    weights = small_table(spark, [("a", 3), ("b", 4)], "source string, weight int")
+    found = dict(tuples(mixing.plan_mixture(sizes, weights, fan_in=7).select("document.doc_id", "copies")))
+    draws = F.array(*(seeded_uniform(0, "document", F.lit(level)) for level in range(3)))
+    luck = {row[0]: row[1:] for row in tuples(sizes.select("document.doc_id", seeded_hash(0, "document"), draws))}
+    lengths, expected = {at: len(text.split()) for at, text, _ in rows}, {}
+    for source, share in (("a", 3 / 7), ("b", 4 / 7)):
+        ids = [at for at, _, own in rows if own == source]
+        due = share * sum(lengths.values()) / sum(lengths[at] for at in ids)
+        expected |= rounded_in_a_loop([(at, lengths[at], luck[at][0] % len(ids), luck[at][1]) for at in ids], due, 7)
+    assert found == expected
+
+
 def test_no_documents_give_an_empty_mix(spark):
     docs = frame(spark, [], SOURCED)
     sizes = mixing.measure_documents(docs)

@@ -1,10 +1,13 @@
 """The secret scan against Python's regular expressions and on held-out tokens. All credentials are made up."""
 
+import math
 import random
 import re
 import string
+from itertools import pairwise
 
 import pytest
+from pyspark.sql import functions as F
 
 from insightmill.llm import secret_scan
 from insightmill.llm.secret_samples import labelled_samples
@@ -60,6 +63,32 @@ def test_the_model_tells_unseen_keys_from_unseen_identifiers(spark, model):
     assert [token for token in ordinary if found[f"é {token}."]] == []
 
 
+def plain_log_likelihood(token, samples):
+    """Each step's smoothed frequency in the samples, with a fifth of the weight on that of its character classes."""
+    classes = string.ascii_lowercase, string.ascii_uppercase, string.digits, "+/_-"
+    kin = {character: members for members in classes for character in members}
+    steps, total = [step for sample in samples for step in pairwise(sample)], 0
+    for one, other in pairwise(token):
+        after_kin, after_one = [b for a, b in steps if a in kin[one]], [b for a, b in steps if a == one]
+        coarse = (1 + sum(b in kin[other] for b in after_kin)) / (len(classes) + len(after_kin)) / len(kin[other])
+        total += math.log(0.8 * (after_one.count(other) + coarse) / (len(after_one) + 1) + 0.2 * coarse)
+    return total
+
+
+def test_scores_equal_two_markov_models_counted_by_hand(spark):
+    draw = random.Random(3)
+    keys = ["".join(draw.choices(string.ascii_letters + string.digits + "+/", k=30)) for _ in range(60)]
+    names = [prose(draw, 3).replace(" ", "_") for _ in range(60)]
+    rows = [(key, True) for key in keys[:50]] + [(name, False) for name in names[:50]]
+    trained = secret_scan.train_randomness_model(small_table(spark, rows, "token string, is_random boolean"))
+    unseen = small_table(spark, [(token,) for token in [*keys[50:], *names[50:], "a", "-Z9"]], "token string")
+    scores = dict(tuples(unseen.select("token", trained.log_ratio(F.col("token")).alias("score"))))
+    assert len(scores) == 22
+    for token, score in scores.items():
+        expected = plain_log_likelihood(token, keys[:50]) - plain_log_likelihood(token, names[:50])
+        assert score == pytest.approx(expected, abs=0.0005 * len(token))
+
+
 def test_a_token_that_a_pattern_covers_is_reported_once(spark, model):
     text = 'password: "Zq8xW3vK9mT2pL7rYb4N"'
     assert scanned(spark, [(1, text)], model)[text] == [("assign", 0, len(text) - 1)]
