@@ -3,6 +3,9 @@
 All that matters for a random order is how often each keyword is asked for. So the log is counted once and never copied
 or sorted per trial; each task deals its own orders from the counts, a bounded handful at a time. Pools of keywords
 that share no advertiser, the rules and the trials all run side by side.
+
+A pool with more offers than a task may hold is not dealt. Spark sorts its queries into one order per trial, and each
+trial is placed like a market of its own: by joins, or in bounded periods with the budgets carried as a table.
 """
 
 from collections.abc import Iterator, Sequence
@@ -14,22 +17,26 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from insightmill.functions.numbers import seeded_hash
 from insightmill.operators.ads.auction import Auction
-from insightmill.operators.ads.bids import KEYWORD, market_budgets, offers, search_counts
+from insightmill.operators.ads.bids import ADVERTISER, KEYWORD, arrivals, market_budgets, offers, search_counts
 from insightmill.operators.ads.placement import (
     ROWS_PER_TASK,
     opening_accounts,
     per_rule,
+    place_queries,
     share_of_budget,
     solvent_offers,
     with_pools,
 )
 from insightmill.operators.joins import lookup
+from insightmill.operators.ordering import numbered
 from insightmill.session import task_count
-from insightmill.storage.scratch import materialize
+from insightmill.storage.scratch import materialize, materialize_counted
 
 QUERIES_PER_DEAL = 50_000
 SALES_PER_TASK = 8_000_000
+OFFERS_PER_TASK = 1_000_000
 
 # Trials run in lockstep, this many at a time, unless a keyword has more than this many offers.
 TRIALS_IN_LOCKSTEP = 100
@@ -73,6 +80,30 @@ def _with_trial_ranges(supply: DataFrame, trials: int, rows_per_task: int) -> Da
     return lookup(supply, sizes, "pool").withColumn("first", F.explode(F.sequence(F.lit(0), F.lit(trials - 1), "runs")))
 
 
+def _cents_by_placement(
+    pooled: DataFrame, accounts: DataFrame, queries: DataFrame, trials: int, seed: int, rows_per_task: int
+) -> DataFrame:
+    """Per market and rule, the ``cents`` that some pools earn in all trials, with no task holding a whole pool."""
+    markets = pooled.select("market_id").distinct()
+    runs = markets.withColumn("trial", F.explode(F.sequence(F.lit(0), F.lit(trials - 1))))
+    runs = numbered(runs, "run", ["market_id", "trial"])
+
+    def per_run(rows: DataFrame) -> DataFrame:
+        return rows.join(runs, "market_id").withColumn("market_id", F.col("run")).drop("run")
+
+    log = per_run(lookup(arrivals(queries), pooled.select(*KEYWORD).distinct(), KEYWORD, "left_semi"))
+    shuffled = numbered(log, "place", ["market_id", seeded_hash(seed, "query_no", "trial"), "query_no"])
+    sales = place_queries(
+        shuffled.selectExpr("place AS query_no", "market_id", "keyword AS query_text"),
+        per_run(pooled).drop("trial", "pool", "searches"),
+        per_run(accounts.join(pooled, ADVERTISER, "left_semi")).drop("trial"),
+        rows_per_task,
+    )
+    cents = (F.sum("price") * 100).cast("bigint").alias("cents")
+    by_run = sales.groupBy(F.col("market_id").alias("run"), "rule").agg(cents)
+    return by_run.join(runs, "run").select("market_id", "rule", "cents")
+
+
 def mean_revenue(
     bids: DataFrame,
     queries: DataFrame,
@@ -91,15 +122,19 @@ def mean_revenue(
         return pa.table({"market_id": [market], "rule": [rule], "cents": [cents]})
 
     asked_for = materialize(lookup(with_pools(offers(bids)), search_counts(queries), KEYWORD))
-    group = ["market_id", "pool", "rule", "first", "runs"]
-    earned = (
-        solvent_offers(_with_trial_ranges(asked_for, trials, rows_per_task), opening_accounts(bids, rules))
+    vast, vast_count = materialize_counted(asked_for.groupBy("pool").count().where(F.col("count") > OFFERS_PER_TASK))
+    dealt = asked_for.join(vast, "pool", "left_anti") if vast_count else asked_for
+    accounts, group = opening_accounts(bids, rules), ["market_id", "pool", "rule", "first", "runs"]
+    cents = (
+        solvent_offers(_with_trial_ranges(dealt, trials, rows_per_task), accounts)
         .repartition(task_count(bids.sparkSession, queries.count() * len(rules) * trials, SALES_PER_TASK), *group)
         .groupBy(*group)
         .applyInArrow(run_trials, "market_id bigint, rule string, cents bigint")
-        .groupBy("market_id", "rule")
-        .agg((F.sum("cents") / 100 / trials).alias("mean_revenue"))
     )
+    if vast_count:
+        placed = materialize(asked_for.join(vast, "pool", "left_semi"))
+        cents = cents.unionByName(_cents_by_placement(placed, accounts, queries, trials, seed, rows_per_task))
+    earned = cents.groupBy("market_id", "rule").agg((F.sum("cents") / 100 / trials).alias("mean_revenue"))
     return (
         per_rule(market_budgets(bids), rules)
         .join(earned, ["market_id", "rule"], "left")

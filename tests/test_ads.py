@@ -8,6 +8,7 @@ from decimal import Decimal
 import numpy as np
 import pytest
 
+from insightmill.functions.numbers import seeded_hash
 from insightmill.operators.ads import greedy, placement
 from insightmill.operators.ads.auction import RULES
 from insightmill.operators.ads.bids import offers as usable_offers
@@ -120,6 +121,23 @@ def test_the_random_orders_do_not_depend_on_the_size_limit(spark, awkward):
     assert_same_rows(split, ads.ad_competitive_ratio(spark, awkward), tolerance=0)
 
 
+def test_pools_too_large_for_a_task_are_placed_trial_by_trial(spark, awkward, monkeypatch):
+    monkeypatch.setattr("insightmill.operators.ads.shuffles.OFFERS_PER_TASK", 0)
+    bids, log, revenue = stored(awkward, "ad_bids"), stored(awkward, "ad_queries"), Counter()
+    copies = read_queries(spark, awkward).selectExpr("query_no", "explode(array(0, 1)) AS trial")
+    luck = {row[:2]: row[2] for row in tuples(copies.withColumn("luck", seeded_hash(5, "query_no", "trial")))}
+    for trial in range(2):
+        order = sorted(log, key=lambda row, trial=trial: luck[row[0], trial])
+        for rule in RULES:
+            for _, market, _, _, price, _ in ad_allocation(bids, order, rule):
+                revenue[market, rule] += price or 0
+    expected = [(market, rule, float(revenue[market, rule]) / 2) for market in {b[1] for b in bids} for rule in RULES]
+    tables = read_bids(spark, awkward), read_queries(spark, awkward)
+    half = placement.largest_market(usable_offers(tables[0]), tables[1]) // 2
+    found = mean_revenue(*tables, RULES, trials=2, seed=5, rows_per_task=half)
+    assert_same_rows(found.select("market_id", "rule", "mean_revenue"), expected)
+
+
 def test_orders_dealt_in_parts_are_uniform():
     generator = np.random.default_rng(0)
     deals = (random_order(np.array([2, 1, 1]), generator, deal_size=2) for _ in range(6000))
