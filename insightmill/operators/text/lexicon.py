@@ -7,7 +7,6 @@ from insightmill.operators.ordering import running_totals
 
 SENTIMENTS = ("positive", "negative")
 WINDOW_SECONDS = 10
-INLINE_WORDS = 200_000
 
 
 def lexicon(positive: DataFrame, negative: DataFrame) -> DataFrame:
@@ -52,25 +51,13 @@ def _window_start(seconds: int) -> Column:
     return F.timestamp_micros(micros - F.pmod(micros, seconds * 1_000_000)).alias("window_start")
 
 
-def window_counts(
-    posts: DataFrame, words: DataFrame, seconds: int = WINDOW_SECONDS, inline_limit: int = INLINE_WORDS
-) -> DataFrame:
+def window_counts(posts: DataFrame, words: DataFrame, seconds: int = WINDOW_SECONDS) -> DataFrame:
     """Per window of posting time and sentiment: its ``words`` and the ``post_count`` that they come from.
 
-    It is a single aggregation, so it also takes a stream. A lexicon of up to ``inline_limit`` words is part of the plan
-    and a window keeps two counts; a larger one is joined, and a window has to remember its posts.
+    The counts of different posts add up, so a feed can be counted batch by batch.
     """
-    timed, head = posts.where("posted_at IS NOT NULL"), words.take(inline_limit + 1)
-    if len(head) > inline_limit:
-        found = sentiment_words(timed, words).groupBy(_window_start(seconds), "sentiment")
-        return found.agg(F.count("*").alias("words"), F.size(F.collect_set("post_id")).cast("long").alias("post_count"))
-
-    def tally(sentiment: str) -> Column:
-        listed = [row.word for row in head if row.sentiment == sentiment]
-        count = F.size(F.filter(F.split("body", " "), lambda piece: piece.isin(listed)))
-        return F.struct(F.lit(sentiment).alias("sentiment"), count.alias("count"))
-
-    per_post = timed.select(_window_start(seconds), F.inline(F.array(*map(tally, SENTIMENTS)))).where("count > 0")
+    found = sentiment_words(posts.where("posted_at IS NOT NULL"), words)
+    per_post = found.groupBy(_window_start(seconds), "sentiment", "post_id").count()
     return per_post.groupBy("window_start", "sentiment").agg(
         F.sum("count").alias("words"), F.count("*").alias("post_count")
     )

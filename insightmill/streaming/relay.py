@@ -14,13 +14,15 @@ from insightmill.streaming.feeds import Feed
 class Relay:
     """A folder of the job that results are handed to, each exactly once, and the stream of their ``rows``.
 
-    A result appears whole, by the renaming of its folder; like Spark's checkpoints, this needs atomic renames.
+    A result appears whole, by the renaming of its folder; like Spark's checkpoints, this needs atomic renames. Results
+    that are ``divisible`` need not be taken whole, so a backlog of them is read in batches as bounded as the feed's.
     """
 
-    def __init__(self, feed: Feed, name: str, schema: str) -> None:
+    def __init__(self, feed: Feed, name: str, schema: str, divisible: bool = False) -> None:
         self._spark, self._folder = feed.spark, f"{feed.folder}/relays/{name}"
         files.make_folder(self._spark, self._ready(""))
-        self.rows = feed.follow(self._ready(""), schema)
+        limit = {"maxBytesPerTrigger": feed.live.batch_bytes} if divisible and feed.live else {}
+        self.rows = feed.follow(self._ready(""), schema, **limit)
 
     def _ready(self, label: str) -> str:
         return f"{self._folder}/ready/{label}"

@@ -29,6 +29,7 @@ from insightmill.streaming.closing import Windowing, count_in_closing_windows
 from insightmill.streaming.feeds import REPLAY_BATCHES, Feed, Input, Live
 from insightmill.streaming.keyed_state import UpdateRule, update_by_key
 from insightmill.streaming.moods import SMOOTHING, smoothed_mood
+from insightmill.streaming.relay import Relay
 from insightmill.streaming.tables import BatchTable, KeyedTable
 
 STEPS = "time_step int, sentiment string, post_count bigint, words bigint, running_total bigint"
@@ -106,12 +107,19 @@ def stream_sentiment_windows(
 ) -> DataFrame:
     """Count sentiment words per window of posting time into the table ``windows``.
 
-    There is no watermark: windows stay in the state store, so a post corrects its own window however late it comes.
+    Each batch is joined with the lexicon, of any size, and counted on its own; the state store adds up two numbers per
+    window and sentiment. There is no watermark, so a post corrects its own window however late it comes.
     """
     feed, lexicon = Feed(spark, POST_FEED, data, output, live), materialize(read_lexicon(spark, data))
     windows = KeyedTable(spark, f"{feed.folder}/windows", WINDOWS, ["window_start", "sentiment"])
-    changes = window_counts(feed.rows, lexicon, seconds)
-    feed.run(windows=changes.writeStream.outputMode("update").foreachBatch(windows.upsert))
+    counts = Relay(feed, "counts", WINDOWS, divisible=True)
+
+    def count(posts: DataFrame, batch_id: int) -> None:
+        counts.hand_over(window_counts(posts, lexicon, seconds), f"batch-{batch_id}")
+
+    changes = counts.rows.groupBy(*windows.keys).agg(*(F.sum(name).alias(name) for name in ("words", "post_count")))
+    sink = changes.writeStream.outputMode("update").foreachBatch(windows.upsert)
+    feed.run_in_stages({"counts": feed.rows.writeStream.foreachBatch(count)}, {"windows": sink})
     return windows.read()
 
 

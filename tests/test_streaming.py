@@ -113,8 +113,8 @@ def test_a_backlog_is_worked_off_in_bounded_batches_with_state_off_the_heap(spar
     assert spark.conf.getAll == before
 
 
-def test_window_counts_with_a_lexicon_too_large_for_the_plan(spark, awkward):
-    counts = window_counts(read_posts(spark, awkward), read_lexicon(spark, awkward), inline_limit=1)
+def test_window_counts_with_a_lexicon_too_large_to_broadcast(spark, awkward, as_if_large):
+    counts = window_counts(read_posts(spark, awkward), read_lexicon(spark, awkward))
     assert_same_rows(counts, query(awkward, text_sql.SENTIMENT_WINDOWS))
 
 
