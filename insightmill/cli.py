@@ -31,7 +31,7 @@ _JOB_PREFIXES = {
     music: "music_",
     prices: "price_",
     quiz: "quiz_",
-    segments: ("market_", "member_", "segment_"),
+    segments: ("friendship_", "market_", "member_", "segment_"),
     sentiment: ("sentiment_", "text_"),
     text: ("sentiment_", "text_"),
     ad_streams: "stream_",
