@@ -6,8 +6,8 @@ segments that they touch. The head of a queue decides whether its segment gives
 wish is granted if it agrees with both heads and still pays with all those ahead of it counted in. The very first wish
 is the head of both its queues, so every turn with a wish has a move.
 
-The *state* has a row per vertex: ``id``, ``degree``, ``reach``, its number of offers, ``segment``, the ``turn`` to come,
-the turn that it last ``moved_in`` and, where traits count, its unit ``vector``.
+The *state* has a row per vertex: ``id``, ``degree``, ``reach`` (its number of offers), ``segment``, the ``turn`` to
+come, the turn that it last ``moved_in`` and, where traits count, its unit ``vector``.
 """
 
 from dataclasses import dataclass
