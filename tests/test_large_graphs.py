@@ -12,6 +12,7 @@ from insightmill.operators.graph.arc_table import ArcTable
 from insightmill.operators.graph.closeness import closeness
 from insightmill.operators.graph.labels import DistanceLabels
 from insightmill.operators.graph.walks import WalkSampler
+from insightmill.operators.joins import map_blocks
 from insightmill.plans import graphs
 from insightmill.session import small_table
 from insightmill.storage.runs import current_run
@@ -74,6 +75,23 @@ def test_labels_give_the_distance_of_every_pair_and_cross_a_chain_in_few_passes(
     assert sizes["vertices"] == len(graph) and sizes["mean_label"] < len(graph) / 10
 
 
+def test_no_block_gets_more_label_entries_than_a_task_may_hold(spark, monkeypatch):
+    loads = []
+
+    def watched(rows, *arguments):
+        weighed = rows.selectExpr("block", "if(offered, 1, size(label)) AS entries")
+        loads.extend(load for _, load in tuples(weighed.groupBy("block").sum("entries")))
+        return map_blocks(rows, *arguments)
+
+    monkeypatch.setattr("insightmill.operators.graph.labels.ENTRIES_PER_TASK", 700)
+    monkeypatch.setattr("insightmill.operators.graph.labels.map_blocks", watched)
+    edges = sparse_edges(range(50), 300, 3)
+    graph, labels = neighbours(edges), DistanceLabels.of(graph_of(spark, edges))
+    expected = [(start, end, hops(graph, start).get(end)) for start in graph for end in graph]
+    assert_same_rows(labels.distances(small_table(spark, [row[:2] for row in expected], PAIRS)), expected)
+    assert max(loads) <= 700 < sum(loads) / 3
+
+
 def test_saved_labels_answer_new_pairs_without_the_graph(spark, tmp_path):
     data = write_tables(tmp_path / "data", friend_edges=[(1, 2), (3, 2), (3, 4)])
     small_table(spark, [(1, 4), (4, 1), (2, 3)], PAIRS).write.parquet(pairs := f"{tmp_path}/pairs")
