@@ -1,9 +1,13 @@
 """What random walks send to the tasks and leave on disk."""
 
 import itertools
+from pathlib import Path
+from urllib.parse import urlparse
 
+from insightmill.operators.graph.stitching import Stitcher
 from insightmill.operators.graph.walks import WalkSampler
-from tests.support import tuples
+from insightmill.storage.scratch import new_folder, shuffles_freed
+from tests.support import assert_same_rows, tuples
 from tests.test_graphs import graph_of
 
 
@@ -12,3 +16,26 @@ def test_a_graph_is_measured_by_its_arcs_and_not_by_the_length_of_their_ids(spar
     sampler = WalkSampler(graph, 5, broadcast_bytes=5000)
     assert [len(path) for _, _, path in tuples(sampler.walks([0]))] == [5] * 30
     assert sampler.joins == 0
+
+
+def test_joins_walk_in_waves_and_keep_only_the_paths(spark, monkeypatch):
+    waves, walk = [], Stitcher.__call__
+    monkeypatch.setattr("insightmill.operators.graph.walks.STEPS_PER_WAVE", 60)
+    monkeypatch.setattr(Stitcher, "__call__", lambda *given: waves.append(given[1].count()) or walk(*given))
+    graph = graph_of(spark, list(itertools.pairwise(range(10))))
+    sampler = WalkSampler(graph, 3, broadcast_bytes=0, segment_length=3)
+    scratch = Path(urlparse(new_folder(spark)).path).parent
+    before = set(scratch.iterdir())
+    paths = sampler.walks(range(3))
+    assert waves == [20, 10] and len(set(scratch.iterdir()) - before) == 2
+    assert_same_rows(paths, WalkSampler(graph, 3).walks(range(3)))
+
+
+def test_shuffles_are_freed_until_the_last_of_overlapping_blocks_ends(spark, configure):
+    key, first, second = "spark.sql.classic.shuffleDependency.fileCleanup.enabled", *map(shuffles_freed, [spark] * 2)
+    configure({key: "false"})
+    first.__enter__()
+    with second:
+        first.__exit__(None, None, None)
+        assert spark.conf.get(key) == "true"
+    assert spark.conf.get(key) == "false"
