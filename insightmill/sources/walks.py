@@ -53,5 +53,7 @@ def write_walks(sampler: WalkSampler, walks: int, folder: str, rebuild: bool = F
             sampler.walks([number], as_text=True).select("path").write.text(done[number])
 
     missing = [number for number in range(walks) if number not in done]
-    side_by_side(spark, *(partial(write, missing[i::WALK_NUMBERS_AT_ONCE]) for i in range(WALK_NUMBERS_AT_ONCE)))
+    # The joins of one walk number keep all cores busy; several at once would only multiply their disk.
+    at_once = 1 if sampler.by_joins else WALK_NUMBERS_AT_ONCE
+    side_by_side(spark, *(partial(write, missing[i::at_once]) for i in range(at_once)))
     return [done[number] for number in range(walks)]
