@@ -128,6 +128,19 @@ def test_word_vectors_do_not_depend_on_sharding(spark, configure):
     assert not any(whole["alone"]) and np.dot(whole["a1"], whole["a2"]) > 0.9 > 0 > np.dot(whole["a1"], whole["b1"])
 
 
+def test_word_vectors_are_the_same_when_taken_a_few_columns_at_a_time(spark, configure, monkeypatch):
+    draw, widths, multiply = np.random.default_rng(2), [], embedding._multiply
+    lines = [(" ".join(f"{'abc'[n % 3]}{word}" for word in draw.integers(0, 2 + n // 9, 9)),) for n in range(300)]
+    sentences = spark.createDataFrame(lines, "text string")
+    whole = tuples(embedding.learn_word_vectors(sentences, 4, 2, 2))
+    configure({"spark.sql.execution.arrow.maxRecordsPerBatch": "20"})
+    for name, limit in {"NUMBERS_PER_SHARD": 1, "FEWEST_COLUMNS": 3, "_TOKENS_PER_PIECE": 100}.items():
+        monkeypatch.setattr(embedding, name, limit)
+    monkeypatch.setattr(embedding, "_multiply", lambda *given: widths.append(len(given[5])) or multiply(*given))
+    assert_same_rows(embedding.learn_word_vectors(sentences, 4, 2, 2), whole, 1e-5)
+    assert widths == [3, 2, 3, 2]
+
+
 def test_a_long_stop_list_is_joined(spark, awkward):
     texts = with_content_tokens(
         text.read_documents(spark, awkward), read_word_list(spark, awkward, "stop"), inline_limit=1
