@@ -7,6 +7,7 @@ advertiser can tell by itself where they stop; and where they stop is where thos
 All advertisers do this at once, over and over, beginning as if no budget ever ran out. The earliest wrong stop is put
 right in every pass, so the only state that no longer changes is the one that placing the queries in order gives. The
 number of passes is that of the longest chain in which one budget's end hastens another's, not that of such ends.
+A pass revises only the advertisers with a start that has shifted, and markets that have settled are set aside.
 """
 
 from pyspark.sql import DataFrame, Window, WindowSpec
@@ -15,12 +16,13 @@ from pyspark.sql import functions as F
 from insightmill.operators.ads.bids import ADVERTISER, KEYWORD
 from insightmill.operators.ordering import numbered
 from insightmill.session import task_count
-from insightmill.storage.scratch import materialize, materialize_bucketed, materialize_measured, release
+from insightmill.storage.scratch import combined, materialize, materialize_bucketed, materialize_measured, release
 
 MAX_PASSES = 100
 
 _QUERIES_PER_BUCKET = 4_000_000
 _TURNS_AT_ONCE = 1 << 16
+_PASSES_PER_SIFTING = 8
 
 
 def _best_first() -> list:
@@ -38,7 +40,8 @@ def _with_queries(offers: DataFrame, log: DataFrame, until: str) -> DataFrame:
     reached = offers.withColumn("until", F.expr(until)).where("start < until")
     pieces = reached.withColumn("piece", F.expr(f"explode(sequence(start, until - 1, {_TURNS_AT_ONCE}))"))
     turns = F.expr(f"explode(sequence(piece, least(piece + {_TURNS_AT_ONCE}, until) - 1))")
-    return pieces.withColumn("turn", turns).join(log, "turn")
+    # Spark sizes the turns by the few offers that they come from, and would broadcast them however many they are.
+    return pieces.withColumn("turn", turns).join(log.hint("merge"), "turn")
 
 
 def _purchases(offers: DataFrame, log: DataFrame) -> DataFrame:
@@ -61,6 +64,21 @@ def _purchases(offers: DataFrame, log: DataFrame) -> DataFrame:
     )
 
 
+def _restarted(offers: DataFrame) -> DataFrame:
+    """The offers with a ``start`` where the better ones stop. All of an advertiser's are ``stale`` if one shifts."""
+    better = Window.partitionBy(*KEYWORD).orderBy(*_best_first()).rowsBetween(Window.unboundedPreceding, -1)
+    start = F.coalesce(F.max("stop").over(better), "first")
+    shifted = offers.withColumns({"stale": start != F.col("start"), "start": start})
+    return shifted.withColumn("stale", F.max("stale").over(Window.partitionBy(*ADVERTISER)))
+
+
+def _revised(offers: DataFrame, log: DataFrame) -> DataFrame:
+    """The offers with their new ``stop``, and whether it has ``moved``."""
+    stop = F.expr("if(stale, start + coalesce(bought, 0), stop)")
+    revised = offers.join(_purchases(offers.where("stale"), log), [*ADVERTISER, "line_no"], "left")
+    return revised.withColumns({"moved": stop != F.col("stop"), "stop": stop}).drop("bought")
+
+
 def greedy_sales(arrivals: DataFrame, supply: DataFrame) -> tuple[DataFrame, DataFrame | None]:
     """The sales of the ``arrivals`` to solvent offers, with money in cents, and the markets left out, if any.
 
@@ -72,20 +90,23 @@ def greedy_sales(arrivals: DataFrame, supply: DataFrame) -> tuple[DataFrame, Dat
     buckets = task_count(arrivals.sparkSession, size["queries"] or 0, _QUERIES_PER_BUCKET)
     log = materialize_bucketed(ordered.select("turn", "query_no"), ["turn"], buckets)
 
-    better = Window.partitionBy(*KEYWORD).orderBy(*_best_first()).rowsBetween(Window.unboundedPreceding, -1)
-    offers, unsettled = materialize(supply.join(spans, KEYWORD).withColumn("stop", F.col("end"))), None
-    for _ in range(MAX_PASSES):
-        started = offers.withColumn("start", F.coalesce(F.max("stop").over(better), "first"))
-        stop = F.expr("start + coalesce(bought, 0)")
-        revised = started.join(_purchases(started, log), [*ADVERTISER, "line_no"], "left")
-        revised = revised.withColumns({"moved": stop != F.col("stop"), "stop": stop}).drop("bought")
-        previous, (offers, progress) = offers, materialize_measured(revised, moved=F.count_if("moved"))
-        release(previous)
+    opening = {"start": F.lit(-1).cast("long"), "stop": F.col("end")}
+    offers, settled, unsettled = materialize(supply.join(spans, KEYWORD).withColumns(opening)), [], None
+    for number in range(1, MAX_PASSES + 1):
+        started = materialize(_restarted(offers))
+        previous, (offers, progress) = offers, materialize_measured(_revised(started, log), moved=F.count_if("moved"))
+        release(previous, started)
         if not progress["moved"]:
+            settled.append(offers)
             break
+        if number % _PASSES_PER_SIFTING == 0 or number == MAX_PASSES:
+            moving = materialize(offers.where("moved").select("market_id").distinct())
+            settled.append(materialize(offers.join(moving, "market_id", "left_anti")))
+            previous, offers = offers, materialize(offers.join(moving, "market_id", "left_semi"))
+            release(previous)
     else:
-        unsettled = materialize(offers.where("moved").select("market_id").distinct())
-        offers = offers.join(unsettled, "market_id", "left_anti")
+        unsettled = materialize(offers.select("market_id").distinct())
+    offers = combined(settled)
     budget_left = (F.col("left") - F.sum("bid").over(_so_far())).alias("budget_left")
     sales = _with_queries(offers, log, "stop").withColumn("price", F.col("bid"))
     return sales.select("rule", *ADVERTISER, "query_no", "price", budget_left), unsettled

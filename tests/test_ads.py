@@ -64,6 +64,16 @@ def test_greedy_sells_by_joins_alone_unless_a_market_is_slow_to_settle(spark, tm
     assert len(in_one_task) == periods
 
 
+def test_greedy_revises_only_advertisers_whose_stretches_have_shifted(spark, tmp_path, monkeypatch):
+    rivals = [(who, 0, who, "tea", Decimal(9 - who), Decimal(20)) for who in range(4)]
+    bids = rivals + [(10 + market, market, 1, "tea", Decimal(1), Decimal(2)) for market in range(1, 21)]
+    data = write_tables(tmp_path, ad_bids=bids, ad_queries=[(n, n % 21, "tea") for n in range(420)])
+    revised, purchases = [], greedy._purchases
+    monkeypatch.setattr(greedy, "_purchases", lambda *given: revised.append(given[0].count()) or purchases(*given))
+    assert_same_rows(ads.ad_greedy_allocation(spark, data), expected_allocation(data, "greedy"))
+    assert revised[0] == len(bids) and max(revised[1:]) < len(rivals)
+
+
 def test_rules_that_run_side_by_side_on_a_large_market_each_take_their_own_way(spark, awkward):
     bids, rules = read_bids(spark, awkward), ["greedy", "msvv"]
     sales = place_queries(read_queries(spark, awkward), usable_offers(bids), opening_accounts(bids, rules), 60)
