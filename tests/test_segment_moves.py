@@ -86,6 +86,28 @@ def test_a_hub_weighs_all_its_friends_and_takes_them_in_through_lanes(spark, tmp
     assert len(joined) > 200 and min(joined) > 200
 
 
+@pytest.mark.parametrize("alpha", [0.0, 0.5])
+def test_bounds_spare_most_options_their_vectors_and_change_no_wish(spark, tmp_path, monkeypatch, alpha):
+    draw, sizes, contenders = random.Random(0), [], moves.MoveRule._contenders
+    members = [(member, None, [draw.gauss(0.5, 1) for _ in range(48)] if member % 9 else None) for member in range(80)]
+    edges = [tuple(draw.sample(range(80), 2)) for _ in range(200)]
+    network = network_of(spark, write_tables(tmp_path, friend_edges=edges, member_traits=members))
+    state, offers = starting_state(network, by_traits=True, seed=0)
+    state = state.withColumn("segment", state["id"] % 50)
+    rule = moves.MoveRule(offers, alpha, network.width, network.total_degree, 0)
+
+    def all_of(rule, options):
+        sizes.extend([contenders(rule, options).count(), options.count()])
+        return options
+
+    wishes = rule.wishes(state, rule.totals(state))
+    bounded = sorted(wishes.collect())
+    assert "BroadcastExchange" not in wishes._jdf.queryExecution().executedPlan().toString()
+    monkeypatch.setattr(moves.MoveRule, "_contenders", all_of)
+    assert bounded == sorted(rule.wishes(state, rule.totals(state)).collect())
+    assert len(bounded) > 5 and 2 * sizes[0] < sizes[1]
+
+
 def test_equal_vectors_do_not_all_look_to_the_same_few(spark):
     points = small_table(spark, [(at, [at % 2, 1.0 - at % 2]) for at in range(400)], "id bigint, vector array<float>")
     pairs = tuples(lookalikes(points, 400, 100, 0))
