@@ -72,12 +72,16 @@ def _total_cents(pool: pa.Table, rule: str, trials: range, seed: int) -> int:
     return sum(price for _, _, price, _ in auction.sell(chain.from_iterable(deal.tolist() for deal in orders[0])))
 
 
-def _with_trial_ranges(supply: DataFrame, trials: int, rows_per_task: int) -> DataFrame:
-    """Copy each pool's offers once per group of trials; a large or crowded pool gets a task for every trial."""
+def _with_trial_ranges(supply: DataFrame, accounts: DataFrame, trials: int, rows_per_task: int) -> DataFrame:
+    """Copy each pool's solvent offers once per group of trials; a large or crowded pool gets a task for every trial.
+
+    The copies are made last, so that no join has to shuffle and sort them.
+    """
     keywords = supply.groupBy("pool", "keyword").agg(F.count("*").alias("offers"), F.max("searches").alias("searches"))
     is_modest = (F.max("offers") <= OFFERS_IN_LOCKSTEP) & (F.expr("sum(offers + searches)") <= rows_per_task // 10)
     sizes = keywords.groupBy("pool").agg(F.when(is_modest, TRIALS_IN_LOCKSTEP).otherwise(1).alias("runs"))
-    return lookup(supply, sizes, "pool").withColumn("first", F.explode(F.sequence(F.lit(0), F.lit(trials - 1), "runs")))
+    solvent = solvent_offers(lookup(supply, sizes, "pool"), accounts)
+    return solvent.withColumn("first", F.explode(F.sequence(F.lit(0), F.lit(trials - 1), "runs")))
 
 
 def _cents_by_placement(
@@ -126,7 +130,7 @@ def mean_revenue(
     dealt = asked_for.join(vast, "pool", "left_anti") if vast_count else asked_for
     accounts, group = opening_accounts(bids, rules), ["market_id", "pool", "rule", "first", "runs"]
     cents = (
-        solvent_offers(_with_trial_ranges(dealt, trials, rows_per_task), accounts)
+        _with_trial_ranges(dealt, accounts, trials, rows_per_task)
         .repartition(task_count(bids.sparkSession, queries.count() * len(rules) * trials, SALES_PER_TASK), *group)
         .groupBy(*group)
         .applyInArrow(run_trials, "market_id bigint, rule string, cents bigint")
