@@ -59,10 +59,10 @@ def _span_by_span(
 
 
 def _partial_sums(sharpness: float, probes: pa.Table, items: pa.Table) -> pa.Table:
-    past = to_matrix(items["vector"]).T * sharpness
+    past = to_matrix(items["vector"]).T
     labels = np.column_stack([items["change"].to_numpy(), np.ones(len(items))])
     parts = np.array_split(to_matrix(probes["vector"]), len(probes) * len(items) // SCORES_AT_ONCE + 1)
-    weighted, weights = np.vstack([np.exp(part @ past) @ labels for part in parts]).T
+    weighted, weights = np.vstack([np.exp(part * sharpness @ past) @ labels for part in parts]).T
     columns = [*probes.select(WINDOW).columns, np.full(len(probes), len(items)), weighted, weights]
     return pa.table(columns, [*WINDOW, "past_windows", "weighted", "weights"])
 
