@@ -116,3 +116,17 @@ def shuffled_scans(frame):
             kind = "bucketed" if "Bucketed: true" in scan else "plain"
             shuffled[kind] = shuffled.get(kind, False) or "Exchange" in before_join
     return shuffled
+
+
+def shuffled_rows(frame):
+    """Run a query and give the number of rows that each of its shuffles wrote."""
+
+    def written(node):
+        name = node.nodeName()
+        if name.endswith("QueryStage"):
+            return written(node.plan())
+        own = [node.metrics().apply("shuffleRecordsWritten").value()] if name == "Exchange" else []
+        return own + [rows for at in range(node.children().size()) for rows in written(node.children().apply(at))]
+
+    frame.collect()
+    return written(frame._jdf.queryExecution().executedPlan().executedPlan())
