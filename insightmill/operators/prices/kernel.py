@@ -20,7 +20,7 @@ from insightmill.functions.numbers import is_finite, seeded_hash
 from insightmill.operators.cone_search import ConeIndex, Effort
 from insightmill.operators.matching import NUMBERS_PER_BLOCK, SCORES_AT_ONCE, Tiling, by_kind
 from insightmill.operators.ordering import top_per_group
-from insightmill.session import core_count, side_by_side
+from insightmill.session import core_count, setting, side_by_side
 from insightmill.sources.prices import SPANS
 from insightmill.storage.scratch import combined, materialize, materialize_bucketed, materialize_counted, release
 
@@ -31,6 +31,8 @@ WINDOW = ["dataset", "sample_id", "span"]
 _WINDOW_FIELDS = "dataset string, sample_id bigint, span int"
 _SUMS = f"{_WINDOW_FIELDS}, past_windows bigint, weighted double, weights double"
 _ROWS_WORTH_A_BLOCK = 1000
+_PAST_WINDOWS_AT_ONCE = 2048
+_BATCH_BYTES = 2 << 20
 
 
 def _as_probes(windows: DataFrame) -> DataFrame:
@@ -59,10 +61,12 @@ def _span_by_span(
 
 
 def _partial_sums(sharpness: float, probes: pa.Table, items: pa.Table) -> pa.Table:
-    past = to_matrix(items["vector"]).T
-    labels = np.column_stack([items["change"].to_numpy(), np.ones(len(items))])
-    parts = np.array_split(to_matrix(probes["vector"]), len(probes) * len(items) // SCORES_AT_ONCE + 1)
-    weighted, weights = np.vstack([np.exp(part * sharpness @ past) @ labels for part in parts]).T
+    shapes, sums = to_matrix(probes["vector"]), np.zeros((len(probes), 2))
+    for batch in filter(len, items.to_batches(_PAST_WINDOWS_AT_ONCE)):
+        past, labels = to_matrix(batch["vector"]).T, np.column_stack([batch["change"], np.ones(len(batch))])
+        parts = np.array_split(shapes, len(probes) * len(batch) // SCORES_AT_ONCE + 1)
+        sums += np.vstack([np.exp(part * sharpness @ past) @ labels for part in parts])
+    weighted, weights = sums.T
     columns = [*probes.select(WINDOW).columns, np.full(len(probes), len(items)), weighted, weights]
     return pa.table(columns, [*WINDOW, "past_windows", "weighted", "weights"])
 
@@ -88,7 +92,10 @@ def kernel_estimates(
     def sums(probes: DataFrame, items: DataFrame, tiles: Tiling) -> DataFrame:
         return tiles.apply(probes, items, partial(_partial_sums, sharpness), _SUMS)
 
-    return _estimates(windows, _span_by_span(windows, history.where(is_finite("next_change")), tiling, sums))
+    # A worker holds a few batches beside its history, and Spark's usual 10,000 rows are too many for long windows.
+    with setting(windows.sparkSession, "spark.sql.execution.arrow.maxBytesPerBatch", _BATCH_BYTES):
+        parts = materialize(_span_by_span(windows, history.where(is_finite("next_change")), tiling, sums))
+    return _estimates(windows, parts)
 
 
 class BlockedHistory:
