@@ -11,7 +11,7 @@ from pyspark.sql.types import StructField, StructType
 from insightmill.functions.matrices import to_lists
 from insightmill.functions.numbers import is_finite
 from insightmill.operators.embedding import learn_word_vectors
-from insightmill.operators.joins import map_block_pairs
+from insightmill.operators.matching import map_tiles
 from insightmill.operators.ordering import numbered
 from insightmill.session import task_count
 from insightmill.sources.text import LABELS
@@ -89,14 +89,16 @@ def mean_vectors(documents: DataFrame, vectors: DataFrame, size: int) -> DataFra
     """Each document's ``token_count``, its ``known_tokens`` and their mean vector as ``embedding``; zeros if none.
 
     Documents are averaged in blocks, and a block is joined to the vector of each of its words once, not once per
-    occurrence. So frequent words cause no skew, and the vectors need not be small enough to broadcast.
+    occurrence. So frequent words cause no skew, and the vectors need not be small enough to broadcast. A task holds
+    only the vectors of its block; the documents stream past them.
     """
 
     def average(block: pa.Table, known: pa.Table) -> pa.Table:
         tokens = block["tokens"].combine_chunks()
-        rows = pc.index_in(tokens.flatten(), known["word"])
+        rows = pc.index_in(tokens.flatten(), known["word"].drop_null())
         owners, rows = np.asarray(tokens.value_parent_indices().filter(rows.is_valid())), np.asarray(rows.drop_null())
-        columns = np.asarray(pc.list_flatten(known["vector"]), float).reshape(-1, size).T.copy()
+        parts = [np.asarray(chunk.flatten()).reshape(-1, size) for chunk in known["vector"].chunks]
+        columns = (np.concatenate([part[:, at] for part in parts], dtype=float) for at in range(size))
         sums = np.column_stack([np.bincount(owners, column.take(rows), len(block)) for column in columns])
         counts = np.bincount(owners, minlength=len(block)).astype(np.int32)
         figures = [tokens.value_lengths(), counts, to_lists(sums / np.maximum(counts, 1)[:, None])]
@@ -107,7 +109,10 @@ def mean_vectors(documents: DataFrame, vectors: DataFrame, size: int) -> DataFra
     dealt = documents.withColumn("block", F.pmod(F.hash("post_id"), blocks))
     needs = dealt.select("block", F.explode("tokens").alias("word")).distinct()
     schema = ", ".join(f"{name} {kind}" for name, kind in [*documents.select(DOCUMENT).dtypes, *_EMBEDDED.items()])
-    return map_block_pairs(dealt, needs.join(vectors, "word"), blocks, average, schema)
+    # A row without a word makes a tile also of a block whose words are all unknown.
+    wordless = documents.sparkSession.range(blocks).selectExpr("int(id) AS block")
+    known = needs.join(vectors.select("word", "vector"), "word").unionByName(wordless, allowMissingColumns=True)
+    return map_tiles(dealt.withColumn("id", F.col("post_id")), known, blocks, average, schema)
 
 
 def learned_vectors(documents: DataFrame, size: int, window: int, passes: int, seed: int) -> DataFrame:
