@@ -1,7 +1,7 @@
 """A corpus of random walks on disk, which can be completed after an interruption.
 
-Walks are lines of space-separated vertices in ``corpus-FINGERPRINT/walk-N/attempt-M``. The fingerprint covers the
-graph and the walk settings, so files made from anything else are never mixed in.
+Walks are lines of space-separated vertices, in gzipped text files below ``corpus-FINGERPRINT/walk-N/attempt-M``. The
+fingerprint covers the graph and the walk settings, so files made from anything else are never mixed in.
 """
 
 from functools import partial
@@ -13,9 +13,12 @@ from insightmill.operators.graph.walks import WalkSampler
 from insightmill.session import side_by_side
 from insightmill.sources.lines import read_lines
 from insightmill.storage import files
+from insightmill.storage.scratch import scratch_scope, shuffles_freed
 
 WALK_NUMBERS_AT_ONCE = 3
 
+_COMPRESSION = {"compression": "gzip", "zlib.compress.level": "BEST_SPEED"}
+
 
 def read_walks(spark: SparkSession, folders: list[str]) -> DataFrame:
     """``walk_no`` and ``path`` of every line in the given attempt folders."""
@@ -50,7 +53,8 @@ def write_walks(sampler: WalkSampler, walks: int, folder: str, rebuild: bool = F
     def write(numbers: list[int]) -> None:
         for number in numbers:
             done[number] = files.next_numbered(spark, homes[number], "attempt")
-            sampler.walks([number], as_text=True).select("path").write.text(done[number])
+            with shuffles_freed(spark), scratch_scope():
+                sampler.walks([number], as_text=True).select("path").write.options(**_COMPRESSION).text(done[number])
 
     missing = [number for number in range(walks) if number not in done]
     # The joins of one walk number keep all cores busy; several at once would only multiply their disk.

@@ -1,11 +1,13 @@
 """What random walks send to the tasks and leave on disk."""
 
+import gzip
 import itertools
 from pathlib import Path
 from urllib.parse import urlparse
 
 from insightmill.operators.graph.stitching import Stitcher
 from insightmill.operators.graph.walks import WalkSampler
+from insightmill.sources.walks import read_walks, write_walks
 from insightmill.storage.scratch import new_folder, shuffles_freed
 from tests.support import assert_same_rows, tuples
 from tests.test_graphs import graph_of
@@ -39,3 +41,17 @@ def test_shuffles_are_freed_until_the_last_of_overlapping_blocks_ends(spark, con
         first.__exit__(None, None, None)
         assert spark.conf.get(key) == "true"
     assert spark.conf.get(key) == "false"
+
+
+def test_walk_files_are_compressed_text_and_nothing_else_is_kept(spark, tmp_path):
+    graph = graph_of(spark, list(itertools.pairwise(range(10**12, 10**12 + 200))))
+    sampler = WalkSampler(graph, 3, broadcast_bytes=0, segment_length=3)
+    scratch = Path(urlparse(new_folder(spark)).path).parent
+    before = set(scratch.iterdir())
+    folders = write_walks(sampler, 2, str(tmp_path))
+    assert set(scratch.iterdir()) == before
+    parts = [part.read_bytes() for part in tmp_path.rglob("part-*")]
+    text = b"".join(map(gzip.decompress, parts))
+    assert len(text.splitlines()) == 400 and 3 * sum(map(len, parts)) < len(text)
+    expected = WalkSampler(graph, 3).walks(range(2)).selectExpr("walk_no", "cast(path AS array<string>)")
+    assert_same_rows(read_walks(spark, folders), expected)
