@@ -14,7 +14,7 @@ from insightmill.plans import segments
 from insightmill.session import small_table
 from insightmill.storage.runs import current_run
 from tests.brute_force import modularity
-from tests.support import shuffled_scans, tuples, write_tables, written_lines
+from tests.support import shuffled_rows, shuffled_scans, tuples, write_tables, written_lines
 from tests.test_segments import assert_good_link_segments, friendships, groups_of, network_of
 
 
@@ -120,3 +120,10 @@ def test_equal_vectors_do_not_all_look_to_the_same_few(spark):
 def test_without_links_or_likes_everyone_stays_alone(spark, tmp_path, members):
     network = network_of(spark, write_tables(tmp_path, friend_edges=[(7, 7), (None, 9)], member_traits=members))
     assert sorted(tuples(segments_by_joins(network, 0.5))) == [(row[0], row[0]) for row in members]
+
+
+def test_a_turn_shuffles_its_offers_once(spark, tmp_path):
+    edges = [(one, other) for one in range(30) for other in range(one)]
+    data = write_tables(tmp_path, friend_edges=edges, member_traits=[(member, None, None) for member in range(30)])
+    _, wishes = first_turn(network_of(spark, data))
+    assert [rows for rows in shuffled_rows(wishes) if rows > 300] == [30 * 30]
