@@ -34,7 +34,8 @@ MODEL_ENTRIES = 2_000_000
 _UNSEEN = 1e-8
 # The kind of feature is the number of characters of an n-gram, or this for a whole word.
 _WHOLE_WORD = 0
-_COUNTING_BYTES = 8 << 20
+# Counting takes some dozen times the memory of its texts.
+_COUNTING_BYTES = 1 << 20
 _SCORING_BYTES = 2 << 20
 _FIRST_LOOK = "words bigint, gains array<double>, others array<struct<word: string, count: bigint>>"
 
@@ -194,7 +195,8 @@ def train_language_model(
     partial = labelled.mapInArrow(
         lambda batches: _count_features(batches, longest_gram), "lang string, kind int, hash bigint, count bigint"
     )
-    counts = materialize(partial.groupBy("lang", "kind", "hash").agg(F.sum("count").alias("count")))
+    with small_batches(docs.sparkSession):
+        counts = materialize(partial.groupBy("lang", "kind", "hash").agg(F.sum("count").alias("count")))
     sums = counts.groupBy("lang", "kind").agg(F.sum("count").alias("total"), F.count("*").alias("entries")).collect()
     languages = sorted({row.lang for row in sums})
     totals = [(row.lang, row.kind, languages.index(row.lang), row.total) for row in sums]
