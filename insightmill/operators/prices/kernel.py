@@ -7,12 +7,13 @@ A window's estimate is the mean of the changes that followed the past windows of
 import math
 from collections import Counter
 from collections.abc import Callable, Iterator
+from contextlib import AbstractContextManager
 from functools import partial, reduce
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from insightmill.functions.matrices import sum_rows_by, to_lists, to_matrix
@@ -35,6 +36,11 @@ _PAST_WINDOWS_AT_ONCE = 2048
 _BATCH_BYTES = 2 << 20
 
 
+def small_batches(spark: SparkSession) -> AbstractContextManager[None]:
+    """Within the block, windows reach Python a few at a time. Spark's usual 10,000 rows are too many for long ones."""
+    return setting(spark, "spark.sql.execution.arrow.maxBytesPerBatch", _BATCH_BYTES)
+
+
 def _as_probes(windows: DataFrame) -> DataFrame:
     return windows.selectExpr("*", "span AS kind", "sample_id AS id")
 
@@ -92,8 +98,7 @@ def kernel_estimates(
     def sums(probes: DataFrame, items: DataFrame, tiles: Tiling) -> DataFrame:
         return tiles.apply(probes, items, partial(_partial_sums, sharpness), _SUMS)
 
-    # A worker holds a few batches beside its history, and Spark's usual 10,000 rows are too many for long windows.
-    with setting(windows.sparkSession, "spark.sql.execution.arrow.maxBytesPerBatch", _BATCH_BYTES):
+    with small_batches(windows.sparkSession):
         parts = materialize(_span_by_span(windows, history.where(is_finite("next_change")), tiling, sums))
     return _estimates(windows, parts)
 

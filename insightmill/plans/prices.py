@@ -18,7 +18,8 @@ SCORED = ("train2", "test")
 
 
 def _windows_and_history(windows: DataFrame, datasets: tuple[str, ...] = SCORED) -> tuple[DataFrame, DataFrame]:
-    stored = materialize(shapes(windows.where(F.col("dataset").isin(*datasets, "train1"))))
+    with kernel.small_batches(windows.sparkSession):
+        stored = materialize(shapes(windows.where(F.col("dataset").isin(*datasets, "train1"))))
     return stored.where(F.col("dataset").isin(*datasets)), stored.where("dataset = 'train1'")
 
 
