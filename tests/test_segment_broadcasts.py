@@ -53,3 +53,10 @@ def test_small_broadcasts_keep_a_lower_limit_and_outlast_an_overlapping_block(sp
         first.__exit__(None, None, None)
         assert spark.conf.get(THRESHOLD) == str(joins.SMALL_BROADCAST_BYTES)
     assert spark.conf.get(THRESHOLD) == "10m"
+
+
+def test_campaign_trial_broadcasts_no_large_table(spark, triangles, broadcasting):
+    series = segments.segment_campaign_trial(spark, triangles, trait_count=4)
+    starts = series.where("step = 1").selectExpr("method", "population", "reached = group_count")
+    assert sorted(tuples(starts)) == [("community", 12, True), ("kmeans", 12, True)]
+    assert not broadcasting
